@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows worked out by hand."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from typing import Any
@@ -61,3 +63,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == schema.simpleString()
     assert_rows(actual, expected.to_pylist())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
