@@ -16,6 +16,7 @@ from feedwarden.plans.repeats.job import run_repeat_check
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.session import build_session
 from feedwarden.sources.tables import Tables
+from feedwarden.storage.workspace import temporary_stages
 
 
 def _sources(tables: Tables, args: argparse.Namespace) -> DataFrame:
@@ -92,4 +93,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the check named in `arguments` and print the start of its result."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
-    args.run(Tables(build_session(), args.data, checked=True), args).show(truncate=40)
+    with temporary_stages():
+        args.run(Tables(build_session(), args.data, checked=True), args).show(truncate=40)

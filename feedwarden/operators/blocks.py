@@ -10,7 +10,7 @@ evenly the work is spread: every row is processed, and any choice gives the same
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from feedwarden.operators.sizes import estimated_bytes
+
 BLOCK = "_block"
 
 # Overrides the block size, which by default is a quarter of an average shuffle partition.
@@ -26,15 +28,15 @@ BLOCK_ROWS_SETTING = "spark.feedwarden.blockRows"
 # Bounds the cut points and seam tables, which every executor gets, whatever the input's size.
 MAX_BLOCKS = 100_000
 
+_NOT_WORTH_PLANNING_BYTES = 512 * 1024
 _MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 40
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def block_rows(spark: SparkSession, total_rows: int) -> int:
+def _block_rows(spark: SparkSession, total_rows: int, configured: str | None) -> int:
     """How many of `total_rows` one block should hold."""
-    configured = spark.conf.get(BLOCK_ROWS_SETTING, None)
     if configured:
         wanted = int(configured)
     else:
@@ -73,8 +75,11 @@ class Blocks:
         This counts and samples the key and order columns, so pass the cheapest table that is
         distributed like the one to be processed, such as the readings before an aggregation.
         """
+        configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
+        if not configured and estimated_bytes(rows) < _NOT_WORTH_PLANNING_BYTES:
+            return cls(keys, order)
         total = rows.count()
-        size = block_rows(rows.sparkSession, total)
+        size = _block_rows(rows.sparkSession, total, configured)
         if total < 2 * size:
             return cls(keys, order)
         per_block = min(size, _SAMPLES_PER_BLOCK)
@@ -141,3 +146,21 @@ class Blocks:
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """Give each row its block's summary (nulls for whole keys) in place of its number."""
         return rows.join(F.broadcast(summaries), self.partitioning, "left").drop(BLOCK)
+
+
+def by_key_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame, Blocks], DataFrame],
+) -> DataFrame:
+    """Compute the same per-key result in two ways, and stack the two.
+
+    `ordinary` gets the keys that hold less than about two blocks, and may gather each in a task.
+    `hot` gets the few others, if there are any, along with their blocks.
+    """
+    blocks = Blocks.plan(rows, keys, order)
+    if not blocks.is_split:
+        return ordinary(rows)
+    return ordinary(rows.where(~blocks.is_hot)).unionByName(hot(rows.where(blocks.is_hot), blocks))

@@ -55,7 +55,7 @@ def links_by_two_shared(memberships: DataFrame, member: str, item: str) -> DataF
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add to each edge `(a, b)` the `least` of `a` and all its neighbours."""
     least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return edges.join(least, "a")
+    return join_lookup(edges, least, ["a"], "inner", spread_by="b")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -5,23 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.operators.sizes import fits_broadcast
+
 _SALT = "_salt"
 _NUM_SALTS = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of `table` is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    The size comes from the files behind it. A table of unknown size does not fit.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
-    """Join `facts`, where one key may dominate, to a `lookup` with few rows per key.
+    """Join `facts`, where one key may dominate, to a much smaller `lookup`.
 
     Lookups such as the station list grow with the fleet, so one is broadcast only if it fits.
     Otherwise each key is salted by the fact column `spread_by`. That spreads a hot key at once,

@@ -20,15 +20,22 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    parts = numbered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()
+    position = F.col("_serial") + F.get(F.lit(_shifts(numbered)), F.col("_part"))
+    return numbered.select(position.alias("position"), *rows.columns)
+
 
+def _shifts(numbered: DataFrame) -> list[int]:
+    """For each partition, what has to be added to its serial numbers to get positions."""
+    # The first partition always writes a file and counts from 0. Alone, it needs no measuring.
+    if len(numbered.inputFiles()) == 1:
+        return [1]
+    parts = numbered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()
     shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
     next_position = 1
     for part, first_serial, size in sorted(parts):
         shifts[part] = next_position - first_serial
         next_position += size
-    position = F.col("_serial") + F.get(F.lit(shifts), F.col("_part"))
-    return numbered.select(position.alias("position"), *rows.columns)
+    return shifts
 
 
 def top_per_group(

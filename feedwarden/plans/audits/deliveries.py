@@ -39,9 +39,8 @@ def repeated_deliveries(readings: DataFrame) -> DataFrame:
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per feed, how late its readings arrive and how many were overtaken by newer ones."""
     delay = F.col("delay")
-    arrivals = readings.where(is_placed()).select(
-        *SERIES, "received_at", "ts", micros_between(F.col("ts"), F.col("received_at")).alias("delay")
-    )
+    placed = readings.where(is_placed()).select(*SERIES, "received_at", "ts")
+    arrivals = placed.withColumn("delay", micros_between(F.col("ts"), F.col("received_at")))
 
     # Simultaneous arrivals sort oldest first, so none of them counts as overtaking another.
     by_arrival = Blocks.plan(arrivals, SERIES, ["received_at", "ts"])

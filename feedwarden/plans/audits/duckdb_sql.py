@@ -81,7 +81,7 @@ DUPLICATE_READINGS_AUDIT = f"""
            min(finite) AS min_power, max(finite) AS max_power,
            count(DISTINCT finite) > 1 AS is_conflict,
            min(received_at) AS first_received_at, max(received_at) AS last_received_at
-    FROM (SELECT *, CASE WHEN isfinite(attribute_1) THEN attribute_1 + 0 END AS finite FROM readings)
+    FROM (SELECT *, if(isfinite(attribute_1), attribute_1 + 0, NULL) AS finite FROM readings)
     WHERE {IS_PLACED} GROUP BY ALL HAVING count(*) >= 2
 """
 
@@ -107,7 +107,8 @@ COPIED_FEEDS = f"""
         SELECT DISTINCT substation_id, ts, {POWER} + 0 AS power
         FROM {USABLE} WHERE source_tag = 'PSS_SCADA_CLT'
     ), curves AS (
-        SELECT ts::DATE AS reading_date, substation_id, list((ts, power) ORDER BY ts, power) AS curve
+        SELECT ts::DATE AS reading_date, substation_id,
+               list((ts, power) ORDER BY ts, power) AS curve
         FROM points GROUP BY ALL HAVING count(DISTINCT power) >= 8
     )
     SELECT reading_date, substation_id, min(substation_id) OVER copies AS group_id,
@@ -115,6 +116,15 @@ COPIED_FEEDS = f"""
     FROM curves WINDOW copies AS (PARTITION BY curve) QUALIFY group_size > 1
 """
 
+OUT_OF_RANGE_AUDIT = f"""
+    SELECT substation_id, source_tag, ts::DATE AS reading_date, capacity, count(*) AS num_readings,
+           count(*) FILTER (attribute_1 < -0.1 * capacity) AS num_too_low,
+           count(*) FILTER (attribute_1 > 1.1 * capacity) AS num_too_high,
+           min(attribute_1) AS min_power, max(attribute_1) AS max_power
+    FROM {USABLE} JOIN stations USING (substation_id) WHERE isfinite(capacity) AND capacity > 0
+    GROUP BY ALL HAVING num_too_low + num_too_high > 0
+"""
+
 DISCREPANCY_CAUSES = f"""
     WITH stuck AS (
         SELECT substation_id, ts, bool_or(source_tag = 'PSS_SCADA_CLT') AS scada_stuck,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_START
-from feedwarden.plans.audits import combined, coverage, deliveries, fleet_counts
+from feedwarden.plans.audits import combined, coverage, deliveries, fleet_counts, ranges
 from feedwarden.sources.tables import Tables, telemetry
 
 
@@ -44,6 +44,11 @@ def copied_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.copied_curves(Tables(spark, data_dir).readings())
 
 
+def out_of_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a feed reported powers that its station's capacity rules out."""
+    return ranges.out_of_range_days(*telemetry(spark, data_dir))
+
+
 def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the sources' disagreements a frozen feed explains."""
     return combined.disagreement_causes(*telemetry(spark, data_dir))

@@ -1,44 +1,85 @@
 """Dating a miscalibration: binary segmentation of the meter-to-control-system ratio.
 
-Each ratio gets its number and the running total once. After that, the means on both sides of any
-cut follow from a row and its segment's ends, so finding every segment's best cut is one
-aggregation, whatever the segments' sizes. All stations are cut in step, one level per pass.
+With each ratio's number and running total, the means on both sides of any cut follow from that
+row and its segment's ends. The cut that leaves the least squared error is the one that explains
+the most, which is `step**2 * left * right / (left + right)` for a step between the two means.
+
+An ordinary station's ratios fit in a task, where it is cut to the end after a single shuffle. A
+hot station's do not, so each level of its cuts is one distributed aggregation.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.blocks import Blocks, by_key_size
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import key_total, running_count, running_sum, with_ordered
+from feedwarden.operators.per_series import map_series, whole_series
 from feedwarden.schemas import STATION
 from feedwarden.storage.workspace import materialize
 
+SEGMENTS = """
+    substation_id STRING, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, num_pairs BIGINT,
+    mean_ratio DOUBLE
+"""
+
 # A segment holds the rows with `from_seq < seq <= to_seq`; the totals are the running ones there.
 _SEGMENT = (STATION, "from_seq")
 
 
-def _mean_between(start: str, end: str) -> Column:
-    total, count = (F.col(f"{end}{n}") - F.col(f"{start}{n}") for n in ("total", "seq"))
-    return F.try_divide(total, count)
+class Cutting(NamedTuple):
+    """A cut leaves `min_size` ratios on each side, with means at least `min_step` apart."""
+
+    min_size: int = 12
+    min_step: float = 0.15
+
+
+def _cut_in_tasks(ratios: DataFrame, cutting: Cutting) -> DataFrame:
+    min_size, min_step = cutting
+
+    def best_cut(values: np.ndarray) -> int | None:
+        left = np.arange(min_size, len(values) - min_size + 1)
+        if not len(left):
+            return None
+        right, totals = len(values) - left, values.cumsum()
+        steps = totals[left - 1] / left - (totals[-1] - totals[left - 1]) / right
+        best = np.argmax(steps**2 * left * right)
+        return left[best] if abs(steps[best]) >= min_step else None
+
+    def cut(station: pd.DataFrame) -> pd.DataFrame:
+        name, times, values = (station[c].to_numpy() for c in ("substation_id", "ts", "ratio"))
+        final, undecided = [], [(0, len(values))]
+        while undecided:
+            start, stop = undecided.pop()
+            if size := best_cut(values[start:stop]):
+                undecided += [(start, start + size), (start + size, stop)]
+            else:
+                mean = values[start:stop].mean()
+                final.append((name[0], times[start], times[stop - 1], stop - start, mean))
+        return pd.DataFrame(final)
 
+    return map_series(ratios, [STATION], ["ts"], whole_series(cut), SEGMENTS)
 
-def _describe_segments(rows: DataFrame, min_size: int, min_step: float) -> DataFrame:
-    """One row per segment, with its best cut and whether that `is_cut`."""
-    left, right = F.col("seq") - F.col("from_seq"), F.col("to_seq") - F.col("seq")
-    step = _mean_between("from_", "") - _mean_between("", "to_")
-    # The cut that leaves the least squared error is the one that explains the most.
-    explained = step * step * left / (left + right) * right
-    candidate = F.struct(-explained, "seq", "total", F.abs(step).alias("step"))
-    best = F.min(F.when((left >= min_size) & (right >= min_size), candidate))
+
+def _describe_segments(rows: DataFrame, cutting: Cutting) -> DataFrame:
+    """One row per segment, with its best cut and whether it `is_cut` there."""
+    seq, total = F.col("seq"), F.col("total")
+    left, right = seq - F.col("from_seq"), F.col("to_seq") - seq
+    left_mean = (total - F.col("from_total")) / left
+    step = F.abs(left_mean - F.try_divide(F.col("to_total") - total, right))
+    candidate = F.struct(-step * step * left * right, seq, total, step.alias("step"))
+    best = F.min(F.when(F.least(left, right) >= cutting.min_size, candidate))
     return rows.groupBy(*_SEGMENT).agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("num_pairs"),
         F.avg("ratio").alias("mean_ratio"),
-        F.coalesce(best["step"] >= min_step, F.lit(False)).alias("is_cut"),
+        F.coalesce(best["step"] >= cutting.min_step, F.lit(False)).alias("is_cut"),
         best["seq"].alias("cut_seq"),
         best["total"].alias("cut_total"),
     )
@@ -56,26 +97,19 @@ def _apply_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     return join_lookup(rows, at, _SEGMENT, "inner", "seq").withColumns(ends).select(rows.columns)
 
 
-def steady_segments(pairs: DataFrame, min_size: int = 12, min_step: float = 0.15) -> DataFrame:
-    """Cut each station's ratios into segments of at least `min_size` with a steady mean.
-
-    A segment is cut where that reduces its squared error most, provided that the means of the two
-    sides differ by `min_step` or more; both sides are then treated likewise.
-    """
-    ratio = F.col("ratio")
-    ratios = materialize(pairs.select(STATION, "ts", (F.col("meter") / F.col("scada")).alias("ratio")))
+def _cut_across_tasks(ratios: DataFrame, blocks: Blocks, cutting: Cutting) -> DataFrame:
     rows = with_ordered(
         ratios.withColumns({"from_seq": F.lit(0).cast("long"), "from_total": F.lit(0.0)}),
-        Blocks.plan(ratios, [STATION], ["ts"]),
+        blocks,
         seq=running_count(),
-        total=running_sum(ratio),
+        total=running_sum(F.col("ratio")),
         to_seq=key_total(F.lit(1)),
-        to_total=key_total(ratio),
+        to_total=key_total(F.col("ratio")),
     )
     final = []
     while True:
         rows = materialize(rows)
-        segments = materialize(_describe_segments(rows, min_size, min_step))
+        segments = materialize(_describe_segments(rows, cutting))
         final.append(segments.where(~F.col("is_cut")))
         cuts = segments.where("is_cut")
         if cuts.isEmpty():
@@ -83,3 +117,19 @@ def steady_segments(pairs: DataFrame, min_size: int = 12, min_step: float = 0.15
                 STATION, "start_ts", "end_ts", "num_pairs", "mean_ratio"
             )
         rows = _apply_cuts(rows, cuts)
+
+
+def steady_segments(pairs: DataFrame, cutting: Cutting = Cutting()) -> DataFrame:
+    """Cut each station's ratios into segments with a steady mean.
+
+    A segment is cut where that reduces its squared error most, provided that `cutting` allows a
+    cut there; both sides are then treated likewise.
+    """
+    ratio = (F.col("meter") / F.col("scada")).alias("ratio")
+    return by_key_size(
+        materialize(pairs.select(STATION, "ts", ratio)),
+        [STATION],
+        ["ts"],
+        ordinary=lambda rows: _cut_in_tasks(rows, cutting),
+        hot=lambda rows, blocks: _cut_across_tasks(rows, blocks, cutting),
+    )

@@ -8,14 +8,10 @@ from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.pairs import sources_by_instant
 from feedwarden.operators.readings import rated
 from feedwarden.schemas import STATION
-from feedwarden.storage.workspace import materialize
 
 # Below this share of capacity, noise swamps the relation between the sources.
 MIN_LOAD = 0.05
 
-# Keeps floating-point noise from making outliers of a station's identical differences.
-_CLIP_SLACK = 1e-9
-
 
 def loaded_pairs(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The instants at which both sources lie between `MIN_LOAD` and all of the capacity."""
@@ -42,48 +38,3 @@ def linear_fits(pairs: DataFrame, min_pairs: int = 12) -> DataFrame:
         .where(F.col("both_vary") & (F.col("num_pairs") >= min_pairs))
         .drop("both_vary")
     )
-
-
-def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """The mean and spread of `scada - meter` per station, after repeatedly discarding outliers.
-
-    What a station keeps is always an interval of values, so a pass needs only each station's
-    bounds and one aggregation. A station drops out as soon as its extremes lie within the bounds
-    that its own mean and spread give.
-    """
-    scada, meter, diff = F.col("scada"), F.col("meter"), F.col("diff")
-    diffs = materialize(
-        sources_by_instant(readings)
-        .where((scada > IDLE_MW) & (meter > IDLE_MW))
-        .select(STATION, (scada - meter).alias("diff"))
-    )
-
-    def describe(rows: DataFrame, kept) -> DataFrame:
-        mean, std = F.avg(kept), F.stddev_samp(kept)
-        low = F.greatest(F.min(kept), mean - (sigmas * std + _CLIP_SLACK))
-        high = F.least(F.max(kept), mean + (sigmas * std + _CLIP_SLACK))
-        return rows.groupBy(STATION).agg(
-            F.count("*").alias("num_pairs"),
-            F.count(kept).alias("num_kept"),
-            mean.alias("mean_diff"),
-            std.alias("std_diff"),
-            low.alias("low"),
-            high.alias("high"),
-            ((low > F.min(kept)) | (high < F.max(kept))).alias("has_outliers"),
-        )
-
-    state = materialize(describe(diffs, diff).where(F.col("num_pairs") >= 2))
-    settled = state.limit(0).withColumn("num_rounds", F.lit(0))
-    passes = 0
-    while passes < max_passes and not state.where("has_outliers").isEmpty():
-        clean = state.where(~F.col("has_outliers")).withColumn("num_rounds", F.lit(passes))
-        settled = settled.unionByName(clean)
-        bounds = state.where("has_outliers").select(STATION, "low", "high")
-        bounded = join_lookup(diffs, bounds, [STATION], "inner", spread_by="diff")
-        state = materialize(
-            describe(bounded, F.when(diff.between(F.col("low"), F.col("high")), diff))
-        )
-        passes += 1
-    return settled.unionByName(state.withColumn("num_rounds", F.lit(passes))).select(
-        STATION, "num_pairs", "num_kept", "num_rounds", "mean_diff", "std_diff"
-    )

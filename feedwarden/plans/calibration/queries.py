@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.plans.calibration import alignment, change_points, fits
+from feedwarden.plans.calibration import alignment, baselines, change_points, fits
 from feedwarden.sources.tables import Tables, telemetry
 
 
@@ -23,7 +23,7 @@ def meter_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_difference_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's normal difference between its sources, for setting its own threshold."""
-    return fits.clipped_baselines(Tables(spark, data_dir).readings())
+    return baselines.clipped_baselines(Tables(spark, data_dir).readings())
 
 
 def discrepancy_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

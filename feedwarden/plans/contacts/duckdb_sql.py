@@ -4,6 +4,7 @@ TIDY_CONTACT = """
     nullif(upper(trim(substation_id, ' ')), '') AS substation_id, gap_level,
     nullif(lower(trim(email, ' ')), '') AS email
 """
+IS_ONE_ADDRESS = "regexp_full_match(email, '[^@[:space:],;]+@[^@[:space:],;]+')"
 
 CONTACTS_APPLY_EDITS = f"""
     WITH last_edits AS (
@@ -21,3 +22,20 @@ CONTACTS_APPLY_EDITS = f"""
     WHERE edit_kind IS DISTINCT FROM 'remove'
       AND substation_id IS NOT NULL AND gap_level IS NOT NULL AND email IS NOT NULL
 """
+
+CONTACT_COVERAGE_AUDIT = f"""
+    WITH levels AS (
+        SELECT gap_level FROM escalation_levels AS own WHERE gap_level > 0 AND NOT EXISTS (
+            SELECT 1 FROM escalation_levels AS higher
+            WHERE higher.gap_level > own.gap_level AND higher.min_gap_minutes <= own.min_gap_minutes
+        )
+    ), routed AS (
+        SELECT DISTINCT alerts.*, nullif(lower(trim(email, ' ')), '') AS email
+        FROM (SELECT substation_id, gap_level FROM stations, levels) AS alerts
+        LEFT JOIN contacts ON contacts.substation_id = alerts.substation_id
+            AND contacts.gap_level <= alerts.gap_level
+    )
+    SELECT substation_id, gap_level, count(email) AS num_recipients,
+           count(*) FILTER ({IS_ONE_ADDRESS}) AS num_deliverable, num_deliverable > 0 AS is_covered
+    FROM routed GROUP BY substation_id, gap_level
+"""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators.batches import in_batches
 from feedwarden.plans.contacts.book import ContactBook
+from feedwarden.plans.contacts.coverage import reach_per_level
+from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.sources.tables import Tables
 from feedwarden.storage.workspace import scratch_folder
 
@@ -18,3 +20,10 @@ def contacts_apply_edits(
     for batch in in_batches(tables.contact_edits(), "edit_id", num_batches):
         book.apply_edits(batch)
     return book.read()
+
+
+def contact_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether anyone would get each station's silence alert, at each escalation level."""
+    tables = Tables(spark, data_dir)
+    ladder = Ladder.from_table(tables.escalation_levels())
+    return reach_per_level(tables.stations(), tables.contacts(), ladder)

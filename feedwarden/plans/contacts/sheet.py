@@ -1,6 +1,6 @@
 """Loading the contact sheet from its CSV export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.text import tidy_code, tidy_email
@@ -15,6 +15,11 @@ CONTACT_KEY = (STATION, "gap_level", "email")
 _ONE_ADDRESS = r"\A[^@\s,;]+@[^@\s,;]+\z"
 
 
+def is_one_address(email: Column) -> Column:
+    """Whether a tidied cell holds a single address that mail could be sent to."""
+    return email.rlike(_ONE_ADDRESS)
+
+
 def tidy_contacts(rows: DataFrame) -> DataFrame:
     """Undo stray spaces and letter case in station ids and addresses."""
     return rows.withColumns(
@@ -34,7 +39,7 @@ def review_sheet(sheet: DataFrame, stations: DataFrame, levels: DataFrame) -> Da
     outcome = (
         F.when(F.col("known_substation_id").isNull(), "unknown_station")
         .when(F.col("known_gap_level").isNull(), "unknown_level")
-        .when(F.col("email").rlike(_ONE_ADDRESS), "ok")
+        .when(is_one_address(F.col("email")), "ok")
         .otherwise("bad_email")
     )
     return contacts.select(*CONTACT_KEY, outcome.alias("outcome"), "num_rows")

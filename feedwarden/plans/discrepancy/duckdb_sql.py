@@ -144,7 +144,9 @@ PIVOT_SOURCES = f"""
                    FILTER (source_tag NOT IN ('PSS_SCADA_CLT', 'PSS_METER_RES')),
                []
            ) AS other_sources
-    FROM (SELECT substation_id, ts, source_tag, avg(attribute_1) AS power FROM {USABLE} GROUP BY ALL)
+    FROM (
+        SELECT substation_id, ts, source_tag, avg(attribute_1) AS power FROM {USABLE} GROUP BY ALL
+    )
     JOIN stations USING (substation_id)
     WHERE substation_name IS NOT NULL AND energy_type IS NOT NULL AND isfinite(capacity)
     GROUP BY ALL

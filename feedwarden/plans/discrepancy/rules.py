@@ -32,7 +32,8 @@ def combine_rules(
     thresholds: Iterable[float], look_backs: Iterable[int], aggregates: Iterable[str]
 ) -> list[DiscrepancyRule]:
     """A rule for every combination of the three lists."""
-    return [DiscrepancyRule(*rule) for rule in itertools.product(thresholds, look_backs, aggregates)]
+    combinations = itertools.product(thresholds, look_backs, aggregates)
+    return [DiscrepancyRule(*settings) for settings in combinations]
 
 
 def load_rules(table: DataFrame) -> list[DiscrepancyRule]:

@@ -4,7 +4,6 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import AGGREGATES, aggregate_by_name

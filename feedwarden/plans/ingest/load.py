@@ -27,7 +27,7 @@ def load_readings(readings: DataFrame, output: str) -> DataFrame:
     spark = readings.sparkSession
     rows = readings.withColumn("attribute_1", finite_or_null(F.col("attribute_1")))
     accepted = rows.where(is_placed()).select("*", reading_date())
-    rejected = rows.where(~is_placed()).select("*", reading_date(), _outcome().alias("outcome"))
+    rejected = rows.where(~is_placed()).withColumn("outcome", _outcome())
 
     table, quarantine = f"{output}/accepted_readings", f"{output}/quarantine"
     writer = accepted.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -35,7 +35,7 @@ def load_readings(readings: DataFrame, output: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(quarantine)
 
     stored = spark.read.schema(accepted.schema).parquet(table)
-    set_aside = spark.read.schema(rejected.schema).parquet(quarantine)
+    set_aside = spark.read.schema(rejected.schema).parquet(quarantine).select("*", reading_date())
     return stored.withColumn("outcome", F.lit("accepted")).unionByName(set_aside)
 
 

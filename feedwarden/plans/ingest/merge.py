@@ -1,22 +1,55 @@
 """A stored table with one row per feed and instant, kept up to date batch by batch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import reading_date
 from feedwarden.operators.readings import usable
+from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.schemas import SERIES
 from feedwarden.storage import files
 from feedwarden.storage.parquet import empty_table
 from feedwarden.storage.snapshots import complete_versions, write_version
-from feedwarden.storage.workspace import scratch_folder
+from feedwarden.storage.workspace import materialize, scratch_folder
 
+_KEY = [*SERIES, "ts"]
 _STORED = """
     substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, num_readings BIGINT,
     total_power DOUBLE, last_received_at TIMESTAMP_NTZ, last_index BIGINT, latest_power DOUBLE
 """
 
 
+def _combine(rows: DataFrame) -> DataFrame:
+    """One row for all rows of the same feed and instant."""
+    latest = F.max(F.struct("last_received_at", "last_index", "latest_power"))
+    return (
+        rows.groupBy(*_KEY)
+        .agg(
+            F.sum("num_readings").alias("num_readings"),
+            F.sum("total_power").alias("total_power"),
+            latest.alias("latest"),
+        )
+        .select(*_KEY, "num_readings", "total_power", "latest.*")
+    )
+
+
+def _upsert(stored: DataFrame, arrivals: DataFrame, late: DataFrame) -> DataFrame:
+    """Merge `arrivals` into `stored`, which only the `late` ones among them can meet.
+
+    While those are few, all other stored rows are copied across without a shuffle.
+    """
+    late_keys = late.select(*_KEY)
+    if not fits_broadcast(late_keys):
+        # The estimate is that of the whole batch; storing the keys gives their true size.
+        late_keys = materialize(late_keys)
+    if not fits_broadcast(late_keys):
+        return _combine(stored.unionByName(arrivals))
+    met, unmet = (stored.join(F.broadcast(late_keys), _KEY, how) for how in ("semi", "anti"))
+    return _combine(met.unionByName(arrivals)).unionByName(unmet)
+
+
 class InstantTable:
     """Readings merged per feed and instant, laid out by reading date.
 
@@ -50,21 +83,11 @@ class InstantTable:
             F.col("attribute_1").alias("latest_power"),
         )
         dates = [str(row[0]) for row in arrivals.select(reading_date()).distinct().collect()]
-        stored = self._read_dates([p for day, p in self._current_paths().items() if day in dates])
-
-        latest = F.max(F.struct("last_received_at", "last_index", "latest_power"))
-        merged = (
-            stored.unionByName(arrivals)
-            .groupBy(*SERIES, "ts")
-            .agg(
-                F.sum("num_readings").alias("num_readings"),
-                F.sum("total_power").alias("total_power"),
-                latest.alias("latest"),
-            )
-            .select(*SERIES, "ts", "num_readings", "total_power", "latest.*", reading_date())
-        )
+        revisited = {day: path for day, path in self._current_paths().items() if day in dates}
+        late = arrivals.where(reading_date().isin(list(map(date.fromisoformat, revisited))))
+        merged = _upsert(self._read_dates(list(revisited.values())), arrivals, late)
         notes = {"batch": batch_name, "dates": dates}
-        write_version(merged, self._folder, notes, partition_by=["reading_date"])
+        write_version(merged.select("*", reading_date()), self._folder, notes, ["reading_date"])
 
     def _current_paths(self) -> dict[str, str]:
         """For each date, its folder in the newest version that has one."""

@@ -21,8 +21,8 @@ def feed_fault_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The likely verdict on each inspection from `cutoff` on, for deciding which to do first."""
-    inspections = Tables(spark, data_dir).feed_inspections()
-    return faults.predicted_verdicts(daily_signals(*telemetry(spark, data_dir)), inspections, cutoff)
+    signals = daily_signals(*telemetry(spark, data_dir))
+    return faults.predicted_verdicts(signals, Tables(spark, data_dir).feed_inspections(), cutoff)
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

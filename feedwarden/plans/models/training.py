@@ -41,7 +41,8 @@ def classify(
     labels = sorted(row.label for row in examples.select("label").distinct().collect())
     names = F.lit(labels).cast("array<string>")
     if len(labels) < 2:
-        return rows.withColumn("beliefs", F.map_from_arrays(names, F.array_repeat(F.lit(1.0), len(labels))))
+        certain = F.array_repeat(F.lit(1.0), len(labels))
+        return rows.withColumn("beliefs", F.map_from_arrays(names, certain))
     numbered = examples.withColumn("label", F.array_position(names, F.col("label")) - 1.0)
     predicted = fit_repeatably(estimator, numbered, key).transform(rows)
     beliefs = F.map_from_arrays(names, vector_to_array(F.col("probability")))

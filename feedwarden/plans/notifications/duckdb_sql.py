@@ -17,7 +17,8 @@ _SUBJECT = """printf('DATA ALERTS: %s (%s to %s)', check_name,
 
 FORMAT_SPAN = f"""
     SELECT check_name, {_SUBJECT} AS subject,
-           strftime(span_start, '%Y%m%d_%H%M_to_') || strftime(span_end, '%Y%m%d_%H%M') AS file_name,
+           strftime(span_start, '%Y%m%d_%H%M_to_') || strftime(span_end, '%Y%m%d_%H%M')
+               AS file_name,
            'Timestamp on ' || strftime(span_start, '%B %d') AS x_label
     FROM ({REPORT_SPAN})
 """

@@ -2,27 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.concurrency import concurrently
 from feedwarden.functions.text import axis_label, span_name, span_subject
 from feedwarden.periods import DEFAULT_AS_OF
 from feedwarden.plans.discrepancy import job as source_job
 from feedwarden.plans.discrepancy.check import alert_titles, alerted_pairs
-from feedwarden.plans.notifications.reports import publish, read_outbox, time_span
+from feedwarden.plans.notifications.reports import read_outbox, time_span
 from feedwarden.plans.repeats import job as repeat_job
 from feedwarden.sources.tables import telemetry
 from feedwarden.storage.workspace import scratch_folder
 
 
-def _run_both_checks(
-    spark: SparkSession, data_dir: str, as_of: datetime
-) -> tuple[source_job.SourceFindings, repeat_job.RepeatFindings]:
-    """Both checks' findings, from a single scan of the readings."""
-    readings, stations = telemetry(spark, data_dir)
-    repeats = repeat_job.find_repeats(readings, stations, as_of)
-    return source_job.compare_sources(repeats.scanned, stations, as_of), repeats
+def _run_both_checks(spark: SparkSession, data_dir: str, as_of: datetime) -> list:
+    """The findings of the source check and of the repeated-value check."""
+    inputs = (*telemetry(spark, data_dir), as_of)
+    checks = (source_job.compare_sources, repeat_job.find_repeats)
+    return concurrently(spark, *(partial(check, *inputs) for check in checks))
 
 
 def _by_check(of_sources: DataFrame, of_repeats: DataFrame) -> DataFrame:
@@ -40,8 +40,12 @@ def notification_outbox(
 ) -> DataFrame:
     """Run both checks for one hour, leave their messages in the outbox, and return the outbox."""
     output = output or scratch_folder(spark, "reports")
-    for findings in _run_both_checks(spark, data_dir, as_of):
-        publish(findings.report(), output, recipients)
+    readings, stations = telemetry(spark, data_dir)
+    jobs = (source_job.run_source_check, repeat_job.run_repeat_check)
+    concurrently(
+        spark,
+        *(partial(job, readings, stations, as_of, output, recipients=recipients) for job in jobs),
+    )
     return read_outbox(spark, output).select(
         "check_name", "span_start", "span_end", "subject", "num_findings", "findings"
     )
@@ -69,4 +73,4 @@ def finding_title(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     """The title of every finding of both checks, one per row."""
     sources, repeats = _run_both_checks(spark, data_dir, as_of)
     columns = ("substation_id", "title")
-    return _by_check(alert_titles(sources.summary), repeats.labels().select(*columns))
+    return _by_check(alert_titles(sources.summary), repeats.reported.select(*columns))

@@ -13,19 +13,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.concurrency import concurrently
+from feedwarden.functions.clock import instant
 from feedwarden.functions.text import span_name, span_subject
 from feedwarden.operators.blocks import BLOCK, Blocks
 from feedwarden.periods import run_folder
 from feedwarden.sources.csv_files import write_csv
-from feedwarden.storage.parquet import read_or_empty
+from feedwarden.storage.parquet import empty_table, read_or_empty
 
-OUTBOX = """
+MESSAGE = """
     check_name STRING, span_start TIMESTAMP_NTZ, span_end TIMESTAMP_NTZ, subject STRING,
-    num_findings BIGINT, findings ARRAY<STRING>, recipients ARRAY<STRING>, summary_path STRING,
-    check STRING, run STRING
+    num_findings BIGINT, findings ARRAY<STRING>, recipients ARRAY<STRING>, summary_path STRING
 """
 
 
@@ -65,39 +66,51 @@ def chart_points(rows: DataFrame, blocks: Blocks, point: Column) -> DataFrame:
     return gathered.agg(F.sort_array(F.collect_list(point)).alias("points"))
 
 
-def publish(report: Report, output: str, recipients: Sequence[str] = ()) -> str | None:
-    """Write a report's summary, charts and message; return the summary's path, if it has a span.
+def _write_summary(report: Report, path: str) -> Row:
+    """Write the summary into a folder named after the report's span, and return that span."""
+    name = span_name(F.col("span_start"), F.col("span_end"))
+    span = time_span(report.spanned).withColumn("name", name).first()
+    named = report.summary.withColumn("span", F.lit(span.name).cast("string"))
+    write_csv(named, path, mode="overwrite", partition_by=["span"])
+    return span
 
-    The message comes last, so whatever it points to is complete.
-    """
-    start, end = F.col("span_start"), F.col("span_end")
-    span = (
-        time_span(report.spanned)
-        .select(start.cast("string"), end.cast("string"), span_name(start, end).alias("name"))
-        .first()
-    )
-    folder = report.folder(output)
-    summary_path = f"{folder}/summary/span={span.name}" if span.name else None
-
-    named_summary = report.summary.withColumn("span", F.lit(span.name).cast("string"))
-    write_csv(named_summary, f"{folder}/summary", mode="overwrite", partition_by=["span"])
-    report.charts.write.mode("overwrite").parquet(f"{folder}/charts")
 
-    message = (
+def _message(report: Report, span: Row, summary_path: str, recipients: Sequence[str]) -> DataFrame:
+    """The outbox row of a report; none if it has no findings."""
+    check_name = F.lit(report.check_name)
+    start, end = instant(span.span_start), instant(span.span_end)
+    return (
         report.titles.agg(F.sort_array(F.collect_set("title")).alias("findings"))
         .where(F.size("findings") > 0)
-        .withColumns(
-            {
-                "check_name": F.lit(report.check_name),
-                "span_start": F.lit(span.span_start).cast("timestamp_ntz"),
-                "span_end": F.lit(span.span_end).cast("timestamp_ntz"),
-                "num_findings": F.size("findings").cast("long"),
-                "recipients": F.lit(list(recipients)).cast("array<string>"),
-                "summary_path": F.lit(summary_path).cast("string"),
-            }
+        .select(
+            check_name.alias("check_name"),
+            start.alias("span_start"),
+            end.alias("span_end"),
+            span_subject(check_name, start, end).alias("subject"),
+            F.size("findings").cast("long").alias("num_findings"),
+            "findings",
+            F.lit(list(recipients)).cast("array<string>").alias("recipients"),
+            F.lit(summary_path).alias("summary_path"),
         )
-        .withColumn("subject", span_subject(F.col("check_name"), start, end))
     )
+
+
+def publish(report: Report, output: str, recipients: Sequence[str] = ()) -> str | None:
+    """Write a report's summary, charts and message; return the summary's path, if it has a span.
+
+    The message comes last, so whatever it points to is complete.
+    """
+    spark, folder = report.summary.sparkSession, report.folder(output)
+    span, _ = concurrently(
+        spark,
+        lambda: _write_summary(report, f"{folder}/summary"),
+        lambda: report.charts.write.mode("overwrite").parquet(f"{folder}/charts"),
+    )
+    if span.name:
+        summary_path = f"{folder}/summary/span={span.name}"
+        message = _message(report, span, summary_path, recipients)
+    else:
+        summary_path, message = None, empty_table(spark, MESSAGE)
     message_folder = f"{output}/outbox/check={report.check}/{run_folder(report.as_of)}"
     message.write.mode("overwrite").parquet(message_folder)
     return summary_path
@@ -105,4 +118,4 @@ def publish(report: Report, output: str, recipients: Sequence[str] = ()) -> str
 
 def read_outbox(spark: SparkSession, output: str) -> DataFrame:
     """The messages of all checks and runs published under `output`."""
-    return read_or_empty(spark, f"{output}/outbox", OUTBOX)
+    return read_or_empty(spark, f"{output}/outbox", f"{MESSAGE}, check STRING, run STRING")

@@ -20,7 +20,7 @@ from feedwarden.operators.readings import (
     with_station_name,
     without_solar_night,
 )
-from feedwarden.operators.runs import in_long_runs, label_runs
+from feedwarden.operators.runs import in_long_runs, label_runs, require_valid_runs
 from feedwarden.plans.notifications.reports import chart_points
 from feedwarden.plans.repeats.rules import RULE_COLUMNS, RepeatRule
 from feedwarden.schemas import SERIES, SERIES_ORDER, STATION
@@ -35,7 +35,9 @@ def report_order() -> list[Column]:
     return [F.desc_nulls_last("num_repeats"), *map(F.desc, SERIES)]
 
 
-def find_run_rows(scanned: DataFrame, stations: DataFrame, rules: Sequence[RepeatRule]) -> DataFrame:
+def find_run_rows(
+    scanned: DataFrame, stations: DataFrame, rules: Sequence[RepeatRule]
+) -> DataFrame:
     """One row per rule and reading in a run that is long enough for the rule.
 
     Look-backs count from the newest scanned row of any kind. Runs are found once per distinct
@@ -56,6 +58,11 @@ def find_run_rows(scanned: DataFrame, stations: DataFrame, rules: Sequence[Repea
     )
 
 
+def validate(run_rows: DataFrame) -> None:
+    """Fail unless each run has one value, one length, that many rows and its rule's minimum."""
+    require_valid_runs(run_rows, [*RULE_COLUMNS, *SERIES], "power", F.col("min_repeating_ts"))
+
+
 def count_runs(run_rows: DataFrame, rules: Sequence[RepeatRule]) -> DataFrame:
     """Per rule, the runs it found and the series they are in; zeros where it found none."""
     counts = (
@@ -108,8 +115,7 @@ def mark_runs(readings: DataFrame, run_rows: DataFrame) -> DataFrame:
     instant that two runs share appears once for each.
     """
     instants = run_rows.select(*SERIES, "ts", *RUN_COLUMNS).distinct()
-    marked = join_lookup(readings, instants, [*SERIES, "ts"], "left", "auto_index")
-    return marked.select(*READING_COLUMNS, *RUN_COLUMNS)
+    return readings.join(instants, [*SERIES, "ts"], "left").select(*READING_COLUMNS, *RUN_COLUMNS)
 
 
 def run_evidence(context: DataFrame, run_rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -120,22 +126,20 @@ def run_evidence(context: DataFrame, run_rows: DataFrame, stations: DataFrame) -
     )
 
 
-def run_lengths(
-    context: DataFrame, run_rows: DataFrame, reported: DataFrame, stations: DataFrame
-) -> DataFrame:
+def run_lengths(context: DataFrame, run_rows: DataFrame, reported: DataFrame) -> DataFrame:
     """One row per reported series and distinct run length.
 
     A series that also has readings outside its runs gets one more row, with a null length. This
     is the evidence made distinct, without building the evidence.
     """
-    lengths = run_rows.select(*SERIES, "num_repeats").distinct()
-    instant = [*SERIES, "ts"]
-    outside = join_lookup(context, run_rows.select(*instant), instant, "left_anti", "auto_index")
-    rows = lengths.join(reported, list(SERIES), "left_semi").unionByName(
-        outside.select(*SERIES).distinct(), allowMissingColumns=True
+    outside = context.join(run_rows, [*SERIES, "ts"], "left_anti").select(*SERIES)
+    return (
+        run_rows.select(*SERIES, "num_repeats")
+        .unionByName(outside, allowMissingColumns=True)
+        .distinct()
+        .join(reported, list(SERIES))
+        .select(STATION, "substation_name", "source_tag", "num_repeats")
     )
-    named = with_station_name(rows, stations)
-    return named.select(STATION, "substation_name", "source_tag", "num_repeats")
 
 
 def rank_run_lengths(lengths: DataFrame) -> DataFrame:
@@ -143,15 +147,14 @@ def rank_run_lengths(lengths: DataFrame) -> DataFrame:
     return with_position(lengths, report_order())
 
 
-def series_labels(reported: DataFrame, stations: DataFrame) -> DataFrame:
-    """The `title` of each reported series, and an `x_label` dated by its longest run."""
+def with_labels(findings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add to `series_findings` the name, a `title` and an `x_label` dated by the longest run."""
     title = repeat_title(*map(F.col, (STATION, "substation_name", "source_tag", "longest_run")))
-    return with_station_name(reported, stations).select(
-        *SERIES, title.alias("title"), axis_label(F.col("longest_start_ts")).alias("x_label")
-    )
+    labels = {"title": title, "x_label": axis_label(F.col("longest_start_ts"))}
+    return with_station_name(findings, stations).withColumns(labels)
 
 
-def series_charts(context: DataFrame, labels: DataFrame, paged: bool = True) -> DataFrame:
+def series_charts(context: DataFrame, reported: DataFrame, paged: bool = True) -> DataFrame:
     """The labels and points of each reported series.
 
     Unless `paged` is turned off, the points of a hot series are spread over several rows.
@@ -160,9 +163,8 @@ def series_charts(context: DataFrame, labels: DataFrame, paged: bool = True) ->
     curves = chart_points(context, blocks, F.struct(*SERIES_ORDER, "power"))
 
     def with_tick(point: Column) -> Column:
-        ts = point["ts"]
-        return F.struct(ts.alias("ts"), point["power"].alias("power"), clock_label(ts).alias("tick"))
+        return point.dropFields("auto_index").withField("tick", clock_label(point["ts"]))
 
-    return curves.join(labels, list(SERIES)).select(
+    return curves.join(reported, list(SERIES)).select(
         *SERIES, "page", "title", "x_label", F.transform("points", with_tick).alias("points")
     )

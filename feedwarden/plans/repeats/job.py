@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from feedwarden.concurrency import concurrently
 from feedwarden.operators.readings import scan_window
-from feedwarden.operators.runs import require_valid_runs
 from feedwarden.plans.notifications.reports import Report, publish
 from feedwarden.plans.repeats import check
-from feedwarden.plans.repeats.rules import HOURLY_RULE, RULE_COLUMNS, RepeatRule
+from feedwarden.plans.repeats.rules import HOURLY_RULE, RepeatRule
 from feedwarden.schemas import SERIES, SERIES_ORDER
 from feedwarden.storage.workspace import materialize
 
@@ -21,20 +20,19 @@ CHECK_NAME = "REPEATED TIMESTAMPS"
 
 @dataclass(frozen=True)
 class RepeatFindings:
-    """One run's scan and the readings in its runs. Both are stored, so reusing them is cheap."""
+    """What one run found. Its tables are stored, so reusing them is cheap."""
 
     as_of: datetime
     stations: DataFrame
     scanned: DataFrame
     run_rows: DataFrame
-
-    def reported(self) -> DataFrame:
-        """One row per series that is reported as stuck."""
-        return check.unsuppressed(check.series_findings(self.run_rows))
+    """The readings in runs that are long enough."""
+    reported: DataFrame
+    """One row per series that is reported as stuck, with its labels."""
 
     def context(self) -> DataFrame:
-        """Every scanned reading of those series."""
-        return check.series_readings(self.scanned, self.reported())
+        """Every scanned reading of the reported series."""
+        return check.series_readings(self.scanned, self.reported)
 
     def evidence(self) -> DataFrame:
         """The context, with the readings in a run marked."""
@@ -42,35 +40,21 @@ class RepeatFindings:
 
     def run_lengths(self) -> DataFrame:
         """The unnumbered summary."""
-        return check.run_lengths(self.context(), self.run_rows, self.reported(), self.stations)
-
-    def labels(self) -> DataFrame:
-        """The title and axis label of each reported series."""
-        return check.series_labels(self.reported(), self.stations)
+        return check.run_lengths(self.context(), self.run_rows, self.reported)
 
     def report(self) -> Report:
         """The findings in the form that `publish` takes. The span includes suppressed runs."""
-        labels = self.labels()
         return Report(
             check="repeat_check",
             check_name=CHECK_NAME,
             as_of=self.as_of,
             summary=check.rank_run_lengths(self.run_lengths()),
-            charts=check.series_charts(self.context(), labels),
-            titles=labels,
+            charts=check.series_charts(self.context(), self.reported),
+            titles=self.reported,
             spanned=self.run_rows,
         )
 
 
-def validated_run_rows(
-    scanned: DataFrame, stations: DataFrame, rules: Sequence[RepeatRule]
-) -> DataFrame:
-    """Find and store the runs of `rules`, and fail if any of them is inconsistent."""
-    run_rows = materialize(check.find_run_rows(scanned, stations, rules))
-    require_valid_runs(run_rows, [*RULE_COLUMNS, *SERIES], "power", F.col("min_repeating_ts"))
-    return run_rows
-
-
 def find_repeats(
     readings: DataFrame,
     stations: DataFrame,
@@ -78,10 +62,18 @@ def find_repeats(
     rule: RepeatRule = HOURLY_RULE,
     until: datetime | None = None,
 ) -> RepeatFindings:
-    """Scan the hours before `as_of` and apply `rule`. Set `until` to repeat a past run."""
+    """Scan the hours before `as_of` and apply `rule`. Set `until` to repeat a past run.
+
+    Raises `InvalidRunError` if any run found is inconsistent.
+    """
     window = scan_window(readings, as_of, until)
     scanned = materialize(window.select(*SERIES, *SERIES_ORDER, "attribute_1"))
-    return RepeatFindings(as_of, stations, scanned, validated_run_rows(scanned, stations, [rule]))
+    run_rows = materialize(check.find_run_rows(scanned, stations, [rule]))
+    stuck = check.with_labels(check.unsuppressed(check.series_findings(run_rows)), stations)
+    reported, _ = concurrently(
+        readings.sparkSession, lambda: materialize(stuck), lambda: check.validate(run_rows)
+    )
+    return RepeatFindings(as_of, stations, scanned, run_rows, reported)
 
 
 def run_repeat_check(

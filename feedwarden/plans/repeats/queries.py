@@ -16,7 +16,7 @@ from feedwarden.plans.repeats.rules import HOURLY_RULE, RepeatRule, load_rules
 from feedwarden.schemas import SERIES
 from feedwarden.sources.tables import Tables, telemetry
 from feedwarden.storage.parquet import replace_hours
-from feedwarden.storage.workspace import scratch_folder
+from feedwarden.storage.workspace import materialize, scratch_folder
 
 
 def repeat_alerts(
@@ -43,14 +43,16 @@ def repeat_chart_data(
 ) -> DataFrame:
     """One complete chart per reported feed."""
     found = job.find_repeats(*telemetry(spark, data_dir), as_of)
-    return check.series_charts(found.context(), found.labels(), paged=False).drop("page")
+    return check.series_charts(found.context(), found.reported, paged=False).drop("page")
 
 
 def repeat_sweep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The readings in the runs that each rule in `repeat_rules` would find, validated."""
     tables = Tables(spark, data_dir)
-    scanned = scan_window(tables.readings(), as_of)
-    return job.validated_run_rows(scanned, tables.stations(), load_rules(tables.repeat_rules()))
+    scanned, rules = scan_window(tables.readings(), as_of), load_rules(tables.repeat_rules())
+    run_rows = materialize(check.find_run_rows(scanned, tables.stations(), rules))
+    check.validate(run_rows)
+    return run_rows
 
 
 def runs_per_rule(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -116,7 +116,7 @@ def suppress_zero_series(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The series that remain once those starting with a zero run are dropped."""
-    reported = find_repeats(*telemetry(spark, data_dir), as_of).reported()
+    reported = find_repeats(*telemetry(spark, data_dir), as_of).reported
     return reported.select(*SERIES, "num_runs", "longest_run")
 
 

@@ -51,7 +51,8 @@ def mark_due(levels: DataFrame, log: DataFrame) -> DataFrame:
         F.col("_last_data_ts")
     )
     is_due = F.col("gap_level") > F.greatest("_level", F.lit(0))
-    return levels.join(notified, same_outage, "left").select(*levels.columns, is_due.alias("is_due"))
+    compared = levels.join(notified, same_outage, "left")
+    return compared.select(*levels.columns, is_due.alias("is_due"))
 
 
 def due_alerts(levels: DataFrame, log: DataFrame) -> DataFrame:

@@ -37,15 +37,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears either whole or not at all."""
-    file_system, location = _resolve(spark, path)
-    unfinished = location.suffix(".unfinished")
-    stream = file_system.create(unfinished)
+    unfinished = f"{path}.unfinished"
+    file_system, location = _resolve(spark, unfinished)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(unfinished, location):
-        raise OSError(f"could not create {path}")
+    move(spark, unfinished, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a new path on the same file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 class OwnFolder:

@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden.storage.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_stages: ContextVar[list[OwnFolder] | None] = ContextVar("stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`.
@@ -40,6 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     size for join planning, and later readers can prune its columns.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, scratch_folder(spark, "stage"))
+    if (stages := _temporary_stages.get()) is not None:
+        stages.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, on leaving the block, what `materialize` stored inside it.
+
+    Outside such a block stored results stay, because a DataFrame may still be reading them.
+    """
+    stages: list[OwnFolder] = []
+    outer = _temporary_stages.set(stages)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(outer)
+        for folder in stages:
+            folder.remove()

@@ -28,13 +28,8 @@ _WATERMARK_DELAY = 2 * MAX_DELAY + timedelta(seconds=1)
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of readings and heartbeats delivered to `folder`."""
-    return spark.readStream.schema(READINGS).parquet(folder)
-
-
-def deliver(rows: DataFrame, folder: str) -> None:
-    """Add readings or heartbeats to the inbox."""
-    rows.write.mode("append").parquet(folder)
+    """The stream of readings and heartbeats delivered to `folder` or any folder below it."""
+    return spark.readStream.schema(READINGS).option("recursiveFileLookup", True).parquet(folder)
 
 
 def heartbeat(spark: SparkSession, moment: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common, and how to replay stored readings through one."""
+"""What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedwarden.operators.batches import in_time_batches
 from feedwarden.storage.parquet import read_or_empty
 from feedwarden.storage.snapshots import SnapshotTable
-from feedwarden.storage.workspace import scratch_folder
+from feedwarden.storage.workspace import temporary_stages
 from feedwarden.streaming import inbox
 
 
@@ -86,9 +85,10 @@ class TableStateJob(StreamJob):
             return
         before = datetime.fromisoformat(notes["clock"]) if notes else None
         now = max(newest, before or newest)
-        results, state = self.advance(self.state.read(), arrivals, before, now)
-        self._write_batch(results, batch_id)
-        self.state.replace(state, batch=batch_id, clock=now.isoformat())
+        with temporary_stages():
+            results, state = self.advance(self.state.read(), arrivals, before, now)
+            self._write_batch(results, batch_id)
+            self.state.replace(state, batch=batch_id, clock=now.isoformat())
 
 
 def drain(job: StreamJob, inbox_folder: str) -> None:
@@ -100,16 +100,3 @@ def drain(job: StreamJob, inbox_folder: str) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFrame:
-    """Stream stored readings through a new `job` in order of arrival, and return its results.
-
-    The job is restarted from its checkpoint for every batch, and the last one closes the inbox.
-    """
-    folder = scratch_folder(job.spark, "inbox")
-    *batches, last = in_time_batches(readings, "received_at", num_batches) or [readings]
-    for batch in [*batches, last.unionByName(inbox.heartbeat(job.spark, inbox.END_OF_INPUT))]:
-        inbox.deliver(batch, folder)
-        drain(job, folder)
-    return job.results()

@@ -34,12 +34,12 @@ class LandingStream(StreamJob):
             .select(*SERIES, "ts", "attribute_1", reading_date())
         )
         set_aside = readings.where(~inbox.is_heartbeat() & ~(is_usable & inbox.is_timely()))
-        explained = set_aside.withColumn("reason", F.when(is_usable, "untimely").otherwise("unusable"))
+        reason = F.when(is_usable, "untimely").otherwise("unusable")
         return [
             self._writer(landed, "table", trigger).start(
                 self.table, format="parquet", partitionBy="reading_date"
             ),
-            self._writer(explained, "set_aside", trigger).start(
+            self._writer(set_aside.withColumn("reason", reason), "set_aside", trigger).start(
                 f"{self.folder}/set_aside", format="parquet"
             ),
         ]

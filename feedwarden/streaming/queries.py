@@ -6,8 +6,8 @@ from feedwarden.periods import DEFAULT_RUNS, HourlyRuns
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.sources.tables import Tables, telemetry
 from feedwarden.storage.workspace import scratch_folder
-from feedwarden.streaming.jobs import replay
 from feedwarden.streaming.landing import LandingStream
+from feedwarden.streaming.replay import replay
 from feedwarden.streaming.sessions import SessionStream
 from feedwarden.streaming.silence import SilenceStream
 from feedwarden.streaming.sources_compared import DiscrepancyStream, UnpairedStream

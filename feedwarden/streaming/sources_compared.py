@@ -46,7 +46,8 @@ class DiscrepancyStream(StreamJob):
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         checked = paired.checked_stations(self.stations).select(STATION, "energy_type")
-        instants = _settled_instants(with_station(readings, checked), F.col("energy_type").isNotNull())
+        is_checked = F.col("energy_type").isNotNull()
+        instants = _settled_instants(with_station(readings, checked), is_checked)
         window = F.window("event_time", f"{self.rule.last_n_hours} hours", "1 hour")
         # An open window keeps one small row per distinct percentage instead of a list of values.
         # All rows of a window are released in the same batch.

@@ -57,12 +57,13 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """Require the same column names, types and rows as the statement gives."""
+def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> int:
+    """Require the same column names, types and rows as the statement gives; count those rows."""
     expected = run_sql(data_dir, statement)
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == schema.simpleString()
     assert_rows(actual, expected.to_pylist())
+    return expected.num_rows
 
 
 def physical_plan(rows: DataFrame) -> str:

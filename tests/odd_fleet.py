@@ -135,6 +135,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         for number in range(400)
     ]
     verdicts = ["healthy", "frozen", "dropout", None]
+    inspected = [(station, day) for station, *_ in STATIONS for day in (0, 0, 1, 1)]
     return {
         "readings": _readings(rng),
         "stations": STATIONS,
@@ -143,7 +144,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "status_log": log,
         "feed_inspections": [
             (number, station, SCADA, (START + timedelta(days=day)).date(), rng.choice(verdicts))
-            for number, (station, day) in enumerate((s[0], d) for s in STATIONS for d in (0, 0, 1, 1))
+            for number, (station, day) in enumerate(inspected)
         ],
         # Level 3 starts after level 4, so it never applies.
         "escalation_levels": [(5, 1000), (1, 60), (3, 200), (2, 95), (4, 180)],

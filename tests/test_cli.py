@@ -3,7 +3,8 @@ from feedwarden.plans.notifications.reports import read_outbox
 
 
 def run(command: str, data_dir: str, output, *options: str) -> None:
-    main([command, "--data", data_dir, "--output", str(output), "--as-of", "2025-01-03T10", *options])
+    folders = ["--data", data_dir, "--output", str(output)]
+    main([command, *folders, "--as-of", "2025-01-03T10:00", *options])
 
 
 def test_both_reporting_checks_share_one_outbox(spark, odd_dir, tmp_path):

@@ -46,7 +46,8 @@ def test_verdicts_beat_the_commonest_one_and_ignore_later_verdicts(spark, larger
     assert accuracy >= np.mean([verdict == commonest for verdict in truth.values()]) + 0.1
     assert all(0 <= row.confidence <= 1 for row in predictions)
 
-    pending = inspections.withColumn("verdict", F.when(F.col("reading_date") < cutoff, F.col("verdict")))
+    past_verdict = F.when(F.col("reading_date") < cutoff, F.col("verdict"))
+    pending = inspections.withColumn("verdict", past_verdict)
     assert_rows(faults.predicted_verdicts(signals, pending.repartition(3), cutoff), predictions)
 
 
@@ -57,7 +58,7 @@ def test_clusters_are_tight_and_distances_are_from_their_means(spark, larger_sam
         WHERE scada IS NOT NULL AND isfinite(capacity) AND capacity > 0
         GROUP BY ALL HAVING count(*) = 24
     """
-    by_day = {(station, day): hours for station, day, hours in sql_rows(larger_sample_dir, statement)}
+    by_day = {row[:2]: row[2] for row in sql_rows(larger_sample_dir, statement)}
     rows = queries.daily_profile_clusters(spark, larger_sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(by_day)
 
@@ -124,9 +125,10 @@ def test_estimates_cover_every_hole_and_never_see_held_out_values(spark, odd_dir
 def test_a_planted_fault_ranks_among_the_most_unusual_days(spark, larger_sample_dir):
     readings, stations = telemetry(spark, larger_sample_dir)
     planted = ("SS00001", METER, date(2024, 12, 30))
-    in_day = F.struct("substation_id", "source_tag", F.to_date("ts")) == F.struct(*map(F.lit, planted))
+    feed_day = F.struct("substation_id", "source_tag", F.to_date("ts"))
     # A meter wired the wrong way for one day, made up for the test.
-    faulty = readings.withColumn("attribute_1", F.col("attribute_1") * F.when(in_day, -1).otherwise(1))
+    sign = F.when(feed_day == F.struct(*map(F.lit, planted)), -1).otherwise(1)
+    faulty = readings.withColumn("attribute_1", F.col("attribute_1") * sign)
     ranking = sorted(anomalies.anomaly_scores(daily_signals(faulty, stations), stations).collect())
     assert [row.position for row in ranking] == list(range(1, len(ranking) + 1))
     assert planted in [row[1:4] for row in ranking[: len(ranking) // 50]]

@@ -103,9 +103,9 @@ def test_runs_are_whole_across_blocks(session, series):
     ],
 )
 def test_inconsistent_runs_are_refused(spark, run, broken):
-    rows = frame(spark, "value DOUBLE, num_repeats BIGINT", run).withColumn("repeat_group", F.lit(1))
+    rows = frame(spark, "value DOUBLE, num_repeats BIGINT", run)
     with pytest.raises(InvalidRunError, match=f"'{broken}': False"):
-        require_valid_runs(rows, [], "value", 2)
+        require_valid_runs(rows.withColumn("repeat_group", F.lit(1)), [], "value", 2)
 
 
 def test_named_aggregates_match_the_statistics_module(session):

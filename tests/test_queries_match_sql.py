@@ -47,17 +47,20 @@ def cases(module_names: list[str], session_fixture: str, data_fixture: str) -> I
 CASES = [
     *cases(QUERY_MODULES + STEP_MODULES, "strained", "odd_dir"),
     *cases(QUERY_MODULES, "spark", "sample_dir"),
+    *cases(QUERY_MODULES, "spark", "empty_dir"),
 ]
 
 
 def compare(case: Case, session: SparkSession, data_dir: str) -> None:
-    assert_matches_sql(case.query(session, data_dir), data_dir, case.statement)
+    num_rows = assert_matches_sql(case.query(session, data_dir), data_dir, case.statement)
+    assert num_rows or case.data_fixture != "odd_dir", "the odd fleet has no case for this query"
 
 
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[Case, Future]]:
     """Starts the selected cases a few at a time, since each is too small to keep Spark busy."""
-    selected = [i.callspec.params["case"] for i in request.session.items if i.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
             case: pool.submit(

@@ -67,7 +67,8 @@ def test_the_message_spans_suppressed_runs_but_needs_a_reported_one(spark, fleet
     assert message.subject == "DATA ALERTS: REPEATED TIMESTAMPS (07:00 to 09:15)"
     assert message.findings == ["exact minimum_Exact Minimum: PSS_SCADA_CLT (4 repeats)"]
 
-    job.run_repeat_check(both.where(F.col("substation_id") == "zero first"), stations, AS_OF, output)
+    suppressed = readings.where(F.col("substation_id") == "zero first")
+    job.run_repeat_check(suppressed, stations, AS_OF, output)
     assert read_outbox(spark, output).isEmpty()
 
 

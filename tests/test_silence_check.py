@@ -103,18 +103,21 @@ def test_a_run_that_stopped_after_its_messages_is_completed_by_the_next(silence,
 def test_a_level_that_starts_after_a_higher_one_never_applies(spark):
     ladder = Ladder([(1, 60), (2, 200), (3, 120), (4, 120)])
     assert ladder.rungs == [(1, 60), (4, 120)]
-    levels = spark.range(1).select(*(ladder.station_level(F.lit(gap)) for gap in (59, 60, 500, None)))
-    assert_rows(levels, [(0, 1, 4, 4)])
+    levels = [ladder.station_level(F.lit(gap)) for gap in (59, 60, 500, None)]
+    assert_rows(spark.range(1).select(*levels), [(0, 1, 4, 4)])
 
 
 def test_levels_that_need_no_silence_at_all(strained, tmp_path):
-    folder = write_tables(tmp_path, **odd_tables() | {"escalation_levels": [(0, -20), (1, 0), (2, 9)]})
+    levels = [(0, -20), (1, 0), (2, 9)]
+    folder = write_tables(tmp_path, **odd_tables() | {"escalation_levels": levels})
     for query in (queries.outage_intervals, queries.gap_hourly_replay):
         statement = getattr(duckdb_sql, query.__name__.upper())
         assert_matches_sql(query(strained, folder), folder, statement)
 
 
-@pytest.mark.parametrize(("session", "data"), [("strained", "odd_dir"), ("spark", "larger_sample_dir")])
+@pytest.mark.parametrize(
+    ("session", "data"), [("strained", "odd_dir"), ("spark", "larger_sample_dir")]
+)
 def test_the_capped_replay_equals_going_hour_by_hour(request, session, data):
     data_dir = request.getfixturevalue(data)
     ((cap,),) = sql_rows(data_dir, "SELECT ceil(count(*) / 50)::INT FROM stations")

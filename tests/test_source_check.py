@@ -3,7 +3,6 @@
 import logging
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.plans.discrepancy import check, job
@@ -49,7 +48,7 @@ def test_alerts_and_evidence(spark):
     found = job.compare_sources(readings, stations, NOON, AD_HOC_RULES)
     assert_rows(
         found.summary.select("substation_id", "diff_func", "diff_pct"),
-        [(s, name, float(pct)) for s, (*_, alerts) in CASES.items() for name, pct in alerts.items()],
+        [(s, name, pct) for s, (*_, alerts) in CASES.items() for name, pct in alerts.items()],
     )
     evidence = check.alert_evidence(found.pairs, found.summary, stations)
     sizes = {"plain breach": 8, "one spike": 4, "rounds up": 2, "zero baseline": 2, "look-back": 6}

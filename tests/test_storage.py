@@ -98,7 +98,7 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path,
 
 
 def test_a_second_load_replaces_the_first_and_scans_open_only_their_dates(spark, tmp_path):
-    days = [reading("A", at("09:00", day), 1.0) for day in ("2024-01-28", "2024-01-29", "2024-01-30")]
+    days = [reading("A", at("09:00", f"2024-01-{day}"), 1.0) for day in (28, 29, 30)]
     stray = reading(None, at("09:00"), 1.0)
     load_readings(frame(spark, READINGS, [*days, stray]), str(tmp_path))
     loaded = load_readings(frame(spark, READINGS, [*days[1:], stray]), str(tmp_path))

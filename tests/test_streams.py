@@ -34,7 +34,7 @@ def send(strained, tmp_path):
             rows = frame(strained, READINGS, arrivals)
         else:
             rows = inbox.heartbeat(strained, arrivals)
-        inbox.deliver(rows.coalesce(1), str(tmp_path / "inbox"))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
         drain(job, str(tmp_path / "inbox"))
 
     return deliver
@@ -58,10 +58,10 @@ def test_sessions_joined_by_a_late_reading_survive_a_stop(strained, send, tmp_pa
 
     job = SessionStream(strained, str(tmp_path / "job"))
     send(job, [reading("A", at("01:00"), 1.0), reading("A", at("03:00"), 1.0)])
-    later = [reading("A", at("02:00"), 1.0, received_at=at("04:00")), reading("A", at("20:00"), 1.0)]
+    late = reading("A", at("02:00"), 1.0, received_at=at("04:00"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(SnapshotTable, "replace", fail)
-        send(job, later)
+        send(job, [late, reading("A", at("20:00"), 1.0)])
 
     resumed = SessionStream(strained, job.folder)
     send(resumed, inbox.END_OF_INPUT)
@@ -107,5 +107,6 @@ def test_landing_drops_resends_and_sets_the_rest_aside(strained, send, tmp_path)
         ],
     )
     assert_rows(job.results(), [("A", SCADA, ts, 0.0), ("A", SCADA, ts, 2.0)])
-    assert_rows(job.set_aside().select("attribute_1", "reason"), [(1.0, "unusable"), (3.0, "untimely")])
+    set_aside = job.set_aside().select("attribute_1", "reason")
+    assert_rows(set_aside, [(1.0, "unusable"), (3.0, "untimely")])
     assert (tmp_path / "job" / "table" / "reading_date=2024-01-30").is_dir()
