@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import instant
+from feedwarden.storage import files
+from feedwarden.storage.workspace import scratch_folder
+
+_MIN_ROWS_PER_FILE = 60_000
 
 
 def in_batches(
@@ -29,3 +33,18 @@ def in_batches(
 def in_time_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """`in_batches` for a wall-clock column."""
     return in_batches(rows, column, count, instant)
+
+
+def stage_batches(rows: DataFrame, batch: Column, rows_per_batch: int) -> dict[str, str]:
+    """Store `rows` in the workspace, in one folder per value of `batch`; return those by value.
+
+    For a large table this single pass, which needs no shuffle, beats filtering it once per batch.
+    The expected `rows_per_batch` sizes the files so that all cores can share in reading a batch.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "batches")
+    rows_per_file = max(rows_per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    writer = rows.withColumn("batch", batch).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("batch").parquet(folder)
+    values = files.partition_values(spark, folder, "batch")
+    return {value: f"{folder}/batch={value}" for value in values}

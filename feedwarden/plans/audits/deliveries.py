@@ -11,7 +11,7 @@ from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import running_max, with_ordered
 from feedwarden.operators.readings import is_placed, usable
 from feedwarden.periods import SCAN_HOURS
-from feedwarden.schemas import SCADA, SERIES, STATION
+from feedwarden.schemas import SCADA, SERIES, SERIES_ORDER, STATION
 from feedwarden.storage.workspace import materialize
 
 
@@ -39,11 +39,11 @@ def repeated_deliveries(readings: DataFrame) -> DataFrame:
 def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per feed, how late its readings arrive and how many were overtaken by newer ones."""
     delay = F.col("delay")
-    placed = readings.where(is_placed()).select(*SERIES, "received_at", "ts")
+    placed = readings.where(is_placed()).select(*SERIES, "received_at", *SERIES_ORDER)
     arrivals = placed.withColumn("delay", micros_between(F.col("ts"), F.col("received_at")))
 
     # Simultaneous arrivals sort oldest first, so none of them counts as overtaking another.
-    by_arrival = Blocks.plan(arrivals, SERIES, ["received_at", "ts"])
+    by_arrival = Blocks.plan(arrivals, SERIES, ["received_at", *SERIES_ORDER])
     counts = (
         with_ordered(arrivals, by_arrival, newest_so_far=running_max(F.col("ts")))
         .groupBy(*SERIES)

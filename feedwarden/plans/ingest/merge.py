@@ -1,20 +1,18 @@
 """A stored table with one row per feed and instant, kept up to date batch by batch."""
 
-from datetime import date
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import reading_date
+from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.readings import usable
-from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.schemas import SERIES
-from feedwarden.storage import files
 from feedwarden.storage.parquet import empty_table
-from feedwarden.storage.snapshots import complete_versions, write_version
-from feedwarden.storage.workspace import materialize, scratch_folder
+from feedwarden.storage.snapshots import Version, complete_versions, write_version
 
-_KEY = [*SERIES, "ts"]
+_KEY = (*SERIES, "ts")
 _STORED = """
     substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, num_readings BIGINT,
     total_power DOUBLE, last_received_at TIMESTAMP_NTZ, last_index BIGINT, latest_power DOUBLE
@@ -35,19 +33,13 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(stored: DataFrame, arrivals: DataFrame, late: DataFrame) -> DataFrame:
-    """Merge `arrivals` into `stored`, which only the `late` ones among them can meet.
-
-    While those are few, all other stored rows are copied across without a shuffle.
-    """
-    late_keys = late.select(*_KEY)
-    if not fits_broadcast(late_keys):
-        # The estimate is that of the whole batch; storing the keys gives their true size.
-        late_keys = materialize(late_keys)
-    if not fits_broadcast(late_keys):
-        return _combine(stored.unionByName(arrivals))
-    met, unmet = (stored.join(F.broadcast(late_keys), _KEY, how) for how in ("semi", "anti"))
-    return _combine(met.unionByName(arrivals)).unionByName(unmet)
+def _current_paths(versions: Iterable[Version]) -> dict[str, str]:
+    """For each date, its folder in the first of `versions` that has one."""
+    paths: dict[str, str] = {}
+    for version in versions:
+        for day in version.notes["dates"]:
+            paths.setdefault(day, f"{version.path}/reading_date={day}")
+    return paths
 
 
 class InstantTable:
@@ -63,19 +55,19 @@ class InstantTable:
 
     def read(self) -> DataFrame:
         """Per instant: how often it was delivered, the mean value, and the latest delivery."""
+        paths = _current_paths(complete_versions(self._spark, self._folder))
         mean_power = (F.col("total_power") / F.col("num_readings")).alias("mean_power")
-        return self._read_dates(list(self._current_paths().values())).select(
-            *SERIES, "ts", "num_readings", mean_power, "latest_power", "last_received_at"
+        return self._read_dates(list(paths.values())).select(
+            *_KEY, "num_readings", mean_power, "latest_power", "last_received_at"
         )
 
     def merge(self, batch_name: str, readings: DataFrame) -> None:
         """Upsert a batch of readings, unless one of that name has been merged before."""
-        versions = complete_versions(self._spark, self._folder)
+        versions = list(complete_versions(self._spark, self._folder))
         if any(version.notes["batch"] == batch_name for version in versions):
             return
         arrivals = usable(readings).select(
-            *SERIES,
-            "ts",
+            *_KEY,
             F.lit(1).cast("long").alias("num_readings"),
             F.col("attribute_1").alias("total_power"),
             F.col("received_at").alias("last_received_at"),
@@ -83,20 +75,11 @@ class InstantTable:
             F.col("attribute_1").alias("latest_power"),
         )
         dates = [str(row[0]) for row in arrivals.select(reading_date()).distinct().collect()]
-        revisited = {day: path for day, path in self._current_paths().items() if day in dates}
-        late = arrivals.where(reading_date().isin(list(map(date.fromisoformat, revisited))))
-        merged = _upsert(self._read_dates(list(revisited.values())), arrivals, late)
+        touched = [path for day, path in _current_paths(versions).items() if day in dates]
+        merged = _combine(self._read_dates(touched).unionByName(arrivals))
         notes = {"batch": batch_name, "dates": dates}
         write_version(merged.select("*", reading_date()), self._folder, notes, ["reading_date"])
 
-    def _current_paths(self) -> dict[str, str]:
-        """For each date, its folder in the newest version that has one."""
-        paths: dict[str, str] = {}
-        for version in complete_versions(self._spark, self._folder):
-            for day in version.notes["dates"]:
-                paths.setdefault(day, f"{version.path}/reading_date={day}")
-        return paths
-
     def _read_dates(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self._spark, _STORED)
@@ -104,13 +87,10 @@ class InstantTable:
 
 
 def daily_arrivals(readings: DataFrame) -> dict[str, DataFrame]:
-    """The readings split by the date on which they were received, oldest first, in one pass."""
-    spark = readings.sparkSession
-    folder = scratch_folder(spark, "arrivals")
+    """The readings split by the date on which they were received, oldest first."""
     rows = readings.select("auto_index", *SERIES, "ts", "attribute_1", "received_at")
-    dated = rows.withColumn("received_on", F.col("received_at").cast("date"))
-    dated.write.partitionBy("received_on").parquet(folder)
-    return {
-        day: spark.read.schema(rows.schema).parquet(f"{folder}/received_on={day}")
-        for day in files.partition_values(spark, folder, "received_on")
-    }
+    num_days = F.datediff(F.max("received_at"), F.min("received_at")) + 1
+    (rows_per_day,) = rows.agg(F.ceil(F.count("*") / num_days)).first()
+    folders = stage_batches(rows, F.col("received_at").cast("date"), rows_per_day or 0)
+    reader = readings.sparkSession.read.schema(rows.schema)
+    return {day: reader.parquet(folder) for day, folder in folders.items()}

@@ -15,6 +15,23 @@ from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob
 
 
+def _first_deliveries(readings: DataFrame) -> DataFrame:
+    """Each distinct feed, instant and value, in the batch that first brings it (update mode).
+
+    On a stream, `dropDuplicates` would shuffle every copy to the same task. An aggregation
+    combines them on the map side, and `current_timestamp` names the batch, also in a retry.
+    """
+    value = unsigned_zero(F.col("attribute_1")).alias("attribute_1")
+    return (
+        inbox.with_event_time(readings)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*SERIES, "event_time", value)
+        .agg(F.min("batch_time").alias("first_batch_time"))
+        .where(F.col("first_batch_time") == F.current_timestamp())
+        .select(*SERIES, inbox.wall_clock(F.col("event_time")).alias("ts"), "attribute_1")
+    )
+
+
 class LandingStream(StreamJob):
     """Stores each distinct value of a feed and instant once, laid out by reading date.
 
@@ -26,24 +43,27 @@ class LandingStream(StreamJob):
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         is_usable = is_placed() & has_value()
-        value = unsigned_zero(F.col("attribute_1")).alias("attribute_1")
-        landed = (
-            inbox.with_event_time(readings.where(is_usable & inbox.is_timely()))
-            .select(*SERIES, "ts", value, "event_time")
-            .dropDuplicates([*SERIES, "event_time", "attribute_1"])
-            .select(*SERIES, "ts", "attribute_1", reading_date())
-        )
-        set_aside = readings.where(~inbox.is_heartbeat() & ~(is_usable & inbox.is_timely()))
+        is_landed = is_usable & inbox.is_timely()
         reason = F.when(is_usable, "untimely").otherwise("unusable")
+        rejected = readings.where(~is_landed & ~inbox.is_heartbeat()).withColumn("reason", reason)
+
+        landing = self._writer(_first_deliveries(readings.where(is_landed)), "table", trigger)
+        setting_aside = self._writer(rejected, "set_aside", trigger)
         return [
-            self._writer(landed, "table", trigger).start(
-                self.table, format="parquet", partitionBy="reading_date"
-            ),
-            self._writer(set_aside.withColumn("reason", reason), "set_aside", trigger).start(
-                f"{self.folder}/set_aside", format="parquet"
-            ),
+            landing.outputMode("update").foreachBatch(self._land).start(),
+            setting_aside.start(f"{self.folder}/set_aside", format="parquet"),
         ]
 
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a folder for this batch to each date. A repeated batch replaces its own folders."""
+        (
+            rows.select("*", reading_date(), F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("reading_date", "batch")
+            .parquet(self.table)
+        )
+
     def results(self) -> DataFrame:
         return super().results().drop("reading_date")
 

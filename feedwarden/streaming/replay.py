@@ -4,37 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import to_micros
+from feedwarden.operators.batches import stage_batches
 from feedwarden.storage import files
 from feedwarden.storage.workspace import scratch_folder
 from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob, drain
 
-_MIN_ROWS_PER_FILE = 50_000
-
 
 def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
-    """Write the readings as `count` equal spans of arrival time, and return their folders in order.
+    """Store the readings as `count` equal spans of arrival time; return their folders in order.
 
-    This takes one pass and no shuffle. The last delivery also closes the inbox.
+    The last delivery also closes the inbox.
     """
-    spark = readings.sparkSession
     arrival = F.col("received_at")
     first, last, size = readings.agg(
         to_micros(F.min(arrival)), to_micros(F.max(arrival)) + 1, F.count("*")
     ).first()
     span = F.width_bucket(to_micros(arrival), F.lit(first), F.lit(last), count)
-    rows_per_task = size // (count * spark.sparkContext.defaultParallelism)
-
-    folder = scratch_folder(spark, "deliveries")
-    (
-        readings.unionByName(inbox.heartbeat(spark, inbox.END_OF_INPUT))
-        .withColumn("delivery", F.least(span, F.lit(count)))
-        .write.option("maxRecordsPerFile", max(rows_per_task, _MIN_ROWS_PER_FILE))
-        .partitionBy("delivery")
-        .parquet(folder)
-    )
-    numbers = sorted(map(int, files.partition_values(spark, folder, "delivery")))
-    return [f"{folder}/delivery={number}" for number in numbers]
+    closed = readings.unionByName(inbox.heartbeat(readings.sparkSession, inbox.END_OF_INPUT))
+    folders = stage_batches(closed, F.least(span, F.lit(count)), size // count)
+    return [folders[number] for number in sorted(folders, key=int)]
 
 
 def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFrame:
