@@ -2,14 +2,17 @@
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedwarden.operators.blocks import BLOCK, Blocks
+from feedwarden.operators.blocks import Blocks
 
 # Gets one series as consecutive, non-empty chunks and yields any number of result frames.
 SeriesFunction = Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
@@ -20,6 +23,14 @@ RestartTest = Callable[[WindowSpec], Column]
 _FRAMES_PER_BATCH = 256
 
 
+class SeriesJob(NamedTuple):
+    """A function together with what `map_series` has to know about it."""
+
+    function: SeriesFunction
+    schema: StructType | str
+    restarts: RestartTest | None = None
+
+
 def whole_series(function: Callable[[pd.DataFrame], pd.DataFrame]) -> SeriesFunction:
     """Adapt a frame-to-frame function, for series that are known to fit in memory."""
     return lambda chunks: [function(pd.concat(chunks, ignore_index=True))]
@@ -48,37 +59,43 @@ def map_series(
     """Apply `function` to each series of `rows` and return its frames, which have `schema`.
 
     Spark sorts each series and streams it through in Arrow batches, so unlike with
-    `applyInPandas` no series has to fit in memory. Key and order columns must not be null.
+    `applyInPandas` no series has to fit in memory. Key and order columns must not be null. Result
+    columns are matched by name, or by position if they have no names.
 
     A function that may depend on everything before a row needs a series in one task. If it starts
     afresh at rows that `restarts` can recognise, a hot series is cut at such rows and its parts
     run in parallel, each as a call of its own.
     """
     blocks = _blocks_at_restarts(rows, keys, order, restarts) if restarts else Blocks(keys, order)
-    partitioning, frames_per_batch, hidden = blocks.partitioning, _FRAMES_PER_BATCH, BLOCK
+    partitioning, columns, frames_per_batch = blocks.partitioning, rows.columns, _FRAMES_PER_BATCH
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     # These run in the Python workers. As closures they travel with the task, so the workers need
-    # not have this package installed.
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    # not have this package installed. They convert from and to Arrow themselves because
+    # `mapInPandas` uses nanoseconds, which fails on a clock that is centuries off.
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pd.DataFrame]]:
         for batch in filter(len, batches):
-            ids = batch[partitioning].to_numpy(dtype=object)
-            visible = batch.drop(columns=hidden, errors="ignore")
+            frame = batch.to_pandas()
+            ids, visible = frame[partitioning].to_numpy(dtype=object), frame[columns]
             changes = np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1
-            for start, stop in itertools.pairwise([0, *changes, len(batch)]):
+            for start, stop in itertools.pairwise([0, *changes, len(frame)]):
                 yield tuple(ids[start]), visible.iloc[start:stop]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (
             frame
             for _, parts in itertools.groupby(chunks(batches), key=lambda part: part[0])
             for frame in function(chunk for _, chunk in parts)
         )
         for frames in itertools.batched(filter(len, results), frames_per_batch):
-            yield pd.concat(frames, ignore_index=True)
+            result = pd.concat(frames, ignore_index=True)
+            if not isinstance(result.columns[0], str):
+                result.columns = fields.names
+            yield pa.RecordBatch.from_pandas(result, fields, preserve_index=False)
 
     return (
         blocks.assign(rows)
         .repartition(*partitioning)
         .sortWithinPartitions(*partitioning, *order)
-        .mapInPandas(run, schema)
+        .mapInArrow(run, schema)
     )

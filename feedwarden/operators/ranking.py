@@ -1,5 +1,6 @@
 """Numbering the rows of a report."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from feedwarden.storage.workspace import materialize
 
+# `monotonically_increasing_id` counts rows in this many low bits and partitions in those above.
+_ROW_NUMBER_BITS = 33
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in `order`, as a leading column `position`.
@@ -15,29 +19,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     partition numbers its own rows, and only the partitions' sizes are collected. The result is
     stored, so it is cheap to use more than once.
     """
-    numbered = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    position = F.col("_serial") + F.get(F.lit(_shifts(numbered)), F.col("_part"))
+    numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", _ROW_NUMBER_BITS).cast("int")
+    position = F.col("_id").bitwiseAND(2**_ROW_NUMBER_BITS - 1) + 1
+    if len(numbered.inputFiles()) > 1:
+        sizes = dict(numbered.groupBy(partition).count().collect())
+        in_order = (sizes.get(number, 0) for number in range(max(sizes)))
+        position += F.get(F.lit([0, *itertools.accumulate(in_order)]), partition)
     return numbered.select(position.alias("position"), *rows.columns)
 
 
-def _shifts(numbered: DataFrame) -> list[int]:
-    """For each partition, what has to be added to its serial numbers to get positions."""
-    # The first partition always writes a file and counts from 0. Alone, it needs no measuring.
-    if len(numbered.inputFiles()) == 1:
-        return [1]
-    parts = numbered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
-    next_position = 1
-    for part, first_serial, size in sorted(parts):
-        shifts[part] = next_position - first_serial
-        next_position += size
-    return shifts
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int
 ) -> DataFrame:

@@ -51,12 +51,12 @@ def rule_statistics(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataF
         F.col("last_n_hours"),
     )
     keys = [STATION, "last_n_hours"]
-    return (
-        aggregate_by_name(in_look_back, keys, "pct", names)
-        .unpivot(keys, [F.col(name).cast("double") for name in names], "diff_func", "statistic")
-        .join(settings_table(pairs.sparkSession, rules, DIFF_RULES), ["last_n_hours", "diff_func"])
-        .select(*RULE_COLUMNS, STATION, "statistic")
+    statistics = aggregate_by_name(in_look_back, keys, "pct", names).unpivot(
+        keys, [F.col(name).cast("double") for name in names], "diff_func", "statistic"
     )
+    thresholds = settings_table(pairs.sparkSession, rules, DIFF_RULES)
+    by_rule = join_lookup(statistics, thresholds, ["last_n_hours", "diff_func"], "inner", STATION)
+    return by_rule.select(*RULE_COLUMNS, STATION, "statistic")
 
 
 def find_alerts(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataFrame:

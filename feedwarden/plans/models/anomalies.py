@@ -6,9 +6,7 @@ changed, the second one that has always been wrong. Medians keep the faults them
 shifting what counts as usual.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.text import tidy_code
@@ -36,17 +34,18 @@ LEAST_SPREADS = {
 _NORMAL_IQR = 1.349
 
 
-def _with_deviations(days: DataFrame, group: Sequence[str], spread_by: str, name: str) -> DataFrame:
-    """Add the array `name`: how many robust deviations each signal lies from its group's usual."""
-    quartiles = (F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(s) for s in LEAST_SPREADS)
-    usual = days.groupBy(*group).agg(F.struct(*quartiles).alias("usual"))
+def _quartiles(signal: str) -> Column:
+    return F.percentile_approx(signal, [0.25, 0.5, 0.75])
+
+
+def _deviations(usual: Column) -> Column:
+    """How many robust standard deviations each signal lies from its quartiles in `usual`."""
     deviations = []
     for signal, least_spread in LEAST_SPREADS.items():
-        low, median, high = (F.col("usual")[signal][index] for index in range(3))
+        low, median, high = (usual[signal][index] for index in range(3))
         spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(least_spread))
         deviations.append(F.coalesce(F.abs(F.col(signal) - median) / spread, F.lit(0.0)))
-    compared = join_lookup(days, usual, group, "left", spread_by)
-    return compared.withColumn(name, F.array(*deviations)).drop("usual")
+    return F.array(*deviations)
 
 
 def anomaly_scores(signals: DataFrame, stations: DataFrame) -> DataFrame:
@@ -59,12 +58,21 @@ def anomaly_scores(signals: DataFrame, stations: DataFrame) -> DataFrame:
     days = materialize(
         signals.select(*FEED_DAY, *LEAST_SPREADS).join(kinds, STATION, "left").fillna({"kind": ""})
     )
-    own = _with_deviations(days, SERIES, "reading_date", "own").select(*FEED_DAY, "own")
-    peer = _with_deviations(days, ["kind", "source_tag", "reading_date"], STATION, "peer")
+    # A feed has one row per day, but its peers can be half the fleet and need an aggregation.
+    own_days, peers = Window.partitionBy(*SERIES), ["kind", "source_tag", "reading_date"]
+    own_usual = F.struct(*(_quartiles(name).over(own_days).alias(name) for name in LEAST_SPREADS))
+    peer_usual = F.struct(*(_quartiles(name).alias(name) for name in LEAST_SPREADS))
+    compared = join_lookup(
+        days.withColumn("own", own_usual),
+        days.groupBy(*peers).agg(peer_usual.alias("peer")),
+        peers,
+        "inner",
+        spread_by=STATION,
+    ).withColumns({name: _deviations(F.col(name)) for name in ("own", "peer")})
 
     both = F.zip_with("own", "peer", lambda first, second: (first + second) / 2)
     strongest = F.array_position(both, F.array_max(both)).cast("int")
-    scored = own.join(peer, list(FEED_DAY)).select(
+    scored = compared.select(
         *FEED_DAY,
         F.round(F.array_max(both), 6).alias("score"),
         F.round(F.array_max("own"), 6).alias("own_score"),

@@ -7,12 +7,10 @@ the stretch before. No window function expresses that, so this check is a per-se
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from feedwarden.operators.per_series import SeriesFunction, map_series
-from feedwarden.operators.readings import usable
-from feedwarden.schemas import SERIES, SERIES_ORDER
+from feedwarden.operators.per_series import SeriesFunction, SeriesJob
 
 STRETCHES = """
     substation_id STRING, source_tag STRING, first_index BIGINT, start_ts TIMESTAMP_NTZ,
@@ -48,9 +46,7 @@ def stretch_cutter(tolerance: float, min_readings: int) -> SeriesFunction:
     return cut
 
 
-def flat_stretches(
-    readings: DataFrame, tolerance: float = 0.05, min_readings: int = 4
-) -> DataFrame:
+def flat_stretch_check(tolerance: float = 0.05, min_readings: int = 4) -> SeriesJob:
     """The stretches of at least `min_readings` that stay within `tolerance` MW of their first."""
 
     def jumps(series: WindowSpec) -> Column:
@@ -58,6 +54,4 @@ def flat_stretches(
         # twice the tolerance opens a new stretch whatever that base is.
         return F.abs(F.col("attribute_1") - F.lag("attribute_1").over(series)) > 2.01 * tolerance
 
-    values = usable(readings).select(*SERIES, *SERIES_ORDER, "attribute_1")
-    cutter = stretch_cutter(tolerance, min_readings)
-    return map_series(values, SERIES, SERIES_ORDER, cutter, STRETCHES, restarts=jumps)
+    return SeriesJob(stretch_cutter(tolerance, min_readings), STRETCHES, restarts=jumps)

@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.operators.readings import scan_window
+from feedwarden.operators.per_series import SeriesJob, map_series
+from feedwarden.operators.readings import scan_window, usable
 from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns
 from feedwarden.plans.repeats import check, history, job
-from feedwarden.plans.repeats.flat_stretches import flat_stretches
+from feedwarden.plans.repeats.flat_stretches import flat_stretch_check
 from feedwarden.plans.repeats.rules import HOURLY_RULE, RepeatRule, load_rules
-from feedwarden.schemas import SERIES
+from feedwarden.schemas import SERIES, SERIES_ORDER
 from feedwarden.sources.tables import Tables, telemetry
 from feedwarden.storage.parquet import replace_hours
 from feedwarden.storage.workspace import materialize, scratch_folder
@@ -106,6 +107,13 @@ def repeat_hourly_replay(
     return replace_hours(findings, f"{output}/hourly_repeat_alerts", runs)
 
 
-def apply_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly flat stretches in history, found by a pandas function run on each feed."""
-    return flat_stretches(Tables(spark, data_dir).readings())
+def apply_per_series(
+    spark: SparkSession, data_dir: str, series_job: SeriesJob | None = None
+) -> DataFrame:
+    """Run a pandas function, given with its output schema, on each feed's ordered readings.
+
+    By default it looks for nearly flat stretches.
+    """
+    readings = usable(Tables(spark, data_dir).readings())
+    values = readings.select(*SERIES, *SERIES_ORDER, "attribute_1")
+    return map_series(values, SERIES, SERIES_ORDER, *(series_job or flat_stretch_check()))

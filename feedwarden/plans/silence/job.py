@@ -10,7 +10,7 @@ The outbox is written first and is what makes a notification count as sent. The
 brought up to date from it, so a run that stops at any point can simply be repeated.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -42,6 +42,8 @@ class SilenceCheck:
 
     tables: Tables
     output: str
+    read_contacts: Callable[[], DataFrame] | None = None
+    """Called on each run in place of reading the contacts table, such as `ContactBook.read`."""
 
     def outbox(self) -> DataFrame:
         """All messages written so far."""
@@ -84,7 +86,8 @@ class SilenceCheck:
         """
         due = self.board(as_of, station_ids).where("is_due").drop("is_due")
         chosen = check.most_urgent_first(due, max_messages)
-        alerts = materialize(check.with_recipients(chosen, self.tables.contacts()))
+        contacts = (self.read_contacts or self.tables.contacts)()
+        alerts = materialize(check.with_recipients(chosen, contacts))
         if not dev_mode:
             self._send(sent_at(alerts, as_of))
         return alerts

@@ -1,6 +1,7 @@
 """The repeated-value check on cases worked out by hand, and what its job leaves behind."""
 
 import itertools
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from feedwarden.plans.repeats import job
 from feedwarden.plans.repeats.queries import apply_per_series
 from feedwarden.plans.repeats.rules import combine_rules
 from feedwarden.schemas import READINGS, STATIONS
-from tests.builders import at, feed, frame
+from tests.builders import at, feed, frame, write_tables
 from tests.comparison import assert_rows, sql_rows
 
 AS_OF = at("09:30")
@@ -77,6 +78,13 @@ def test_rules_that_ask_for_more_readings_than_hours_are_skipped_unless_wanted()
     assert combine_rules([2, 3], [3], keep_demanding=True) == [(2, 3), (3, 3)]
 
 
+def test_flat_stretches_cope_with_clocks_that_are_centuries_off(spark, tmp_path):
+    starts = {"past": datetime(1, 1, 1), "present": at("08:00"), "future": datetime(9999, 12, 31)}
+    rows = [row for station, start in starts.items() for row in feed(station, start, "1 1.04 1 1")]
+    stretches = apply_per_series(spark, write_tables(tmp_path, readings=rows))
+    assert_rows(stretches.select("substation_id", "start_ts"), starts.items())
+
+
 @pytest.mark.parametrize(("session", "data"), [("strained", "odd_dir"), ("spark", "sample_dir")])
 def test_flat_stretches_match_a_plain_loop(request, session, data):
     data_dir = request.getfixturevalue(data)

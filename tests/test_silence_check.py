@@ -1,6 +1,7 @@
 """The silence check on cases worked out by hand, and its behaviour across runs."""
 
 import itertools
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,8 +12,9 @@ from feedwarden.plans.silence import duckdb_sql, queries
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.plans.silence.status import StatusLog
+from feedwarden.schemas import CONTACTS
 from feedwarden.sources.tables import Tables
-from tests.builders import at, reading, write_tables
+from tests.builders import at, frame, reading, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from tests.odd_fleet import odd_tables
 
@@ -76,6 +78,13 @@ def test_dev_mode_routes_the_listed_stations_and_writes_nothing(silence, tmp_pat
     assert not (tmp_path / "output").exists()
 
 
+def test_contacts_can_come_from_elsewhere_than_the_input_table(spark, silence):
+    # The address is made up for the test.
+    edited = frame(spark, CONTACTS, [("never", 3, "new@x.example")])
+    alerts = replace(silence, read_contacts=lambda: edited).run(NOON, ["never"], dev_mode=True)
+    assert_rows(alerts.select("recipients"), [(["new@x.example"],)])
+
+
 def test_capped_runs_work_off_the_backlog_and_notify_nobody_twice(silence):
     assert stations_of(silence.run(NOON, max_messages=3)) == MOST_URGENT_FIRST[:3]
     assert stations_of(silence.run(NOON, max_messages=3)) == MOST_URGENT_FIRST[3:]
