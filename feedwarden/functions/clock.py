@@ -61,7 +61,9 @@ def from_micros(micros: Column) -> Column:
 
 def floor_div(number: Column, width: int) -> Column:
     """Exact integer division toward minus infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(width)), F.lit(width))
+    # `div` truncates, which is the same once the number has been shifted to be positive.
+    shift = 2**62 // width
+    return F.call_function("div", number + shift * width, F.lit(width)) - shift
 
 
 def ceil_div(number: Column, width: int) -> Column:

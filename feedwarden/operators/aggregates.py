@@ -50,12 +50,31 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_counts(rows: DataFrame, keys: Sequence[Column | str], value: str) -> DataFrame:
     """How often each non-null `value` occurs per key, in the column `frequency`."""
     present = rows.where(F.col(value).isNotNull())
     return present.groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
 
 
+def threshold_counts(
+    rows: DataFrame, keys: Sequence[Column | str], value: str, name: str, threshold: float
+) -> DataFrame:
+    """`value_counts` for a caller that wants the aggregate `name` only from `threshold` up.
+
+    A median that gets there depends on the lower values only through their number and the
+    greatest of them, so they are all counted as that one. A median that falls short still does.
+    Since most values are low, this leaves little more than one row per key.
+    """
+    if name not in ("median", "max", "min", "count"):
+        return value_counts(rows, keys, value)
+    return (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.when(F.col(value) >= threshold, F.col(value)).alias("_if_high"))
+        .agg(F.max(value).alias(value), F.count("*").alias(FREQUENCY))
+        .drop("_if_high")
+    )
+
+
 def aggregate_counts(counts: DataFrame, blocks: Blocks, names: Sequence[str]) -> DataFrame:
     """The named aggregates of `value_counts`; `blocks` has their keys and orders by the value."""
     unknown = [name for name in names if name not in AGGREGATES]

@@ -72,8 +72,8 @@ class Blocks:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut the keys that hold two blocks of `rows` or more.
 
-        This counts and samples the key and order columns, so pass the cheapest table that is
-        distributed like the one to be processed, such as the readings before an aggregation.
+        This counts `rows` and samples their key and order columns, ignoring nulls. Pass the
+        cheapest table that is distributed like the one to be processed, such as the raw readings.
         """
         configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
         if not configured and estimated_bytes(rows) < _NOT_WORTH_PLANNING_BYTES:
@@ -89,6 +89,7 @@ class Blocks:
         cuts = (
             rows.select(*keys, *order)
             .sample(fraction=per_block / size, seed=0)
+            .dropna()
             .withColumn("_is_cut", ends_block & full_block_follows)
             .where("_is_cut")
         )

@@ -22,21 +22,25 @@ class InvalidRunError(RuntimeError):
 
 
 def label_runs(
-    rows: DataFrame, blocks: Blocks, value: str, max_step: timedelta | None = None
+    rows: DataFrame,
+    blocks: Blocks,
+    value: str,
+    min_length: int = 1,
+    max_step: timedelta | None = None,
 ) -> DataFrame:
-    """Label every row with the run of equal `value` that it belongs to.
+    """The rows in runs of at least `min_length` equal values, each labelled with its run.
 
     The first order column of `blocks` is the time. With `max_step`, a longer pause also ends a
     run. The added columns are:
 
     - `value_changed`: whether the row is the first of its run;
-    - `repeat_group`: the run's number within its key, from 1;
+    - `repeat_group`: the run's number among all runs of its key, from 1;
     - `num_repeats`: the run's length;
     - `next_ts`: the time of the key's next row.
 
     The rows are shuffled once. Those of hot keys are read a second time to mend their seams.
     """
-    time = blocks.order[0]
+    time, in_order = blocks.order[0], blocks.within
 
     def continues(before: _RowView, after: _RowView) -> Column:
         same = before(value) == after(value)
@@ -44,21 +48,29 @@ def label_runs(
             same &= after(time) - before(time) <= F.lit(max_step)
         return F.coalesce(same, F.lit(False))
 
-    so_far = blocks.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_run = Window.partitionBy(*blocks.partitioning, "repeat_group")
-    starts_run = ~continues(lambda column: F.lag(column).over(blocks.within), F.col)
-    labelled = (
+    neighbours = {
+        "value_changed": ~continues(lambda column: F.lag(column).over(in_order), F.col),
+        "_goes_on": continues(F.col, lambda column: F.lead(column).over(in_order)),
+        "next_ts": F.lead(time).over(in_order),
+    }
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (
         blocks.assign(rows)
-        .withColumns({"value_changed": starts_run, "next_ts": F.lead(time).over(blocks.within)})
+        .withColumns(neighbours)
         .withColumn("repeat_group", F.count_if("value_changed").over(so_far))
-        .withColumn("num_repeats", F.count("*").over(whole_run))
     )
-    if not blocks.is_split:
-        return labelled
+    if min_length > 1:
+        # Most rows are runs of one. They need not be measured, except at the edge of a block.
+        is_edge = (F.col("repeat_group") == 1) | F.col("next_ts").isNull()
+        numbered = numbered.where(~F.col("value_changed") | F.col("_goes_on") | is_edge)
 
-    edge = F.struct(*blocks.order, value, "repeat_group", "num_repeats")
-    edges = blocks.summarize(labelled, F.min(edge).alias("head"), F.max(edge).alias("tail"))
-    return _mend(blocks.attach(labelled, _seams(edges, blocks, continues)))
+    whole_run = Window.partitionBy(*blocks.partitioning, "repeat_group")
+    labelled = numbered.drop("_goes_on").withColumn("num_repeats", F.count("*").over(whole_run))
+    if blocks.is_split:
+        edge = F.struct(*blocks.order, value, "repeat_group", "num_repeats")
+        edges = blocks.summarize(labelled, F.min(edge).alias("head"), F.max(edge).alias("tail"))
+        labelled = _mend(blocks.attach(labelled, _seams(edges, blocks, continues)))
+    return in_long_runs(labelled, min_length) if min_length > 1 else labelled
 
 
 def _seams(

@@ -6,29 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import reading_date, slot_of
+from feedwarden.functions.power import is_daylight
 from feedwarden.functions.slot_masks import filled_count, mask_aggregates
 from feedwarden.operators import pairs as paired
-from feedwarden.operators.readings import at_stations, has_value
-from feedwarden.operators.runs import in_long_runs
+from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.readings import at_stations, has_value, is_placed, select_power
+from feedwarden.operators.runs import label_runs
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE
 from feedwarden.plans.repeats.history import MIN_RUN, label_history
-from feedwarden.schemas import STATION
+from feedwarden.schemas import SERIES, SERIES_ORDER, STATION
 
 
 def disagreement_causes(
     readings: DataFrame, stations: DataFrame, threshold_pct: float = HOURLY_RULE.threshold_pct
 ) -> DataFrame:
     """Per station and day, the large daylight differences by which source was stuck just then."""
-    compared = readings.where(paired.is_compared_source())
-    checked = at_stations(compared, paired.checked_stations(stations))
+    daylight = readings.where(is_placed() & paired.is_compared_source() & is_daylight(F.col("ts")))
+    powers = select_power(at_stations(daylight, paired.checked_stations(stations)), "attribute_1")
     is_stuck = F.col("num_repeats") >= MIN_RUN
     stuck_flags = (
         F.max(is_stuck & (F.col("source_tag") == source)).alias(f"{name}_stuck")
         for name, source in paired.SOURCE_COLUMNS.items()
     )
-    # Labelling drops solar nights, and all of these stations are solar.
     instants = (
-        label_history(checked, stations, "attribute_1")
+        label_runs(powers, Blocks.plan(readings, SERIES, SERIES_ORDER), "power")
         .where(has_value())
         .groupBy(STATION, "ts")
         .agg(*paired.source_means(F.col("attribute_1")), *stuck_flags)
@@ -66,7 +67,7 @@ def daily_scorecard(
         .select(STATION, "reading_date", "num_readings", filled_count().alias("filled_slots"))
     )
     stuck = (
-        in_long_runs(label_history(readings, stations), MIN_RUN)
+        label_history(readings, stations, MIN_RUN)
         .where(F.col("power") != 0)
         .groupBy(*station_day)
         .agg(F.count("*").alias("stuck_readings"))

@@ -16,10 +16,16 @@ from feedwarden.storage.workspace import materialize
 
 
 def repeated_deliveries(readings: DataFrame) -> DataFrame:
-    """The instants that a feed delivered more than once, and whether their values conflict."""
+    """The instants that a feed delivered more than once, and whether their values conflict.
+
+    Few instants are repeated, so a first pass shuffles nothing but a hash of each. Only readings
+    whose hash recurs are then grouped by their real key.
+    """
+    hashed = readings.where(is_placed()).withColumn("hash", F.xxhash64(*SERIES, "ts"))
+    recurring = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
     value = unsigned_zero(finite_or_null(F.col("attribute_1")))
     return (
-        readings.where(is_placed())
+        join_lookup(hashed, recurring, ["hash"], "left_semi", spread_by="auto_index")
         .withColumn("value", value)
         .groupBy(*SERIES, "ts")
         .agg(
@@ -43,7 +49,7 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     arrivals = placed.withColumn("delay", micros_between(F.col("ts"), F.col("received_at")))
 
     # Simultaneous arrivals sort oldest first, so none of them counts as overtaking another.
-    by_arrival = Blocks.plan(arrivals, SERIES, ["received_at", *SERIES_ORDER])
+    by_arrival = Blocks.plan(readings, SERIES, ["received_at", *SERIES_ORDER])
     counts = (
         with_ordered(arrivals, by_arrival, newest_so_far=running_max(F.col("ts")))
         .groupBy(*SERIES)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import MINUTE, SLOT
 from feedwarden.functions.power import abs_diff, if_producing
-from feedwarden.operators.aggregates import aggregate_by_name
+from feedwarden.operators.aggregates import FREQUENCY, aggregate_counts
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.ordered import next_filled, running_max, with_ordered
 from feedwarden.operators.pairs import sources_by_instant, sources_by_slot
-from feedwarden.operators.readings import is_placed
 from feedwarden.schemas import STATION
 
 
@@ -25,7 +24,7 @@ def nearest_pairs(readings: DataFrame, tolerance: timedelta = timedelta(seconds=
     metered = F.when(F.col("meter").isNotNull(), F.struct(ts, "meter"))
     neighbours = with_ordered(
         sources_by_instant(readings).withColumn("metered", metered),
-        Blocks.plan(readings.where(is_placed()), [STATION], ["ts"]),
+        Blocks.plan(readings, [STATION], ["ts"]),
         before=running_max(F.col("metered")),
         after=next_filled("metered"),
     )
@@ -63,15 +62,17 @@ def best_shifts(readings: DataFrame, max_slots: int = 4, min_matches: int = 24)
     matches = (
         slots.dropna(how="all", subset=["scada", "meter"])
         .withColumn("matches", F.collect_list(metered).over(nearby))
+        .where(F.col("scada").isNotNull())
         .withColumn("match", F.explode("matches"))
         .select(
             STATION,
             ((match["slot"] - F.col("slot")) * (SLOT // MINUTE)).cast("int").alias("shift"),
             abs_diff(F.col("scada"), match["meter"]).alias("distance"),
+            F.lit(1).alias(FREQUENCY),
         )
     )
     scores = (
-        aggregate_by_name(matches, [STATION, "shift"], "distance", ["median", "count"])
+        aggregate_counts(matches, Blocks([STATION, "shift"], ["distance"]), ["median", "count"])
         .where(F.col("count") >= min_matches)
         .withColumn("score", F.round("median", 9))
     )

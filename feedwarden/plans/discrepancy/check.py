@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.power import round2
 from feedwarden.functions.text import discrepancy_title
-from feedwarden.operators.aggregates import aggregate_by_name
+from feedwarden.operators.aggregates import aggregate_by_name, aggregate_counts
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ranking import with_position
@@ -68,6 +68,16 @@ def find_alerts(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataFrame
     )
 
 
+def alerts_from_counts(counts: DataFrame, keys: Sequence[str], rule: DiscrepancyRule) -> DataFrame:
+    """The keys that reach `rule`, with `diff_pct` and `num_pairs`, given their counts per `pct`."""
+    statistic = F.col(rule.diff_func)
+    return (
+        aggregate_counts(counts, Blocks(keys, ["pct"]), sorted({rule.diff_func, "count"}))
+        .where(statistic >= rule.threshold_pct)
+        .select(*keys, round2(statistic).alias("diff_pct"), F.col("count").alias("num_pairs"))
+    )
+
+
 def summarize_alerts(alerts: DataFrame, stations: DataFrame) -> DataFrame:
     """The alerts with their stations' names, numbered by aggregate and then worst first."""
     named = with_station_name(alerts, stations)

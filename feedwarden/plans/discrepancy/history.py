@@ -11,7 +11,7 @@ from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import running_count, with_ordered
 from feedwarden.operators.ranking import top_per_group
-from feedwarden.operators.readings import is_placed, usable
+from feedwarden.operators.readings import usable
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE
 from feedwarden.schemas import STATION
 
@@ -26,16 +26,18 @@ def wide_table(readings: DataFrame, stations: DataFrame) -> DataFrame:
     Sources other than `scada` and `meter` go into the list `other_sources`, so the schema does
     not depend on the tags that happen to occur.
     """
-    other_tag = F.when(~paired.is_compared_source(), F.col("source_tag"))
-    per_source = (
+    others = (
         usable(readings)
-        .groupBy(STATION, "ts", other_tag.alias("other_tag"))
-        .agg(*paired.source_means(F.col("attribute_1")), F.avg("attribute_1").alias("power"))
+        .where(~paired.is_compared_source())
+        .groupBy(STATION, "ts", "source_tag")
+        .agg(F.avg("attribute_1").alias("power"))
+        .groupBy(STATION, "ts")
+        .agg(F.sort_array(F.collect_list(F.struct("source_tag", "power"))).alias("other_sources"))
     )
-    other = F.struct(F.col("other_tag").alias("source_tag"), "power")
-    others = F.sort_array(F.collect_list(F.when(F.col("other_tag").isNotNull(), other)))
-    wide = per_source.groupBy(STATION, "ts").agg(
-        F.max("scada").alias("scada"), F.max("meter").alias("meter"), others.alias("other_sources")
+    wide = (
+        paired.sources_by_instant(readings)
+        .join(others, [STATION, "ts"], "full")
+        .withColumn("other_sources", F.coalesce("other_sources", F.array()))
     )
     described = stations.where(paired.has_complete_master())
     return join_lookup(wide, described, [STATION], "inner", spread_by="ts").select(
@@ -45,7 +47,7 @@ def wide_table(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def numbered_pairs(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """All solar pairs, with `seq` counting each station's from 1 in time order."""
-    blocks = Blocks.plan(readings.where(is_placed()), [STATION], ["ts"])
+    blocks = Blocks.plan(readings, [STATION], ["ts"])
     numbered = with_ordered(paired.solar_pairs(readings, stations), blocks, seq=running_count())
     return numbered.select(STATION, "ts", "seq", "scada", "meter", "abs_diff", "pct")
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from feedwarden.functions.clock import hour_at_or_after, hour_at_or_before, hour_start, instant
 from feedwarden.functions.power import round2
 from feedwarden.operators import pairs as paired
-from feedwarden.operators.aggregates import aggregate_by_name
+from feedwarden.operators.aggregates import aggregate_by_name, threshold_counts
 from feedwarden.operators.readings import at_stations, scan_window, trailing
 from feedwarden.periods import SCAN_HOURS, HourlyRuns
+from feedwarden.plans.discrepancy.check import alerts_from_counts
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import STATION
 
@@ -19,15 +20,13 @@ from feedwarden.schemas import STATION
 COPY_DELAY = timedelta(minutes=5)
 
 
-def _run_statistics(seen: DataFrame, run: Sequence[str], rule: DiscrepancyRule) -> DataFrame:
-    """The rule's `statistic` and `num_pairs` per station and run, from the pairs each run saw."""
+def _in_look_back(
+    seen: DataFrame, newest: DataFrame, run: Sequence[str], rule: DiscrepancyRule
+) -> DataFrame:
+    """Of the pairs that each run has `seen`, those within the look-back of its `newest` one."""
     # One row per run, so its size is set by the period and not by the data.
-    anchors = F.broadcast(seen.groupBy(*run).agg(F.max("ts").alias("anchor")))
-    recent = trailing(seen.join(anchors, list(run)), F.col("anchor"), rule.last_n_hours)
-    keys = [*run, STATION]
-    return aggregate_by_name(recent, keys, "pct", sorted({rule.diff_func, "count"})).select(
-        *keys, F.col(rule.diff_func).alias("statistic"), F.col("count").alias("num_pairs")
-    )
+    anchors = F.broadcast(newest.groupBy(*run).agg(F.max("ts").alias("anchor")))
+    return trailing(seen.join(anchors, list(run)), F.col("anchor"), rule.last_n_hours)
 
 
 def hourly_alerts(
@@ -38,15 +37,12 @@ def hourly_alerts(
     Sources are paired once; each pair then goes to the four or five runs that scan it.
     """
     pairs = paired.solar_pairs(scan_window(readings, runs.first, runs.last), stations)
-    return (
-        _run_statistics(runs.spread(pairs), ["hour"], rule)
-        .where(F.col("statistic") >= rule.threshold_pct)
-        .select(
-            hour_start(F.col("hour")).alias("as_of"),
-            STATION,
-            round2(F.col("statistic")).alias("diff_pct"),
-            "num_pairs",
-        )
+    newest = pairs.groupBy(hour_at_or_after(F.col("ts"))).agg(F.max("ts").alias("ts"))
+    recent = _in_look_back(runs.spread(pairs), runs.spread(newest), ["hour"], rule)
+    keys = [STATION, "hour"]
+    counts = threshold_counts(recent, keys, "pct", rule.diff_func, rule.threshold_pct)
+    return alerts_from_counts(counts, keys, rule).select(
+        hour_start(F.col("hour")).alias("as_of"), STATION, "diff_pct", "num_pairs"
     )
 
 
@@ -105,9 +101,10 @@ def changed_by_late_data(
     """The alerts that live runs `missed`, and those that late readings have since `withdrawn`."""
     scanned = scan_window(readings, runs.first, runs.last)
     seen = _live_and_final_pairs(at_stations(scanned, paired.checked_stations(stations)), runs)
-    is_live, statistic = F.col("is_live"), F.col("statistic")
+    recent = _in_look_back(seen, seen, ["hour", "is_live"], rule)
+    is_live, statistic = F.col("is_live"), F.col(rule.diff_func)
     both = (
-        _run_statistics(seen, ["hour", "is_live"], rule)
+        aggregate_by_name(recent, [STATION, "hour", "is_live"], "pct", [rule.diff_func])
         .groupBy("hour", STATION)
         .agg(
             F.max(F.when(is_live, statistic)).alias("live"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import SLOTS_PER_DAY, reading_date, slot_of, slot_start
 from feedwarden.functions.power import finite_or_null
-from feedwarden.operators.readings import is_placed, rated
+from feedwarden.operators.readings import is_placed, rated, with_station
 from feedwarden.schemas import METER, SCADA, SERIES, STATION
 
 FEED_DAY = (*SERIES, "reading_date")
@@ -19,25 +19,47 @@ _TOLERATED_DEVIATION = 0.1
 
 
 def _slots_in_context(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each feed's mean per slot beside the slot before and the feed it is compared with."""
-    power = finite_or_null(F.col("attribute_1"))
-    # One row per source and quarter-hour, so a station stays small however fast it samples.
+    """Each feed's mean per slot, beside that of its `peer` and both means of its slot before.
+
+    Control system and meter are each other's peers. They share a row until the windows are done,
+    which halves what is shuffled and sorted. Any other source has rows of its own and no peer.
+    """
+    power, is_meter = finite_or_null(F.col("attribute_1")), F.col("source_tag") == METER
+    first_tag = F.when(is_meter, SCADA).otherwise(F.col("source_tag")).alias("first_tag")
     slots = (
         readings.where(is_placed())
-        .groupBy(*SERIES, slot_of(F.col("ts")).alias("slot"))
-        .agg(F.avg(power).alias("value"))
-        .repartition(STATION)
-    )
-    is_scada, is_meter = (F.col("source_tag") == source for source in (SCADA, METER))
-    scada, meter = (
-        F.max(F.when(is_source, F.col("value"))).over(Window.partitionBy(STATION, "slot"))
-        for is_source in (is_scada, is_meter)
+        .groupBy(STATION, first_tag, slot_of(F.col("ts")).alias("slot"))
+        .agg(
+            F.max(~is_meter).alias("first_sent"),
+            F.max(is_meter).alias("second_sent"),
+            F.avg(F.when(~is_meter, power)).alias("first"),
+            F.avg(F.when(is_meter, power)).alias("second"),
+        )
     )
-    in_order = Window.partitionBy(*SERIES).orderBy("slot")
+
+    # One row per quarter-hour, so a feed's window stays small however fast it samples.
+    in_order = Window.partitionBy(STATION, "first_tag").orderBy("slot")
+    before = {f"last_{side}": F.lag(side).over(in_order) for side in ("first", "second")}
+    for side in ("first", "second"):
+        last_slot = F.expr(f"lag(if({side}_sent, slot, NULL)) IGNORE NULLS")
+        before[f"last_{side}_slot"] = last_slot.over(in_order)
+
+    def as_feed(tag: Column, side: str, other: str) -> Column:
+        names = {
+            "sent": f"{side}_sent",
+            "value": side,
+            "peer": other,
+            "last_value": f"last_{side}",
+            "last_peer": f"last_{other}",
+            "last_slot": f"last_{side}_slot",
+        }
+        return F.struct(tag.alias("source_tag"), *(F.col(c).alias(n) for n, c in names.items()))
+
+    feeds = as_feed(F.col("first_tag"), "first", "second"), as_feed(F.lit(METER), "second", "first")
     return (
-        slots.withColumn("peer", F.when(is_scada, meter).otherwise(scada))
-        .withColumns({f"last_{n}": F.lag(n).over(in_order) for n in ("slot", "value", "peer")})
-        .join(rated(stations), STATION, "left")
+        with_station(slots.withColumns(before), rated(stations), spread_by="slot")
+        .select(STATION, "slot", "capacity", F.inline(F.array(*feeds)))
+        .where("sent")
     )
 
 

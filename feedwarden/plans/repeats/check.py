@@ -50,10 +50,10 @@ def find_run_rows(
     recent = trailing(candidates, newest_instant(scanned), F.col("last_hours"))
     powers = select_power(without_solar_night(recent, stations), "last_hours")
     minimums = settings_table(scanned.sparkSession, rules, schemas.REPEAT_RULES)
-    labelled = join_lookup(
-        label_runs(powers, blocks, "power"), minimums, ["last_hours"], "inner", "auto_index"
-    )
-    return in_long_runs(labelled, F.col("min_repeating_ts")).select(
+    shortest = min((rule.min_repeating_ts for rule in rules), default=1)
+    labelled = label_runs(powers, blocks, "power", shortest)
+    by_rule = join_lookup(labelled, minimums, ["last_hours"], "inner", spread_by="auto_index")
+    return in_long_runs(by_rule, F.col("min_repeating_ts")).select(
         *RULE_COLUMNS, *READING_COLUMNS, *RUN_COLUMNS
     )
 

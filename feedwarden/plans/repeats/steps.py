@@ -16,7 +16,7 @@ from feedwarden.operators.readings import (
     trailing,
     without_solar_night,
 )
-from feedwarden.operators.runs import check_runs, in_long_runs
+from feedwarden.operators.runs import check_runs
 from feedwarden.periods import DEFAULT_AS_OF
 from feedwarden.plans.repeats import check
 from feedwarden.plans.repeats.history import MIN_RUN, label_history
@@ -86,7 +86,7 @@ def run_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_min_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in history whose run is long enough to count."""
-    run_rows = in_long_runs(label_history(*telemetry(spark, data_dir)), MIN_RUN)
+    run_rows = label_history(*telemetry(spark, data_dir), MIN_RUN)
     return run_rows.select(*check.READING_COLUMNS, *check.RUN_COLUMNS)
 
 

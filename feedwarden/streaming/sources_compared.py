@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.functions.power import round2
 from feedwarden.operators import pairs as paired
-from feedwarden.operators.aggregates import FREQUENCY, aggregate_counts
-from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.aggregates import threshold_counts
 from feedwarden.operators.readings import has_value, is_placed, with_station
+from feedwarden.plans.discrepancy.check import alerts_from_counts
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import METER, SCADA, STATION
 from feedwarden.streaming import inbox
@@ -48,30 +47,18 @@ class DiscrepancyStream(StreamJob):
         checked = paired.checked_stations(self.stations).select(STATION, "energy_type")
         is_checked = F.col("energy_type").isNotNull()
         instants = _settled_instants(with_station(readings, checked), is_checked)
-        window = F.window("event_time", f"{self.rule.last_n_hours} hours", "1 hour")
-        # An open window keeps one small row per distinct percentage instead of a list of values.
-        # All rows of a window are released in the same batch.
-        counts = (
-            paired.with_differences(instants)
-            .where(F.col("pct").isNotNull())
-            .groupBy(window, STATION, "pct")
-            .agg(F.count("*").alias(FREQUENCY))
-        )
+        threshold, hours, name = self.rule
+        keys = [STATION, F.window("event_time", f"{hours} hours", "1 hour")]
+        # An open window keeps a few counts instead of a list of values. All rows of a window are
+        # released in the same batch.
+        counts = threshold_counts(paired.with_differences(instants), keys, "pct", name, threshold)
         return self._for_each_batch(counts, self._alert, trigger)
 
     def _alert(self, counts: DataFrame, batch_id: int) -> None:
-        names = sorted({self.rule.diff_func, "count"})
-        statistic = F.col(self.rule.diff_func)
-        alerts = (
-            aggregate_counts(counts, Blocks([STATION, "window"], ["pct"]), names)
-            .where(statistic >= self.rule.threshold_pct)
-            .select(
-                inbox.wall_clock(F.col("window.start")).alias("window_start"),
-                inbox.wall_clock(F.col("window.end")).alias("window_end"),
-                STATION,
-                round2(statistic).alias("diff_pct"),
-                F.col("count").alias("num_pairs"),
-            )
+        alerts = alerts_from_counts(counts, [STATION, "window"], self.rule).select(
+            inbox.wall_clock(F.col("window.start")).alias("window_start"),
+            inbox.wall_clock(F.col("window.end")).alias("window_end"),
+            *(STATION, "diff_pct", "num_pairs"),
         )
         self._write_batch(alerts, batch_id)
 

@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.operators import ordered
-from feedwarden.operators.aggregates import AGGREGATES, aggregate_by_name
+from feedwarden.operators.aggregates import (
+    AGGREGATES,
+    aggregate_by_name,
+    aggregate_counts,
+    threshold_counts,
+)
 from feedwarden.operators.batches import in_batches
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.graph import connected_components, links_by_two_shared
@@ -78,9 +83,10 @@ def test_ordered_values_are_those_of_one_window_per_key(session, series):
     assert_rows(actual.drop("value", "mark"), expected)
 
 
-def test_runs_are_whole_across_blocks(session, series):
+@pytest.mark.parametrize("min_length", [1, 2, 6])
+def test_runs_are_whole_across_blocks(session, series, min_length):
     rows = table(session, series)
-    actual = label_runs(rows, Blocks.plan(rows, ["key"], ["step"]), "value")
+    actual = label_runs(rows, Blocks.plan(rows, ["key"], ["step"]), "value", min_length)
     expected = []
     for key, values in series.items():
         starts = [b is None or a != b for a, b in itertools.pairwise([None, *values])]
@@ -89,7 +95,8 @@ def test_runs_are_whole_across_blocks(session, series):
             following = step + 1 if step + 1 < len(values) else None
             expected.append((key, step, start, number, numbers.count(number), following))
     labels = ("value_changed", "repeat_group", "num_repeats", "next_ts")
-    assert_rows(actual.select("key", "step", *labels), expected)
+    long_enough = [row for row in expected if row[4] >= min_length]
+    assert_rows(actual.select("key", "step", *labels), long_enough)
 
 
 @pytest.mark.parametrize(
@@ -126,6 +133,18 @@ def test_named_aggregates_match_the_statistics_module(session):
     assert_rows(actual, expected)
 
 
+def test_merging_low_values_changes_no_median_that_reaches_the_threshold(spark):
+    groups = {
+        str(values): list(values)
+        for size in range(1, 6)
+        for values in itertools.combinations_with_replacement([1.0, 12.0, 15.0, 19.0, 40.0], size)
+    }
+    counts = threshold_counts(table(spark, groups), ["key"], "value", "median", 15)
+    medians = aggregate_counts(counts, Blocks(["key"], ["value"]), ["median"])
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert_rows(medians.where("median >= 15"), [row for row in expected if row[1] >= 15])
+
+
 def test_an_unknown_aggregate_is_refused(spark, series):
     with pytest.raises(ValueError, match="middle"):
         aggregate_by_name(table(spark, series), ["key"], "value", ["middle"])
