@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """The results of `actions`, run at the same time under the caller's job group.
 
     The last steps of a check work on its findings, which are too few to keep a cluster busy.
@@ -17,4 +17,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

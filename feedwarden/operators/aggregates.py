@@ -76,7 +76,10 @@ def threshold_counts(
 
 
 def aggregate_counts(counts: DataFrame, blocks: Blocks, names: Sequence[str]) -> DataFrame:
-    """The named aggregates of `value_counts`; `blocks` has their keys and orders by the value."""
+    """The named aggregates of values with a `frequency`; a value may appear in several rows.
+
+    `blocks` has the keys, and the value as its only order column.
+    """
     unknown = [name for name in names if name not in AGGREGATES]
     if unknown:
         raise ValueError(f"unknown aggregate(s) {unknown}; choose from {list(AGGREGATES)}")
@@ -86,7 +89,7 @@ def aggregate_counts(counts: DataFrame, blocks: Blocks, names: Sequence[str]) ->
         blocks,
         _reached=running_sum(frequency),
         _size=key_total(frequency),
-        _total=key_total(value * frequency),
+        _total=key_total(value.cast("double") * frequency),
     )
     return walked.groupBy(*blocks.keys).agg(
         *(AGGREGATES[name](value).alias(name) for name in names)

@@ -102,11 +102,9 @@ def fleet_availability(
             F.coalesce(F.sum("filled"), F.lit(0)).alias("filled_slots"),
         )
     )
-    return totals.select(
-        *("grain", "energy_type", "reading_date"),
-        *("num_stations", "expected_slots", "filled_slots"),
-        (F.col("filled_slots") / F.col("expected_slots")).alias("availability"),
-    )
+    counts = ("num_stations", "expected_slots", "filled_slots")
+    availability = (F.col("filled_slots") / F.col("expected_slots")).alias("availability")
+    return totals.select("grain", "energy_type", "reading_date", *counts, availability)
 
 
 def _visibility() -> Column:

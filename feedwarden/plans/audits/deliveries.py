@@ -46,7 +46,8 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     """Per feed, how late its readings arrive and how many were overtaken by newer ones."""
     delay = F.col("delay")
     placed = readings.where(is_placed()).select(*SERIES, "received_at", *SERIES_ORDER)
-    arrivals = placed.withColumn("delay", micros_between(F.col("ts"), F.col("received_at")))
+    seconds = micros_between(F.col("ts"), F.col("received_at")) / SECOND
+    arrivals = placed.withColumn("delay", seconds)
 
     # Simultaneous arrivals sort oldest first, so none of them counts as overtaking another.
     by_arrival = Blocks.plan(readings, SERIES, ["received_at", *SERIES_ORDER])
@@ -56,12 +57,12 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("num_readings"),
             F.count_if(delay < 0).alias("num_future"),
-            F.count_if(delay > SCAN_HOURS * HOUR).alias("num_missed"),
+            F.count_if(delay > SCAN_HOURS * HOUR / SECOND).alias("num_missed"),
             F.count_if(F.col("newest_so_far") > F.col("ts")).alias("num_out_of_order"),
         )
     )
     delays = aggregate_by_name(arrivals, SERIES, "delay", ["median", "max"], continuous=True)
-    in_seconds = ((F.col(n) / SECOND).alias(f"{n}_delay_seconds") for n in ("median", "max"))
+    in_seconds = (F.col(name).alias(f"{name}_delay_seconds") for name in ("median", "max"))
     return counts.join(delays.select(*SERIES, *in_seconds), list(SERIES))
 
 

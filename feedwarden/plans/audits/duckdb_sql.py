@@ -165,3 +165,14 @@ APPROX_FREQUENT_VALUES = f"""
     FROM (SELECT {POWER} AS power FROM readings) WHERE power <> 0
     GROUP BY power QUALIFY approx_count * 2000 >= total_readings
 """
+
+EXACT_REPORTING_STATIONS = f"""
+    SELECT grain, source_tag, period_start, count(*) AS num_readings,
+           count(DISTINCT substation_id) AS approx_stations
+    FROM (
+        SELECT *, unnest(['hour', 'day', 'all']) AS grain,
+               unnest([date_trunc('hour', ts), date_trunc('day', ts), NULL]) AS period_start
+        FROM {USABLE}
+    )
+    GROUP BY ALL
+"""

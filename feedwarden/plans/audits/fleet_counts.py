@@ -27,10 +27,9 @@ def reporting_stations(readings: DataFrame) -> DataFrame:
         )
     )
     start = hour_start(F.col("hour"))
-    period_starts = F.create_map(
-        *(F.lit("hour"), start),
-        *(F.lit("day"), start.cast("date").cast("timestamp_ntz")),
-        *(F.lit("all"), F.lit(None)),
+    period_starts = F.map_from_arrays(
+        F.lit(["hour", "day", "all"]),
+        F.array(start, start.cast("date").cast("timestamp_ntz"), F.lit(None)),
     )
     stations = F.theta_sketch_estimate(F.theta_union_agg("stations", _SKETCH_LOG_SIZE))
     return (

@@ -1,4 +1,4 @@
-"""What the calibration reports that need no iteration return, in DuckDB SQL."""
+"""What the calibration reports return, or for the iterative ones start from, in DuckDB SQL."""
 
 from feedwarden.plans.duckdb_sql import SLOT, median, side_by_side
 
@@ -32,12 +32,19 @@ CLOCK_SHIFT_DETECTION = f"""
     QUALIFY row_number() OVER (PARTITION BY substation_id ORDER BY score, abs(shift), shift) = 1
 """
 
+PRODUCING_DIFFERENCES = f"""
+    SELECT substation_id, scada - meter FROM {side_by_side()}
+    WHERE scada > 0.005 AND meter > 0.005 ORDER BY ALL
+"""
+
 LOADED_PAIRS = f"""
     SELECT substation_id, ts, scada, meter FROM {side_by_side()} JOIN stations USING (substation_id)
     WHERE isfinite(capacity) AND capacity > 0
       AND scada BETWEEN 0.05 * capacity AND capacity AND meter BETWEEN 0.05 * capacity AND capacity
 """
 
+LOADED_RATIOS = f"SELECT substation_id, ts, meter / scada FROM ({LOADED_PAIRS}) ORDER BY ALL"
+
 METER_CALIBRATION_FIT = f"""
     SELECT substation_id, count(*) AS num_pairs, regr_slope(meter, scada) AS gain,
            regr_intercept(meter, scada) AS offset_mw, corr(meter, scada) ** 2 AS r_squared

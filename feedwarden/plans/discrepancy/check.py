@@ -20,16 +20,11 @@ from feedwarden.operators.readings import (
 )
 from feedwarden.plans.discrepancy.rules import RULE_COLUMNS, DiscrepancyRule
 from feedwarden.plans.notifications.reports import chart_points
-from feedwarden.schemas import DIFF_RULES, STATION
+from feedwarden.schemas import DIFF_RULES, STATION, STATION_DETAILS
 from feedwarden.sources.tables import settings_table
 
-EVIDENCE_COLUMNS = (
-    STATION,
-    *("substation_name", "energy_type", "capacity"),
-    *("ts", "scada", "meter", "abs_diff", "pct"),
-    "diff_pct",
-    *RULE_COLUMNS,
-)
+PAIR_COLUMNS = ("ts", "scada", "meter", "abs_diff", "pct")
+EVIDENCE_COLUMNS = (STATION, *STATION_DETAILS, *PAIR_COLUMNS, "diff_pct", *RULE_COLUMNS)
 
 
 def _report_order() -> list[Column]:

@@ -179,6 +179,10 @@ WORST_STATIONS_DAILY = f"""
     QUALIFY position <= 10
 """
 
+SORTED_DAILY_PERCENTAGES = f"""
+    SELECT ts::DATE, list(pct ORDER BY pct) FROM {solar_pairs()} WHERE pct IS NOT NULL GROUP BY ALL
+"""
+
 ENERGY_RECONCILIATION_DAILY = f"""
     SELECT substation_id, ts::DATE AS reading_date, count(*) AS paired_slots,
            sum(scada) / 4 AS scada_mwh, sum(meter) / 4 AS meter_mwh,

@@ -13,7 +13,7 @@ from feedwarden.operators.ordered import running_count, with_ordered
 from feedwarden.operators.ranking import top_per_group
 from feedwarden.operators.readings import usable
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE
-from feedwarden.schemas import STATION
+from feedwarden.schemas import STATION, STATION_DETAILS
 
 # The fleet quantiles, and a sketch accuracy that keeps their rank error within 1/10,000.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -41,7 +41,7 @@ def wide_table(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
     described = stations.where(paired.has_complete_master())
     return join_lookup(wide, described, [STATION], "inner", spread_by="ts").select(
-        STATION, "ts", "substation_name", "energy_type", "capacity", *wide.columns[2:]
+        STATION, "ts", *STATION_DETAILS, "scada", "meter", "other_sources"
     )
 
 

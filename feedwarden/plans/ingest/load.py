@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.clock import reading_date
 from feedwarden.functions.power import finite_or_null, is_solar_night
 from feedwarden.operators.readings import is_placed, select_power, with_station
-from feedwarden.schemas import STATION
+from feedwarden.schemas import STATION, STATION_DETAILS
 
 
 def _outcome() -> Column:
@@ -51,8 +51,7 @@ def load_account(loaded: DataFrame) -> DataFrame:
 
 def enriched(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Every reading with its rounded power, its station's details and a solar-night mark."""
+    night = is_solar_night(F.col("energy_type"), F.col("ts")).alias("is_solar_night")
     return with_station(select_power(readings), stations).select(
-        *("auto_index", STATION, "ts", "source_tag", "power"),
-        *("substation_name", "energy_type", "capacity"),
-        is_solar_night(F.col("energy_type"), F.col("ts")).alias("is_solar_night"),
+        "auto_index", STATION, "ts", "source_tag", "power", *STATION_DETAILS, night
     )

@@ -1,7 +1,5 @@
 """A stored table with one row per feed and instant, kept up to date batch by batch."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from feedwarden.functions.clock import reading_date
 from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.readings import usable
 from feedwarden.schemas import SERIES
+from feedwarden.storage import files
 from feedwarden.storage.parquet import empty_table
-from feedwarden.storage.snapshots import Version, complete_versions, write_version
+from feedwarden.storage.snapshots import current_version, version_path, write_version
 
 _KEY = (*SERIES, "ts")
 _STORED = """
@@ -33,20 +32,12 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def _current_paths(versions: Iterable[Version]) -> dict[str, str]:
-    """For each date, its folder in the first of `versions` that has one."""
-    paths: dict[str, str] = {}
-    for version in versions:
-        for day in version.notes["dates"]:
-            paths.setdefault(day, f"{version.path}/reading_date={day}")
-    return paths
-
-
 class InstantTable:
     """Readings merged per feed and instant, laid out by reading date.
 
-    A batch writes a new version of just the dates that it touches, and its name is committed
-    along with them. So a batch counts exactly once, however often it is stopped or repeated.
+    A batch writes a new version of just the dates that it touches. The version's notes say which
+    older versions hold the other dates, and name all batches merged so far. So a batch counts
+    exactly once, however often it is stopped or repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -55,16 +46,16 @@ class InstantTable:
 
     def read(self) -> DataFrame:
         """Per instant: how often it was delivered, the mean value, and the latest delivery."""
-        paths = _current_paths(complete_versions(self._spark, self._folder))
+        _, holders = self._contents()
         mean_power = (F.col("total_power") / F.col("num_readings")).alias("mean_power")
-        return self._read_dates(list(paths.values())).select(
+        return self._read_dates(holders).select(
             *_KEY, "num_readings", mean_power, "latest_power", "last_received_at"
         )
 
     def merge(self, batch_name: str, readings: DataFrame) -> None:
         """Upsert a batch of readings, unless one of that name has been merged before."""
-        versions = list(complete_versions(self._spark, self._folder))
-        if any(version.notes["batch"] == batch_name for version in versions):
+        batches, holders = self._contents()
+        if batch_name in batches:
             return
         arrivals = usable(readings).select(
             *_KEY,
@@ -74,15 +65,30 @@ class InstantTable:
             F.col("auto_index").alias("last_index"),
             F.col("attribute_1").alias("latest_power"),
         )
-        dates = [str(row[0]) for row in arrivals.select(reading_date()).distinct().collect()]
-        touched = [path for day, path in _current_paths(versions).items() if day in dates]
+        dates = {str(day) for (day,) in arrivals.select(reading_date()).distinct().collect()}
+        touched = {day: version for day, version in holders.items() if day in dates}
+        untouched = {day: version for day, version in holders.items() if day not in dates}
+
         merged = _combine(self._read_dates(touched).unionByName(arrivals))
-        notes = {"batch": batch_name, "dates": dates}
+        notes = {"batches": [*batches, batch_name], "other_dates": untouched}
         write_version(merged.select("*", reading_date()), self._folder, notes, ["reading_date"])
 
-    def _read_dates(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _contents(self) -> tuple[list[str], dict[str, int]]:
+        """The names of the merged batches, and for each date the version that holds it."""
+        current = current_version(self._spark, self._folder)
+        if current is None:
+            return [], {}
+        own_dates = files.partition_values(self._spark, current.path, "reading_date")
+        holders = current.notes["other_dates"] | dict.fromkeys(own_dates, current.number)
+        return current.notes["batches"], holders
+
+    def _read_dates(self, holders: dict[str, int]) -> DataFrame:
+        if not holders:
             return empty_table(self._spark, _STORED)
+        paths = (
+            f"{version_path(self._folder, version)}/reading_date={day}"
+            for day, version in holders.items()
+        )
         return self._spark.read.schema(_STORED).parquet(*paths)
 
 

@@ -118,14 +118,12 @@ def _corrections() -> list[Column]:
 
 def power_estimates(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """An `estimate` in MW for each `missing` and each `held_out` slot of the control system."""
+    features = feature_vector(_corrections())
     described = materialize(
         _with_neighbours(_slot_loads(readings, stations))
         .withColumn("line", F.coalesce(_interpolated("scada"), *_HELPERS, F.lit(0.0)))
-        .select(
-            *(STATION, "slot", "kind", "capacity", "line"),
-            (F.col("scada") - F.col("line")).alias("label"),
-            feature_vector(_corrections()),
-        )
+        .withColumn("label", F.col("scada") - F.col("line"))
+        .select(STATION, "slot", "kind", "capacity", "line", "label", features)
     )
     examples = described.where(F.col("label").isNotNull())
     holes = described.where(F.col("kind") != "known")

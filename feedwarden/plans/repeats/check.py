@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden import schemas
 from feedwarden.functions.power import unsigned_zero
 from feedwarden.functions.text import axis_label, clock_label, repeat_title
 from feedwarden.operators.blocks import Blocks
@@ -23,7 +22,7 @@ from feedwarden.operators.readings import (
 from feedwarden.operators.runs import in_long_runs, label_runs, require_valid_runs
 from feedwarden.plans.notifications.reports import chart_points
 from feedwarden.plans.repeats.rules import RULE_COLUMNS, RepeatRule
-from feedwarden.schemas import SERIES, SERIES_ORDER, STATION
+from feedwarden.schemas import REPEAT_RULES, SERIES, SERIES_ORDER, STATION
 from feedwarden.sources.tables import settings_table
 
 READING_COLUMNS = ("auto_index", *SERIES, "ts", "power")
@@ -49,7 +48,7 @@ def find_run_rows(
 
     recent = trailing(candidates, newest_instant(scanned), F.col("last_hours"))
     powers = select_power(without_solar_night(recent, stations), "last_hours")
-    minimums = settings_table(scanned.sparkSession, rules, schemas.REPEAT_RULES)
+    minimums = settings_table(scanned.sparkSession, rules, REPEAT_RULES)
     shortest = min((rule.min_repeating_ts for rule in rules), default=1)
     labelled = label_runs(powers, blocks, "power", shortest)
     by_rule = join_lookup(labelled, minimums, ["last_hours"], "inner", spread_by="auto_index")
@@ -71,7 +70,7 @@ def count_runs(run_rows: DataFrame, rules: Sequence[RepeatRule]) -> DataFrame:
         .groupBy(*RULE_COLUMNS)
         .agg(F.sum("num_runs").alias("num_alerts"), F.count("*").alias("num_series"))
     )
-    all_rules = settings_table(run_rows.sparkSession, rules, schemas.REPEAT_RULES)
+    all_rules = settings_table(run_rows.sparkSession, rules, REPEAT_RULES)
     return all_rules.join(counts, list(RULE_COLUMNS), "left").fillna(0)
 
 
@@ -132,10 +131,14 @@ def run_lengths(context: DataFrame, run_rows: DataFrame, reported: DataFrame) ->
     A series that also has readings outside its runs gets one more row, with a null length. This
     is the evidence made distinct, without building the evidence.
     """
-    outside = context.join(run_rows, [*SERIES, "ts"], "left_anti").select(*SERIES)
+    longest_at_instant = (
+        context.unionByName(run_rows, allowMissingColumns=True)
+        .groupBy(*SERIES, "ts")
+        .agg(F.max("num_repeats").alias("num_repeats"))
+    )
     return (
         run_rows.select(*SERIES, "num_repeats")
-        .unionByName(outside, allowMissingColumns=True)
+        .unionByName(longest_at_instant.where(F.col("num_repeats").isNull()).drop("ts"))
         .distinct()
         .join(reported, list(SERIES))
         .select(STATION, "substation_name", "source_tag", "num_repeats")

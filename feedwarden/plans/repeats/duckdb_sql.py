@@ -7,6 +7,7 @@ from feedwarden.plans.duckdb_sql import (
     POWER,
     SCAN_START,
     SCANNED,
+    USABLE,
     labelled_runs,
     runs,
 )
@@ -28,6 +29,8 @@ REPORTED_SERIES = f"""(
     GROUP BY {_SERIES}, substation_name HAVING arg_min(power, repeat_group) <> 0
 )"""
 
+ORDERED_VALUES = f"SELECT {_SERIES}, ts, auto_index, attribute_1 FROM {USABLE} ORDER BY ALL"
+
 PROJECT_POWER = f"SELECT {_READING}, {POWER} AS power FROM readings"
 
 ROUND_POWER = f"SELECT auto_index, attribute_1, {POWER} AS power FROM readings"

@@ -1,6 +1,12 @@
 """What the silence check's queries and steps return, in DuckDB SQL."""
 
-from feedwarden.plans.duckdb_sql import AS_OF, USABLE, hourly_notifications, with_levels
+from feedwarden.plans.duckdb_sql import (
+    AS_OF,
+    USABLE,
+    hourly_levels,
+    hourly_notifications,
+    with_levels,
+)
 
 _ALERT = "substation_id, last_data_ts, gap_minutes, gap_level"
 
@@ -94,6 +100,8 @@ SILENT_FEEDS = f"""
         AND station_last_ts > {AS_OF} - INTERVAL 60 MINUTE
 """
 
+HOURLY_LEVELS = f"SELECT as_of, {_ALERT} FROM {hourly_levels('ts')} ORDER BY as_of"
+
 GAP_HOURLY_REPLAY = hourly_notifications(known_from="ts")
 
 _PAUSES = """(

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.concurrency import concurrently
 from feedwarden.operators.readings import only_stations
 from feedwarden.plans.silence import check
 from feedwarden.plans.silence.ladder import Ladder
@@ -93,10 +94,13 @@ class SilenceCheck:
         return alerts
 
     def _send(self, alerts: DataFrame) -> None:
+        spark, log = self.tables.spark, self.log()
         messages = alerts.withColumn("subject", F.format_string(SUBJECT, STATION, "gap_level"))
-        messages.write.mode("append").parquet(self._path("outbox"))
-        log = self.log()
-        log.start_from(self.tables.status_log())
+        concurrently(
+            spark,
+            lambda: messages.write.mode("append").parquet(self._path("outbox")),
+            lambda: log.start_from(self.tables.status_log()),
+        )
         log.save(self.outbox())
         self.published().upsert(log.read())
 

@@ -8,6 +8,7 @@ METER = "PSS_METER_RES"
 SOLAR = "SOLAR"
 
 STATION = "substation_id"
+STATION_DETAILS = ("substation_name", "energy_type", "capacity")
 
 # A series (or feed) is one source at one station. Its readings are ordered by the instant
 # measured; the row id only breaks ties between deliveries of the same instant.

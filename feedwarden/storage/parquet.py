@@ -59,7 +59,8 @@ def replace_hours(alerts: DataFrame, path: str, runs: HourlyRuns) -> DataFrame:
             alerts.limit(0).write.mode("overwrite").parquet(f"{path}/as_of_date={date}")
 
     (
-        dated.write.mode("overwrite")
+        dated.hint("rebalance", "as_of_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of_date")
         .parquet(path)

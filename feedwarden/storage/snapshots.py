@@ -6,7 +6,7 @@ midway therefore leaves the previous version readable. Each table has one writer
 
 import json
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,6 +25,7 @@ _VERSIONS_KEPT = 2
 class Version:
     """A completely written folder, with the notes that were saved along with it."""
 
+    number: int
     path: str
     notes: dict[str, Any]
 
@@ -33,12 +34,19 @@ def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(map(int, files.partition_values(spark, path, "version")), reverse=True)
 
 
-def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The complete versions under `path`, newest first."""
+def version_path(path: str, number: int) -> str:
+    """The folder of one version of the table at `path`."""
+    return f"{path}/version={number}"
+
+
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest complete version under `path`, if there is one."""
     for number in _version_numbers(spark, path):
-        folder = f"{path}/version={number}"
+        folder = version_path(path, number)
         if files.exists(spark, f"{folder}/{_MARKER}"):
-            yield Version(folder, json.loads(files.read_text(spark, f"{folder}/{_MARKER}")))
+            notes = json.loads(files.read_text(spark, f"{folder}/{_MARKER}"))
+            return Version(number, folder, notes)
+    return None
 
 
 def write_version(
@@ -47,7 +55,7 @@ def write_version(
     """Add `rows` as the newest version under `path`, together with `notes`."""
     spark = rows.sparkSession
     number = max(_version_numbers(spark, path), default=0) + 1
-    folder = files.OwnFolder(spark, f"{path}/version={number}")
+    folder = files.OwnFolder(spark, version_path(path, number))
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     files.create_text(spark, f"{folder.path}/{_MARKER}", json.dumps(notes))
     return folder
@@ -68,7 +76,7 @@ class SnapshotTable:
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return next(complete_versions(self._spark, self._path), None)
+        return current_version(self._spark, self._path)
 
     def notes(self) -> dict[str, Any]:
         """The notes saved with the current version."""

@@ -1,6 +1,9 @@
 """Streaming stored readings through a job, to backfill it or to try it on real history."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import to_micros
@@ -10,6 +13,8 @@ from feedwarden.storage.workspace import scratch_folder
 from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob, drain
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
     """Store the readings as `count` equal spans of arrival time; return their folders in order.
@@ -26,6 +31,23 @@ def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
     return [folders[number] for number in sorted(folders, key=int)]
 
 
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Give an untuned local session one state store per core, and not Spark's default of 200.
+
+    Adaptive execution cannot merge them, and each writes files in every batch.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(_PARTITIONS_SETTING, None) or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
+
+
 def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFrame:
     """Stream `readings` through a new `job` in their order of arrival, and return its results.
 
@@ -34,6 +56,7 @@ def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFra
     arrivals = files.OwnFolder(job.spark, scratch_folder(job.spark, "inbox"))
     for number, delivery in enumerate(_stage_deliveries(readings, num_batches)):
         files.move(job.spark, delivery, f"{arrivals.path}/{number}")
-        drain(job, arrivals.path)
+        with _state_sized_for_one_machine(job.spark):
+            drain(job, arrivals.path)
     arrivals.remove()
     return job.results()

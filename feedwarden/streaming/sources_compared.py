@@ -58,7 +58,9 @@ class DiscrepancyStream(StreamJob):
         alerts = alerts_from_counts(counts, [STATION, "window"], self.rule).select(
             inbox.wall_clock(F.col("window.start")).alias("window_start"),
             inbox.wall_clock(F.col("window.end")).alias("window_end"),
-            *(STATION, "diff_pct", "num_pairs"),
+            STATION,
+            "diff_pct",
+            "num_pairs",
         )
         self._write_batch(alerts, batch_id)
 

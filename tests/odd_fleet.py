@@ -118,9 +118,9 @@ def _contact(rng: random.Random) -> tuple:
     return station, rng.choice([1, 1, 2, 3, 4, 9, 0, None]), email
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every input table."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     hours_ago = [DEFAULT_AS_OF - timedelta(hours=hours) for hours in range(6)]
     log = [
         (station, level, START + (start - 1) * QUARTER, rng.choice(hours_ago))

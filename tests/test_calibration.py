@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from feedwarden.plans.calibration import queries
-from feedwarden.plans.calibration.duckdb_sql import LOADED_PAIRS
-from feedwarden.plans.duckdb_sql import side_by_side
+from feedwarden.plans.calibration.duckdb_sql import LOADED_RATIOS, PRODUCING_DIFFERENCES
 from tests.comparison import assert_rows, sql_rows
 
 
@@ -22,12 +21,8 @@ def by_station(data_dir, statement):
 
 
 def test_clipped_baselines(inputs):
-    statement = f"""
-        SELECT substation_id, scada - meter FROM {side_by_side()}
-        WHERE scada > 0.005 AND meter > 0.005 ORDER BY ALL
-    """
     expected = []
-    for station, diffs in by_station(inputs[1], statement):
+    for station, diffs in by_station(inputs[1], PRODUCING_DIFFERENCES):
         if len(diffs) < 2:
             continue
         kept, passes = np.array(diffs), 0
@@ -51,10 +46,9 @@ def segments(times, ratios):
 
 
 def test_change_points(inputs):
-    statement = f"SELECT substation_id, ts, meter / scada FROM ({LOADED_PAIRS}) ORDER BY ALL"
     expected = [
         (station, *segment)
-        for station, times, ratios in by_station(inputs[1], statement)
+        for station, times, ratios in by_station(inputs[1], LOADED_RATIOS)
         for segment in segments(times, np.array(ratios))
     ]
     assert len(expected) > len({station for station, *_ in expected})

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import instant
 from feedwarden.periods import DEFAULT_AS_OF
+from feedwarden.plans.audits.duckdb_sql import EXACT_REPORTING_STATIONS
 from feedwarden.plans.audits.fleet_counts import reporting_stations
 from feedwarden.plans.audits.queries import approx_reporting_stations
+from feedwarden.plans.discrepancy.duckdb_sql import SORTED_DAILY_PERCENTAGES
 from feedwarden.plans.discrepancy.history import QUANTILES
 from feedwarden.plans.discrepancy.queries import approx_discrepancy_quantiles
-from feedwarden.plans.duckdb_sql import USABLE, solar_pairs
 from tests.comparison import assert_matches_sql, sql_rows
 
 
 def test_quantiles_are_within_a_thousandth_in_rank(spark, larger_sample_dir, odd_dir):
-    statement = f"""
-        SELECT ts::DATE, list(pct ORDER BY pct) FROM {solar_pairs()}
-        WHERE pct IS NOT NULL GROUP BY ALL
-    """
     for data_dir in (larger_sample_dir, odd_dir):
-        exact = dict(sql_rows(data_dir, statement))
+        exact = dict(sql_rows(data_dir, SORTED_DAILY_PERCENTAGES))
         days = approx_discrepancy_quantiles(spark, data_dir).collect()
         assert {day.reading_date: day.num_pairs for day in days} == {
             date: len(values) for date, values in exact.items()
@@ -33,17 +30,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, larger_sample_dir, odd
 
 
 def test_station_counts_are_exact_for_a_small_fleet(strained, odd_dir):
-    statement = f"""
-        SELECT grain, source_tag, period_start, count(*) AS num_readings,
-               count(DISTINCT substation_id) AS approx_stations
-        FROM (
-            SELECT *, unnest(['hour', 'day', 'all']) AS grain,
-                   unnest([date_trunc('hour', ts), date_trunc('day', ts), NULL]) AS period_start
-            FROM {USABLE}
-        )
-        GROUP BY ALL
-    """
-    assert_matches_sql(approx_reporting_stations(strained, odd_dir), odd_dir, statement)
+    estimates = approx_reporting_stations(strained, odd_dir)
+    assert_matches_sql(estimates, odd_dir, EXACT_REPORTING_STATIONS)
 
 
 def test_a_large_fleets_estimate_is_close_and_ignores_resends(spark):

@@ -8,8 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden.plans.duckdb_sql import SLOT, USABLE, side_by_side
-from feedwarden.plans.models import anomalies, energy_types, faults, infill, queries
+from feedwarden.plans.models import anomalies, duckdb_sql, energy_types, faults, infill, queries
 from feedwarden.plans.models.feed_days import daily_signals
 from feedwarden.schemas import METER, SCADA
 from feedwarden.sources.tables import Tables, telemetry
@@ -19,8 +18,7 @@ from tests.comparison import assert_rows, run_sql, sql_rows
 
 def test_solar_stations_are_recognised_without_their_own_labels(spark, larger_sample_dir):
     readings, stations = telemetry(spark, larger_sample_dir)
-    statement = "SELECT substation_id, upper(trim(energy_type)) = 'SOLAR' FROM stations"
-    is_solar = dict(sql_rows(larger_sample_dir, statement))
+    is_solar = dict(sql_rows(larger_sample_dir, duckdb_sql.SOLAR_LABELS))
     beliefs = energy_types.solar_beliefs(readings, stations).collect()
     hits = [row.is_solar == is_solar[row.substation_id] for row in beliefs if row.split == "test"]
     assert len(hits) >= 20 and np.mean(hits) >= 0.9
@@ -52,13 +50,7 @@ def test_verdicts_beat_the_commonest_one_and_ignore_later_verdicts(spark, larger
 
 
 def test_clusters_are_tight_and_distances_are_from_their_means(spark, larger_sample_dir):
-    statement = f"""
-        SELECT substation_id, ts::DATE, list(least(greatest(scada / capacity, 0), 1) ORDER BY ts)
-        FROM {side_by_side(instant="date_trunc('hour', ts)")} JOIN stations USING (substation_id)
-        WHERE scada IS NOT NULL AND isfinite(capacity) AND capacity > 0
-        GROUP BY ALL HAVING count(*) = 24
-    """
-    by_day = {row[:2]: row[2] for row in sql_rows(larger_sample_dir, statement)}
+    by_day = {row[:2]: row[2] for row in sql_rows(larger_sample_dir, duckdb_sql.DAILY_PROFILES)}
     rows = queries.daily_profile_clusters(spark, larger_sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(by_day)
 
@@ -73,30 +65,10 @@ def test_clusters_are_tight_and_distances_are_from_their_means(spark, larger_sam
     assert (own_distances**2).sum() <= 0.45 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def expected_holes(data_dir):
-    return run_sql(
-        data_dir,
-        f"""
-        WITH slots AS (
-            SELECT substation_id, ts, scada, hour(ts) % 3 = 0 AND minute(ts) = 30 AS is_hidden
-            FROM {side_by_side(instant=SLOT)} WHERE scada IS NOT NULL
-        ), grid AS (
-            SELECT substation_id, unnest(range(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
-            FROM slots WHERE NOT is_hidden GROUP BY substation_id
-        )
-        SELECT substation_id, ts AS slot_start, capacity, scada,
-               CASE WHEN scada IS NULL THEN 'missing' WHEN is_hidden THEN 'held_out' END AS kind,
-               last_value(CASE WHEN NOT is_hidden THEN scada END IGNORE NULLS)
-                   OVER (PARTITION BY substation_id ORDER BY ts) AS previous
-        FROM grid LEFT JOIN slots USING (substation_id, ts) JOIN stations USING (substation_id)
-        WHERE isfinite(capacity) AND capacity > 0 QUALIFY kind IS NOT NULL
-        """,
-    ).to_pandas()
-
-
 def scored_holes(session, data_dir):
     estimates = queries.missing_power_estimates(session, data_dir).toArrow().to_pandas()
-    holes = pd.merge(estimates, expected_holes(data_dir), how="outer", validate="one_to_one")
+    expected = run_sql(data_dir, duckdb_sql.SLOTS_TO_ESTIMATE).to_pandas()
+    holes = pd.merge(estimates, expected, how="outer", validate="one_to_one")
     assert holes.estimate.between(0, holes.capacity).all()
     return holes
 
@@ -134,13 +106,14 @@ def test_a_planted_fault_ranks_among_the_most_unusual_days(spark, larger_sample_
     assert planted in [row[1:4] for row in ranking[: len(ranking) // 50]]
 
 
-@pytest.mark.parametrize("query", [queries.energy_type_classifier, queries.feed_fault_classifier])
-def test_classifiers_answer_for_every_row_of_dirty_data(spark, odd_dir, query):
-    statements = {
-        queries.energy_type_classifier: f"SELECT DISTINCT substation_id FROM {USABLE}",
-        queries.feed_fault_classifier: """
-            SELECT inspection_id FROM feed_inspections WHERE reading_date >= '2025-01-01'
-        """,
-    }
+@pytest.mark.parametrize(
+    ("query", "expected_keys"),
+    [
+        (queries.energy_type_classifier, duckdb_sql.REPORTING_STATIONS),
+        (queries.feed_fault_classifier, duckdb_sql.LATER_INSPECTIONS),
+    ],
+    ids=["energy types", "faults"],
+)
+def test_classifiers_answer_for_every_row_of_dirty_data(spark, odd_dir, query, expected_keys):
     answers = query(spark, odd_dir).dropna()
-    assert_rows(answers.select(answers.columns[0]), sql_rows(odd_dir, statements[query]))
+    assert_rows(answers.select(answers.columns[0]), sql_rows(odd_dir, expected_keys))

@@ -47,6 +47,11 @@ def test_runs_take_one_shuffle_when_no_series_is_hot(spark, sample_dir):
     assert operators(physical_plan(repeats.stuck_runs(spark, sample_dir))).count("Exchange") == 1
 
 
+def test_cut_points_are_parsed_once_and_not_per_row(strained, odd_dir):
+    plan = physical_plan(repeats.stuck_runs(strained, odd_dir))
+    assert "_block" in plan and "from_json" not in plan
+
+
 def test_stations_are_broadcast_only_while_they_fit(spark, strained, sample_dir):
     fitting = operators(physical_plan(ingest.enrich_readings(spark, sample_dir)))
     assert "BroadcastHashJoin" in fitting and "Exchange" not in fitting

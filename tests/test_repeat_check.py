@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden.plans.duckdb_sql import USABLE
 from feedwarden.plans.notifications.reports import read_outbox
 from feedwarden.plans.repeats import job
+from feedwarden.plans.repeats.duckdb_sql import ORDERED_VALUES
 from feedwarden.plans.repeats.queries import apply_per_series
 from feedwarden.plans.repeats.rules import combine_rules
 from feedwarden.schemas import READINGS, STATIONS
@@ -88,8 +88,7 @@ def test_flat_stretches_cope_with_clocks_that_are_centuries_off(spark, tmp_path)
 @pytest.mark.parametrize(("session", "data"), [("strained", "odd_dir"), ("spark", "sample_dir")])
 def test_flat_stretches_match_a_plain_loop(request, session, data):
     data_dir = request.getfixturevalue(data)
-    columns = "substation_id, source_tag, ts, auto_index, attribute_1"
-    rows = sql_rows(data_dir, f"SELECT {columns} FROM {USABLE} ORDER BY ALL")
+    rows = sql_rows(data_dir, ORDERED_VALUES)
     stretches = []
     for _, series in itertools.groupby(rows, key=lambda row: row[:2]):
         stretches.append([next(series)])

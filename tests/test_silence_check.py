@@ -1,13 +1,13 @@
 """The silence check on cases worked out by hand, and its behaviour across runs."""
 
 import itertools
+import math
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden.plans.duckdb_sql import hourly_levels
 from feedwarden.plans.silence import duckdb_sql, queries
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.plans.silence.ladder import Ladder
@@ -129,9 +129,8 @@ def test_levels_that_need_no_silence_at_all(strained, tmp_path):
 )
 def test_the_capped_replay_equals_going_hour_by_hour(request, session, data):
     data_dir = request.getfixturevalue(data)
-    ((cap,),) = sql_rows(data_dir, "SELECT ceil(count(*) / 50)::INT FROM stations")
-    columns = "as_of, substation_id, last_data_ts, gap_minutes, gap_level"
-    board = sql_rows(data_dir, f"SELECT {columns} FROM {hourly_levels('ts')} ORDER BY as_of")
+    board = sql_rows(data_dir, duckdb_sql.HOURLY_LEVELS)
+    cap = math.ceil(len({station for _, station, *_ in board}) / 50)
 
     told, expected = {}, []
     for as_of, stations in itertools.groupby(board, key=lambda row: row[0]):

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from feedwarden.operators.pairs import solar_pairs
 from feedwarden.plans.discrepancy import check, job
 from feedwarden.plans.discrepancy.rules import AD_HOC_RULES, combine_rules, load_rules
 from feedwarden.plans.notifications.reports import read_outbox
@@ -55,6 +56,16 @@ def test_alerts_and_evidence(spark):
     assert_rows(evidence.groupBy("substation_id").count(), sizes.items())
 
 
+def test_a_grid_is_the_union_of_its_rules_and_higher_thresholds_add_no_alerts(spark):
+    pairs = solar_pairs(*fleet(spark))
+    rules = combine_rules([15, 25], [3, 4], ["mean"])
+    alone = {rule: check.find_alerts(pairs, [rule]).collect() for rule in rules}
+    assert_rows(check.find_alerts(pairs, rules), [row for rows in alone.values() for row in rows])
+
+    lenient, strict = ({row.substation_id for row in alone[pct, 3, "mean"]} for pct in (15, 25))
+    assert strict < lenient
+
+
 def test_a_future_reading_moves_everyones_look_back_unless_the_run_is_bounded(spark):
     readings, stations = fleet(spark)
     ahead = feed("averaged", at("15:15"), "9") + feed("averaged", at("15:15"), "9", METER)

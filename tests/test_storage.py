@@ -12,7 +12,7 @@ from feedwarden.periods import HourlyRuns
 from feedwarden.plans.contacts.book import ContactBook
 from feedwarden.plans.ingest.load import load_readings
 from feedwarden.plans.ingest.merge import InstantTable
-from feedwarden.schemas import CONTACT_EDITS, CONTACTS, READINGS, SCADA
+from feedwarden.schemas import CONTACT_EDITS, CONTACTS, READINGS
 from feedwarden.storage import files
 from feedwarden.storage.parquet import append_missing, replace_hours
 from feedwarden.storage.snapshots import SnapshotTable
@@ -78,7 +78,8 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path,
         raise OSError("stopped")
 
     evening, morning = at("23:45"), at("08:00", "2024-01-31")
-    first = frame(spark, READINGS, [reading("A", evening, 1.0)])
+    earlier = at("12:00", "2024-01-29")
+    first = frame(spark, READINGS, [reading("A", earlier, 7.0), reading("A", evening, 1.0)])
     late = [reading("A", evening, 4.0, received_at=morning), reading("A", morning, 2.0)]
     second = frame(spark, READINGS, late)
 
@@ -87,13 +88,13 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "create_text", fail)
         table.merge("second", second)
-    assert table.read().count() == 1
+    assert table.read().count() == 2
 
     for name, batch in (("second", second), ("first", first), ("second", second)):
         InstantTable(spark, str(tmp_path)).merge(name, batch)
     assert_rows(
-        table.read().drop("last_received_at"),
-        [("A", SCADA, evening, 2, 2.5, 4.0), ("A", SCADA, morning, 1, 2.0, 2.0)],
+        table.read().select("ts", "num_readings", "mean_power", "latest_power"),
+        [(earlier, 1, 7.0, 7.0), (evening, 2, 2.5, 4.0), (morning, 1, 2.0, 2.0)],
     )
 
 
