@@ -1,7 +1,8 @@
 """Aggregates chosen by name, among them an exact median that never gathers a group in memory.
 
 Rows are first counted per distinct value, on the map side. Every aggregate is then computed from
-those counts, the median by walking them in order.
+those counts, the median by walking them in order. Counting alone shrinks most hot keys to a few
+rows; one whose values nearly all differ is walked in blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.blocks import Blocks, stored_in_blocks
 from feedwarden.operators.ordered import key_total, running_sum, with_ordered
 
 FREQUENCY = "frequency"
@@ -97,19 +98,8 @@ def aggregate_counts(counts: DataFrame, blocks: Blocks, names: Sequence[str]) ->
 
 
 def aggregate_by_name(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    names: Sequence[str],
-    continuous: bool = False,
+    rows: DataFrame, keys: Sequence[str], value: str, names: Sequence[str]
 ) -> DataFrame:
-    """One row per key that has a non-null `value`, with one column per aggregate in `names`.
-
-    Counting shrinks a hot key to its distinct values, which is enough for coarse values such as
-    whole percentages. Pass `continuous` where nearly all values differ; hot keys are then also
-    cut into ranges of values, at the price of a pass to plan them.
-    """
-    blocks = Blocks(keys, [value])
-    if continuous:
-        blocks = Blocks.plan(rows.where(F.col(value).isNotNull()), keys, [value])
-    return aggregate_counts(value_counts(rows, keys, value), blocks, names)
+    """One row per key that has a non-null `value`, with one column per aggregate in `names`."""
+    counts, blocks = stored_in_blocks(value_counts(rows, keys, value), keys, [value])
+    return aggregate_counts(counts, blocks, names)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from feedwarden.operators.sizes import estimated_bytes
+from feedwarden.operators.sizes import estimated_bytes, shuffle_partitions
+from feedwarden.storage.workspace import materialize
 
 BLOCK = "_block"
 
@@ -28,20 +29,25 @@ BLOCK_ROWS_SETTING = "spark.feedwarden.blockRows"
 # Bounds the cut points and seam tables, which every executor gets, whatever the input's size.
 MAX_BLOCKS = 100_000
 
-_NOT_WORTH_PLANNING_BYTES = 512 * 1024
+_MIN_BYTES_TO_PLAN = 512 * 1024
 _MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 40
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _block_rows(spark: SparkSession, total_rows: int, configured: str | None) -> int:
+def _is_worth_planning(rows: DataFrame) -> bool:
+    is_configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None) is not None
+    return is_configured or estimated_bytes(rows) >= _MIN_BYTES_TO_PLAN
+
+
+def _block_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of `total_rows` one block should hold."""
-    if configured:
+    if configured := spark.conf.get(BLOCK_ROWS_SETTING, None):
         wanted = int(configured)
     else:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(_MIN_BLOCK_ROWS, total_rows // (partitions * _BLOCKS_PER_PARTITION))
+        num_blocks = shuffle_partitions(spark) * _BLOCKS_PER_PARTITION
+        wanted = max(_MIN_BLOCK_ROWS, total_rows // num_blocks)
     return max(wanted, math.ceil(total_rows / MAX_BLOCKS))
 
 
@@ -75,11 +81,10 @@ class Blocks:
         This counts `rows` and samples their key and order columns, ignoring nulls. Pass the
         cheapest table that is distributed like the one to be processed, such as the raw readings.
         """
-        configured = rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
-        if not configured and estimated_bytes(rows) < _NOT_WORTH_PLANNING_BYTES:
+        if not _is_worth_planning(rows):
             return cls(keys, order)
         total = rows.count()
-        size = _block_rows(rows.sparkSession, total, configured)
+        size = _block_rows(rows.sparkSession, total)
         if total < 2 * size:
             return cls(keys, order)
         per_block = min(size, _SAMPLES_PER_BLOCK)
@@ -149,6 +154,16 @@ class Blocks:
         return rows.join(F.broadcast(summaries), self.partitioning, "left").drop(BLOCK)
 
 
+def stored_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Blocks]:
+    """Plan blocks for `rows` that are costly to compute again, storing them first if need be."""
+    if not _is_worth_planning(rows):
+        return rows, Blocks(keys, order)
+    stored = materialize(rows)
+    return stored, Blocks.plan(stored, keys, order)
+
+
 def by_key_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -161,7 +176,7 @@ def by_key_size(
     `ordinary` gets the keys that hold less than about two blocks, and may gather each in a task.
     `hot` gets the few others, if there are any, along with their blocks.
     """
-    blocks = Blocks.plan(rows, keys, order)
+    rows, blocks = stored_in_blocks(rows, keys, order)
     if not blocks.is_split:
         return ordinary(rows)
     return ordinary(rows.where(~blocks.is_hot)).unionByName(hot(rows.where(blocks.is_hot), blocks))

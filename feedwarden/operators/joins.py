@@ -1,32 +1,52 @@
-"""Joining a large, skewed table to a lookup table."""
+"""Joins whose left side, the facts, may be dominated by one key.
+
+A hot key is salted: its facts are dealt out by a hash of the column `spread_by`, and its rows on
+the other side are repeated for every salt. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.sizes import fits_broadcast
+from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.sizes import fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
-_NUM_SALTS = 16
+_SALTS_PER_LOOKUP_KEY = 16
+
+
+def _salted_join(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: Column
+) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how!r} join cannot be salted")
+    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
-    """Join `facts`, where one key may dominate, to a much smaller `lookup`.
+    """Join `facts` to a much smaller `lookup`.
 
     Lookups such as the station list grow with the fleet, so one is broadcast only if it fits.
-    Otherwise each key is salted by the fact column `spread_by`. That spreads a hot key at once,
-    and it keeps later steps from inheriting a partitioning by the bare key, which would both
-    skew them and stop adaptive execution from splitting the join further.
-
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    Otherwise every key is salted. That spreads a hot key without looking for it, and it keeps
+    later steps from inheriting a partitioning by the bare key, which would both skew them and stop
+    adaptive execution from splitting the join further.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _NUM_SALTS).cast("int"))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_NUM_SALTS - 1))))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    return _salted_join(facts, lookup, on, how, spread_by, F.lit(_SALTS_PER_LOOKUP_KEY))
+
+
+def join_large(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Join `facts` to a table too large to repeat, salting only the keys found to be hot."""
+    blocks = Blocks.plan(facts, on, [spread_by])
+    if not blocks.is_split:
+        return facts.join(other, list(on), how)
+    salts = F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    return _salted_join(facts, other, on, how, spread_by, salts)

@@ -1,6 +1,13 @@
 """What Spark knows about a table's size without reading it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many parts the session divides a shuffled table into."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -61,7 +61,7 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
             F.count_if(F.col("newest_so_far") > F.col("ts")).alias("num_out_of_order"),
         )
     )
-    delays = aggregate_by_name(arrivals, SERIES, "delay", ["median", "max"], continuous=True)
+    delays = aggregate_by_name(arrivals, SERIES, "delay", ["median", "max"])
     in_seconds = (F.col(name).alias(f"{name}_delay_seconds") for name in ("median", "max"))
     return counts.join(delays.select(*SERIES, *in_seconds), list(SERIES))
 

@@ -86,7 +86,7 @@ def _clip_across_tasks(diffs: DataFrame, clipping: Clipping) -> DataFrame:
 def clipped_baselines(readings: DataFrame, clipping: Clipping = Clipping()) -> DataFrame:
     """The mean and spread of `scada - meter` while both produce, per station, without outliers."""
     scada, meter = F.col("scada"), F.col("meter")
-    diffs = materialize(
+    diffs = (
         sources_by_instant(readings)
         .where((scada > IDLE_MW) & (meter > IDLE_MW))
         .select(STATION, (scada - meter).alias("diff"))

@@ -127,7 +127,7 @@ def steady_segments(pairs: DataFrame, cutting: Cutting = Cutting()) -> DataFrame
     """
     ratio = (F.col("meter") / F.col("scada")).alias("ratio")
     return by_key_size(
-        materialize(pairs.select(STATION, "ts", ratio)),
+        pairs.select(STATION, "ts", ratio),
         [STATION],
         ["ts"],
         ordinary=lambda rows: _cut_in_tasks(rows, cutting),

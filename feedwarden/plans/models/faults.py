@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.operators.joins import join_large
 from feedwarden.plans.models.feed_days import FEED_DAY
 from feedwarden.plans.models.training import classify, feature_vector
 from feedwarden.schemas import SCADA
@@ -21,7 +22,7 @@ def predicted_verdicts(signals: DataFrame, inspections: DataFrame, cutoff: date)
     names = [name for name in signals.columns if name not in FEED_DAY]
     is_scada = (F.col("source_tag") == SCADA).cast("double")
     described = materialize(
-        inspections.join(materialize(signals), list(FEED_DAY), "left").select(
+        join_large(inspections, signals, FEED_DAY, "left", spread_by="inspection_id").select(
             "inspection_id",
             *FEED_DAY,
             F.col("verdict").alias("label"),

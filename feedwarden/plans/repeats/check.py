@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.power import unsigned_zero
 from feedwarden.functions.text import axis_label, clock_label, repeat_title
 from feedwarden.operators.blocks import Blocks
-from feedwarden.operators.joins import join_lookup
+from feedwarden.operators.joins import join_large, join_lookup
 from feedwarden.operators.ranking import with_position
 from feedwarden.operators.readings import (
     is_placed,
@@ -114,7 +114,8 @@ def mark_runs(readings: DataFrame, run_rows: DataFrame) -> DataFrame:
     instant that two runs share appears once for each.
     """
     instants = run_rows.select(*SERIES, "ts", *RUN_COLUMNS).distinct()
-    return readings.join(instants, [*SERIES, "ts"], "left").select(*READING_COLUMNS, *RUN_COLUMNS)
+    marked = join_large(readings, instants, [*SERIES, "ts"], "left", spread_by="auto_index")
+    return marked.select(*READING_COLUMNS, *RUN_COLUMNS)
 
 
 def run_evidence(context: DataFrame, run_rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -16,14 +16,13 @@ from feedwarden.functions.clock import (
     slot_of,
     to_micros,
 )
-from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.blocks import Blocks, stored_in_blocks
 from feedwarden.operators.graph import connected_components, links_by_two_shared
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import next_filled, running_min, with_ordered
 from feedwarden.operators.readings import signs_of_life
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.schemas import STATION
-from feedwarden.storage.workspace import materialize
 
 
 def _pauses(readings: DataFrame, shortest_micros: int) -> DataFrame:
@@ -104,8 +103,8 @@ def recovery_times(log: DataFrame, readings: DataFrame) -> DataFrame:
     merged = outages.withColumn("age", -to_micros(F.col("last_data_ts"))).unionByName(
         arrivals, allowMissingColumns=True
     )
-    merged = materialize(merged.withColumn("is_reading", F.col("received_at").isNotNull()))
-    blocks = Blocks.plan(merged, [STATION], ["age", "is_reading"])
+    merged = merged.withColumn("is_reading", F.col("received_at").isNotNull())
+    merged, blocks = stored_in_blocks(merged, [STATION], ["age", "is_reading"])
     waited = minutes_between(F.col("first_notified_at"), F.col("recovered_at"))
     return (
         with_ordered(merged, blocks, recovered_at=running_min(F.col("received_at")))

@@ -44,7 +44,11 @@ class StreamJob(ABC):
     def _for_each_batch(
         self, rows: DataFrame, process: Callable[[DataFrame, int], None], trigger: dict[str, Any]
     ) -> list[StreamingQuery]:
-        return [self._writer(rows, "table", trigger).foreachBatch(process).start()]
+        def process_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with temporary_stages():
+                process(batch, batch_id)
+
+        return [self._writer(rows, "table", trigger).foreachBatch(process_and_clean_up).start()]
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's results. A repeated batch replaces what its first attempt wrote."""
@@ -85,10 +89,9 @@ class TableStateJob(StreamJob):
             return
         before = datetime.fromisoformat(notes["clock"]) if notes else None
         now = max(newest, before or newest)
-        with temporary_stages():
-            results, state = self.advance(self.state.read(), arrivals, before, now)
-            self._write_batch(results, batch_id)
-            self.state.replace(state, batch=batch_id, clock=now.isoformat())
+        results, state = self.advance(self.state.read(), arrivals, before, now)
+        self._write_batch(results, batch_id)
+        self.state.replace(state, batch=batch_id, clock=now.isoformat())
 
 
 def drain(job: StreamJob, inbox_folder: str) -> None:

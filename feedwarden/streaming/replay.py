@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import to_micros
 from feedwarden.operators.batches import stage_batches
+from feedwarden.operators.sizes import SHUFFLE_PARTITIONS_SETTING
 from feedwarden.storage import files
 from feedwarden.storage.workspace import scratch_folder
 from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob, drain
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 
 def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
     """Store the readings as `count` equal spans of arrival time; return their folders in order.
@@ -38,14 +37,14 @@ def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
     Adaptive execution cannot merge them, and each writes files in every batch.
     """
     context = spark.sparkContext
-    if spark.conf.get(_PARTITIONS_SETTING, None) or not context.master.startswith("local"):
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or not context.master.startswith("local"):
         yield
         return
-    spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, context.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS_SETTING)
+        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
 
 
 def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFrame:

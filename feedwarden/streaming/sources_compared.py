@@ -5,13 +5,14 @@ State is keyed by station and instant, so a fast-sampling station spreads over a
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import threshold_counts
 from feedwarden.operators.readings import has_value, is_placed, with_station
+from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.plans.discrepancy.check import alerts_from_counts
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import METER, SCADA, STATION
@@ -19,9 +20,9 @@ from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob
 
 
-def _settled_instants(readings: DataFrame, wanted: Column) -> DataFrame:
+def _settled_instants(readings: DataFrame) -> DataFrame:
     """`scada` and `meter` per station and instant, emitted once neither can change any more."""
-    counts = wanted & is_placed() & has_value() & paired.is_compared_source() & inbox.is_timely()
+    counts = is_placed() & has_value() & paired.is_compared_source() & inbox.is_timely()
     # Heartbeats have to reach the watermark. They come out with neither source, like no instant.
     return (
         inbox.with_event_time(readings.where(counts | inbox.is_heartbeat()))
@@ -40,13 +41,15 @@ class DiscrepancyStream(StreamJob):
 
     def __init__(self, stations: DataFrame, folder: str, rule: DiscrepancyRule = HOURLY_RULE):
         super().__init__(stations.sparkSession, folder)
-        self.stations = stations
+        self.checked = paired.checked_stations(stations).select(STATION, "energy_type")
         self.rule = rule
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        checked = paired.checked_stations(self.stations).select(STATION, "energy_type")
-        is_checked = F.col("energy_type").isNotNull()
-        instants = _settled_instants(with_station(readings, checked), is_checked)
+        if fits_broadcast(self.checked):
+            # Dropping other stations this early only saves state, and is not worth a shuffle.
+            is_needed = F.col("energy_type").isNotNull() | inbox.is_heartbeat()
+            readings = with_station(readings, self.checked).where(is_needed)
+        instants = _settled_instants(readings)
         threshold, hours, name = self.rule
         keys = [STATION, F.window("event_time", f"{hours} hours", "1 hour")]
         # An open window keeps a few counts instead of a list of values. All rows of a window are
@@ -62,7 +65,7 @@ class DiscrepancyStream(StreamJob):
             "diff_pct",
             "num_pairs",
         )
-        self._write_batch(alerts, batch_id)
+        self._write_batch(alerts.join(self.checked, STATION, "left_semi"), batch_id)
 
 
 class UnpairedStream(StreamJob):
@@ -73,7 +76,7 @@ class UnpairedStream(StreamJob):
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         no_scada, no_meter = F.col("scada").isNull(), F.col("meter").isNull()
         unpaired = (
-            _settled_instants(readings, F.lit(True))
+            _settled_instants(readings)
             .where(no_scada != no_meter)
             .select(
                 STATION,

@@ -124,7 +124,7 @@ def test_named_aggregates_match_the_statistics_module(session):
         "single": [5.0],
     }
     rows = table(session, {**groups, "only null": [None]})
-    actual = aggregate_by_name(rows, ["key"], "value", list(AGGREGATES), continuous=True)
+    actual = aggregate_by_name(rows, ["key"], "value", list(AGGREGATES))
     expected = [
         (key, statistics.median(v), max(v), statistics.mean(v), min(v), sum(v), len(v))
         + ((statistics.stdev(v), statistics.variance(v)) if len(v) > 1 else (None, None))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from feedwarden.concurrency import concurrently
 from feedwarden.operators.readings import scan_window
 from feedwarden.periods import HourlyRuns
 from feedwarden.plans.contacts.book import ContactBook
@@ -16,7 +17,7 @@ from feedwarden.schemas import CONTACT_EDITS, CONTACTS, READINGS
 from feedwarden.storage import files
 from feedwarden.storage.parquet import append_missing, replace_hours
 from feedwarden.storage.snapshots import SnapshotTable
-from feedwarden.storage.workspace import materialize, shared_folder
+from feedwarden.storage.workspace import materialize, shared_folder, temporary_stages
 from tests.builders import at, frame, reading
 from tests.comparison import assert_rows
 
@@ -26,6 +27,18 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_temporary_stages_are_removed_and_others_stay(spark):
+    (lasting, *_) = materialize(spark.range(3)).inputFiles()
+    with temporary_stages():
+        ((temporary, *_),) = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert files.exists(spark, lasting) and not files.exists(spark, temporary)
+
+
+def test_an_existing_folder_is_never_taken_for_ones_own(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.OwnFolder(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
