@@ -94,4 +94,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     with temporary_stages():
-        args.run(Tables(build_session(), args.data, checked=True), args).show(truncate=40)
+        result = args.run(Tables(build_session(), args.data, checked=True), args)
+        result.orderBy(result.columns[0]).show(truncate=40)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.power import round2
 from feedwarden.functions.text import discrepancy_title
 from feedwarden.operators.aggregates import aggregate_by_name, aggregate_counts
-from feedwarden.operators.blocks import Blocks, stored_in_blocks
+from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ranking import with_position
 from feedwarden.operators.readings import (
@@ -63,14 +63,13 @@ def find_alerts(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataFrame
     )
 
 
-def alerts_from_counts(counts: DataFrame, keys: Sequence[str], rule: DiscrepancyRule) -> DataFrame:
+def alerts_from_counts(counts: DataFrame, blocks: Blocks, rule: DiscrepancyRule) -> DataFrame:
     """The keys that reach `rule`, with `diff_pct` and `num_pairs`, given their counts per `pct`."""
-    counts, blocks = stored_in_blocks(counts, keys, ["pct"])
-    statistic = F.col(rule.diff_func)
+    statistic, num_pairs = F.col(rule.diff_func), F.col("count").alias("num_pairs")
     return (
         aggregate_counts(counts, blocks, sorted({rule.diff_func, "count"}))
         .where(statistic >= rule.threshold_pct)
-        .select(*keys, round2(statistic).alias("diff_pct"), F.col("count").alias("num_pairs"))
+        .select(*blocks.keys, round2(statistic).alias("diff_pct"), num_pairs)
     )
 
 

@@ -10,6 +10,7 @@ from feedwarden.functions.clock import hour_at_or_after, hour_at_or_before, hour
 from feedwarden.functions.power import round2
 from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import aggregate_by_name, threshold_counts
+from feedwarden.operators.blocks import stored_in_blocks
 from feedwarden.operators.readings import at_stations, scan_window, trailing
 from feedwarden.periods import SCAN_HOURS, HourlyRuns
 from feedwarden.plans.discrepancy.check import alerts_from_counts
@@ -41,7 +42,7 @@ def hourly_alerts(
     recent = _in_look_back(runs.spread(pairs), runs.spread(newest), ["hour"], rule)
     keys = [STATION, "hour"]
     counts = threshold_counts(recent, keys, "pct", rule.diff_func, rule.threshold_pct)
-    return alerts_from_counts(counts, keys, rule).select(
+    return alerts_from_counts(*stored_in_blocks(counts, keys, ["pct"]), rule).select(
         hour_start(F.col("hour")).alias("as_of"), STATION, "diff_pct", "num_pairs"
     )
 

@@ -18,7 +18,7 @@ from feedwarden.plans.models.training import feature_vector
 from feedwarden.schemas import STATION
 from feedwarden.storage.workspace import materialize
 
-# To measure the estimates, the slots at 00:30, 03:30 and so on are treated as missing too.
+# The slots that are held out: those at 00:30, 03:30 and so on.
 _HOLD_OUT_EVERY = 3 * SLOTS_PER_HOUR
 _FIRST_HELD_OUT = 2
 
@@ -28,10 +28,10 @@ _HELPERS = ("meter", "other")
 _TRUST_SCALES = (0.02, 0.2)
 
 
-def _slot_loads(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def _slot_loads(readings: DataFrame, stations: DataFrame, hold_out: bool) -> DataFrame:
     """Per station and slot, each source's share of capacity, with held-out values removed."""
     value, capacity = F.col("attribute_1"), F.col("capacity")
-    is_hidden = F.pmod("slot", _HOLD_OUT_EVERY) == _FIRST_HELD_OUT
+    is_hidden = F.lit(hold_out) & (F.pmod("slot", _HOLD_OUT_EVERY) == _FIRST_HELD_OUT)
     return (
         usable(readings)
         .groupBy(STATION, slot_of(F.col("ts")).alias("slot"))
@@ -116,11 +116,14 @@ def _corrections() -> list[Column]:
     return corrections
 
 
-def power_estimates(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """An `estimate` in MW for each `missing` and each `held_out` slot of the control system."""
+def power_estimates(readings: DataFrame, stations: DataFrame, hold_out: bool = True) -> DataFrame:
+    """An `estimate` in MW for each `missing` slot of the control system.
+
+    With `hold_out`, some known slots are hidden and estimated as `held_out`, to measure the error.
+    """
     features = feature_vector(_corrections())
     described = materialize(
-        _with_neighbours(_slot_loads(readings, stations))
+        _with_neighbours(_slot_loads(readings, stations, hold_out))
         .withColumn("line", F.coalesce(_interpolated("scada"), *_HELPERS, F.lit(0.0)))
         .withColumn("label", F.col("scada") - F.col("line"))
         .select(STATION, "slot", "kind", "capacity", "line", "label", features)

@@ -80,7 +80,7 @@ class SilenceCheck:
         max_messages: int | None = None,
         dev_mode: bool = False,
     ) -> DataFrame:
-        """Notify the due stations and return those alerts, most urgent first.
+        """Notify the due stations and return those alerts, numbered from the most urgent.
 
         Alerts beyond `max_messages` are not saved, so the next run finds them due again. In
         `dev_mode` the same rows are returned, but nothing is written under `output`.

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import threshold_counts
+from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.readings import has_value, is_placed, with_station
 from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.plans.discrepancy.check import alerts_from_counts
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import METER, SCADA, STATION
+from feedwarden.storage.workspace import materialize
 from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob
 
@@ -58,7 +60,10 @@ class DiscrepancyStream(StreamJob):
         return self._for_each_batch(counts, self._alert, trigger)
 
     def _alert(self, counts: DataFrame, batch_id: int) -> None:
-        alerts = alerts_from_counts(counts, [STATION, "window"], self.rule).select(
+        # Rows released from state have no size that Spark knows of until they are stored.
+        stored = materialize(counts)
+        blocks = Blocks.plan(stored, [STATION, "window"], ["pct"])
+        alerts = alerts_from_counts(stored, blocks, self.rule).select(
             inbox.wall_clock(F.col("window.start")).alias("window_start"),
             inbox.wall_clock(F.col("window.end")).alias("window_end"),
             STATION,

@@ -46,7 +46,7 @@ class StuckRunStream(TableStateJob):
             unsigned_zero(F.col("power")).alias("power"),
             F.lit(1).cast("long").alias("num_repeats"),
         )
-        pieces = state.unionByName(singles)
+        pieces = materialize(state.unionByName(singles))
         is_settled = F.col("start_ts") < instant(now - inbox.MAX_DELAY)
 
         is_long = F.col("num_repeats") >= self.min_run

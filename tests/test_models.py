@@ -94,6 +94,11 @@ def test_estimates_cover_every_hole_and_never_see_held_out_values(spark, odd_dir
     assert np.allclose(both.estimate_x, both.estimate_y, atol=1e-6)
 
 
+def test_without_a_hold_out_only_real_holes_are_estimated(spark, odd_dir):
+    estimates = infill.power_estimates(*telemetry(spark, odd_dir), hold_out=False)
+    assert_rows(estimates.select("kind").distinct(), [("missing",)])
+
+
 def test_a_planted_fault_ranks_among_the_most_unusual_days(spark, larger_sample_dir):
     readings, stations = telemetry(spark, larger_sample_dir)
     planted = ("SS00001", METER, date(2024, 12, 30))

@@ -19,7 +19,7 @@ from feedwarden.operators.aggregates import (
 from feedwarden.operators.batches import in_batches
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.graph import connected_components, links_by_two_shared
-from feedwarden.operators.joins import join_lookup
+from feedwarden.operators.joins import join_large, join_lookup
 from feedwarden.operators.per_series import map_series, whole_series
 from feedwarden.operators.ranking import with_position
 from feedwarden.operators.runs import InvalidRunError, label_runs, require_valid_runs
@@ -156,10 +156,11 @@ def test_positions_run_through_all_partitions(strained):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(strained, series, how):
+@pytest.mark.parametrize("join", [join_lookup, join_large])
+def test_a_salted_join_equals_a_plain_one(strained, series, join, how):
     facts = table(strained, series | {None: [1.0]})
     lookup = frame(strained, "key STRING, note INT", [("hot", 1), ("hot", 2), (None, 3), ("x", 4)])
-    salted = join_lookup(facts, lookup, ["key"], how, spread_by="step")
+    salted = join(facts, lookup, ["key"], how, spread_by="step")
     assert_rows(salted, facts.join(lookup, "key", how).collect())
 
 

@@ -3,10 +3,12 @@
 import logging
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedwarden.operators.pairs import solar_pairs
 from feedwarden.plans.discrepancy import check, job
+from feedwarden.plans.discrepancy.queries import pivot_sources
 from feedwarden.plans.discrepancy.rules import AD_HOC_RULES, combine_rules, load_rules
 from feedwarden.plans.notifications.reports import read_outbox
 from feedwarden.schemas import DIFF_RULES, METER, READINGS, STATIONS
@@ -106,6 +108,14 @@ def test_the_pages_of_a_hot_chart_add_up_to_the_whole(strained):
     assert [point.scada for page in pages for point in page.points] == list(range(10, 70))
 
 
+def test_the_wide_table_is_sorted_across_its_files(strained, odd_dir, tmp_path):
+    pivot_sources(strained, odd_dir, output=str(tmp_path))
+    parts = sorted((tmp_path / "wide_readings").glob("*.parquet"))
+    rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    keys = [(row["substation_id"], row["ts"]) for row in rows]
+    assert len(parts) > 1 and keys == sorted(keys)
+
+
 def test_rules_with_an_unknown_aggregate_are_reported_and_skipped(spark, caplog):
     table = frame(spark, DIFF_RULES, [(15.0, 3, "max"), (15.0, 3, "middle"), (15.0, 3, "max")])
     with caplog.at_level(logging.WARNING):
