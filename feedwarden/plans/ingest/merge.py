@@ -1,17 +1,22 @@
 """A stored table with one row per feed and instant, kept up to date batch by batch."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import reading_date
 from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.readings import usable
+from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.schemas import SERIES
 from feedwarden.storage import files
 from feedwarden.storage.parquet import empty_table
 from feedwarden.storage.snapshots import current_version, version_path, write_version
+from feedwarden.storage.workspace import materialize
 
-_KEY = (*SERIES, "ts")
+_KEY = [*SERIES, "ts"]
 _STORED = """
     substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, num_readings BIGINT,
     total_power DOUBLE, last_received_at TIMESTAMP_NTZ, last_index BIGINT, latest_power DOUBLE
@@ -32,6 +37,20 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
+def _upsert(stored: DataFrame, arrivals: DataFrame, stored_dates: Iterable[str]) -> DataFrame:
+    """Merge `arrivals` into `stored`, which only the late ones on `stored_dates` can meet.
+
+    If those are few and the stored rows many, the rows they miss are copied without a shuffle.
+    """
+    if not fits_broadcast(stored):
+        is_late = reading_date().isin([date.fromisoformat(day) for day in stored_dates])
+        late = materialize(arrivals.where(is_late).select(*_KEY))
+        if fits_broadcast(late):
+            met, missed = (stored.join(F.broadcast(late), _KEY, how) for how in ("semi", "anti"))
+            return _combine(met.unionByName(arrivals)).unionByName(missed)
+    return _combine(stored.unionByName(arrivals))
+
+
 class InstantTable:
     """Readings merged per feed and instant, laid out by reading date.
 
@@ -69,7 +88,7 @@ class InstantTable:
         touched = {day: version for day, version in holders.items() if day in dates}
         untouched = {day: version for day, version in holders.items() if day not in dates}
 
-        merged = _combine(self._read_dates(touched).unionByName(arrivals))
+        merged = _upsert(self._read_dates(touched), arrivals, touched)
         notes = {"batches": [*batches, batch_name], "other_dates": untouched}
         write_version(merged.select("*", reading_date()), self._folder, notes, ["reading_date"])
 

@@ -12,7 +12,7 @@ from feedwarden.functions.text import axis_label, span_name, span_subject
 from feedwarden.periods import DEFAULT_AS_OF
 from feedwarden.plans.discrepancy import job as source_job
 from feedwarden.plans.discrepancy.check import alert_titles, alerted_pairs
-from feedwarden.plans.notifications.reports import read_outbox, time_span
+from feedwarden.plans.notifications.reports import publish, read_outbox, time_span
 from feedwarden.plans.repeats import job as repeat_job
 from feedwarden.sources.tables import telemetry
 from feedwarden.storage.workspace import scratch_folder
@@ -39,14 +39,14 @@ def notification_outbox(
     recipients: Sequence[str] = (),
     output: str | None = None,
 ) -> DataFrame:
-    """Run both checks for one hour, leave their messages in the outbox, and return the outbox."""
+    """Run both checks for one hour and return the outbox, whose messages list their findings."""
     output = output or scratch_folder(spark, "reports")
-    readings, stations = telemetry(spark, data_dir)
-    jobs = (source_job.run_source_check, repeat_job.run_repeat_check)
-    concurrently(
-        spark,
-        *(partial(job, readings, stations, as_of, output, recipients=recipients) for job in jobs),
-    )
+
+    def send(findings: source_job.SourceFindings | repeat_job.RepeatFindings) -> None:
+        publish(findings.report(), output, recipients, list_findings=True)
+
+    both = _run_both_checks(spark, data_dir, as_of)
+    concurrently(spark, *(partial(send, findings) for findings in both))
     return read_outbox(spark, output).select(
         "check_name", "span_start", "span_end", "subject", "num_findings", "findings"
     )

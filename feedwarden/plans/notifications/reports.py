@@ -26,7 +26,7 @@ from feedwarden.storage.parquet import empty_table, read_or_empty
 
 MESSAGE = """
     check_name STRING, span_start TIMESTAMP_NTZ, span_end TIMESTAMP_NTZ, subject STRING,
-    num_findings BIGINT, findings ARRAY<STRING>, recipients ARRAY<STRING>, summary_path STRING
+    recipients ARRAY<STRING>, num_findings BIGINT, findings ARRAY<STRING>, summary_path STRING
 """
 
 
@@ -75,30 +75,37 @@ def _write_summary(report: Report, path: str) -> Row:
     return span
 
 
-def _message(report: Report, span: Row, summary_path: str, recipients: Sequence[str]) -> DataFrame:
-    """The outbox row of a report; none if it has no findings."""
-    check_name = F.lit(report.check_name)
-    start, end = instant(span.span_start), instant(span.span_end)
+def _findings(titles: DataFrame, listed: bool) -> DataFrame:
+    """One row with the number of distinct titles and, if `listed`, all of them; or no row."""
+    findings = F.sort_array(F.collect_list("title")) if listed else F.lit(None)
     return (
-        report.titles.agg(F.sort_array(F.collect_set("title")).alias("findings"))
-        .where(F.size("findings") > 0)
-        .select(
-            check_name.alias("check_name"),
-            start.alias("span_start"),
-            end.alias("span_end"),
-            span_subject(check_name, start, end).alias("subject"),
-            F.size("findings").cast("long").alias("num_findings"),
-            "findings",
-            F.lit(list(recipients)).cast("array<string>").alias("recipients"),
-            F.lit(summary_path).alias("summary_path"),
-        )
+        titles.select("title")
+        .distinct()
+        .agg(F.count("*").alias("num_findings"), findings.cast("array<string>").alias("findings"))
+        .where(F.col("num_findings") > 0)
     )
 
 
-def publish(report: Report, output: str, recipients: Sequence[str] = ()) -> str | None:
+def _headers(report: Report, span: Row, recipients: Sequence[str]) -> list[Column]:
+    """What a message says apart from its findings and its attachment."""
+    check_name = F.lit(report.check_name)
+    start, end = instant(span.span_start), instant(span.span_end)
+    return [
+        check_name.alias("check_name"),
+        start.alias("span_start"),
+        end.alias("span_end"),
+        span_subject(check_name, start, end).alias("subject"),
+        F.lit(list(recipients)).cast("array<string>").alias("recipients"),
+    ]
+
+
+def publish(
+    report: Report, output: str, recipients: Sequence[str] = (), list_findings: bool = False
+) -> str | None:
     """Write a report's summary, charts and message; return the summary's path, if it has a span.
 
-    The message comes last, so whatever it points to is complete.
+    The message counts the findings and names the summary. It comes last, so whatever it points to
+    is complete. With `list_findings` it also holds every title, and so grows with the fleet.
     """
     spark, folder = report.summary.sparkSession, report.folder(output)
     span, _ = concurrently(
@@ -108,7 +115,9 @@ def publish(report: Report, output: str, recipients: Sequence[str] = ()) -> str
     )
     if span.name:
         summary_path = f"{folder}/summary/span={span.name}"
-        message = _message(report, span, summary_path, recipients)
+        message = _findings(report.titles, list_findings).select(
+            *_headers(report, span, recipients), "*", F.lit(summary_path).alias("summary_path")
+        )
     else:
         summary_path, message = None, empty_table(spark, MESSAGE)
     message_folder = f"{output}/outbox/check={report.check}/{run_folder(report.as_of)}"

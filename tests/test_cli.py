@@ -1,5 +1,7 @@
 from feedwarden.cli import main
 from feedwarden.plans.notifications.reports import read_outbox
+from feedwarden.sources.tables import Tables
+from tests.comparison import assert_rows
 
 
 def run(command: str, data_dir: str, output, *options: str) -> None:
@@ -20,3 +22,11 @@ def test_a_silence_dry_run_prints_its_alerts(spark, odd_dir, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "SS00012" in printed and "SS00001" not in printed
     assert not list(tmp_path.iterdir())
+
+
+def test_the_contact_sheet_becomes_the_contacts_table(spark, odd_dir, tmp_path):
+    # The sheet is made up for the test.
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("substation_id,gap_level,email\nss00001,1,desk@x.example\n")
+    main(["contacts", "--data", odd_dir, "--output", str(tmp_path), "--sheet", str(sheet)])
+    assert_rows(Tables(spark, str(tmp_path)).contacts(), [("SS00001", 1, "desk@x.example")])

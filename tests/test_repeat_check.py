@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden.plans.notifications.reports import read_outbox
+from feedwarden.plans.notifications.reports import publish, read_outbox
 from feedwarden.plans.repeats import job
 from feedwarden.plans.repeats.duckdb_sql import ORDERED_VALUES
 from feedwarden.plans.repeats.queries import apply_per_series
@@ -66,6 +66,10 @@ def test_the_message_spans_suppressed_runs_but_needs_a_reported_one(spark, fleet
     job.run_repeat_check(both, stations, AS_OF, output)
     (message,) = read_outbox(spark, output).collect()
     assert message.subject == "DATA ALERTS: REPEATED TIMESTAMPS (07:00 to 09:15)"
+    assert message.num_findings == 1
+
+    publish(job.find_repeats(both, stations, AS_OF).report(), output, list_findings=True)
+    (message,) = read_outbox(spark, output).collect()
     assert message.findings == ["exact minimum_Exact Minimum: PSS_SCADA_CLT (4 repeats)"]
 
     suppressed = readings.where(F.col("substation_id") == "zero first")

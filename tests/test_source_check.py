@@ -86,10 +86,11 @@ def test_a_run_publishes_once_and_a_rerun_replaces_it(spark, tmp_path):
     (message,) = read_outbox(spark, output).collect()
     assert message.subject == "DATA ALERTS: SCADA METER DIFFERENCE (08:45 to 12:00)"
     assert message.recipients == ["ops@x.example"]
-    assert message.findings[0] == "look-back Look-Back 20.0% [median]"
     assert message.summary_path.endswith("span=20240130_0845_to_20240130_1200")
     assert_rows(read_csv(spark, message.summary_path, summary.schema), summary.collect())
-    assert spark.read.parquet(str(run / "charts")).count() == message.num_findings == 4
+    titles = sorted(chart.title for chart in spark.read.parquet(str(run / "charts")).collect())
+    assert len(titles) == message.num_findings == 4
+    assert titles[0] == "look-back Look-Back 20.0% [median]"
 
     without_meter = readings.where(F.col("source_tag") != METER)
     assert job.run_source_check(without_meter, stations, NOON, output).isEmpty()

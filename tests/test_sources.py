@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from feedwarden.plans.contacts.sheet import load_sheet
-from feedwarden.schemas import ESCALATION_LEVELS, READINGS, STATIONS
+from feedwarden.plans.discrepancy.job import compare_sources
+from feedwarden.schemas import ESCALATION_LEVELS, METER, READINGS, STATIONS
 from feedwarden.sources.csv_files import read_csv, write_csv
 from feedwarden.sources.database import Database
 from feedwarden.sources.tables import Tables
@@ -92,6 +93,17 @@ def test_database_slices_cover_the_window_once_and_are_pushed_down(strained):
         database.readings_with_stations(NEW_YEAR_RUN),
         [(*row[:5], *details.get(row[1], [None] * 3)) for row in AROUND_NEW_YEAR[1:]],
     )
-    plan = physical_plan(database.readings(NEW_YEAR_RUN, num_slices=3))
+    plan = physical_plan(database.reading_slices(NEW_YEAR_RUN, num_slices=3))
     assert plan.count("*GreaterThanOrEqual(ts,2024-12-31T22:00)") >= 2 * 3
     assert ") Filter" not in plan
+
+
+def test_a_check_can_read_straight_from_a_database(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    rows = [reading("SS1", NEW_YEAR_RUN, 10.0), reading("SS1", NEW_YEAR_RUN, 5.0, METER)]
+    frame(spark, READINGS, rows).write.jdbc(url, "readings")
+    frame(spark, STATIONS, [("SS1", "One", "SOLAR", 20.0)]).write.jdbc(url, "stations")
+
+    database = Database(spark, url)
+    found = compare_sources(database.readings(NEW_YEAR_RUN), database.stations(), NEW_YEAR_RUN)
+    assert_rows(found.summary, [(1, "SS1", "One", 50.0, 15.0, 3, "median")])

@@ -1,6 +1,6 @@
 """Stored tables survive stops and repeats."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.concurrency import concurrently
 from feedwarden.operators.readings import scan_window
+from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.periods import HourlyRuns
 from feedwarden.plans.contacts.book import ContactBook
 from feedwarden.plans.ingest.load import load_readings
@@ -111,6 +112,19 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path,
     )
 
 
+def test_a_few_late_readings_update_a_table_too_large_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    times = [at("00:00") + timedelta(seconds=second) for second in range(3000)]
+    table = InstantTable(session, str(tmp_path))
+    table.merge("day", frame(session, READINGS, [reading("A", ts, 1.0) for ts in times[1:]]))
+    assert not fits_broadcast(table.read())
+
+    table.merge("late", frame(session, READINGS, [reading("A", ts, 3.0) for ts in times[:2]]))
+    expected = [(times[0], 1, 3.0), (times[1], 2, 2.0), *((ts, 1, 1.0) for ts in times[2:])]
+    assert_rows(table.read().select("ts", "num_readings", "mean_power"), expected)
+
+
 def test_a_second_load_replaces_the_first_and_scans_open_only_their_dates(spark, tmp_path):
     days = [reading("A", at("09:00", f"2024-01-{day}"), 1.0) for day in (28, 29, 30)]
     stray = reading(None, at("09:00"), 1.0)

@@ -52,6 +52,20 @@ def test_a_late_reading_splits_a_run_and_settled_readings_are_let_go(stations, s
     assert_rows(job.state.read().select("power", "num_repeats"), [(6.0, 1)])
 
 
+def test_a_job_that_keeps_running_picks_up_new_deliveries(strained, stations, tmp_path):
+    job, folder = StuckRunStream(stations, str(tmp_path / "job")), tmp_path / "inbox"
+    folder.mkdir()
+    (query,) = job.start(inbox.read_inbox(strained, str(folder)), processingTime="1 second")
+    readings = frame(strained, READINGS, feed("A", at("01:00"), "5 5 5 5 6"))
+    try:
+        for delivery in (readings, inbox.heartbeat(strained, at("09:00"))):
+            delivery.coalesce(1).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.results().select("power", "num_repeats"), [(5.0, 4)])
+
+
 def test_sessions_joined_by_a_late_reading_survive_a_stop(strained, send, tmp_path, monkeypatch):
     def fail(*_, **__):
         raise OSError("stopped")
