@@ -14,11 +14,30 @@ from feedwarden.operators.sizes import fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
 _SALTS_PER_LOOKUP_KEY = 16
+_PIECES_PER_PARTITION = 4
+_MIN_ROWS_PER_SALT = 100
 
 
-def _salted_join(
+def hot_key_salts(counts: DataFrame, key: str, count: str = "count") -> Column:
+    """The number of salts that each `key` needs, given the `count` of its facts.
+
+    A key is cut into pieces of a quarter of a shuffle partition. Only keys larger than one piece
+    are collected, so there are at most four per partition.
+    """
+    pieces = shuffle_partitions(counts.sparkSession) * _PIECES_PER_PARTITION
+    piece = counts.agg(F.greatest(F.sum(count) / pieces, F.lit(_MIN_ROWS_PER_SALT))).scalar()
+    needed = counts.select(key, F.ceil(F.col(count) / piece).alias("salts"))
+    salts = dict(needed.where(F.col("salts") > 1).collect())
+    if not salts:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.when(F.col(key).isin(list(salts)), F.element_at(by_key, F.col(key))).otherwise(1)
+
+
+def salted_join(
     facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: Column
 ) -> DataFrame:
+    """Join with `salts` salts for each key; that number may depend only on the columns `on`."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
@@ -38,7 +57,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, on, how, spread_by, F.lit(_SALTS_PER_LOOKUP_KEY))
+    return salted_join(facts, lookup, on, how, spread_by, F.lit(_SALTS_PER_LOOKUP_KEY))
 
 
 def join_large(
@@ -49,4 +68,4 @@ def join_large(
     if not blocks.is_split:
         return facts.join(other, list(on), how)
     salts = F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    return _salted_join(facts, other, on, how, spread_by, salts)
+    return salted_join(facts, other, on, how, spread_by, salts)

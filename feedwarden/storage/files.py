@@ -15,6 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, which means the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder `path` and those above it, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly under `path`, which may be absent."""
     file_system, location = _resolve(spark, path)

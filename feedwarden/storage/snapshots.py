@@ -49,15 +49,24 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return None
 
 
+def begin_version(spark: SparkSession, path: str) -> files.OwnFolder:
+    """An empty folder for the next version under `path`."""
+    number = max(_version_numbers(spark, path), default=0) + 1
+    return files.OwnFolder(spark, version_path(path, number))
+
+
+def complete_version(spark: SparkSession, folder: files.OwnFolder, notes: dict[str, Any]) -> None:
+    """Make what was written to `folder` the newest version, together with `notes`."""
+    files.create_text(spark, f"{folder.path}/{_MARKER}", json.dumps(notes))
+
+
 def write_version(
     rows: DataFrame, path: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
 ) -> files.OwnFolder:
     """Add `rows` as the newest version under `path`, together with `notes`."""
-    spark = rows.sparkSession
-    number = max(_version_numbers(spark, path), default=0) + 1
-    folder = files.OwnFolder(spark, version_path(path, number))
+    folder = begin_version(rows.sparkSession, path)
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-    files.create_text(spark, f"{folder.path}/{_MARKER}", json.dumps(notes))
+    complete_version(rows.sparkSession, folder, notes)
     return folder
 
 

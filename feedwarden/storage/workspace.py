@@ -4,9 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +68,18 @@ def temporary_stages() -> Iterator[None]:
         _temporary_stages.reset(outer)
         for folder in stages:
             folder.remove()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `compute`, and remove the stages that it stored on the way."""
+    outside = copy_context()
+    with temporary_stages():
+        return outside.run(materialize, compute())
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished writes now.
+
+    It does so only after a garbage collection, which may otherwise be half an hour away.
+    """
+    spark._jvm.System.gc()
