@@ -1,22 +1,21 @@
 """A stored table with one row per feed and instant, kept up to date batch by batch."""
 
 from collections.abc import Iterable
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.functions.clock import reading_date
+from feedwarden.concurrency import concurrently
 from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.readings import usable
-from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.schemas import SERIES
-from feedwarden.storage import files
-from feedwarden.storage.parquet import empty_table
-from feedwarden.storage.snapshots import current_version, version_path, write_version
-from feedwarden.storage.workspace import materialize
+from feedwarden.storage.dated_parts import DatedParts
+from feedwarden.storage.snapshots import begin_version, complete_version, current_version
+from feedwarden.storage.workspace import materialize, temporary_stages
 
 _KEY = [*SERIES, "ts"]
+_ARRIVAL_COLUMNS = ("auto_index", *_KEY, "attribute_1", "received_at")
 _STORED = """
     substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, num_readings BIGINT,
     total_power DOUBLE, last_received_at TIMESTAMP_NTZ, last_index BIGINT, latest_power DOUBLE
@@ -37,85 +36,86 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(stored: DataFrame, arrivals: DataFrame, stored_dates: Iterable[str]) -> DataFrame:
-    """Merge `arrivals` into `stored`, which only the late ones on `stored_dates` can meet.
-
-    If those are few and the stored rows many, the rows they miss are copied without a shuffle.
-    """
-    if not fits_broadcast(stored):
-        is_late = reading_date().isin([date.fromisoformat(day) for day in stored_dates])
-        late = materialize(arrivals.where(is_late).select(*_KEY))
-        if fits_broadcast(late):
-            met, missed = (stored.join(F.broadcast(late), _KEY, how) for how in ("semi", "anti"))
-            return _combine(met.unionByName(arrivals)).unionByName(missed)
-    return _combine(stored.unionByName(arrivals))
+def _as_instants(arrivals: DataFrame) -> DataFrame:
+    singles = arrivals.distinct().select(
+        *_KEY,
+        F.lit(1).cast("long").alias("num_readings"),
+        F.col("attribute_1").alias("total_power"),
+        F.col("received_at").alias("last_received_at"),
+        F.col("auto_index").alias("last_index"),
+        F.col("attribute_1").alias("latest_power"),
+    )
+    return _combine(singles)
 
 
 class InstantTable:
     """Readings merged per feed and instant, laid out by reading date.
 
-    A batch writes a new version of just the dates that it touches. The version's notes say which
-    older versions hold the other dates, and name all batches merged so far. So a batch counts
-    exactly once, however often it is stopped or repeated.
+    A batch adds a part to each date that it touches and rewrites nothing, so a late row costs only
+    itself. Parts are combined on reading, and a date is compacted once it has over `max_parts`.
+
+    A ledger of the merged row ids, by date of arrival, is committed together with the parts. So
+    every reading counts exactly once, however batches overlap, stop or repeat.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 8) -> None:
         self._spark = spark
         self._folder = folder
+        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """Per instant: how often it was delivered, the mean value, and the latest delivery."""
-        _, holders = self._contents()
+        instants, _ = self._contents()
+        in_pieces = instants.dates(more_parts_than=1)
+        whole = instants.read(set(instants.dates()) - set(in_pieces))
         mean_power = (F.col("total_power") / F.col("num_readings")).alias("mean_power")
-        return self._read_dates(holders).select(
+        return whole.unionByName(_combine(instants.read(in_pieces))).select(
             *_KEY, "num_readings", mean_power, "latest_power", "last_received_at"
         )
 
-    def merge(self, batch_name: str, readings: DataFrame) -> None:
-        """Upsert a batch of readings, unless one of that name has been merged before."""
-        batches, holders = self._contents()
-        if batch_name in batches:
-            return
-        arrivals = usable(readings).select(
-            *_KEY,
-            F.lit(1).cast("long").alias("num_readings"),
-            F.col("attribute_1").alias("total_power"),
-            F.col("received_at").alias("last_received_at"),
-            F.col("auto_index").alias("last_index"),
-            F.col("attribute_1").alias("latest_power"),
-        )
-        dates = {str(day) for (day,) in arrivals.select(reading_date()).distinct().collect()}
-        touched = {day: version for day, version in holders.items() if day in dates}
-        untouched = {day: version for day, version in holders.items() if day not in dates}
-
-        merged = _upsert(self._read_dates(touched), arrivals, touched)
-        notes = {"batches": [*batches, batch_name], "other_dates": untouched}
-        write_version(merged.select("*", reading_date()), self._folder, notes, ["reading_date"])
-
-    def _contents(self) -> tuple[list[str], dict[str, int]]:
-        """The names of the merged batches, and for each date the version that holds it."""
+    def merge(self, readings: DataFrame) -> None:
+        """Upsert those of `readings` that have not been merged before."""
+        instants, ledger = self._contents()
+        arrivals = usable(readings).select(*_ARRIVAL_COLUMNS)
+        arrival_date = F.col("received_at").cast("date").cast("string")
+        dates = {day for (day,) in arrivals.select(arrival_date).distinct().collect()}
+        with temporary_stages():
+            if revisited := dates.intersection(ledger.dates()):
+                arrivals = materialize(arrivals.join(ledger.read(revisited), "auto_index", "anti"))
+            if not dates or revisited and arrivals.isEmpty():
+                return
+            version = begin_version(self._spark, self._folder)
+            instants, ledger = concurrently(
+                self._spark,
+                partial(instants.with_part, version.path, _as_instants(arrivals), "ts"),
+                partial(ledger.with_part, version.path, arrivals, "received_at"),
+            )
+            complete_version(self._spark, version, instants.notes() | ledger.notes())
+        self.compact(instants.dates(more_parts_than=self._max_parts))
+
+    def compact(self, dates: Iterable[str]) -> None:
+        """Rewrite each of `dates` as a single part."""
+        if dates := list(dates):
+            instants, ledger = self._contents()
+            version, combined = begin_version(self._spark, self._folder), instants.read(dates)
+            instants = instants.without(dates).with_part(version.path, _combine(combined), "ts")
+            complete_version(self._spark, version, instants.notes() | ledger.notes())
+
+    def live_folders(self) -> list[str]:
+        """The data folders still in use. Any other may be expired once its readers are done."""
+        return [path for table in self._contents() for path in table.folders(table.dates())]
+
+    def _contents(self) -> tuple[DatedParts, DatedParts]:
         current = current_version(self._spark, self._folder)
-        if current is None:
-            return [], {}
-        own_dates = files.partition_values(self._spark, current.path, "reading_date")
-        holders = current.notes["other_dates"] | dict.fromkeys(own_dates, current.number)
-        return current.notes["batches"], holders
-
-    def _read_dates(self, holders: dict[str, int]) -> DataFrame:
-        if not holders:
-            return empty_table(self._spark, _STORED)
-        paths = (
-            f"{version_path(self._folder, version)}/reading_date={day}"
-            for day, version in holders.items()
-        )
-        return self._spark.read.schema(_STORED).parquet(*paths)
+        listed = partial(DatedParts.listed_in, self._spark, self._folder, current)
+        return listed("instants", _STORED), listed("ledger", "auto_index BIGINT")
 
 
-def daily_arrivals(readings: DataFrame) -> dict[str, DataFrame]:
+def daily_arrivals(readings: DataFrame) -> list[DataFrame]:
     """The readings split by the date on which they were received, oldest first."""
-    rows = readings.select("auto_index", *SERIES, "ts", "attribute_1", "received_at")
+    rows = readings.select(*_ARRIVAL_COLUMNS)
     num_days = F.datediff(F.max("received_at"), F.min("received_at")) + 1
     (rows_per_day,) = rows.agg(F.ceil(F.count("*") / num_days)).first()
     folders = stage_batches(rows, F.col("received_at").cast("date"), rows_per_day or 0)
     reader = readings.sparkSession.read.schema(rows.schema)
-    return {day: reader.parquet(folder) for day, folder in folders.items()}
+    return [reader.parquet(folder) for folder in folders.values()]

@@ -39,9 +39,9 @@ def readings_incremental_merge(
     The last day is offered once more, as it is after a restart, and must change nothing.
     """
     table = InstantTable(spark, f"{output or scratch_folder(spark, 'merge')}/instants")
-    batches = list(daily_arrivals(Tables(spark, data_dir).readings()).items())
-    for day, arrivals in [*batches, *batches[-1:]]:
-        table.merge(day, arrivals)
+    batches = daily_arrivals(Tables(spark, data_dir).readings())
+    for arrivals in [*batches, *batches[-1:]]:
+        table.merge(arrivals)
     return table.read()
 
 

@@ -49,6 +49,13 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return None
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a `SnapshotTable` that a retention policy may expire."""
+    current = current_version(spark, path)
+    older = [n for n in _version_numbers(spark, path) if current and n < current.number]
+    return [version_path(path, number) for number in older[_VERSIONS_KEPT - 1 :]]
+
+
 def begin_version(spark: SparkSession, path: str) -> files.OwnFolder:
     """An empty folder for the next version under `path`."""
     number = max(_version_numbers(spark, path), default=0) + 1

@@ -17,7 +17,7 @@ from feedwarden.plans.ingest.merge import InstantTable
 from feedwarden.schemas import CONTACT_EDITS, CONTACTS, READINGS
 from feedwarden.storage import files
 from feedwarden.storage.parquet import append_missing, replace_hours
-from feedwarden.storage.snapshots import SnapshotTable
+from feedwarden.storage.snapshots import SnapshotTable, superseded_versions
 from feedwarden.storage.workspace import materialize, shared_folder, temporary_stages
 from tests.builders import at, frame, reading
 from tests.comparison import assert_rows
@@ -62,6 +62,7 @@ def test_a_table_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_p
     for _ in range(3):
         later_run.replace(later_run.read())
     assert files.partition_values(spark, str(tmp_path), "version") == ["1", "3", "4"]
+    assert superseded_versions(spark, str(tmp_path)) == [f"{tmp_path}/version=1"]
 
 
 def test_a_repeated_append_adds_only_what_is_missing(spark, tmp_path):
@@ -98,14 +99,14 @@ def test_a_batch_counts_once_however_it_is_stopped_or_repeated(spark, tmp_path,
     second = frame(spark, READINGS, late)
 
     table = InstantTable(spark, str(tmp_path))
-    table.merge("first", first)
+    table.merge(first)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "create_text", fail)
-        table.merge("second", second)
+        table.merge(second)
     assert table.read().count() == 2
 
-    for name, batch in (("second", second), ("first", first), ("second", second)):
-        InstantTable(spark, str(tmp_path)).merge(name, batch)
+    for batch in (second, first, second):
+        InstantTable(spark, str(tmp_path)).merge(batch)
     assert_rows(
         table.read().select("ts", "num_readings", "mean_power", "latest_power"),
         [(earlier, 1, 7.0, 7.0), (evening, 2, 2.5, 4.0), (morning, 1, 2.0, 2.0)],
@@ -117,12 +118,26 @@ def test_a_few_late_readings_update_a_table_too_large_to_broadcast(spark, tmp_pa
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     times = [at("00:00") + timedelta(seconds=second) for second in range(3000)]
     table = InstantTable(session, str(tmp_path))
-    table.merge("day", frame(session, READINGS, [reading("A", ts, 1.0) for ts in times[1:]]))
+    table.merge(frame(session, READINGS, [reading("A", ts, 1.0) for ts in times[1:]]))
     assert not fits_broadcast(table.read())
 
-    table.merge("late", frame(session, READINGS, [reading("A", ts, 3.0) for ts in times[:2]]))
+    table.merge(frame(session, READINGS, [reading("A", ts, 3.0) for ts in times[:2]]))
     expected = [(times[0], 1, 3.0), (times[1], 2, 2.0), *((ts, 1, 1.0) for ts in times[2:])]
     assert_rows(table.read().select("ts", "num_readings", "mean_power"), expected)
+    assert spark.read.parquet(str(tmp_path / "version=2" / "instants")).count() == 2
+
+
+def test_growing_and_overlapping_batches_equal_one_batch_of_everything(spark, tmp_path):
+    nine, three = at("09:00"), at("15:00")
+    rows = [reading("A", nine, 1.0), reading("A", three, 5.0), reading("A", nine, 3.0)]
+    table = InstantTable(spark, str(tmp_path), max_parts=2)
+    for batch in (rows[:1] * 2, rows[:2], rows[1:]):
+        table.merge(frame(spark, READINGS, batch))
+    assert_rows(
+        table.read().select("ts", "num_readings", "mean_power", "latest_power"),
+        [(nine, 2, 2.0, 3.0), (three, 1, 5.0, 5.0)],
+    )
+    assert sum("/instants/" in folder for folder in table.live_folders()) == 1
 
 
 def test_a_second_load_replaces_the_first_and_scans_open_only_their_dates(spark, tmp_path):
