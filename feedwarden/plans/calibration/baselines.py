@@ -1,27 +1,19 @@
 """Each station's normal difference between its sources, by repeatedly discarding outliers.
 
-An ordinary station's differences fit in a task, where all passes run in memory after a single
-shuffle. A hot station's do not, so each of its passes is one distributed aggregation.
+Each pass is one aggregation over the stations that still have outliers, so no task ever holds a
+station's differences.
 """
 
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.power import IDLE_MW
-from feedwarden.operators.blocks import by_key_size
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.pairs import sources_by_instant
-from feedwarden.operators.per_series import map_series, whole_series
 from feedwarden.schemas import STATION
-from feedwarden.storage.workspace import materialize
-
-BASELINES = """
-    substation_id STRING, num_pairs BIGINT, num_kept BIGINT, num_rounds INT, mean_diff DOUBLE,
-    std_diff DOUBLE
-"""
+from feedwarden.storage.workspace import materialize, materialize_result
 
 
 class Clipping(NamedTuple):
@@ -33,24 +25,6 @@ class Clipping(NamedTuple):
     slack: float = 1e-9
 
 
-def _clip_in_tasks(diffs: DataFrame, clipping: Clipping) -> DataFrame:
-    sigmas, max_passes, slack = clipping
-
-    def clip(station: pd.DataFrame) -> pd.DataFrame:
-        if len(station) < 2:
-            return pd.DataFrame()
-        kept, passes = station["diff"].to_numpy(), 0
-        while True:
-            mean, std = kept.mean(), kept.std(ddof=1)
-            is_outlier = abs(kept - mean) > sigmas * std + slack
-            if passes == max_passes or not is_outlier.any():
-                name = station["substation_id"].iat[0]
-                return pd.DataFrame([(name, len(station), len(kept), passes, mean, std)])
-            kept, passes = kept[~is_outlier], passes + 1
-
-    return map_series(diffs, [STATION], ["diff"], whole_series(clip), BASELINES)
-
-
 def _describe(rows: DataFrame, kept: Column, passes: int, clipping: Clipping) -> DataFrame:
     """Each station's baseline from the values in `kept`, and the bounds for its next pass."""
     mean, std = F.avg(kept), F.stddev_samp(kept)
@@ -68,7 +42,7 @@ def _describe(rows: DataFrame, kept: Column, passes: int, clipping: Clipping) ->
     )
 
 
-def _clip_across_tasks(diffs: DataFrame, clipping: Clipping) -> DataFrame:
+def _clip(diffs: DataFrame, clipping: Clipping) -> DataFrame:
     """What a station keeps is always an interval, so its bounds are all the state there is."""
     diff = F.col("diff")
     within_bounds = F.when(diff.between(F.col("low"), F.col("high")), diff)
@@ -91,10 +65,4 @@ def clipped_baselines(readings: DataFrame, clipping: Clipping = Clipping()) -> D
         .where((scada > IDLE_MW) & (meter > IDLE_MW))
         .select(STATION, (scada - meter).alias("diff"))
     )
-    return by_key_size(
-        diffs,
-        [STATION],
-        ["diff"],
-        ordinary=lambda rows: _clip_in_tasks(rows, clipping),
-        hot=lambda rows, _: _clip_across_tasks(rows, clipping),
-    )
+    return materialize_result(lambda: _clip(materialize(diffs), clipping))

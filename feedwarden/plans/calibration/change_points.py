@@ -4,29 +4,21 @@ With each ratio's number and running total, the means on both sides of any cut f
 row and its segment's ends. The cut that leaves the least squared error is the one that explains
 the most, which is `step**2 * left * right / (left + right)` for a step between the two means.
 
-An ordinary station's ratios fit in a task, where it is cut to the end after a single shuffle. A
-hot station's do not, so each level of its cuts is one distributed aggregation.
+Each level of cuts is one aggregation over the segments that are still undecided, so no task ever
+holds a station's ratios.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.blocks import Blocks, by_key_size
+from feedwarden.operators.blocks import Blocks, stored_in_blocks
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import key_total, running_count, running_sum, with_ordered
-from feedwarden.operators.per_series import map_series, whole_series
 from feedwarden.schemas import STATION
-from feedwarden.storage.workspace import materialize
-
-SEGMENTS = """
-    substation_id STRING, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, num_pairs BIGINT,
-    mean_ratio DOUBLE
-"""
+from feedwarden.storage.workspace import materialize, materialize_result
 
 # A segment holds the rows with `from_seq < seq <= to_seq`; the totals are the running ones there.
 _SEGMENT = (STATION, "from_seq")
@@ -39,33 +31,6 @@ class Cutting(NamedTuple):
     min_step: float = 0.15
 
 
-def _cut_in_tasks(ratios: DataFrame, cutting: Cutting) -> DataFrame:
-    min_size, min_step = cutting
-
-    def best_cut(values: np.ndarray) -> int | None:
-        left = np.arange(min_size, len(values) - min_size + 1)
-        if not len(left):
-            return None
-        right, totals = len(values) - left, values.cumsum()
-        steps = totals[left - 1] / left - (totals[-1] - totals[left - 1]) / right
-        best = np.argmax(steps**2 * left * right)
-        return left[best] if abs(steps[best]) >= min_step else None
-
-    def cut(station: pd.DataFrame) -> pd.DataFrame:
-        name, times, values = (station[c].to_numpy() for c in ("substation_id", "ts", "ratio"))
-        final, undecided = [], [(0, len(values))]
-        while undecided:
-            start, stop = undecided.pop()
-            if size := best_cut(values[start:stop]):
-                undecided += [(start, start + size), (start + size, stop)]
-            else:
-                mean = values[start:stop].mean()
-                final.append((name[0], times[start], times[stop - 1], stop - start, mean))
-        return pd.DataFrame(final)
-
-    return map_series(ratios, [STATION], ["ts"], whole_series(cut), SEGMENTS)
-
-
 def _describe_segments(rows: DataFrame, cutting: Cutting) -> DataFrame:
     """One row per segment, with its best cut and whether it `is_cut` there."""
     seq, total = F.col("seq"), F.col("total")
@@ -97,7 +62,7 @@ def _apply_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     return join_lookup(rows, at, _SEGMENT, "inner", "seq").withColumns(ends).select(rows.columns)
 
 
-def _cut_across_tasks(ratios: DataFrame, blocks: Blocks, cutting: Cutting) -> DataFrame:
+def _cut(ratios: DataFrame, blocks: Blocks, cutting: Cutting) -> DataFrame:
     rows = with_ordered(
         ratios.withColumns({"from_seq": F.lit(0).cast("long"), "from_total": F.lit(0.0)}),
         blocks,
@@ -125,11 +90,5 @@ def steady_segments(pairs: DataFrame, cutting: Cutting = Cutting()) -> DataFrame
     A segment is cut where that reduces its squared error most, provided that `cutting` allows a
     cut there; both sides are then treated likewise.
     """
-    ratio = (F.col("meter") / F.col("scada")).alias("ratio")
-    return by_key_size(
-        pairs.select(STATION, "ts", ratio),
-        [STATION],
-        ["ts"],
-        ordinary=lambda rows: _cut_in_tasks(rows, cutting),
-        hot=lambda rows, blocks: _cut_across_tasks(rows, blocks, cutting),
-    )
+    ratios = pairs.select(STATION, "ts", (F.col("meter") / F.col("scada")).alias("ratio"))
+    return materialize_result(lambda: _cut(*stored_in_blocks(ratios, [STATION], ["ts"]), cutting))
