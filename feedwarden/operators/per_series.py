@@ -17,8 +17,8 @@ from feedwarden.operators.blocks import Blocks
 # Gets one series as consecutive, non-empty chunks and yields any number of result frames.
 SeriesFunction = Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
 
-# Gets a window over a series and says which rows make the function forget all earlier ones.
-RestartTest = Callable[[WindowSpec], Column]
+# Gets a window over a stretch of a series, and judges each row by those before it in that stretch.
+RowTest = Callable[[WindowSpec], Column]
 
 _FRAMES_PER_BATCH = 256
 
@@ -28,7 +28,8 @@ class SeriesJob(NamedTuple):
 
     function: SeriesFunction
     schema: StructType | str
-    restarts: RestartTest | None = None
+    restarts: RowTest | None = None
+    follows: RowTest | None = None
 
 
 def whole_series(function: Callable[[pd.DataFrame], pd.DataFrame]) -> SeriesFunction:
@@ -36,16 +37,33 @@ def whole_series(function: Callable[[pd.DataFrame], pd.DataFrame]) -> SeriesFunc
     return lambda chunks: [function(pd.concat(chunks, ignore_index=True))]
 
 
-def _blocks_at_restarts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], restarts: RestartTest
-) -> Blocks:
-    """Plan blocks, then move each cut forward to the first row at which cutting is harmless."""
-    even = Blocks.plan(rows, keys, order)
-    if not even.is_split:
-        return even
+def _blocks_at_restarts(rows: DataFrame, even: Blocks, restarts: RowTest | None) -> Blocks:
+    """Move each of the `even` cuts forward to the first row at which cutting is harmless."""
+    if not (restarts and even.is_split):
+        return Blocks(even.keys, even.order)
     restart_rows = even.assign(rows).withColumn("_restart", restarts(even.within)).where("_restart")
-    firsts = even.summarize(restart_rows, F.min(F.struct(*order)).alias("first"))
-    return Blocks.starting_at(firsts.select(*keys, "first.*"), keys, order)
+    firsts = even.summarize(restart_rows, F.min(F.struct(*even.order)).alias("first"))
+    return Blocks.starting_at(firsts.select(*even.keys, "first.*"), even.keys, even.order)
+
+
+def fold_followers(rows: DataFrame, even: Blocks, follows: RowTest) -> DataFrame:
+    """Add `num_rows` and `through`: how many rows each stands for, and the last one's time.
+
+    In each block of a hot series, in parallel, a row that `follows` is folded into the one before.
+    """
+    time = even.order[0]
+    singles = rows.withColumns({"num_rows": F.lit(1).cast("long"), "through": F.col(time)})
+    if not even.is_split:
+        return singles
+    leader = F.min_by(F.struct(*rows.columns), F.struct(*even.order)).alias("leader")
+    folded = (
+        even.assign(rows.where(even.is_hot))
+        .withColumn("_leads", ~F.coalesce(follows(even.within), F.lit(False)))
+        .withColumn("_fold", F.count_if("_leads").over(even.within))
+        .groupBy(*even.partitioning, "_fold")
+        .agg(leader, F.count("*").alias("num_rows"), F.max(time).alias("through"))
+    )
+    return singles.where(~even.is_hot).unionByName(folded.select("leader.*", "num_rows", "through"))
 
 
 def map_series(
@@ -54,7 +72,8 @@ def map_series(
     order: Sequence[str],
     function: SeriesFunction,
     schema: StructType | str,
-    restarts: RestartTest | None = None,
+    restarts: RowTest | None = None,
+    follows: RowTest | None = None,
 ) -> DataFrame:
     """Apply `function` to each series of `rows` and return its frames, which have `schema`.
 
@@ -64,9 +83,14 @@ def map_series(
 
     A function that may depend on everything before a row needs a series in one task. If it starts
     afresh at rows that `restarts` can recognise, a hot series is cut at such rows and its parts
-    run in parallel, each as a call of its own.
+    run in parallel, each as a call of its own. If it needs only the number of the rows that
+    `follows` recognises, it gets the rows of `fold_followers`, which shrinks a hot series that
+    never restarts because nothing happens in it.
     """
-    blocks = _blocks_at_restarts(rows, keys, order, restarts) if restarts else Blocks(keys, order)
+    even = Blocks.plan(rows, keys, order) if restarts or follows else Blocks(keys, order)
+    blocks = _blocks_at_restarts(rows, even, restarts)
+    if follows:
+        rows = fold_followers(rows, even, follows)
     partitioning, columns, frames_per_batch = blocks.partitioning, rows.columns, _FRAMES_PER_BATCH
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

@@ -6,8 +6,9 @@ the stretch before. No window function expresses that, so this check is a per-se
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwarden.operators.per_series import SeriesFunction, SeriesJob
@@ -17,41 +18,63 @@ STRETCHES = """
     end_ts TIMESTAMP_NTZ, base_power DOUBLE, num_readings BIGINT
 """
 
+# A value lies within the tolerance of its base, so a step from it of clearly more than twice the
+# tolerance opens a new stretch whatever that base is.
+_SURE_JUMP = 2.01
+
 
 def stretch_cutter(tolerance: float, min_readings: int) -> SeriesFunction:
-    """A function that cuts a series wherever a value strays too far from its stretch's first."""
+    """A function that cuts a series wherever a value strays too far from its stretch's first.
+
+    Each row stands for `num_rows` readings, the last of them at the time `through`.
+    """
+    jump = _SURE_JUMP * tolerance
+    needed = ("auto_index", "ts", "through", "attribute_1", "num_rows")
+
+    def openings(values: np.ndarray) -> np.ndarray:
+        # Jumps and repeats decide themselves. Only after a small step does the base matter.
+        steps = np.abs(np.diff(values, prepend=np.inf))
+        opens = steps > jump
+        last_jumps = np.maximum.accumulate(np.where(opens, np.arange(len(values)), 0))
+        unsure, listed, base = np.flatnonzero(~opens & (steps > 0)), values.tolist(), 0
+        for row, last_jump in zip(unsure.tolist(), last_jumps[unsure].tolist()):
+            if abs(listed[row] - listed[max(base, last_jump)]) > tolerance:
+                opens[row], base = True, row
+        return np.flatnonzero(opens)
 
     def cut(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opening, base, length, last_ts = (), float("nan"), 0, None
-        found = []
-        for chunk in chunks:
-            if found:
-                yield pd.DataFrame(found)
-                found = []
-            series = chunk["substation_id"].iat[0], chunk["source_tag"].iat[0]
-            indexes, times = chunk["auto_index"].to_numpy(), chunk["ts"].to_numpy()
-            for row, value in enumerate(chunk["attribute_1"].tolist()):
-                if abs(value - base) <= tolerance:
-                    length += 1
-                    continue
-                if opening and length >= min_readings:
-                    found.append((*opening, times[row - 1] if row else last_ts, base, length))
-                opening, base, length = (*series, indexes[row], times[row]), value, 1
-            last_ts = times[-1]
-        if length >= min_readings:
-            found.append((*opening, last_ts, base, length))
-        if found:
-            yield pd.DataFrame(found)
+        chunk, unfinished = next(chunks), None
+        while chunk is not None:
+            following, columns = next(chunks, None), [chunk[name].to_numpy() for name in needed]
+            if unfinished:
+                columns = list(map(np.concatenate, zip(unfinished, columns)))
+            indexes, times, ends, values, counts = columns
+            firsts = openings(values)
+            lasts, lengths = np.append(firsts[1:], len(values)) - 1, np.add.reduceat(counts, firsts)
+            stretches = [indexes[firsts], times[firsts], ends[lasts], values[firsts], lengths]
+            # The last stretch may go on, so it becomes the first row of the next chunk.
+            unfinished, is_due = [column[-1:] for column in stretches], lengths >= min_readings
+            is_due[-1] &= following is None
+            if is_due.any():
+                series = chunk["substation_id"].iat[0], chunk["source_tag"].iat[0]
+                yield pd.DataFrame(dict(enumerate([*series, *(c[is_due] for c in stretches)])))
+            chunk = following
 
     return cut
 
 
 def flat_stretch_check(tolerance: float = 0.05, min_readings: int = 4) -> SeriesJob:
     """The stretches of at least `min_readings` that stay within `tolerance` MW of their first."""
+    value = F.col("attribute_1")
 
     def jumps(series: WindowSpec) -> Column:
-        # The previous value lies within the tolerance of its base, so a step of clearly more than
-        # twice the tolerance opens a new stretch whatever that base is.
-        return F.abs(F.col("attribute_1") - F.lag("attribute_1").over(series)) > 2.01 * tolerance
+        return F.abs(value - F.lag(value).over(series)) > _SURE_JUMP * tolerance
+
+    def stays(series: WindowSpec) -> Column:
+        # While a block has kept within the tolerance, only a new extreme can stray from any base.
+        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+        low, high = F.min(value).over(earlier), F.max(value).over(earlier)
+        is_jitter = (high - low <= tolerance) & value.between(low, high)
+        return is_jitter | (value == F.lag(value).over(series))
 
-    return SeriesJob(stretch_cutter(tolerance, min_readings), STRETCHES, restarts=jumps)
+    return SeriesJob(stretch_cutter(tolerance, min_readings), STRETCHES, jumps, stays)

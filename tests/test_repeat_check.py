@@ -1,17 +1,21 @@
 """The repeated-value check on cases worked out by hand, and what its job leaves behind."""
 
 import itertools
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedwarden.operators.blocks import Blocks
+from feedwarden.operators.per_series import fold_followers
 from feedwarden.plans.notifications.reports import publish, read_outbox
 from feedwarden.plans.repeats import job
 from feedwarden.plans.repeats.duckdb_sql import ORDERED_VALUES
+from feedwarden.plans.repeats.flat_stretches import flat_stretch_check
 from feedwarden.plans.repeats.queries import apply_per_series
 from feedwarden.plans.repeats.rules import combine_rules
-from feedwarden.schemas import READINGS, STATIONS
+from feedwarden.schemas import READINGS, SERIES, SERIES_ORDER, STATIONS
 from tests.builders import at, feed, frame, write_tables
 from tests.comparison import assert_rows, sql_rows
 
@@ -89,7 +93,31 @@ def test_flat_stretches_cope_with_clocks_that_are_centuries_off(spark, tmp_path)
     assert_rows(stretches.select("substation_id", "start_ts"), starts.items())
 
 
-@pytest.mark.parametrize(("session", "data"), [("strained", "odd_dir"), ("spark", "sample_dir")])
+@pytest.fixture
+def frozen_dir(tmp_path):
+    """Hot feeds without a single jump: constant, jittering, and drifting while they jitter."""
+    rng = random.Random(1)
+    values = {
+        "constant": [5.0] * 300,
+        "jittering": [5 + rng.random() / 50 for _ in range(300)],
+        "drifting": [round(number / 400 + rng.random() / 30, 2) for number in range(300)],
+    }
+    feeds = (feed(name, at("00:00"), " ".join(map(str, own))) for name, own in values.items())
+    return write_tables(tmp_path, readings=[row for rows in feeds for row in rows])
+
+
+def test_a_frozen_hot_feed_shrinks_to_one_row_per_block(strained):
+    rows = frame(strained, READINGS, feed("A", at("00:00"), "5 " * 700))
+    blocks = Blocks.plan(rows, SERIES, SERIES_ORDER)
+    folded = fold_followers(rows, blocks, flat_stretch_check().follows)
+    sizes, tasks = zip(*folded.selectExpr("num_rows", "spark_partition_id()").collect())
+    assert (len(sizes), sum(sizes), len(set(tasks))) == (100, 700, 3)
+
+
+@pytest.mark.parametrize(
+    ("session", "data"),
+    [("strained", "odd_dir"), ("strained", "frozen_dir"), ("spark", "sample_dir")],
+)
 def test_flat_stretches_match_a_plain_loop(request, session, data):
     data_dir = request.getfixturevalue(data)
     rows = sql_rows(data_dir, ORDERED_VALUES)
