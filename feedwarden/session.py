@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many short plans that share operators; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the keyed state of streams off the heap, and uploads only its changes with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

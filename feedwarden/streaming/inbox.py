@@ -27,9 +27,16 @@ END_OF_INPUT = datetime(9000, 1, 1)
 _WATERMARK_DELAY = 2 * MAX_DELAY + timedelta(seconds=1)
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream of readings and heartbeats delivered to `folder` or any folder below it."""
-    return spark.readStream.schema(READINGS).option("recursiveFileLookup", True).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The stream of readings and heartbeats delivered to `folder` or any folder below it.
+
+    With `batch_bytes` a backlog is worked off in batches of that size, so state is let go on the
+    way. Every single file must then be later in arrival time than the files before it.
+    """
+    reader = spark.readStream.schema(READINGS).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 def heartbeat(spark: SparkSession, moment: datetime) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedwarden.storage.parquet import read_or_empty
 from feedwarden.storage.snapshots import SnapshotTable
 from feedwarden.storage.workspace import temporary_stages
-from feedwarden.streaming import inbox
 
 
 class StreamJob(ABC):
@@ -94,12 +93,13 @@ class TableStateJob(StreamJob):
         self.state.replace(state, batch=batch_id, clock=now.isoformat())
 
 
-def drain(job: StreamJob, inbox_folder: str) -> None:
-    """Start `job`, let it work off what is in the inbox, and wait until it has stopped."""
-    queries = job.start(inbox.read_inbox(job.spark, inbox_folder), availableNow=True)
+def drain(job: StreamJob, readings: DataFrame) -> list[StreamingQuery]:
+    """Start `job`, let it work off what the stream holds, and return its stopped queries."""
+    queries = job.start(readings, availableNow=True)
     try:
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    return queries

@@ -1,12 +1,11 @@
 """Streaming stored readings through a job, to backfill it or to try it on real history."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.functions.clock import to_micros
+from feedwarden.functions.clock import DAY, to_micros
 from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.sizes import SHUFFLE_PARTITIONS_SETTING
 from feedwarden.storage import files
@@ -14,9 +13,14 @@ from feedwarden.storage.workspace import scratch_folder
 from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob, drain
 
+# A whole delivery enters a job's state before any of it is let go, so deliveries are bounded in
+# time and, on average, in rows. A longer history means more of them, and not larger ones.
+_MAX_DELIVERY_SPAN = 2 * DAY
+_DELIVERY_ROWS_PER_CORE = 250_000
 
-def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
-    """Store the readings as `count` equal spans of arrival time; return their folders in order.
+
+def _stage_deliveries(readings: DataFrame, min_count: int) -> list[str]:
+    """Store the readings in equal spans of arrival time; return their folders in order.
 
     The last delivery also closes the inbox.
     """
@@ -24,38 +28,38 @@ def _stage_deliveries(readings: DataFrame, count: int) -> list[str]:
     first, last, size = readings.agg(
         to_micros(F.min(arrival)), to_micros(F.max(arrival)) + 1, F.count("*")
     ).first()
+    max_rows = _DELIVERY_ROWS_PER_CORE * readings.sparkSession.sparkContext.defaultParallelism
+    count = math.ceil(max(min_count, size / max_rows, size and (last - first) / _MAX_DELIVERY_SPAN))
     span = F.width_bucket(to_micros(arrival), F.lit(first), F.lit(last), count)
     closed = readings.unionByName(inbox.heartbeat(readings.sparkSession, inbox.END_OF_INPUT))
     folders = stage_batches(closed, F.least(span, F.lit(count)), size // count)
     return [folders[number] for number in sorted(folders, key=int)]
 
 
-@contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Give an untuned local session one state store per core, and not Spark's default of 200.
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """`spark`, or if its shuffles are untuned, a copy with one state store per core and not 200.
 
-    Adaptive execution cannot merge them, and each writes files in every batch.
+    Adaptive execution cannot merge state stores, and each writes files in every batch.
     """
-    context = spark.sparkContext
-    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or not context.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
-
-
-def replay(job: StreamJob, readings: DataFrame, num_batches: int = 3) -> DataFrame:
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return session
+
+
+def replay(job: StreamJob, readings: DataFrame, min_batches: int = 3) -> DataFrame:
     """Stream `readings` through a new `job` in their order of arrival, and return its results.
 
     The job is restarted from its checkpoint for every batch.
     """
+    session = _streaming_session(job.spark)
     arrivals = files.OwnFolder(job.spark, scratch_folder(job.spark, "inbox"))
-    for number, delivery in enumerate(_stage_deliveries(readings, num_batches)):
+    for number, delivery in enumerate(_stage_deliveries(readings, min_batches)):
         files.move(job.spark, delivery, f"{arrivals.path}/{number}")
-        with _state_sized_for_one_machine(job.spark):
-            drain(job, arrivals.path)
+        drain(job, inbox.read_inbox(session, arrivals.path))
     arrivals.remove()
     return job.results()

@@ -1,6 +1,7 @@
 """The streams as they run: late rows, released state, quiet hours and stops."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +10,12 @@ from feedwarden.periods import HourlyRuns
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.schemas import METER, READINGS, SCADA, STATIONS
 from feedwarden.storage.snapshots import SnapshotTable
-from feedwarden.streaming import inbox
+from feedwarden.streaming import inbox, replay
 from feedwarden.streaming.jobs import drain
 from feedwarden.streaming.landing import LandingStream
 from feedwarden.streaming.sessions import SessionStream
 from feedwarden.streaming.silence import SilenceStream
-from feedwarden.streaming.sources_compared import UnpairedStream
+from feedwarden.streaming.sources_compared import DiscrepancyStream, UnpairedStream
 from feedwarden.streaming.stuck_runs import StuckRunStream
 from tests.builders import at, feed, frame, reading
 from tests.comparison import assert_rows
@@ -35,7 +36,7 @@ def send(strained, tmp_path):
         else:
             rows = inbox.heartbeat(strained, arrivals)
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-        drain(job, str(tmp_path / "inbox"))
+        return drain(job, inbox.read_inbox(strained, str(tmp_path / "inbox")))
 
     return deliver
 
@@ -124,3 +125,54 @@ def test_landing_drops_resends_and_sets_the_rest_aside(strained, send, tmp_path)
     set_aside = job.set_aside().select("attribute_1", "reason")
     assert_rows(set_aside, [(1.0, "unusable"), (3.0, "untimely")])
     assert (tmp_path / "job" / "table" / "reading_date=2024-01-30").is_dir()
+
+
+def _silence_stream(stations, folder):
+    return SilenceStream(stations, folder, Ladder([(1, 60)]), HourlyRuns(at("01:00"), at("23:00")))
+
+
+JOBS = {
+    "discrepancy": DiscrepancyStream,
+    "stuck runs": StuckRunStream,
+    "silence": _silence_stream,
+    "unpaired": lambda stations, folder: UnpairedStream(stations.sparkSession, folder),
+    "landing": lambda stations, folder: LandingStream(stations.sparkSession, folder),
+    "sessions": lambda stations, folder: SessionStream(stations.sparkSession, folder),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_that_stop_before_their_commit_equal_one_batch(strained, send, tmp_path, name):
+    stations = frame(strained, STATIONS, [("A", "Alpha", "SOLAR", 10.0)])
+    morning = [*feed("A", at("07:00"), "5 5 5 5 6"), *feed("A", at("07:00"), "1 2 - 3", METER)]
+    resent = reading("A", at("08:00"), 6.0, received_at=at("09:00"))
+    evening = [resent, *feed("A", at("17:00"), "7 8"), *feed("A", at("22:00"), "0")]
+    whole = frame(strained, READINGS, morning + evening)
+    expected = replay.replay(JOBS[name](stations, str(tmp_path / "whole")), whole, 1).collect()
+
+    for delivery in (morning, evening, inbox.END_OF_INPUT):
+        send(job := JOBS[name](stations, str(tmp_path / "job")), delivery)
+        if delivery is evening:
+            # Leave the checkpoint as a stop does that comes after the second delivery's output.
+            for checkpoint in Path(job.folder, "checkpoints").iterdir():
+                offsets = sorted(checkpoint.glob("offsets/[0-9]"))
+                batch = next(p.name for p in offsets if '"logOffset":1' in p.read_text())
+                for log, first_lost in (("commits", int(batch)), ("offsets", int(batch) + 1)):
+                    for entry in checkpoint.glob(f"{log}/*[{first_lost}-9]*"):
+                        entry.unlink()
+    assert expected
+    assert_rows(job.results(), expected)
+
+
+def test_peak_state_does_not_grow_with_the_length_of_history(spark, tmp_path, monkeypatch):
+    state_rows = []
+
+    def watched(job, stream):
+        for progress in drain(job, stream)[0].recentProgress:
+            (state,) = progress.stateOperators
+            state_rows.append(state.numRowsTotal + state.numRowsRemoved)
+
+    monkeypatch.setattr(replay, "drain", watched)
+    readings = frame(spark, READINGS, feed("A", at("00:00"), "1 - - - " * 24 * 10))
+    assert replay.replay(UnpairedStream(spark, str(tmp_path)), readings, 1).count() == 240
+    assert max(state_rows) <= 2 * 24 + 9
