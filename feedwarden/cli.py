@@ -1,61 +1,97 @@
-"""The command line for running one check, for example from an hourly scheduler."""
+"""The command line for running the checks, for example from an hourly scheduler."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwarden.operators.aggregates import AGGREGATES
+from feedwarden.periods import COPY_DELAY
+from feedwarden.plans.contacts.book import ContactBook, current_contacts
 from feedwarden.plans.contacts.sheet import load_sheet
 from feedwarden.plans.discrepancy import rules as source_rules
 from feedwarden.plans.discrepancy.job import run_ad_hoc_report, run_source_check
+from feedwarden.plans.monitoring.cycle import MonitoringCycle
 from feedwarden.plans.repeats import rules as repeat_rules
 from feedwarden.plans.repeats.job import run_repeat_check
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.session import build_session
+from feedwarden.sources.csv_files import write_csv
+from feedwarden.sources.database import Database
+from feedwarden.sources.readings import ParquetReadings, ReadingSource
 from feedwarden.sources.tables import Tables
 from feedwarden.storage.workspace import temporary_stages
 
+_PREVIEW_ROWS = 20
+
+
+def _source(tables: Tables, args: argparse.Namespace) -> ReadingSource:
+    if args.database:
+        return Database(tables.spark, **json.loads(args.database.read_text("utf-8")))
+    return ParquetReadings(tables.spark, args.readings or f"{tables.folder}/readings.parquet")
+
 
 def _sources(tables: Tables, args: argparse.Namespace) -> DataFrame:
     rules = source_rules.combine_rules(args.threshold_pct, args.hours, args.aggregate)
     run = run_ad_hoc_report if args.evidence else run_source_check
-    readings, stations = tables.readings(), tables.stations()
+    readings, stations = _source(tables, args).readings(args.as_of, args.until), tables.stations()
     return run(readings, stations, args.as_of, args.output, rules, args.recipients, args.until)
 
 
 def _repeats(tables: Tables, args: argparse.Namespace) -> DataFrame:
     rule = repeat_rules.RepeatRule(args.hours, args.min_repeats)
-    readings, stations = tables.readings(), tables.stations()
+    readings, stations = _source(tables, args).readings(args.as_of, args.until), tables.stations()
     return run_repeat_check(
         readings, stations, args.as_of, args.output, rule, args.recipients, args.until
     )
 
 
 def _silence(tables: Tables, args: argparse.Namespace) -> DataFrame:
-    check = SilenceCheck(tables, args.output)
+    check = SilenceCheck(tables, args.output, source=_source(tables, args))
     return check.run(args.as_of, args.stations, args.max_messages, args.dev_mode)
 
 
+def _cycle(tables: Tables, args: argparse.Namespace) -> DataFrame:
+    job = MonitoringCycle(tables, _source(tables, args), args.output, args.recipients)
+    return job.run(args.as_of)
+
+
+def _edits(tables: Tables, args: argparse.Namespace) -> DataFrame:
+    ContactBook.under(tables.spark, args.output).apply_edits(tables.contact_edits())
+    return current_contacts(tables, args.output)
+
+
 def _contacts(tables: Tables, args: argparse.Namespace) -> DataFrame:
     return load_sheet(args.sheet, tables.stations(), tables.escalation_levels(), args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder with the input tables")
-    folders.add_argument("--output", required=True, help="folder for reports and state")
-
+def _timed(folders: argparse.ArgumentParser, default: datetime) -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False, parents=[folders])
     timed.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
-        default=datetime.now().replace(second=0, microsecond=0),
-        help="local time of the run (default: now)",
+        default=default,
+        help="local time of the run (default: %(default)s)",
     )
+    source = timed.add_mutually_exclusive_group()
+    source.add_argument("--readings", help="a plain or dated table, or a folder of yearly tables")
+    source.add_argument("--database", type=Path, help="JSON with url, properties, readings_table")
+    return timed
+
+
+def _parser() -> argparse.ArgumentParser:
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--data", required=True, help="folder with the input tables")
+    folders.add_argument("--output", required=True, help="folder for reports and state")
+    folders.add_argument("--result", help="a new folder that gets the whole result as CSV")
 
+    now = datetime.now().replace(second=0, microsecond=0)
+    timed = _timed(folders, now)
     reporting = argparse.ArgumentParser(add_help=False, parents=[timed])
     reporting.add_argument("--until", type=datetime.fromisoformat, help="ignore later readings")
     reporting.add_argument("--recipients", nargs="+", default=[], help="stored with the message")
@@ -80,9 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     silence = commands.add_parser("silence", parents=[timed], help="notify silent stations")
     silence.add_argument("--stations", nargs="+", help="check only these ids")
     silence.add_argument("--max-messages", type=int, help="leave the rest for the next run")
-    silence.add_argument("--dev-mode", action="store_true", help="show the alerts, write nothing")
+    silence.add_argument("--dev-mode", action="store_true", help="record and send nothing")
     silence.set_defaults(run=_silence)
 
+    # The cycle stores arrivals for good, so its copy of the readings must not lie in the future.
+    hourly = _timed(folders, (now - COPY_DELAY).replace(minute=0))
+    cycle = commands.add_parser("cycle", parents=[hourly], help="run all three on new arrivals")
+    cycle.add_argument("--recipients", nargs="+", default=[], help="stored with the messages")
+    cycle.set_defaults(run=_cycle)
+
+    edits = commands.add_parser("edits", parents=[folders], help="apply the contact edits")
+    edits.set_defaults(run=_edits)
+
     contacts = commands.add_parser("contacts", parents=[folders], help="load the contact sheet")
     contacts.add_argument("--sheet", required=True, help="the sheet's CSV export")
     contacts.set_defaults(run=_contacts)
@@ -95,4 +140,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     with temporary_stages():
         result = args.run(Tables(build_session(), args.data, checked=True), args)
-        result.orderBy(result.columns[0]).show(truncate=40)
+        result = result.orderBy(result.columns[0])
+        result.show(_PREVIEW_ROWS, truncate=False)
+        if args.result:
+            lists = [name for name, kind in result.dtypes if kind.startswith("array")]
+            write_csv(result.withColumns({name: F.to_json(name) for name in lists}), args.result)
+        elif (size := result.count()) > _PREVIEW_ROWS:
+            print(f"There are {size} rows in all; --result writes every one of them.")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.blocks import Blocks
-from feedwarden.operators.sizes import fits_broadcast, shuffle_partitions
+from feedwarden.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
-_SALTS_PER_LOOKUP_KEY = 16
+_MIN_LOOKUP_SALTS = 4
 _PIECES_PER_PARTITION = 4
 _MIN_ROWS_PER_SALT = 100
 
@@ -53,11 +53,14 @@ def join_lookup(
     Lookups such as the station list grow with the fleet, so one is broadcast only if it fits.
     Otherwise every key is salted. That spreads a hot key without looking for it, and it keeps
     later steps from inheriting a partitioning by the bare key, which would both skew them and stop
-    adaptive execution from splitting the join further.
+    adaptive execution from splitting the join further. There is a salt for every partition, unless
+    that many copies of the lookup would outweigh the facts.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, spread_by, F.lit(_SALTS_PER_LOOKUP_KEY))
+    affordable = estimated_bytes(facts) // max(estimated_bytes(lookup), 1)
+    salts = max(min(affordable, shuffle_partitions(facts.sparkSession)), _MIN_LOOKUP_SALTS)
+    return salted_join(facts, lookup, on, how, spread_by, F.lit(salts))
 
 
 def join_large(

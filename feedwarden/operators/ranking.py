@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwarden.operators.blocks import stored_in_blocks
+from feedwarden.operators.ordered import running_count, with_ordered
 from feedwarden.storage.workspace import materialize
 
 # `monotonically_increasing_id` counts rows in this many low bits and partitions in those above.
@@ -29,6 +31,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.select(position.alias("position"), *rows.columns)
 
 
+def with_page(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Deal each group's rows, in `order`, onto pages of `size`, numbered from 0 in `page`."""
+    # As a struct, a null key is a value that blocks can be planned for.
+    stored, blocks = stored_in_blocks(rows.withColumn("_group", F.struct(*keys)), ["_group"], order)
+    numbered = with_ordered(stored, blocks, page=running_count())
+    return numbered.withColumn("page", F.floor((F.col("page") - 1) / size)).drop("_group")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int
 ) -> DataFrame:

@@ -68,6 +68,17 @@ def scan_window(
     return readings.where(wanted)
 
 
+def received_between(
+    readings: DataFrame, after: datetime | None, through: datetime | None = None
+) -> DataFrame:
+    """The readings received later than `after` and no later than `through`, where given."""
+    if after is not None:
+        readings = readings.where(F.col("received_at") > instant(after))
+    if through is not None:
+        readings = readings.where(F.col("received_at") <= instant(through))
+    return readings
+
+
 def newest_instant(rows: DataFrame) -> Column:
     """The greatest `ts` of a whole table, as a value for use in another."""
     return rows.agg(F.max("ts")).scalar()

@@ -1,7 +1,7 @@
 """The times at which the checks run."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from feedwarden.functions.clock import hour_at_or_after, hour_at_or_before, hour
 # How far back one run of the source or repeated-value check reads.
 SCAN_HOURS = 4
 
+# A live run works on a copy of the readings taken this long after its hour.
+COPY_DELAY = timedelta(minutes=5)
+
 
 def run_folder(as_of: datetime) -> str:
     """The name of the folder for one run's output."""
@@ -59,3 +62,11 @@ class HourlyRuns:
 DEFAULT_START = datetime(2024, 12, 28)
 DEFAULT_AS_OF = datetime(2025, 1, 3, 10)
 DEFAULT_RUNS = HourlyRuns(datetime(2024, 12, 28, 1), DEFAULT_AS_OF)
+DEFAULT_PAST_RUNS = HourlyRuns(DEFAULT_RUNS.first, DEFAULT_AS_OF - timedelta(hours=1))
+
+
+def stated_or_default[T](stated: T | None, default: T, output: str | None) -> T:
+    """The time of a run. Only a trial, which has no lasting `output`, may use the `default`."""
+    if stated is None and output is not None:
+        raise ValueError("a run that is recorded under an output folder must be given its time")
+    return default if stated is None else stated

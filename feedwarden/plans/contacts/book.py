@@ -1,10 +1,14 @@
 """The stored contact table, kept up to date by edits."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.plans.contacts.sheet import CONTACT_KEY, tidy_contacts
+from feedwarden.plans.contacts.sheet import CONTACT_KEY, review_sheet, tidy_contacts
 from feedwarden.schemas import CONTACT_EDITS
+from feedwarden.sources.tables import Tables
+from feedwarden.storage import files
 from feedwarden.storage.snapshots import SnapshotTable
 
 
@@ -18,26 +22,50 @@ class ContactBook:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = SnapshotTable(spark, folder, CONTACT_EDITS)
 
+    @classmethod
+    def under(cls, spark: SparkSession, output: str) -> Self:
+        """The book that a silence check with the same `output` folder reads."""
+        return cls(spark, f"{output}/contact_book")
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._table.current() is not None
+
     def add_sheet(self, sheet: DataFrame) -> None:
         """Add the rows of a contact sheet. Any edit of the same contact outranks them."""
-        self._merge(sheet.select(*CONTACT_KEY))
+        self._table.replace(self._merged(sheet.select(*CONTACT_KEY)))
 
     def apply_edits(self, edits: DataFrame) -> None:
         """Merge a batch of additions and removals; other kinds of edit are ignored."""
-        self._merge(edits.where(F.col("edit_kind").isin("add", "remove")))
+        self._table.replace(self._merged(edits.where(F.col("edit_kind").isin("add", "remove"))))
 
-    def read(self) -> DataFrame:
-        """The present contacts, with the time of the edit that last added each."""
-        present = self._table.read().where(~F.col("edit_kind").eqNullSafe("remove"))
+    def read(self, sheet: DataFrame | None = None) -> DataFrame:
+        """The present contacts, as if `sheet` were added, and when an edit last added each."""
+        rows = self._table.read() if sheet is None else self._merged(sheet.select(*CONTACT_KEY))
+        present = rows.where(~F.col("edit_kind").eqNullSafe("remove"))
         return present.select(*CONTACT_KEY, "edited_at")
 
-    def _merge(self, rows: DataFrame) -> None:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         complete = tidy_contacts(rows).dropna(subset=list(CONTACT_KEY))
         last_edit = F.max(F.struct("edited_at", "edit_id", "edit_kind")).alias("last_edit")
-        self._table.replace(
+        return (
             self._table.read()
             .unionByName(complete, allowMissingColumns=True)
             .groupBy(*CONTACT_KEY)
             .agg(last_edit)
             .select(*CONTACT_KEY, "last_edit.*")
         )
+
+
+def current_contacts(tables: Tables, output: str) -> DataFrame:
+    """Who is to be told now: the sheet last loaded under `output`, or else the input table.
+
+    If edits have been stored there they apply on top, and only usable contacts remain.
+    """
+    spark, book = tables.spark, ContactBook.under(tables.spark, output)
+    is_loaded = files.exists(spark, f"{output}/contacts.parquet")
+    sheet = (Tables(spark, output) if is_loaded else tables).contacts()
+    if not book.exists():
+        return sheet
+    reviewed = review_sheet(book.read(sheet), tables.stations(), tables.escalation_levels())
+    return reviewed.where(F.col("outcome") == "ok").select(*CONTACT_KEY)

@@ -15,7 +15,7 @@ def contacts_apply_edits(
 ) -> DataFrame:
     """Store the sheet under `output`, merge the edits into it batch by batch, and read it back."""
     tables = Tables(spark, data_dir)
-    book = ContactBook(spark, f"{output or scratch_folder(spark, 'contacts')}/contact_book")
+    book = ContactBook.under(spark, output or scratch_folder(spark, "contacts"))
     book.add_sheet(tables.contacts())
     for batch in in_batches(tables.contact_edits(), "edit_id", num_batches):
         book.apply_edits(batch)

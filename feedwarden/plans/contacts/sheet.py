@@ -48,8 +48,9 @@ def review_sheet(sheet: DataFrame, stations: DataFrame, levels: DataFrame) -> Da
 def load_sheet(csv_path: str, stations: DataFrame, levels: DataFrame, output: str) -> DataFrame:
     """Review the sheet at `csv_path` and return the review.
 
-    The usable rows replace `<output>/contacts.parquet`, the table that the silence check reads.
-    The others go to `<output>/rejected_contacts` as CSV, for whoever edits the sheet.
+    The usable rows replace `<output>/contacts.parquet`, which a silence check with the same
+    `output` reads from then on. The others go to `<output>/rejected_contacts` as CSV, for whoever
+    edits the sheet.
     """
     sheet = read_csv(stations.sparkSession, csv_path, CONTACTS)
     reviewed = materialize(review_sheet(sheet, stations, levels))

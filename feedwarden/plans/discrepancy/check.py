@@ -32,26 +32,34 @@ def _report_order() -> list[Column]:
     return [*worst_first, F.asc("threshold_pct"), F.asc("last_n_hours")]
 
 
+def look_backs(rules: Sequence[DiscrepancyRule]) -> Column:
+    """Repeats a row for each distinct look-back of `rules`."""
+    return F.explode(F.lit(sorted({rule.last_n_hours for rule in rules})).cast("array<int>"))
+
+
+def statistics_by_rule(
+    recent: DataFrame, keys: Sequence[str], rules: Sequence[DiscrepancyRule]
+) -> DataFrame:
+    """The unrounded `statistic` per rule and `keys`, from the pairs within each `last_n_hours`."""
+    names = sorted({rule.diff_func for rule in rules}) or ["count"]
+    group = [*keys, "last_n_hours"]
+    statistics = aggregate_by_name(recent, group, "pct", names).unpivot(
+        group, [F.col(name).cast("double") for name in names], "diff_func", "statistic"
+    )
+    thresholds = settings_table(recent.sparkSession, rules, DIFF_RULES)
+    by_rule = join_lookup(statistics, thresholds, ["last_n_hours", "diff_func"], "inner", STATION)
+    return by_rule.select(*RULE_COLUMNS, *keys, "statistic")
+
+
 def rule_statistics(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataFrame:
     """The unrounded `statistic` of each rule at each station that has pairs in its look-back.
 
     Look-backs count from the newest pair of any station. However many rules there are, pairs are
     repeated only per distinct look-back and aggregated once; thresholds are joined afterwards.
     """
-    look_backs = F.lit(sorted({rule.last_n_hours for rule in rules})).cast("array<int>")
-    names = sorted({rule.diff_func for rule in rules}) or ["count"]
-    in_look_back = trailing(
-        pairs.withColumn("last_n_hours", F.explode(look_backs)),
-        newest_instant(pairs),
-        F.col("last_n_hours"),
-    )
-    keys = [STATION, "last_n_hours"]
-    statistics = aggregate_by_name(in_look_back, keys, "pct", names).unpivot(
-        keys, [F.col(name).cast("double") for name in names], "diff_func", "statistic"
-    )
-    thresholds = settings_table(pairs.sparkSession, rules, DIFF_RULES)
-    by_rule = join_lookup(statistics, thresholds, ["last_n_hours", "diff_func"], "inner", STATION)
-    return by_rule.select(*RULE_COLUMNS, STATION, "statistic")
+    repeated = pairs.withColumn("last_n_hours", look_backs(rules))
+    recent = trailing(repeated, newest_instant(pairs), F.col("last_n_hours"))
+    return statistics_by_rule(recent, [STATION], rules)
 
 
 def find_alerts(pairs: DataFrame, rules: Sequence[DiscrepancyRule]) -> DataFrame:

@@ -27,8 +27,9 @@ _AGGREGATES = {
     "var": "var_samp(pct)",
 }
 _BY_NAME = " ".join(f"WHEN '{name}' THEN {aggregate}" for name, aggregate in _AGGREGATES.items())
+STATISTIC = f"CASE diff_func {_BY_NAME} END"
 
-_TABLE_RULES = f"(SELECT DISTINCT {_RULE} FROM diff_rules WHERE diff_func IN {tuple(_AGGREGATES)})"
+TABLE_RULES = f"(SELECT DISTINCT {_RULE} FROM diff_rules WHERE diff_func IN {tuple(_AGGREGATES)})"
 _AD_HOC_RULES = """(
     SELECT 15::DOUBLE AS threshold_pct, 3 AS last_n_hours, unnest(['median', 'max']) AS diff_func
 )"""
@@ -38,7 +39,7 @@ _HOURLY_RULE = f"(SELECT * FROM {_AD_HOC_RULES} WHERE diff_func = 'median')"
 def _statistics(rules: str) -> str:
     return f"""(
         WITH pairs AS {solar_pairs(SCANNED)}
-        SELECT {_RULE}, substation_id, substation_name, CASE diff_func {_BY_NAME} END AS statistic
+        SELECT {_RULE}, substation_id, substation_name, {STATISTIC} AS statistic
         FROM pairs JOIN {rules} ON ts >= (SELECT max(ts) FROM pairs) - to_hours(last_n_hours)
         WHERE pct IS NOT NULL
         GROUP BY {_RULE}, substation_id, substation_name
@@ -87,10 +88,10 @@ DISCREPANCY_ALERTS = _summary(_HOURLY_RULE)
 DISCREPANCY_ADHOC_REPORT = _evidence(_AD_HOC_RULES)
 
 DISCREPANCY_SWEEP = f"""
-    SELECT {_RULE}, substation_id, substation_name, diff_pct FROM {_alerts(_TABLE_RULES)}
+    SELECT {_RULE}, substation_id, substation_name, diff_pct FROM {_alerts(TABLE_RULES)}
 """
 
-STATIONS_PER_RULE = f"SELECT {_RULE}, count(*) AS num_pss FROM {_alerts(_TABLE_RULES)} GROUP BY ALL"
+STATIONS_PER_RULE = f"SELECT {_RULE}, count(*) AS num_pss FROM {_alerts(TABLE_RULES)} GROUP BY ALL"
 
 DISCREPANCY_CHART_DATA = f"""
     WITH titles AS (
@@ -206,19 +207,19 @@ ABS_DIFF = f"SELECT *, abs(scada - meter) AS abs_diff FROM ({FILTER_PAIRED})"
 PCT_DIFF = f"SELECT *, {PCT} AS pct FROM ({FILTER_PAIRED})"
 
 CUSTOM_AGGREGATE = f"""
-    SELECT substation_id, diff_func, CASE diff_func {_BY_NAME} END AS statistic
+    SELECT substation_id, diff_func, {STATISTIC} AS statistic
     FROM (SELECT *, unnest({list(_AGGREGATES)}) AS diff_func FROM {solar_pairs()})
     WHERE pct IS NOT NULL
     GROUP BY substation_id, diff_func
 """
 
-RULE_GRID = f"SELECT {_RULE}, substation_id, statistic FROM {_statistics(_TABLE_RULES)}"
+RULE_GRID = f"SELECT {_RULE}, substation_id, statistic FROM {_statistics(TABLE_RULES)}"
 
 FILTER_THRESHOLD = f"SELECT {_RULE}, substation_id, diff_pct FROM {_alerts(_HOURLY_RULE)}"
 
 UNION_RULE_RESULTS = f"SELECT {_RULE}, substation_id, diff_pct FROM {_alerts(_AD_HOC_RULES)}"
 
-RANK_DISCREPANCIES = _summary(_TABLE_RULES)
+RANK_DISCREPANCIES = _summary(TABLE_RULES)
 
 HEADLINE_FINDING = f"""
     SELECT substation_id, * EXCLUDE (substation_id) FROM ({RANK_DISCREPANCIES})

@@ -12,6 +12,7 @@ from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import running_count, with_ordered
 from feedwarden.operators.ranking import top_per_group
 from feedwarden.operators.readings import usable
+from feedwarden.operators.sizes import fits_broadcast
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE
 from feedwarden.schemas import STATION, STATION_DETAILS
 
@@ -21,28 +22,29 @@ _SKETCH_ACCURACY = 10_000
 
 
 def wide_table(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per fully described station and instant, with all its sources side by side.
+    """One row per fully described station and instant, in order, with its sources side by side.
 
     Sources other than `scada` and `meter` go into the list `other_sources`, so the schema does
-    not depend on the tags that happen to occur.
+    not depend on the tags that happen to occur. The shuffle that gathers an instant also sorts the
+    table, and stations that fit a broadcast add their long names only after it.
     """
-    others = (
+    key = [STATION, "ts"]
+    other = F.when(~paired.is_compared_source(), F.struct("source_tag", "power"))
+    others = F.sort_array(F.collect_list(other)).alias("other_sources")
+    wide = (
         usable(readings)
-        .where(~paired.is_compared_source())
-        .groupBy(STATION, "ts", "source_tag")
+        .groupBy(*key, "source_tag")
         .agg(F.avg("attribute_1").alias("power"))
-        .groupBy(STATION, "ts")
-        .agg(F.sort_array(F.collect_list(F.struct("source_tag", "power"))).alias("other_sources"))
-    )
-    wide = (
-        paired.sources_by_instant(readings)
-        .join(others, [STATION, "ts"], "full")
-        .withColumn("other_sources", F.coalesce("other_sources", F.array()))
+        .repartitionByRange(*key)
+        .groupBy(*key)
+        .agg(*paired.source_means(F.col("power")), others)
     )
     described = stations.where(paired.has_complete_master())
-    return join_lookup(wide, described, [STATION], "inner", spread_by="ts").select(
-        STATION, "ts", *STATION_DETAILS, "scada", "meter", "other_sources"
-    )
+    if fits_broadcast(described):
+        named = wide.join(F.broadcast(described), STATION).sortWithinPartitions(*key)
+    else:
+        named = join_lookup(wide, described, [STATION], "inner", spread_by="ts").orderBy(*key)
+    return named.select(*key, *STATION_DETAILS, "scada", "meter", "other_sources")
 
 
 def numbered_pairs(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from feedwarden.operators.pairs import solar_pairs
 from feedwarden.operators.readings import scan_window
 from feedwarden.plans.discrepancy import check
 from feedwarden.plans.discrepancy.rules import AD_HOC_RULES, HOURLY_RULE, DiscrepancyRule
-from feedwarden.plans.notifications.reports import Report, publish
+from feedwarden.plans.notifications.reports import SOURCE_CHECK, Report, publish
 from feedwarden.sources.csv_files import read_csv, write_csv
 from feedwarden.storage.workspace import materialize
 
@@ -29,7 +29,7 @@ class SourceFindings:
     def report(self) -> Report:
         """The findings in the form that `publish` takes."""
         return Report(
-            check="source_check",
+            check=SOURCE_CHECK,
             check_name=CHECK_NAME,
             as_of=self.as_of,
             summary=self.summary,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators.pairs import solar_pairs
 from feedwarden.operators.readings import scan_window, with_station_name
-from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns
+from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns, stated_or_default
 from feedwarden.plans.discrepancy import check, history, job, replay
 from feedwarden.plans.discrepancy.rules import (
     AD_HOC_RULES,
@@ -28,19 +28,21 @@ from feedwarden.storage.workspace import scratch_folder
 def discrepancy_alerts(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rule: DiscrepancyRule = HOURLY_RULE,
     output: str | None = None,
 ) -> DataFrame:
     """Report the solar stations whose two sources differ by a median of 15% over three hours."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     output = output or scratch_folder(spark, "reports")
     return job.run_source_check(*telemetry(spark, data_dir), as_of, output, [rule])
 
 
 def discrepancy_adhoc_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Alert on the median and the maximum, and export the pairs behind every alert as CSV."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     output = output or scratch_folder(spark, "reports")
     return job.run_ad_hoc_report(*telemetry(spark, data_dir), as_of, output)
 
@@ -53,6 +55,14 @@ def discrepancy_chart_data(
     return check.alert_charts(found.pairs, found.summary, paged=False).drop("page")
 
 
+def discrepancy_chart_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The same charts, with the points of a fast-sampling station spread over several pages."""
+    found = job.compare_sources(*telemetry(spark, data_dir), as_of, AD_HOC_RULES)
+    return check.alert_charts(found.pairs, found.summary)
+
+
 def _alerts_of_all_rules(tables: Tables, as_of: datetime) -> DataFrame:
     pairs = solar_pairs(scan_window(tables.readings(), as_of), tables.stations())
     return check.find_alerts(pairs, load_rules(tables.diff_rules()))
@@ -102,7 +112,7 @@ def pivot_sources(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store all history with one row per station and instant, sorted by both."""
     path = f"{output or scratch_folder(spark, 'history')}/wide_readings"
     wide = history.wide_table(*telemetry(spark, data_dir))
-    wide.orderBy(STATION, "ts").write.mode("overwrite").parquet(path)
+    wide.write.mode("overwrite").parquet(path)
     return spark.read.schema(wide.schema).parquet(path)
 
 

@@ -1,7 +1,6 @@
 """The source check over many past hours at once."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,22 +11,22 @@ from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import aggregate_by_name, threshold_counts
 from feedwarden.operators.blocks import stored_in_blocks
 from feedwarden.operators.readings import at_stations, scan_window, trailing
-from feedwarden.periods import SCAN_HOURS, HourlyRuns
+from feedwarden.periods import COPY_DELAY, SCAN_HOURS, HourlyRuns
 from feedwarden.plans.discrepancy.check import alerts_from_counts
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import STATION
 
-# A live run works on a copy of the readings taken this long after its hour.
-COPY_DELAY = timedelta(minutes=5)
 
-
-def _in_look_back(
-    seen: DataFrame, newest: DataFrame, run: Sequence[str], rule: DiscrepancyRule
-) -> DataFrame:
-    """Of the pairs that each run has `seen`, those within the look-back of its `newest` one."""
+def _with_anchor(seen: DataFrame, newest: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Add to the pairs that each run has `seen` the `anchor`, the instant of its `newest` one."""
     # One row per run, so its size is set by the period and not by the data.
-    anchors = F.broadcast(newest.groupBy(*run).agg(F.max("ts").alias("anchor")))
-    return trailing(seen.join(anchors, list(run)), F.col("anchor"), rule.last_n_hours)
+    return seen.join(F.broadcast(newest.groupBy(*run).agg(F.max("ts").alias("anchor"))), list(run))
+
+
+def anchored_pairs(pairs: DataFrame, runs: HourlyRuns) -> DataFrame:
+    """Each pair once per run that scans it, with the `anchor` of that `hour`'s look-backs."""
+    newest = pairs.groupBy(hour_at_or_after(F.col("ts"))).agg(F.max("ts").alias("ts"))
+    return _with_anchor(runs.spread(pairs), runs.spread(newest), ["hour"])
 
 
 def hourly_alerts(
@@ -38,8 +37,7 @@ def hourly_alerts(
     Sources are paired once; each pair then goes to the four or five runs that scan it.
     """
     pairs = paired.solar_pairs(scan_window(readings, runs.first, runs.last), stations)
-    newest = pairs.groupBy(hour_at_or_after(F.col("ts"))).agg(F.max("ts").alias("ts"))
-    recent = _in_look_back(runs.spread(pairs), runs.spread(newest), ["hour"], rule)
+    recent = trailing(anchored_pairs(pairs, runs), F.col("anchor"), rule.last_n_hours)
     keys = [STATION, "hour"]
     counts = threshold_counts(recent, keys, "pct", rule.diff_func, rule.threshold_pct)
     return alerts_from_counts(*stored_in_blocks(counts, keys, ["pct"]), rule).select(
@@ -102,7 +100,8 @@ def changed_by_late_data(
     """The alerts that live runs `missed`, and those that late readings have since `withdrawn`."""
     scanned = scan_window(readings, runs.first, runs.last)
     seen = _live_and_final_pairs(at_stations(scanned, paired.checked_stations(stations)), runs)
-    recent = _in_look_back(seen, seen, ["hour", "is_live"], rule)
+    anchored = _with_anchor(seen, seen, ["hour", "is_live"])
+    recent = trailing(anchored, F.col("anchor"), rule.last_n_hours)
     is_live, statistic = F.col("is_live"), F.col(rule.diff_func)
     both = (
         aggregate_by_name(recent, [STATION, "hour", "is_live"], "pct", [rule.diff_func])

@@ -121,3 +121,30 @@ def hourly_notifications(known_from: str) -> str:
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ))
     """
+
+
+def successive_notifications(seen: str, log: str, contacts: str) -> str:
+    """What runs send, and to whom, given each one's `last_data_ts` and contacts per station."""
+    return f"""
+        WITH due AS (
+            SELECT * FROM (
+                FROM {with_levels(seen)}
+                QUALIFY gap_level > greatest(0, max(gap_level) OVER (
+                    PARTITION BY substation_id, last_data_ts ORDER BY as_of
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                ))
+            ) AS risen
+            WHERE NOT EXISTS (
+                SELECT 1 FROM {log} AS saved
+                WHERE saved.substation_id = risen.substation_id
+                  AND saved.last_data_ts IS NOT DISTINCT FROM risen.last_data_ts
+                  AND saved.gap_level >= risen.gap_level
+            )
+        )
+        SELECT due.as_of, due.substation_id, last_data_ts, due.gap_level, coalesce(
+            list(DISTINCT email ORDER BY email) FILTER (email IS NOT NULL), []
+        ) AS recipients
+        FROM due LEFT JOIN {contacts} AS told ON told.as_of = due.as_of
+            AND told.substation_id = due.substation_id AND told.gap_level <= due.gap_level
+        GROUP BY ALL
+    """

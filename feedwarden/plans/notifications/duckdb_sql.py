@@ -1,7 +1,12 @@
 """What the queries on both checks' messages return, in DuckDB SQL."""
 
 from feedwarden.plans.discrepancy.duckdb_sql import DISCREPANCY_ALERTS, DISCREPANCY_EVIDENCE
-from feedwarden.plans.repeats.duckdb_sql import QUALIFYING_RUNS, REPORTED_SERIES
+from feedwarden.plans.repeats.duckdb_sql import (
+    FILTER_RECENT,
+    QUALIFYING_RUNS,
+    REPEAT_ALERTS,
+    REPORTED_SERIES,
+)
 
 REPORT_SPAN = f"""
     SELECT * FROM (
@@ -37,3 +42,35 @@ NOTIFICATION_OUTBOX = f"""
     FROM ({REPORT_SPAN}) JOIN ({FINDING_TITLE}) USING (check_name)
     GROUP BY ALL
 """
+
+NOTIFICATION_PAGES = f"""
+    SELECT check_name, page, count(*) AS num_findings, list(title ORDER BY title) AS findings
+    FROM (
+        SELECT DISTINCT check_name, title,
+               (dense_rank() OVER (PARTITION BY check_name ORDER BY title) - 1) // 100 AS page
+        FROM ({FINDING_TITLE})
+    ) GROUP BY ALL
+"""
+
+_CHART = "count(*) AS num_points, min(ts) AS first_ts, max(ts) AS last_ts"
+
+MESSAGE_ATTACHMENTS = f"""
+    WITH records AS (
+        SELECT check_name, position, substation_id, NULL::VARCHAR AS source_tag, title, {_CHART}
+        FROM ({DISCREPANCY_ALERTS}) JOIN ({FINDING_TITLE}) USING (substation_id)
+        JOIN ({DISCREPANCY_EVIDENCE}) USING (substation_id)
+        WHERE check_name = 'SCADA METER DIFFERENCE' GROUP BY ALL
+        UNION ALL
+        SELECT 'REPEATED TIMESTAMPS', position, substation_id, source_tag, title, {_CHART}
+        FROM ({REPEAT_ALERTS}) JOIN {REPORTED_SERIES} USING (substation_id, source_tag)
+        JOIN ({FILTER_RECENT}) USING (substation_id, source_tag) GROUP BY ALL
+    )
+    SELECT check_name, subject, position AS record_number, substation_id, source_tag,
+           dense_rank() OVER (PARTITION BY check_name ORDER BY first_record) AS chart_number,
+           title, num_points, first_ts, last_ts
+    FROM (
+        SELECT *, min(position) OVER (PARTITION BY check_name, substation_id, source_tag)
+                      AS first_record
+        FROM records
+    ) JOIN ({FORMAT_SPAN}) USING (check_name)
+"""

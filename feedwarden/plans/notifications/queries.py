@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from feedwarden.concurrency import concurrently
 from feedwarden.functions.text import axis_label, span_name, span_subject
-from feedwarden.periods import DEFAULT_AS_OF
+from feedwarden.operators.ranking import with_page
+from feedwarden.periods import DEFAULT_AS_OF, stated_or_default
 from feedwarden.plans.discrepancy import job as source_job
 from feedwarden.plans.discrepancy.check import alert_titles, alerted_pairs
-from feedwarden.plans.notifications.reports import publish, read_outbox, time_span
+from feedwarden.plans.notifications.attachments import ATTACHMENTS, attachments
+from feedwarden.plans.notifications.reports import messages_of_run, publish, time_span
 from feedwarden.plans.repeats import job as repeat_job
 from feedwarden.sources.tables import telemetry
+from feedwarden.storage.parquet import empty_table
 from feedwarden.storage.workspace import scratch_folder
 
 
@@ -35,11 +38,12 @@ def _by_check(of_sources: DataFrame, of_repeats: DataFrame) -> DataFrame:
 def notification_outbox(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     recipients: Sequence[str] = (),
     output: str | None = None,
 ) -> DataFrame:
-    """Run both checks for one hour and return the outbox, whose messages list their findings."""
+    """Run both checks for one hour and return its messages, which list their findings."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     output = output or scratch_folder(spark, "reports")
 
     def send(findings: source_job.SourceFindings | repeat_job.RepeatFindings) -> None:
@@ -47,11 +51,40 @@ def notification_outbox(
 
     both = _run_both_checks(spark, data_dir, as_of)
     concurrently(spark, *(partial(send, findings) for findings in both))
-    return read_outbox(spark, output).select(
+    return messages_of_run(spark, output, as_of).select(
         "check_name", "span_start", "span_end", "subject", "num_findings", "findings"
     )
 
 
+def message_attachments(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
+) -> DataFrame:
+    """Run both checks for one hour, and list what a mailer finds by following their messages."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
+    output = output or scratch_folder(spark, "reports")
+    inputs = (*telemetry(spark, data_dir), as_of, output)
+    checks = (source_job.run_source_check, repeat_job.run_repeat_check)
+    concurrently(spark, *(partial(check, *inputs) for check in checks))
+
+    found = empty_table(spark, ATTACHMENTS)
+    for message in messages_of_run(spark, output, as_of).collect():
+        found = found.unionByName(attachments(spark, message), allowMissingColumns=True)
+    return found
+
+
+def notification_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, page_size: int = 100
+) -> DataFrame:
+    """Each check's findings in pages, so that a message listing them has a bounded size."""
+    titles = finding_title(spark, data_dir, as_of).select("check_name", "title").distinct()
+    findings = F.sort_array(F.collect_list("title")).alias("findings")
+    return (
+        with_page(titles, ["check_name"], ["title"], page_size)
+        .groupBy("check_name", "page")
+        .agg(F.count("*").alias("num_findings"), findings)
+    )
+
+
 def report_span(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The earliest and latest instant that each check's report covers."""
     sources, repeats = _run_both_checks(spark, data_dir, as_of)

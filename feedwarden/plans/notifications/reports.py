@@ -26,9 +26,14 @@ from feedwarden.storage.parquet import empty_table, read_or_empty
 
 MESSAGE = """
     check_name STRING, span_start TIMESTAMP_NTZ, span_end TIMESTAMP_NTZ, subject STRING,
-    recipients ARRAY<STRING>, num_findings BIGINT, findings ARRAY<STRING>, summary_path STRING
+    recipients ARRAY<STRING>, num_findings BIGINT, findings ARRAY<STRING>, summary_path STRING,
+    chart_path STRING
 """
 
+# The folder names of the two hourly checks.
+SOURCE_CHECK = "source_check"
+REPEAT_CHECK = "repeat_check"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -67,11 +72,11 @@ def chart_points(rows: DataFrame, blocks: Blocks, point: Column) -> DataFrame:
 
 
 def _write_summary(report: Report, path: str) -> Row:
-    """Write the summary into a folder named after the report's span, and return that span."""
+    """Write the summary, in order, into a folder named after the report's span; return the span."""
     name = span_name(F.col("span_start"), F.col("span_end"))
     span = time_span(report.spanned).withColumn("name", name).first()
     named = report.summary.withColumn("span", F.lit(span.name).cast("string"))
-    write_csv(named, path, mode="overwrite", partition_by=["span"])
+    write_csv(named.orderBy("span", "position"), path, mode="overwrite", partition_by=["span"])
     return span
 
 
@@ -99,13 +104,17 @@ def _headers(report: Report, span: Row, recipients: Sequence[str]) -> list[Colum
     ]
 
 
+def _message_folder(output: str, check: str, as_of: datetime) -> str:
+    return f"{output}/outbox/check={check}/{run_folder(as_of)}"
+
+
 def publish(
     report: Report, output: str, recipients: Sequence[str] = (), list_findings: bool = False
 ) -> str | None:
     """Write a report's summary, charts and message; return the summary's path, if it has a span.
 
-    The message counts the findings and names the summary. It comes last, so whatever it points to
-    is complete. With `list_findings` it also holds every title, and so grows with the fleet.
+    The message counts the findings and points to summary and charts. It comes last, so those are
+    complete. With `list_findings` it also holds every title, and so grows with the fleet.
     """
     spark, folder = report.summary.sparkSession, report.folder(output)
     span, _ = concurrently(
@@ -116,15 +125,28 @@ def publish(
     if span.name:
         summary_path = f"{folder}/summary/span={span.name}"
         message = _findings(report.titles, list_findings).select(
-            *_headers(report, span, recipients), "*", F.lit(summary_path).alias("summary_path")
+            *_headers(report, span, recipients),
+            "*",
+            F.lit(summary_path).alias("summary_path"),
+            F.lit(f"{folder}/charts").alias("chart_path"),
         )
     else:
         summary_path, message = None, empty_table(spark, MESSAGE)
-    message_folder = f"{output}/outbox/check={report.check}/{run_folder(report.as_of)}"
-    message.write.mode("overwrite").parquet(message_folder)
+    message.write.mode("overwrite").parquet(_message_folder(output, report.check, report.as_of))
     return summary_path
 
 
 def read_outbox(spark: SparkSession, output: str) -> DataFrame:
     """The messages of all checks and runs published under `output`."""
     return read_or_empty(spark, f"{output}/outbox", f"{MESSAGE}, check STRING, run STRING")
+
+
+def messages_of_run(spark: SparkSession, output: str, as_of: datetime) -> DataFrame:
+    """The messages that the two hourly checks left for `as_of`. No other run's folder is listed."""
+    first, second = (
+        read_or_empty(spark, _message_folder(output, check, as_of), MESSAGE).withColumn(
+            "check", F.lit(check)
+        )
+        for check in (SOURCE_CHECK, REPEAT_CHECK)
+    )
+    return first.unionByName(second)

@@ -16,7 +16,7 @@ _SERIES = "substation_id, source_tag"
 _READING = f"auto_index, {_SERIES}, ts"
 _NEWEST_SCANNED = f"(SELECT max(ts) FROM {SCANNED})"
 _LOOK_BACK = f"(SELECT * FROM {SCANNED} WHERE ts >= {_NEWEST_SCANNED} - INTERVAL 4 HOUR)"
-_RULES = "(SELECT DISTINCT * FROM repeat_rules WHERE min_repeating_ts <= last_hours)"
+SWEPT_RULES = "(SELECT DISTINCT * FROM repeat_rules WHERE min_repeating_ts <= last_hours)"
 
 QUALIFYING_RUNS = f"(SELECT * FROM {runs(_LOOK_BACK)} WHERE num_repeats >= 4)"
 
@@ -116,7 +116,7 @@ REPEAT_CHART_DATA = f"""
 """
 
 _RULE_WINDOWS = f"""(
-    SELECT * FROM {_RULES} JOIN {SCANNED} ON ts >= {_NEWEST_SCANNED} - to_hours(last_hours)
+    SELECT * FROM {SWEPT_RULES} JOIN {SCANNED} ON ts >= {_NEWEST_SCANNED} - to_hours(last_hours)
 )"""
 
 REPEAT_SWEEP = f"""
@@ -129,7 +129,7 @@ RUNS_PER_RULE = f"""
     SELECT last_hours, min_repeating_ts,
            count(DISTINCT ({_SERIES}, repeat_group)) FILTER (ts IS NOT NULL) AS num_alerts,
            count(DISTINCT ({_SERIES})) FILTER (ts IS NOT NULL) AS num_series
-    FROM {_RULES} LEFT JOIN ({REPEAT_SWEEP}) USING (last_hours, min_repeating_ts)
+    FROM {SWEPT_RULES} LEFT JOIN ({REPEAT_SWEEP}) USING (last_hours, min_repeating_ts)
     GROUP BY ALL
 """
 
@@ -163,12 +163,12 @@ STUCK_RUNS_UNBROKEN = f"""
     FROM numbered GROUP BY {_SERIES}, run HAVING count(*) >= 4
 """
 
-_HOURLY_SCANS = f"""(
+HOURLY_SCANS = f"""(
     SELECT * FROM {HOURS} JOIN readings ON ts BETWEEN as_of - INTERVAL 4 HOUR AND as_of
 )"""
 
 REPEAT_HOURLY_REPLAY = f"""
     SELECT as_of, {_SERIES}, count(*) AS num_runs, max(num_repeats) AS longest_run
-    FROM {runs(_HOURLY_SCANS, by="as_of,")} WHERE num_repeats >= 4
+    FROM {runs(HOURLY_SCANS, by="as_of,")} WHERE num_repeats >= 4
     GROUP BY ALL HAVING arg_min(power, repeat_group) <> 0
 """

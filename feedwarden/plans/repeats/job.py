@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedwarden.concurrency import concurrently
 from feedwarden.operators.readings import scan_window
-from feedwarden.plans.notifications.reports import Report, publish
+from feedwarden.plans.notifications.reports import REPEAT_CHECK, Report, publish
 from feedwarden.plans.repeats import check
 from feedwarden.plans.repeats.rules import HOURLY_RULE, RepeatRule
 from feedwarden.schemas import SERIES, SERIES_ORDER
@@ -45,7 +45,7 @@ class RepeatFindings:
     def report(self) -> Report:
         """The findings in the form that `publish` takes. The span includes suppressed runs."""
         return Report(
-            check="repeat_check",
+            check=REPEAT_CHECK,
             check_name=CHECK_NAME,
             as_of=self.as_of,
             summary=check.rank_run_lengths(self.run_lengths()),

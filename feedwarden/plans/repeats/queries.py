@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators.per_series import SeriesJob, map_series
 from feedwarden.operators.readings import scan_window, usable
-from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns
+from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns, stated_or_default
 from feedwarden.plans.repeats import check, history, job
 from feedwarden.plans.repeats.flat_stretches import flat_stretch_check
 from feedwarden.plans.repeats.rules import HOURLY_RULE, RepeatRule, load_rules
@@ -23,11 +23,12 @@ from feedwarden.storage.workspace import materialize, scratch_folder
 def repeat_alerts(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rule: RepeatRule = HOURLY_RULE,
     output: str | None = None,
 ) -> DataFrame:
     """Report the feeds that sent the same power four times in a row within four hours."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     output = output or scratch_folder(spark, "reports")
     return job.run_repeat_check(*telemetry(spark, data_dir), as_of, output, rule)
 
@@ -47,6 +48,14 @@ def repeat_chart_data(
     return check.series_charts(found.context(), found.reported, paged=False).drop("page")
 
 
+def repeat_chart_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The same charts, with the points of a fast-sampling feed spread over several pages."""
+    found = job.find_repeats(*telemetry(spark, data_dir), as_of)
+    return check.series_charts(found.context(), found.reported)
+
+
 def repeat_sweep(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The readings in the runs that each rule in `repeat_rules` would find, validated."""
     tables = Tables(spark, data_dir)

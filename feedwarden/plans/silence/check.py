@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import instant, minutes_between
 from feedwarden.functions.text import tidy_email
-from feedwarden.operators.ranking import with_position
+from feedwarden.operators.ranking import with_page, with_position
 from feedwarden.operators.readings import signs_of_life, usable
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.schemas import METER, SCADA, STATION
@@ -91,16 +91,18 @@ def with_recipients(alerts: DataFrame, contacts: DataFrame) -> DataFrame:
     return route(alerts, contacts).groupBy(*alerts.columns).agg(recipients)
 
 
-def digests(alerts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One message per recipient, plus one with a null address for the alerts nobody would get."""
-    return (
-        route(alerts, contacts)
-        .groupBy("email")
-        .agg(
-            F.count("*").alias("num_stations"),
-            F.max("gap_level").alias("top_level"),
-            F.sort_array(F.collect_list(STATION)).alias("substation_ids"),
-        )
+def digests(alerts: DataFrame, contacts: DataFrame, page_size: int | None = None) -> DataFrame:
+    """One message per recipient, plus one with a null address for the alerts nobody would get.
+
+    With `page_size`, a longer message is continued on another `page`.
+    """
+    routed, message = route(alerts, contacts), ["email"]
+    if page_size:
+        routed, message = with_page(routed, message, [STATION], page_size), ["email", "page"]
+    return routed.groupBy(*message).agg(
+        F.count("*").alias("num_stations"),
+        F.max("gap_level").alias("top_level"),
+        F.sort_array(F.collect_list(STATION)).alias("substation_ids"),
     )
 
 

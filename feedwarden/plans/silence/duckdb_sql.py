@@ -30,10 +30,7 @@ GAP_LEVELS = f"""
     FROM {_BOARD} JOIN stations USING (substation_id)
 """
 
-GAP_CHECK_DRY_RUN = f"""
-    SELECT * FROM {_BOARD}
-    WHERE substation_id IN (SELECT printf('SS%05d', range) FROM range(1, 201) UNION SELECT 'XX1')
-"""
+GAP_CHECK_DRY_RUN = f"SELECT * FROM {_BOARD}"
 
 GAP_NEW_ALERTS = f"SELECT {_ALERT} FROM {_BOARD} WHERE is_due"
 
@@ -72,6 +69,15 @@ RECIPIENT_DIGEST = f"""
     FROM {_ROUTED} GROUP BY ALL
 """
 
+RECIPIENT_DIGEST_PAGES = f"""
+    SELECT email, page, count(*) AS num_stations, max(gap_level) AS top_level,
+           list(substation_id ORDER BY substation_id) AS substation_ids
+    FROM (
+        SELECT *, (row_number() OVER (PARTITION BY email ORDER BY substation_id) - 1) // 100 AS page
+        FROM {_ROUTED}
+    ) GROUP BY ALL
+"""
+
 STATUS_SAVE = f"""
     SELECT substation_id, gap_level, last_data_ts, notified_at FROM status_log
     UNION ALL
@@ -86,10 +92,7 @@ STATUS_PUBLISH = """
     ) = 1
 """
 
-FILTER_STATIONS = """
-    SELECT auto_index, substation_id, source_tag, ts, attribute_1
-    FROM readings SEMI JOIN contacts USING (substation_id)
-"""
+FILTER_STATIONS = "SELECT auto_index, substation_id, source_tag, ts, attribute_1 FROM readings"
 
 SILENT_FEEDS = f"""
     SELECT substation_id, source_tag, last_data_ts,
@@ -104,6 +107,18 @@ HOURLY_LEVELS = f"SELECT as_of, {_ALERT} FROM {hourly_levels('ts')} ORDER BY as_
 
 GAP_HOURLY_REPLAY = hourly_notifications(known_from="ts")
 
+MISSED_NOTIFICATIONS = f"""
+    SELECT owed.*, min(notified_at) FILTER (saved.gap_level > owed.gap_level) AS escalated_at
+    FROM ({hourly_notifications(known_from="received_at")}) AS owed
+    LEFT JOIN status_log AS saved ON saved.substation_id = owed.substation_id
+        AND saved.last_data_ts IS NOT DISTINCT FROM owed.last_data_ts
+    WHERE as_of < {AS_OF}
+    GROUP BY ALL HAVING count(*) FILTER (
+        saved.gap_level = owed.gap_level
+        OR saved.gap_level > owed.gap_level AND notified_at <= as_of
+    ) = 0
+"""
+
 _PAUSES = """(
     SELECT substation_id, ts AS last_data_ts,
            lead(ts) OVER (PARTITION BY substation_id ORDER BY ts) AS resumed_ts

@@ -5,24 +5,34 @@ Under the output folder it keeps::
     silence_check/outbox/       one message per notification, for a mailer to send
     silence_check/status_log/   its own copy of the status log
     silence_check/status/       each notified station's current status
+    silence_check/last_seen/    each station's newest data, so that a run reads only new arrivals
 
-The outbox is written first and is what makes a notification count as sent. The other two are then
+The outbox is what makes a notification count as sent. The log and the statuses are afterwards
 brought up to date from it, so a run that stops at any point can simply be repeated.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.concurrency import concurrently
-from feedwarden.operators.readings import only_stations
+from feedwarden.operators.readings import only_stations, received_between
+from feedwarden.plans.contacts.book import current_contacts
 from feedwarden.plans.silence import check
 from feedwarden.plans.silence.ladder import Ladder
-from feedwarden.plans.silence.status import LOG_COLUMNS, PublishedStatus, StatusLog, sent_at
+from feedwarden.plans.silence.status import (
+    LOG_COLUMNS,
+    LastSeen,
+    PublishedStatus,
+    StatusLog,
+    sent_at,
+)
 from feedwarden.schemas import STATION
+from feedwarden.sources.readings import ReadingSource
 from feedwarden.sources.tables import Tables
 from feedwarden.storage.parquet import read_or_empty
 from feedwarden.storage.workspace import materialize
@@ -44,7 +54,9 @@ class SilenceCheck:
     tables: Tables
     output: str
     read_contacts: Callable[[], DataFrame] | None = None
-    """Called on each run in place of reading the contacts table, such as `ContactBook.read`."""
+    """Called on each run in place of `current_contacts`."""
+    source: ReadingSource | None = None
+    """Where the readings come from, if not from `tables`."""
 
     def outbox(self) -> DataFrame:
         """All messages written so far."""
@@ -60,18 +72,7 @@ class SilenceCheck:
 
     def board(self, as_of: datetime, station_ids: Collection[str] | None = None) -> DataFrame:
         """Every checked station with its level and whether it `is_due`. Writes nothing."""
-        levels = check.station_levels(
-            only_stations(self.tables.readings(), station_ids),
-            only_stations(self.tables.stations(), station_ids),
-            Ladder.from_table(self.tables.escalation_levels()),
-            as_of,
-        )
-        notified = (
-            self.tables.status_log()
-            .unionByName(self.log().read())
-            .unionByName(self.outbox().select(*LOG_COLUMNS))
-        )
-        return check.mark_due(levels, notified)
+        return self._board(self._last_seen().updated(self._arrivals), as_of, station_ids)
 
     def run(
         self,
@@ -85,14 +86,34 @@ class SilenceCheck:
         Alerts beyond `max_messages` are not saved, so the next run finds them due again. In
         `dev_mode` the same rows are returned, but nothing is written under `output`.
         """
-        due = self.board(as_of, station_ids).where("is_due").drop("is_due")
-        chosen = check.most_urgent_first(due, max_messages)
-        contacts = (self.read_contacts or self.tables.contacts)()
+        if dev_mode:
+            board = self.board(as_of, station_ids)
+        else:
+            board = self._board(self._last_seen().update(self._arrivals, as_of), as_of, station_ids)
+        chosen = check.most_urgent_first(board.where("is_due").drop("is_due"), max_messages)
+        contacts = (self.read_contacts or partial(current_contacts, self.tables, self.output))()
         alerts = materialize(check.with_recipients(chosen, contacts))
         if not dev_mode:
             self._send(sent_at(alerts, as_of))
         return alerts
 
+    def _last_seen(self) -> LastSeen:
+        return LastSeen(self.tables.spark, self._path("last_seen"))
+
+    def _arrivals(self, after: datetime | None) -> DataFrame:
+        if self.source is None:
+            return received_between(self.tables.readings(), after)
+        return self.source.arrivals(after)
+
+    def _board(
+        self, last_seen: DataFrame, as_of: datetime, station_ids: Collection[str] | None
+    ) -> DataFrame:
+        listed = only_stations(self.tables.stations().select(STATION), station_ids)
+        seen = listed.join(last_seen.select(STATION, "last_data_ts"), STATION, "left")
+        levels = check.with_levels(seen, Ladder.from_table(self.tables.escalation_levels()), as_of)
+        log = self.log().read() if self.log().is_started() else self.tables.status_log()
+        return check.mark_due(levels, log.unionByName(self.outbox().select(*LOG_COLUMNS)))
+
     def _send(self, alerts: DataFrame) -> None:
         spark, log = self.tables.spark, self.log()
         messages = alerts.withColumn("subject", F.format_string(SUBJECT, STATION, "gap_level"))

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.batches import in_time_batches
-from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_RUNS, HourlyRuns, run_folder
+from feedwarden.periods import (
+    DEFAULT_AS_OF,
+    DEFAULT_PAST_RUNS,
+    DEFAULT_RUNS,
+    HourlyRuns,
+    run_folder,
+    stated_or_default,
+)
 from feedwarden.plans.silence import check, outages, replay
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.plans.silence.ladder import Ladder
@@ -21,9 +28,6 @@ from feedwarden.schemas import STATION
 from feedwarden.sources.tables import Tables
 from feedwarden.storage.workspace import materialize, scratch_folder
 
-# The list that a dry run tries by default. Like any typed list it has a repeat and a wrong id.
-TRIAL_STATIONS = (*(f"SS{number:05d}" for number in range(1, 201)), "SS00003", "XX1")
-
 
 def _ladder(tables: Tables) -> Ladder:
     return Ladder.from_table(tables.escalation_levels())
@@ -42,13 +46,14 @@ def _started_log(tables: Tables, output: str | None) -> StatusLog:
 def gap_alerts(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     station_ids: Collection[str] | None = None,
     max_messages: int | None = None,
     dev_mode: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Notify the stations whose silence has reached a new level, and record that."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     job = SilenceCheck(Tables(spark, data_dir), output or scratch_folder(spark, "silence"))
     return job.run(as_of, station_ids, max_messages, dev_mode)
 
@@ -57,7 +62,7 @@ def gap_check_dry_run(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
-    station_ids: Collection[str] | None = TRIAL_STATIONS,
+    station_ids: Collection[str] | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Show which of the listed stations a run would notify, without writing anything."""
@@ -68,12 +73,13 @@ def gap_check_dry_run(
 def gap_alerts_capped(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     max_messages: int = 5,
     num_runs: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Work off a backlog in capped runs, each of which picks up where the saved log ends."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     tables = Tables(spark, data_dir)
     levels, log = materialize(_levels(tables, as_of)), _started_log(tables, output)
     runs = []
@@ -94,11 +100,12 @@ def gap_levels(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_
 def status_save(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     num_runs: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """The stored log after saving the due notifications; runs after the first add nothing."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     tables = Tables(spark, data_dir)
     levels, log = materialize(_levels(tables, as_of)), _started_log(tables, output)
     for _ in range(num_runs):
@@ -118,9 +125,10 @@ def status_publish(
 
 
 def recipient_digest(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Leave one message per recipient in an outbox, listing all their due stations."""
+    as_of = stated_or_default(as_of, DEFAULT_AS_OF, output)
     tables = Tables(spark, data_dir)
     due = check.due_alerts(_levels(tables, as_of), tables.status_log())
     messages = check.digests(due, tables.contacts())
@@ -129,6 +137,15 @@ def recipient_digest(
     return spark.read.schema(messages.schema).parquet(path)
 
 
+def recipient_digest_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, page_size: int = 100
+) -> DataFrame:
+    """Each recipient's digest in pages, so that the control room's does not grow with the fleet."""
+    tables = Tables(spark, data_dir)
+    due = check.due_alerts(_levels(tables, as_of), tables.status_log())
+    return check.digests(due, tables.contacts(), page_size)
+
+
 def silent_feeds(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Single dead feeds, which the check misses as long as another source keeps reporting."""
     return check.dead_feeds(Tables(spark, data_dir).readings(), as_of)
@@ -142,13 +159,22 @@ def gap_hourly_replay(
     return replay.hourly_notifications(tables.readings(), tables.stations(), _ladder(tables), runs)
 
 
+def missed_notifications(
+    spark: SparkSession, data_dir: str, runs: HourlyRuns = DEFAULT_PAST_RUNS
+) -> DataFrame:
+    """The messages that past hourly runs owed and that the status log does not have."""
+    tables = Tables(spark, data_dir)
+    owed = replay.owed_notifications(tables.readings(), tables.stations(), _ladder(tables), runs)
+    return replay.never_sent(owed, tables.status_log())
+
+
 def gap_capped_replay(
     spark: SparkSession,
     data_dir: str,
     runs: HourlyRuns = DEFAULT_RUNS,
     stations_per_message: int = 50,
 ) -> DataFrame:
-    """The same if each run may send only one message for every so many stations in the fleet."""
+    """The hourly replay if a run may send only one message for every so many stations."""
     tables = Tables(spark, data_dir)
     stations = tables.stations()
     cap = math.ceil(stations.count() / stations_per_message)

@@ -6,6 +6,7 @@ is at each level. Each such *escalation* is due exactly one message.
 """
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from feedwarden.operators.readings import signs_of_life
 from feedwarden.periods import HourlyRuns
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.schemas import STATION
-from feedwarden.storage.workspace import materialize
+from feedwarden.storage.workspace import materialize, materialize_result
 
 _ESCALATION = "array<struct<gap_level:bigint,hour:bigint,last_hour:bigint>>"
 _BEFORE_ALL_TIME = -(2**63)
@@ -96,24 +97,35 @@ def under_cap(waiting: DataFrame, max_messages: int) -> DataFrame:
     their first hour; every hour keeps its most urgent and passes the rest on to the next hour,
     where they may displace others, or lapse if they no longer apply. Urgency never changes, so
     this settles on the outcome of going hour by hour. It takes as many passes as the longest
-    backlog lasts hours, whatever the length of the period.
+    backlog lasts hours, whatever the length of the period, and each ranks only the hours that
+    gained rows.
     """
     urgency = {
         "_level": -F.col("gap_level"),
         "_age": F.coalesce(to_micros(F.col("last_data_ts")), F.lit(_BEFORE_ALL_TIME)),
     }
-    overflows = F.col("position") > max_messages
+    hour, overflows = F.col("hour"), F.col("position") > max_messages
+    # Each pass's ranking, with the hours that no later pass has ranked again.
+    passes: list[tuple[DataFrame, set[int]]] = []
+
+    def kept_in(hours: set[int]) -> list[DataFrame]:
+        held = ((ranked, sorted(own & hours)) for ranked, own in passes)
+        return [ranked.where(~overflows & hour.isin(own)) for ranked, own in held if own]
+
     queued = materialize(waiting.withColumns(urgency))
     while True:
         blocks = Blocks.plan(queued, ["hour"], [*urgency, STATION])
         ranked = materialize(with_ordered(queued, blocks, position=running_count()))
-        if ranked.where(overflows & (F.col("hour") < F.col("last_hour"))).isEmpty():
-            return ranked.where(~overflows).drop(*urgency)
-        queued = (
-            ranked.withColumn("hour", F.col("hour") + overflows.cast("long"))
-            .where(F.col("hour") <= F.col("last_hour"))
-            .drop("position")
-        )
+        waits = overflows & (hour < F.col("last_hour"))
+        has_backlog = dict(ranked.groupBy("hour").agg(F.max(waits)).collect())
+        passes = [(earlier, own - has_backlog.keys()) for earlier, own in passes]
+        passes.append((ranked, set(has_backlog)))
+        gaining = {number + 1 for number, backlog in has_backlog.items() if backlog}
+        if not gaining:
+            sent = kept_in(set().union(*(own for _, own in passes)))
+            return reduce(DataFrame.unionByName, sent, ranked.limit(0)).drop(*urgency)
+        passed_on = ranked.where(waits).withColumn("hour", hour + 1)
+        queued = reduce(DataFrame.unionByName, kept_in(gaining), passed_on).drop("position")
 
 
 def hourly_notifications(
@@ -130,4 +142,39 @@ def hourly_notifications(
     waiting = escalations(spells(sightings(readings), stations, runs), ladder)
     if max_messages is None:
         return as_notifications(waiting)
-    return as_notifications(under_cap(waiting, max_messages), "position")
+    sent = materialize_result(lambda: under_cap(waiting, max_messages))
+    return as_notifications(sent, "position")
+
+
+def owed_notifications(
+    readings: DataFrame, stations: DataFrame, ladder: Ladder, runs: HourlyRuns
+) -> DataFrame:
+    """What `runs` had to send, going by the readings that had really arrived by each."""
+    seen = sightings(readings, known_from="received_at")
+    return as_notifications(escalations(spells(seen, stations, runs), ladder))
+
+
+def never_sent(owed: DataFrame, log: DataFrame) -> DataFrame:
+    """The `owed` messages whose level `log` lacks, unless it had a higher one by then.
+
+    `escalated_at` is when a higher level of the same outage was first notified, if ever.
+    """
+    first_per_level = (
+        log.groupBy(STATION, "last_data_ts", "gap_level")
+        .agg(F.min("notified_at"))
+        .toDF("_station", "_last_data_ts", "_level", "notified_at")
+    )
+    same_outage = (F.col(STATION) == F.col("_station")) & F.col("last_data_ts").eqNullSafe(
+        F.col("_last_data_ts")
+    )
+    level, escalated_at = F.col("gap_level"), F.col("escalated_at")
+    return (
+        owed.join(first_per_level, same_outage, "left")
+        .groupBy(*owed.columns)
+        .agg(
+            F.min(F.when(F.col("_level") > level, F.col("notified_at"))).alias("escalated_at"),
+            (F.count_if(F.col("_level") == level) > 0).alias("was_sent"),
+        )
+        .where(~F.col("was_sent") & (escalated_at.isNull() | (escalated_at > F.col("as_of"))))
+        .drop("was_sent")
+    )

@@ -1,11 +1,13 @@
 """What the silence check remembers between runs."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import instant
+from feedwarden.operators.readings import signs_of_life
 from feedwarden.schemas import STATION, STATUS_LOG
 from feedwarden.storage.parquet import append_missing, read_or_empty
 from feedwarden.storage.snapshots import SnapshotTable
@@ -15,12 +17,47 @@ LOG_COLUMNS = (STATION, "gap_level", "last_data_ts", "notified_at")
 # An outage is notified at most once per level.
 NOTIFICATION_KEY = (STATION, "last_data_ts", "gap_level")
 
+# Gives the readings received after a time, or all of them for `None`.
+Arrivals = Callable[[datetime | None], DataFrame]
+
 
 def sent_at(alerts: DataFrame, as_of: datetime) -> DataFrame:
     """Add `notified_at` to alerts that go out in the run at `as_of`."""
     return alerts.withColumn("notified_at", instant(as_of))
 
 
+class LastSeen:
+    """Each station's newest data, so that only a first run has to read all history.
+
+    Later runs add what has arrived since, however old its instant. Taking a maximum twice does no
+    harm, so they reach back by `overlap` for rows that became visible out of order.
+    """
+
+    _SCHEMA = "substation_id STRING, last_data_ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, overlap: timedelta = timedelta(minutes=15)
+    ) -> None:
+        self._table = SnapshotTable(spark, folder, self._SCHEMA)
+        self._overlap = overlap
+
+    def updated(self, arrivals: Arrivals) -> DataFrame:
+        """The table with the new `arrivals` added. Writes nothing."""
+        stored, after = self._table.read(), None
+        if notes := self._table.notes():
+            # The earlier bound holds, be it that the source lagged or that a row is postdated.
+            (newest,) = stored.agg(F.max("received_at")).first()
+            after = newest and min(newest, datetime.fromisoformat(notes["as_of"])) - self._overlap
+        fresh = signs_of_life(arrivals(after)).select(STATION, "ts", "received_at")
+        latest = (F.max(column).alias(column) for column in ("last_data_ts", "received_at"))
+        return stored.union(fresh).groupBy(STATION).agg(*latest)
+
+    def update(self, arrivals: Arrivals, as_of: datetime) -> DataFrame:
+        """Store the `updated` table for the run at `as_of`, and return it."""
+        self._table.replace(self.updated(arrivals), as_of=as_of.isoformat())
+        return self._table.read()
+
+
 class StatusLog:
     """The append-only record of notifications: an imported history plus what was sent since."""
 
@@ -29,9 +66,13 @@ class StatusLog:
         self._history = SnapshotTable(spark, f"{folder}/history", STATUS_LOG)
         self._sent = f"{folder}/sent"
 
+    def is_started(self) -> bool:
+        """Whether a history has been copied in."""
+        return self._history.current() is not None
+
     def start_from(self, history: DataFrame) -> None:
         """Copy `history` into the log as it is, unless that has been done before."""
-        if self._history.current() is None:
+        if not self.is_started():
             self._history.replace(history.select(*LOG_COLUMNS))
 
     def read(self) -> DataFrame:

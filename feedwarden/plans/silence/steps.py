@@ -1,10 +1,11 @@
 """The silence check stopped after each of its steps, for tracing why a message was sent."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.operators.readings import at_stations
+from feedwarden.operators.readings import only_stations
 from feedwarden.periods import DEFAULT_AS_OF
 from feedwarden.plans.silence import check
 from feedwarden.plans.silence.ladder import Ladder
@@ -12,10 +13,11 @@ from feedwarden.schemas import STATION
 from feedwarden.sources.tables import Tables, telemetry
 
 
-def filter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of the stations on a list, here of those that the contact sheet names."""
-    tables = Tables(spark, data_dir)
-    listed = at_stations(tables.readings(), tables.contacts().select(STATION).distinct())
+def filter_stations(
+    spark: SparkSession, data_dir: str, station_ids: Collection[str] | None = None
+) -> DataFrame:
+    """The readings of the stations that a run is restricted to; all readings without a list."""
+    listed = only_stations(Tables(spark, data_dir).readings(), station_ids)
     return listed.select("auto_index", STATION, "source_tag", "ts", "attribute_1")
 
 

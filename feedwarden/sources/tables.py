@@ -29,10 +29,10 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def collect_settings(table: DataFrame) -> list[Row]:
     """The distinct rows of a settings table, sorted; fails rather than load a large one."""
-    rows = table.limit(MAX_SETTINGS_ROWS + 1).collect()
+    rows = table.distinct().limit(MAX_SETTINGS_ROWS + 1).collect()
     if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"a settings table may have at most {MAX_SETTINGS_ROWS} rows")
-    return sorted(set(rows))
+        raise ValueError(f"a settings table may have at most {MAX_SETTINGS_ROWS} distinct rows")
+    return sorted(rows)
 
 
 def settings_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -1,8 +1,20 @@
+import json
+import uuid
+
+import pytest
+
 from feedwarden.cli import main
+from feedwarden.plans.ingest.load import load_readings
 from feedwarden.plans.notifications.reports import read_outbox
+from feedwarden.plans.silence.job import SilenceCheck
+from feedwarden.schemas import METER, READINGS
 from feedwarden.sources.tables import Tables
+from feedwarden.sources.yearly import write_yearly
+from tests.builders import at, feed, frame, write_tables
 from tests.comparison import assert_rows
 
+EIGHT = at("08:00", "2025-01-03")
+
 
 def run(command: str, data_dir: str, output, *options: str) -> None:
     folders = ["--data", data_dir, "--output", str(output)]
@@ -30,3 +42,53 @@ def test_the_contact_sheet_becomes_the_contacts_table(spark, odd_dir, tmp_path):
     sheet.write_text("substation_id,gap_level,email\nss00001,1,desk@x.example\n")
     main(["contacts", "--data", odd_dir, "--output", str(tmp_path), "--sheet", str(sheet)])
     assert_rows(Tables(spark, str(tmp_path)).contacts(), [("SS00001", 1, "desk@x.example")])
+
+
+def test_a_dry_run_can_write_every_due_alert(spark, tmp_path):
+    stations = [(f"SS{number}", None, None, None) for number in range(30)]
+    data = write_tables(tmp_path / "data", stations=stations, escalation_levels=[(1, 60)])
+    run("silence", data, tmp_path / "output", "--dev-mode", "--result", str(tmp_path / "due"))
+    assert spark.read.csv(str(tmp_path / "due"), header=True).count() == 30
+    assert not (tmp_path / "output").exists()
+
+
+def test_the_sheet_and_its_edits_reach_the_next_silence_check(spark, tmp_path):
+    # The addresses are made up for the test.
+    edits = [("remove", "left@x.example"), ("add", "new@x.example"), ("add", "ask the desk")]
+    data = write_tables(
+        tmp_path / "data",
+        stations=[("SS1", None, None, None)],
+        escalation_levels=[(1, 60)],
+        contacts=[("SS1", 1, "old@x.example")],
+        contact_edits=[(n, EIGHT, kind, "SS1", 1, email) for n, (kind, email) in enumerate(edits)],
+    )
+    sheet, output = tmp_path / "sheet.csv", str(tmp_path / "output")
+    sheet.write_text("substation_id,gap_level,email\nSS1,1,desk@x.example\nSS1,1,left@x.example\n")
+    main(["contacts", "--data", data, "--output", output, "--sheet", str(sheet)])
+    main(["edits", "--data", data, "--output", output])
+    run("silence", data, output)
+    (message,) = SilenceCheck(Tables(spark, data), output).outbox().collect()
+    assert message.recipients == ["desk@x.example", "new@x.example"]
+
+
+@pytest.mark.parametrize("layout", ["dated", "yearly", "database"])
+def test_the_checks_read_from_any_source(spark, tmp_path, layout):
+    rows = [*feed("SS1", EIGHT, "8 8 8 8"), *feed("SS1", EIGHT, "4", METER)]
+    readings, stored = frame(spark, READINGS, rows), tmp_path / "accepted_readings"
+    option = ["--readings", str(stored)]
+    if layout == "dated":
+        load_readings(readings, str(tmp_path))
+    elif layout == "yearly":
+        write_yearly(readings, str(stored))
+    else:
+        url, option[0] = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "--database"
+        readings.write.jdbc(url, "readings_2025")
+        stored.write_text(json.dumps({"url": url, "readings_table": "readings_{year}"}))
+
+    stations = [("SS1", "One", "SOLAR", 10.0)]
+    data = write_tables(tmp_path / "data", stations=stations, escalation_levels=[(1, 60)])
+    for command in ("sources", "silence"):
+        run(command, data, tmp_path / "output", *option)
+    assert read_outbox(spark, str(tmp_path / "output")).first().num_findings == 1
+    silence = SilenceCheck(Tables(spark, data), str(tmp_path / "output"))
+    assert silence.outbox().first().gap_minutes == 75

@@ -19,7 +19,7 @@ from feedwarden.operators.aggregates import (
 from feedwarden.operators.batches import in_batches
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.graph import connected_components, links_by_two_shared
-from feedwarden.operators.joins import join_large, join_lookup
+from feedwarden.operators.joins import hot_key_salts, join_large, join_lookup
 from feedwarden.operators.per_series import map_series, whole_series
 from feedwarden.operators.ranking import with_position
 from feedwarden.operators.runs import InvalidRunError, label_runs, require_valid_runs
@@ -164,6 +164,11 @@ def test_a_salted_join_equals_a_plain_one(strained, series, join, how):
     assert_rows(salted, facts.join(lookup, "key", how).collect())
 
 
+def test_only_hot_keys_get_salts_and_as_many_as_their_size_needs(spark):
+    counts = frame(spark, "key STRING, count BIGINT", [("a", 24_000), ("b", 7990), ("c", 10)])
+    assert_rows(counts.select("key", hot_key_salts(counts, "key")), [("a", 24), ("b", 8), ("c", 1)])
+
+
 @pytest.mark.parametrize("size", [0, 1, 10])
 def test_batches_hold_every_row_once_and_in_order(spark, size):
     batches = in_batches(spark.range(size), "id", 3)

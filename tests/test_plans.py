@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from feedwarden.operators.joins import join_lookup
 from feedwarden.plans.audits import queries as audits
 from feedwarden.plans.calibration import queries as calibration
 from feedwarden.plans.discrepancy import queries as discrepancy
+from feedwarden.plans.discrepancy.history import wide_table
 from feedwarden.plans.ingest import queries as ingest
 from feedwarden.plans.repeats import queries as repeats
 from feedwarden.plans.silence import queries as silence
+from feedwarden.sources.tables import telemetry
 from tests.comparison import physical_plan
 
 
@@ -58,3 +61,18 @@ def test_stations_are_broadcast_only_while_they_fit(spark, strained, sample_dir)
 
     too_large = physical_plan(ingest.enrich_readings(strained, sample_dir))
     assert "Broadcast" not in too_large and "_salt" in too_large
+
+
+def test_the_wide_table_takes_one_scan_and_shuffles_no_names(spark, sample_dir):
+    plan = physical_plan(wide_table(*telemetry(spark, sample_dir)))
+    assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 2
+    assert not re.search(r"\) Exchange\nInput .*substation_name", plan)
+
+
+def test_a_lookup_gets_a_salt_per_partition_if_it_is_small_beside_the_facts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    for lookup_size, salts in ((100, 500), (10_000, 100)):
+        joined = join_lookup(session.range(10**6), session.range(lookup_size), ["id"], "left", "id")
+        assert re.search(rf"pmod\(xxhash64\(.*\), {salts}\)", physical_plan(joined))

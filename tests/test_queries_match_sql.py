@@ -16,7 +16,9 @@ QUERY_MODULES = [
     "feedwarden.plans.calibration.queries",
     "feedwarden.plans.contacts.queries",
     "feedwarden.plans.discrepancy.queries",
+    "feedwarden.plans.generation.queries",
     "feedwarden.plans.ingest.queries",
+    "feedwarden.plans.monitoring.queries",
     "feedwarden.plans.notifications.queries",
     "feedwarden.plans.repeats.queries",
     "feedwarden.plans.silence.queries",

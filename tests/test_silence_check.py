@@ -8,12 +8,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedwarden.plans.silence import duckdb_sql, queries
+from feedwarden.periods import HourlyRuns
+from feedwarden.plans.silence import duckdb_sql, queries, replay
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.plans.silence.ladder import Ladder
 from feedwarden.plans.silence.status import StatusLog
+from feedwarden.plans.silence.steps import filter_stations
 from feedwarden.schemas import CONTACTS
 from feedwarden.sources.tables import Tables
+from feedwarden.storage.workspace import materialize
 from tests.builders import at, frame, reading, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from tests.odd_fleet import odd_tables
@@ -140,3 +143,61 @@ def test_the_capped_replay_equals_going_hour_by_hour(request, session, data):
             told[row[1:3]] = row[4]
             expected.append((as_of, position, *row[1:]))
     assert_rows(queries.gap_capped_replay(request.getfixturevalue(session), data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("listed", "num_readings"), [(["fresh", "never", "fresh", "unknown"], 2), ([], 0), (None, 6)]
+)
+def test_a_station_list_restricts_the_readings(spark, silence, listed, num_readings):
+    assert filter_stations(spark, silence.tables.folder, listed).count() == num_readings
+
+
+def test_a_recorded_run_needs_its_time_and_a_dry_run_needs_no_list(spark, silence):
+    with pytest.raises(ValueError, match="its time"):
+        queries.gap_alerts(spark, silence.tables.folder, output=silence.output)
+    assert queries.gap_check_dry_run(spark, silence.tables.folder).count() == len(CASES)
+
+
+def test_a_backlog_does_not_make_other_hours_be_ranked_again(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(replay, "materialize", counted)
+    schema = "substation_id STRING, last_data_ts TIMESTAMP_NTZ, gap_level BIGINT, hour BIGINT"
+    rows = [(f"S{n}", None, 1, hour) for n, hour in enumerate([*range(50), 60, 60, 60, 62])]
+    waiting = frame(spark, schema, rows).withColumn("last_hour", F.lit(99))
+    sent = replay.under_cap(waiting, max_messages=1)
+    assert sorted(row.hour for row in sent.collect()) == [*range(50), 60, 61, 62, 63]
+    assert sizes == [54, 54, 2, 2, 1]
+
+
+def test_missed_notifications(spark, tmp_path):
+    last = at("08:00")
+    logs = {
+        "all sent": [(1, last, at("23:00")), (2, last, at("10:00"))],
+        "skipped a level": [(2, last, at("10:00")), (2, last, at("11:00"))],
+        "told early": [(2, last, at("09:00"))],
+        "other outage": [(1, at("02:00"), at("03:00")), (2, None, at("01:00"))],
+    }
+    late = reading("late row", last, 1.0, received_at=at("09:30"))
+    folder = write_tables(
+        tmp_path,
+        readings=[*(reading(station, last, 1.0) for station in logs), late],
+        stations=[(station, None, None, None) for station in [*logs, "late row"]],
+        status_log=[(station, *row) for station, rows in logs.items() for row in rows],
+        escalation_levels=[(1, 60), (2, 120)],
+    )
+    assert_rows(
+        queries.missed_notifications(spark, folder, HourlyRuns(at("09:00"), NOON)),
+        [
+            (at("09:00"), "skipped a level", last, 60, 1, at("10:00")),
+            (at("09:00"), "other outage", last, 60, 1, None),
+            (at("10:00"), "other outage", last, 120, 2, None),
+            (at("09:00"), "late row", None, None, 2, None),
+            (at("10:00"), "late row", last, 120, 2, None),
+        ],
+    )

@@ -11,7 +11,7 @@ from feedwarden.plans.discrepancy.job import compare_sources
 from feedwarden.schemas import ESCALATION_LEVELS, METER, READINGS, STATIONS
 from feedwarden.sources.csv_files import read_csv, write_csv
 from feedwarden.sources.database import Database
-from feedwarden.sources.tables import Tables
+from feedwarden.sources.tables import MAX_SETTINGS_ROWS, Tables, collect_settings
 from feedwarden.sources.yearly import read_yearly, write_yearly
 from tests.builders import frame, reading
 from tests.comparison import assert_rows, physical_plan
@@ -39,6 +39,10 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         Tables(spark, str(tmp_path), checked=True).readings()
 
 
+def test_repeated_rows_do_not_count_against_the_limit_on_settings(spark):
+    assert collect_settings(spark.range(MAX_SETTINGS_ROWS + 1).selectExpr("id % 2")) == [(0,), (1,)]
+
+
 def test_csv_gives_back_what_was_written(strained, tmp_path):
     # Awkward names, made up for the test.
     names = [
@@ -97,6 +101,9 @@ def test_database_slices_cover_the_window_once_and_are_pushed_down(strained):
     assert plan.count("*GreaterThanOrEqual(ts,2024-12-31T22:00)") >= 2 * 3
     assert ") Filter" not in plan
 
+    assert_rows(database.readings(datetime(2024, 12, 31, 23)), AROUND_NEW_YEAR)
+    assert_rows(database.arrivals(AROUND_NEW_YEAR[2][-1], NEW_YEAR_RUN), AROUND_NEW_YEAR[3:5])
+
 
 def test_a_check_can_read_straight_from_a_database(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
