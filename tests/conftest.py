@@ -12,12 +12,14 @@ from tests.odd_fleet import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    derby_log = tmp_path_factory.mktemp("logs") / "derby.log"
+    derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('logs')}/derby.log"
+    # Plans over a few rows end long before the optimizing compiler would pay off.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{java_options} {derby_log}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
