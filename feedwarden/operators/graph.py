@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.joins import join_lookup
+from feedwarden.operators.joins import Salts, join_lookup, salted_join, sampled_salts
 from feedwarden.storage.workspace import materialize
 
 
@@ -52,10 +52,10 @@ def links_by_two_shared(memberships: DataFrame, member: str, item: str) -> DataF
     return links.where(F.col("a") != F.col("b"))
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, salts: Salts) -> DataFrame:
     """Add to each edge `(a, b)` the `least` of `a` and all its neighbours."""
     least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return join_lookup(edges, least, ["a"], "inner", spread_by="b")
+    return salted_join(edges, least, ["a"], "inner", "b", salts)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -78,9 +78,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     stars = materialize(downward.where(a != b).distinct())
     while not _is_star_forest(stars):
-        larger = _with_least_neighbour(_both_ways(stars, "a", "b")).where(b > a)
+        both_ways = _both_ways(stars, "a", "b")
+        hubs = sampled_salts(both_ways, ["a"], "b")
+        larger = _with_least_neighbour(both_ways, hubs).where(b > a)
         lifted = larger.select(b.alias("a"), least.alias("b")).distinct()
-        moved = _with_least_neighbour(lifted).select(
+        moved = _with_least_neighbour(lifted, hubs).select(
             F.explode(F.array(a, b)).alias("a"), least.alias("b")
         )
         stars = materialize(moved.where(a != b).distinct())

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
+# The number of salts as an expression over the join key, or `None` if no key needs any.
+Salts = Column | None
+
 _SALT = "_salt"
 _MIN_LOOKUP_SALTS = 4
 _PIECES_PER_PARTITION = 4
 _MIN_ROWS_PER_SALT = 100
 
 
-def hot_key_salts(counts: DataFrame, key: str, count: str = "count") -> Column:
+def hot_key_salts(counts: DataFrame, key: str, count: str = "count") -> Salts:
     """The number of salts that each `key` needs, given the `count` of its facts.
 
     A key is cut into pieces of a quarter of a shuffle partition. Only keys larger than one piece
@@ -29,17 +32,19 @@ def hot_key_salts(counts: DataFrame, key: str, count: str = "count") -> Column:
     needed = counts.select(key, F.ceil(F.col(count) / piece).alias("salts"))
     salts = dict(needed.where(F.col("salts") > 1).collect())
     if not salts:
-        return F.lit(1)
+        return None
     by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     return F.when(F.col(key).isin(list(salts)), F.element_at(by_key, F.col(key))).otherwise(1)
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: Column
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: Salts
 ) -> DataFrame:
-    """Join with `salts` salts for each key; that number may depend only on the columns `on`."""
+    """Join with the given number of `salts` for each key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join cannot be salted")
+    if salts is None:
+        return facts.join(other, list(on), how)
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
@@ -63,12 +68,16 @@ def join_lookup(
     return salted_join(facts, lookup, on, how, spread_by, F.lit(salts))
 
 
+def sampled_salts(facts: DataFrame, on: Sequence[str], spread_by: str) -> Salts:
+    """A salt per partition for the keys that a sample shows to be hot."""
+    blocks = Blocks.plan(facts, on, [spread_by])
+    if not blocks.is_split:
+        return None
+    return F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+
+
 def join_large(
     facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
     """Join `facts` to a table too large to repeat, salting only the keys found to be hot."""
-    blocks = Blocks.plan(facts, on, [spread_by])
-    if not blocks.is_split:
-        return facts.join(other, list(on), how)
-    salts = F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    return salted_join(facts, other, on, how, spread_by, salts)
+    return salted_join(facts, other, on, how, spread_by, sampled_salts(facts, on, spread_by))
