@@ -1,6 +1,7 @@
 """What the outbox says, and what its messages lead to."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.builders import at, feed, write_tables
 from tests.comparison import assert_rows
 
 SOURCES, REPEATS = "SCADA METER DIFFERENCE", "REPEATED TIMESTAMPS"
+ALL_SILENT = at("10:00", "2025-01-09")
 
 
 def test_each_hour_has_its_own_messages_with_their_summary_and_charts(spark, tmp_path):
@@ -48,7 +50,11 @@ def test_each_hour_has_its_own_messages_with_their_summary_and_charts(spark, tmp
     [
         (discrepancy.discrepancy_chart_data, discrepancy.discrepancy_chart_pages, {}),
         (repeats.repeat_chart_data, repeats.repeat_chart_pages, {}),
-        (silence.recipient_digest, silence.recipient_digest_pages, {"page_size": 2}),
+        (
+            partial(silence.recipient_digest, as_of=ALL_SILENT),
+            silence.recipient_digest_pages,
+            {"as_of": ALL_SILENT, "page_size": 2},
+        ),
         (queries.notification_outbox, queries.notification_pages, {"page_size": 2}),
     ],
 )

@@ -1,7 +1,7 @@
 """The streams as they run: late rows, released state, quiet hours and stops."""
 
 from datetime import timedelta
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -131,6 +131,8 @@ def _silence_stream(stations, folder):
     return SilenceStream(stations, folder, Ladder([(1, 60)]), HourlyRuns(at("01:00"), at("23:00")))
 
 
+FOLLOW_UP_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 JOBS = {
     "discrepancy": DiscrepancyStream,
     "stuck runs": StuckRunStream,
@@ -150,16 +152,18 @@ def test_batches_that_stop_before_their_commit_equal_one_batch(strained, send, t
     whole = frame(strained, READINGS, morning + evening)
     expected = replay.replay(JOBS[name](stations, str(tmp_path / "whole")), whole, 1).collect()
 
-    for delivery in (morning, evening, inbox.END_OF_INPUT):
-        send(job := JOBS[name](stations, str(tmp_path / "job")), delivery)
-        if delivery is evening:
-            # Leave the checkpoint as a stop does that comes after the second delivery's output.
-            for checkpoint in Path(job.folder, "checkpoints").iterdir():
-                offsets = sorted(checkpoint.glob("offsets/[0-9]"))
-                batch = next(p.name for p in offsets if '"logOffset":1' in p.read_text())
-                for log, first_lost in (("commits", int(batch)), ("offsets", int(batch) + 1)):
-                    for entry in checkpoint.glob(f"{log}/*[{first_lost}-9]*"):
-                        entry.unlink()
+    restarted = partial(JOBS[name], stations, str(tmp_path / "job"))
+    send(restarted(), morning)
+    # As if stopped after a batch's output: no commit, and no further batch that lets state go.
+    strained.conf.set(FOLLOW_UP_BATCHES, "false")
+    try:
+        send(restarted(), evening)
+    finally:
+        strained.conf.unset(FOLLOW_UP_BATCHES)
+    for commits in tmp_path.glob("job/checkpoints/*/commits"):
+        for entry in commits.glob(f"*{max(commits.glob('[0-9]')).name}*"):
+            entry.unlink()
+    send(job := restarted(), inbox.END_OF_INPUT)
     assert expected
     assert_rows(job.results(), expected)
 
@@ -175,4 +179,5 @@ def test_peak_state_does_not_grow_with_the_length_of_history(spark, tmp_path, mo
     monkeypatch.setattr(replay, "drain", watched)
     readings = frame(spark, READINGS, feed("A", at("00:00"), "1 - - - " * 24 * 10))
     assert replay.replay(UnpairedStream(spark, str(tmp_path)), readings, 1).count() == 240
-    assert max(state_rows) <= 2 * 24 + 9
+    # One delivery of two days, the nine instants within the watermark, and the closing heartbeat.
+    assert max(state_rows) == 2 * 24 + 9 + 1
