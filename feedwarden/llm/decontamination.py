@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from feedwarden.llm.frames import annotate, pack, ship, unpack
 from feedwarden.llm.ragged import Ragged
 from feedwarden.llm.words import SHINGLE_WIDTH, Words, window_hashes
+from feedwarden.storage.workspace import materialize
 
 # The marks that are stripped from both ends of a word: ASCII punctuation, then typographic.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" + "¡¿«»‹›‘’‚“”„–—…·。、，！？：；"
@@ -48,7 +49,7 @@ class ContainmentSearch:
     miss_chance: float = 1e-9
     """The greatest chance that an item right at the threshold is missed. Whole copies never are."""
     block_bytes: int = 32 << 20
-    """The item text per block. Each block is one more look at the words of every document."""
+    """The item text per block. Each block is one pass over the documents."""
 
     def __post_init__(self) -> None:
         if not (0 < self.containment <= 1 and 0 < self.miss_chance < 1):
@@ -117,53 +118,56 @@ def _index(items: pa.Table, search: ContainmentSearch) -> dict[int, list[_SizePa
     return index
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+def _shipped_indexes(benchmark: DataFrame, search: ContainmentSearch) -> list[Broadcast]:
+    """The index of each block of `benchmark`, built one at a time. There is at least one."""
+    items = benchmark.select("item_id", "text").distinct()
+    (size,) = items.agg(F.sum(F.octet_length("text"))).first()
+    n_blocks = math.ceil((size or 1) / search.block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    tables = (items.where(block == number).toArrow() for number in range(n_blocks))
+    return [ship(benchmark.sparkSession, _index(table, search)) for table in tables]
 
 
-def with_benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
-) -> DataFrame:
-    """Add `matches`: id, size and shared shingles of each `benchmark` item that `text` contains.
-
-    Words are compared in lower case and without the punctuation around them. Texts of any length
-    are searched whole. Null and wordless texts and items match nothing, and neither does an empty
-    benchmark. A repeated item counts once, a repeated document is matched each time, and null ids
-    are carried along. An existing column `matches` is replaced.
-    """
+def _with_matches(docs: DataFrame, index: Broadcast, containment: float) -> DataFrame:
+    """Add the `matches` of each `text` in one block."""
 
-    def find(shipped_index: Broadcast, texts: pa.Array) -> dict[str, list]:
-        words, found = _word_hashes(texts), [[] for _ in range(len(texts))]
-        for width, partitions in shipped_index.value.items():
+    def find(texts: pa.Array) -> dict[str, list]:
+        words, matches = _word_hashes(texts), [[] for _ in range(len(texts))]
+        for width, partitions in index.value.items():
             documents = window_hashes(words, width)
             for partition in partitions:
-                for row, match in partition.matches(documents, search.containment):
-                    found[row].append(match)
-        return {"found": found}
+                for row, match in partition.matches(documents, containment):
+                    matches[row].append(match)
+        return {"matches": matches}
 
-    rows = pack(docs, "text", F.array().cast(f"ARRAY<{_MATCH}>").alias("matches"))
-    for items in filter(len, _item_blocks(benchmark, search.block_bytes)):
-        shipped = ship(docs.sparkSession, _index(items, search))
-        rows = annotate(rows, "text", functools.partial(find, shipped), f"found ARRAY<{_MATCH}>")
-        rows = rows.withColumn("matches", F.sort_array(F.concat("matches", "found")))
-    return unpack(rows, "matches")
+    return annotate(docs, "text", find, f"matches ARRAY<{_MATCH}>")
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """One row for each `doc_id` and item that `with_benchmark_matches` finds in it."""
-    matched = with_benchmark_matches(docs.select("doc_id", "text"), benchmark, search)
+    """One row for each `doc_id` and `benchmark` item that its `text` contains, with the counts.
+
+    Words are compared in lower case and without the punctuation around them. Texts of any length
+    are searched whole. Null and wordless texts and items match nothing, and an empty table gives
+    no rows. A repeated item counts once, a repeated document is matched each time, null ids are
+    carried along, and other columns are ignored.
+    """
+    texts = docs.select("doc_id", "text")
+    per_block = (
+        _with_matches(texts, index, search.containment).select("doc_id", F.inline("matches"))
+        for index in _shipped_indexes(benchmark, search)
+    )
     containment = F.col("shared_shingles") / F.col("item_shingles")
-    return matched.select("doc_id", F.inline("matches")).withColumn("containment", containment)
+    return functools.reduce(DataFrame.union, per_block).withColumn("containment", containment)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `with_benchmark_matches` finds no item."""
-    matched = with_benchmark_matches(pack(docs, "text"), benchmark, search)
-    return unpack(matched.where(F.size("matches") == 0))
+    """The rows of `docs`, with all their columns, in which `find_contamination` finds no item."""
+    for number, index in enumerate(_shipped_indexes(benchmark, search)):
+        # Storing what is left keeps a task from holding several blocks at once.
+        rows = pack(materialize(docs) if number else docs, "text")
+        docs = unpack(_with_matches(rows, index, search.containment).where(F.size("matches") == 0))
+    return docs

@@ -55,7 +55,8 @@ def test_matches_equal_brute_force(strained, block_bytes):
 def test_clean_rows_stay_as_they_are(spark):
     rows = [(1, "a b c d e f"), (2, "a b c x e f"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows), "matches")
-    kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, "b c d e f")]))
+    items = frame(spark, ITEMS, [(1, "b c d e f")])
+    kept = drop_contaminated(docs, items, ContainmentSearch(block_bytes=5))
     assert kept.columns == docs.columns
     assert_rows(kept, docs.where("doc_id > 1").collect())
 
