@@ -45,7 +45,10 @@ _WORD_PRIORS = {
     LINK: 0.1,
 }
 _PRIORS = {f"<{name}>": chance for name, chance in _TAG_PRIORS.items()} | _WORD_PRIORS
+
+# Those of a page that marks its article. Lists of links are suspect even inside it.
 _ZONE_PRIORS = {INSIDE: 0.99, OUTSIDE: 0.001}
+_LINK_FEATURES = (LINK, f"<{LINK}>")
 
 # How many labelled tokens a starting chance is worth.
 _PRIOR_STRENGTH = 20
@@ -66,11 +69,19 @@ class ContentModel:
 
     def weight(self, zone: str, feature: str) -> float:
         """What one such token adds to a stretch."""
-        in_article, seen = self.counts.get((zone, feature), (0, 0))
-        prior = _ZONE_PRIORS.get(zone, _PRIORS[feature])
-        chance = (in_article + prior * _PRIOR_STRENGTH) / (seen + _PRIOR_STRENGTH)
+        prior = _PRIORS[feature]
+        if zone == UNMARKED:
+            # Pages that mark their article are laid out differently, so they only count for half.
+            prior = (prior + self._chance(feature, [INSIDE, OUTSIDE], prior)) / 2
+        elif zone == OUTSIDE or feature not in _LINK_FEATURES:
+            prior = _ZONE_PRIORS[zone]
+        chance = self._chance(feature, [zone], prior)
         return math.log(chance) if feature.startswith("<") else chance
 
+    def _chance(self, feature: str, zones: list[str], prior: float) -> float:
+        in_article, seen = map(sum, zip(*(self.counts.get((z, feature), (0, 0)) for z in zones)))
+        return (in_article + prior * _PRIOR_STRENGTH) / (seen + _PRIOR_STRENGTH)
+
 
 def best_stretch(scores: Iterable[float]) -> slice:
     """The contiguous `scores` with the greatest positive sum; the earliest of equals."""
@@ -112,10 +123,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for number, piece in enumerate(pieces):
                 is_article = piece.text in lines if piece.text else number in stretch
                 for feature, count in piece.tokens:
-                    # Every page also teaches what to do where the article is not marked.
-                    for zone in {piece.zone, UNMARKED}:
-                        seen[zone, _known(feature)] += count
-                        in_article[zone, _known(feature)] += count * is_article
+                    seen[piece.zone, _known(feature)] += count
+                    in_article[piece.zone, _known(feature)] += count * is_article
     if seen:
         columns = zip(*((*key, in_article[key], count) for key, count in seen.items()))
         yield pa.record_batch(list(map(list, columns)), ["zone", "feature", "in_article", "seen"])

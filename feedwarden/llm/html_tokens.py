@@ -23,7 +23,8 @@ FURNITURE_WORDS = (
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog footer masthead "
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "replies share sharing side-bar sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 # Elements that end where the next one of their kind begins.
 _SELF_ENDING = frozenset("li dt dd td th tr option".split())
@@ -39,6 +40,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # A layout class such as "has-sidebar" describes the whole page, and names no furniture.
 _WORD_START = r"(?<![a-z0-9])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
 _NAMES_FURNITURE = re.compile(rf"{_WORD_START}(?:{'|'.join(FURNITURE_WORDS)})(?![a-z])")
@@ -69,6 +71,11 @@ class _Element(NamedTuple):
     regions: tuple[int, ...] = ()
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """All in lower case, with a name such as `cookieBar` as `cookie-bar`."""
+    return dict(_ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", raw).lower()))
+
+
 def _is_furniture(name: str, attributes: dict[str, str], in_region: bool) -> bool:
     if name in FURNITURE_TAGS or name == "header" and not in_region:
         return True
@@ -121,7 +128,7 @@ class _Reader:
             self.end_tag(block)
 
         parent = self._open[-1]
-        attributes = dict(_ATTRIBUTE.findall(raw_attributes.lower())) if raw_attributes else {}
+        attributes = _attributes(raw_attributes) if raw_attributes else {}
         is_main = name == "main" or attributes.get("role", "").strip("\"'") == "main"
         is_region = is_main or name == "article"
         # Some pages wrap everything in a form, or in an element named after their layout.
@@ -135,7 +142,7 @@ class _Reader:
         if is_region and not furniture:
             regions = (*regions[:2], len(self.region_names))
             self.region_names.append(name)
-        in_link = name == LINK or parent.in_link and is_inline
+        in_link = name == LINK and parent.block != "h1" or parent.in_link and is_inline
         block = parent.block if is_inline else name
         self._open.append(_Element(name, block, in_link, furniture, regions))
         self._n_open[name] += 1

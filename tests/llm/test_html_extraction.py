@@ -37,6 +37,8 @@ CASES = {
     </article><section id="comments"><article><p>{BODY * 3}</article></section><div><p>{BODY}</div>
     </main><aside>{BODY}</aside>""": f"Top\n{BODY} link\none\ntwo\nEnd.",
     f"<form><article><p>{BODY}</article><article><p>teaser</article></form>": BODY,
+    f"<main><h1><a href=x>Top</a></h1><p>{BODY}</p>{LINKS}</main>": f"Top\n{BODY}",
+    f"<div id=adSlot>{BODY}</div><div>{BODY}<br>End.</div>{LINKS}": f"{BODY}\nEnd.",
     "<p>first one</p>" + "<div></div>" * 9 + "<p>other one</p>": "first one",
     "<div><b>" * 20_000 + f"<p>{BODY}</p>" * 5000 + "<a x='" * 20_001: "\n".join([BODY] * 5000),
 }
