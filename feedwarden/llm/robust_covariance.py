@@ -116,7 +116,6 @@ def _concentrate(
     return (
         measured.groupBy("group", "log_det", shell.alias("shell"))
         .agg(moments.alias("moments"))
-        .coalesce(n_tasks)
         .groupBy("group", "log_det")
         .agg(nearest_first.alias("shells"))
         .coalesce(n_tasks)
