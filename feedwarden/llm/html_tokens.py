@@ -29,6 +29,9 @@ FURNITURE_WORDS = (
 # Elements that end where the next one of their kind begins.
 _SELF_ENDING = frozenset("li dt dd td th tr option".split())
 
+# A headline often links to its own page, so the markup inside one is not held against it.
+_HEADLINE = "h1"
+
 FURNITURE, LINK = "furniture", "a"
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
@@ -105,11 +108,11 @@ class _Reader:
         self._tokens, self._text = [], []
 
     def _emit(self, feature: str, is_inline: bool, regions: tuple[int, ...]) -> None:
-        if is_inline:
-            self._tokens.append((f"<{feature}>", 1))
-        else:
+        if not is_inline:
             self.end_block()
             self.pieces.append(Piece([(f"<{feature}>", 1)], "", regions))
+        elif self._open[-1].block != _HEADLINE:
+            self._tokens.append((f"<{feature}>", 1))
 
     def text(self, raw: str) -> None:
         element = self._open[-1]
@@ -142,7 +145,7 @@ class _Reader:
         if is_region and not furniture:
             regions = (*regions[:2], len(self.region_names))
             self.region_names.append(name)
-        in_link = name == LINK and parent.block != "h1" or parent.in_link and is_inline
+        in_link = name == LINK and parent.block != _HEADLINE or parent.in_link and is_inline
         block = parent.block if is_inline else name
         self._open.append(_Element(name, block, in_link, furniture, regions))
         self._n_open[name] += 1
@@ -169,7 +172,7 @@ def _marked_region(pieces: list[Piece], names: list[str]) -> int | None:
     for piece in pieces:
         if piece.text:
             sizes.update(dict.fromkeys(piece.regions, len(piece.text)))
-        elif piece.tokens[0][0] == "<h1>":
+        elif piece.tokens[0][0] == f"<{_HEADLINE}>":
             headlined.update(piece.regions)
     total = sum(len(piece.text) for piece in pieces)
     likely = [region for region, size in sizes.items() if region in headlined or 3 * size >= total]
