@@ -2,8 +2,9 @@
 
 The signs of a curve's random projections make a key under which similar curves sort close together
 (an LSH forest; Bawa, Condie and Ganesan, 2005). The fleet is sorted by several such keys, each
-order is cut into neighbourhoods of a fixed size, and distances are computed only within those. The
-work per station is therefore constant, also where a third of all curves are the same.
+order is cut into neighbourhoods of a fixed size, and distances are computed only within those.
+Each station is then compared with the peers of its peers as well. The work per station is therefore
+constant, also where a third of all curves are the same.
 """
 
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.clock import hour_at_or_before
 from feedwarden.functions.power import load_factor
+from feedwarden.operators.joins import join_large, join_lookup
 from feedwarden.operators.ranking import top_per_group, with_position
 from feedwarden.operators.readings import rated, usable
 from feedwarden.periods import HourlyRuns
@@ -26,11 +28,12 @@ _KEY_BITS = 62
 
 
 class PeerSearch(NamedTuple):
-    """More orders or larger neighbourhoods find closer peers, at a proportional cost."""
+    """More orders, refinements or neighbours find closer peers, at a proportional cost."""
 
     num_peers: int = 5
     num_orders: int = 12
     neighbourhood: int = 256
+    refinements: int = 1
 
 
 def load_curves(
@@ -78,6 +81,17 @@ def _neighbourhoods(curves: DataFrame, search: PeerSearch) -> DataFrame:
     return ranked.select(STATION, number.alias("neighbourhood"))
 
 
+def _circles(peers: DataFrame) -> DataFrame:
+    """A `neighbourhood` per station, made of it, its peers and theirs."""
+    lists = peers.groupBy(STATION).agg(F.collect_list("peer_id")).toDF("peer_id", "further")
+    members = F.concat(F.array(STATION, "peer_id"), "further")
+    return (
+        join_large(peers, lists, ["peer_id"], "inner", spread_by=STATION)
+        .select(F.col(STATION).alias("neighbourhood"), F.explode(members).alias(STATION))
+        .distinct()
+    )
+
+
 def nearest_peers(curves: DataFrame, search: PeerSearch = PeerSearch()) -> DataFrame:
     """The closest peers found for each of `curves`, numbered in `position`.
 
@@ -102,14 +116,19 @@ def nearest_peers(curves: DataFrame, search: PeerSearch = PeerSearch()) -> DataF
         columns = ids[own], ids[peer], distance, shared[own, peer].astype(np.int64)
         return pd.DataFrame(dict(enumerate(columns)))
 
+    def closest_in(neighbourhoods: DataFrame) -> DataFrame:
+        candidates = (
+            join_lookup(neighbourhoods, curves, [STATION], "inner", spread_by="neighbourhood")
+            .groupBy("neighbourhood")
+            .applyInPandas(closest_within, _PEERS)
+            .dropDuplicates([STATION, "peer_id"])
+        )
+        nearest_first = [F.asc("distance"), F.asc("peer_id")]
+        return top_per_group(candidates, [STATION], nearest_first, num_peers)
+
     curves = materialize(curves)
-    candidates = (
-        _neighbourhoods(curves, search)
-        .join(curves, STATION)
-        .groupBy("neighbourhood")
-        .applyInPandas(closest_within, _PEERS)
-        .dropDuplicates([STATION, "peer_id"])
-    )
-    closest = top_per_group(candidates, [STATION], [F.asc("distance"), F.asc("peer_id")], num_peers)
+    closest = closest_in(_neighbourhoods(curves, search))
+    for _ in range(search.refinements):
+        closest = closest_in(_circles(materialize(closest)))
     position = F.col("position").cast("int").alias("position")
     return closest.select(STATION, "peer_id", position, "distance", "num_hours")
