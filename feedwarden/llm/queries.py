@@ -90,7 +90,7 @@ def token_file_index(
     """Write all documents as token files, and list each one's place and checksum from them."""
     folder = output or scratch_folder(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    form = TokenFormat(tokenizer, end_id=1, by_word=True)
+    form = TokenFormat(tokenizer, end_id=1)
     write_token_files(read_table(spark, data_dir, "documents"), folder, form)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -29,17 +29,16 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from feedwarden.llm.frames import in_chunks
 from feedwarden.llm.ragged import Ragged
-from feedwarden.llm.words import Words
+from feedwarden.llm.text_encoder import TextEncoder, is_word_end_tokenizer
 from feedwarden.storage import files
 
 MANIFEST = "manifest.json"
 
-_MAX_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+# The text that goes into one batch of sequences.
+_BATCH_TEXT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -51,53 +50,6 @@ class TokenFormat:
     end_id: int
     sequence_length: int = 2048
     padding_id: int = 0
-    by_word: bool = False
-    """Encode each distinct word once per task, which is several times faster. Set this only for a
-    tokenizer that drops white space and never joins across it, for which the ids are the same."""
-
-
-class _Encoder:
-    """One task's tokenizer."""
-
-    def __init__(self, definition: str, form: TokenFormat) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._form = form
-        self._word_ids: dict[str, bytes] = {}
-        greatest = max(self._tokenizer.get_vocab_size() - 1, form.end_id, form.padding_id)
-        self.dtype = np.dtype("<u2" if greatest < 2**16 else "<u4")
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
-        ids = Ragged.of_lengths(np.array(encoded.ids, self.dtype), lengths)
-        self._word_ids.update(zip(words, ids.to_binary().to_numpy(zero_copy_only=False)))
-
-    def _by_word(self, texts: pa.Array) -> Ragged:
-        if len(self._word_ids) > _MAX_CACHED_WORDS:
-            self._word_ids.clear()
-        words = Words.split(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unseen = list(itertools.filterfalse(self._word_ids.__contains__, vocabulary))
-        for some in itertools.batched(unseen, _WORDS_PER_CALL):
-            self._learn(some)
-        known = pa.array(list(map(self._word_ids.__getitem__, vocabulary)), pa.large_binary())
-        per_word = Ragged.from_binary(known, self.dtype).take(words.codes.values)
-        return Ragged(per_word.values, per_word.offsets[words.codes.offsets])
-
-    def _by_text(self, texts: pa.Array) -> Ragged:
-        encoded = [
-            np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, self.dtype)
-            for text in texts.to_pylist()
-        ]
-        return Ragged.of_lengths(np.concatenate(encoded), np.array([len(ids) for ids in encoded]))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, with the end id."""
-        ids = self._by_word(texts) if self._form.by_word else self._by_text(texts)
-        closed = np.insert(ids.values, ids.offsets[1:], self._form.end_id)
-        return Ragged.of_lengths(closed, ids.lengths + 1)
 
 
 def _sequences(
@@ -119,14 +71,14 @@ def _sequences(
 
 
 def _packed(
-    chunks: Iterable[pa.RecordBatch], encoder: _Encoder, form: TokenFormat
+    chunks: Iterable[pa.RecordBatch], encoder: TextEncoder, form: TokenFormat
 ) -> Iterator[pa.RecordBatch]:
     """Batches of full sequences; what a chunk leaves over opens the next one's first sequence."""
     ids, ends, doc_ids = np.zeros(0, encoder.dtype), np.zeros(0, np.int64), pa.array([], pa.int64())
     for chunk in chunks:
         encoded = encoder.encode(chunk["text"])
-        ends = np.concatenate([ends, encoded.offsets[1:] + len(ids)])
-        ids = np.concatenate([ids, encoded.values])
+        ends = np.concatenate([ends, np.cumsum(encoded.lengths + 1) + len(ids)])
+        ids = np.concatenate([ids, np.insert(encoded.values, encoded.offsets[1:], form.end_id)])
         doc_ids = pa.concat_arrays([doc_ids, chunk["doc_id"]])
         if n_full := len(ids) - len(ids) % form.sequence_length:
             n_ended = np.searchsorted(ends, n_full, side="right")
@@ -167,11 +119,12 @@ def write_token_files(docs: DataFrame, folder: str, form: TokenFormat) -> None:
     files.make_folder(spark, folder)
     location = files.qualified(spark, folder)
     definition = spark.sparkContext.broadcast(Path(form.tokenizer_file).read_text("utf-8"))
+    by_word = is_word_end_tokenizer(definition.value)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = in_chunks(batches)
+        chunks = in_chunks(batches, chunk_bytes=_BATCH_TEXT_BYTES)
         if (first := next(chunks, None)) is not None:
-            encoder = _Encoder(definition.value, form)
+            encoder = TextEncoder(definition.value, by_word, max(form.end_id, form.padding_id))
             sequences = _packed(itertools.chain([first], chunks), encoder, form)
             yield pa.RecordBatch.from_pylist([_write_file(sequences, location)])
 

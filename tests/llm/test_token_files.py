@@ -1,13 +1,16 @@
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from feedwarden.llm.corpus import read_table
 from feedwarden.llm.queries import token_file_index
+from feedwarden.llm.text_encoder import TextEncoder, is_word_end_tokenizer
 from feedwarden.llm.token_files import (
     TokenFormat,
     TokenSequences,
@@ -30,16 +33,14 @@ def encoded_one_by_one(path, rows):
         start += len(ids)
 
 
-@pytest.mark.parametrize(
-    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
-)
-def test_documents_and_sequences_read_back_exactly(strained, tmp_path, name, by_word):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_documents_and_sequences_read_back_exactly(strained, tmp_path, name):
     rng = random.Random(1)
     bits = [*" \t\n\x0b\x1c\x85\xa0\u0301\u2028\x00\"'ΣİßsA7🔆", "'ll", "<|endoftext|>", "e\u0301"]
     noise = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(200)]
     texts = [None, "", " ", prose(rng, 20_000), *noise]
     rows = [(None, "first"), (-1, "a"), (-1, "b"), (-1, "b"), *enumerate(texts)]
-    form = TokenFormat(tokenizer_file(name), end_id=1, sequence_length=16, by_word=by_word)
+    form = TokenFormat(tokenizer_file(name), end_id=1, sequence_length=16)
     folder = tmp_path / "token files"
     docs = with_clashing_columns(documents(strained, rng.sample(rows, len(rows))), "start")
     write_token_files(docs, str(folder), form)
@@ -56,6 +57,15 @@ def test_documents_and_sequences_read_back_exactly(strained, tmp_path, name, by_
     assert last.shape == (16,) and last.dtype == np.uint16 and not last.flags.owndata
 
 
+def test_encoding_by_word_equals_the_tokenizer_around_every_character():
+    definition = Path(tokenizer_file()).read_text("utf-8")
+    assert is_word_end_tokenizer(definition)
+    characters = map(chr, [*range(0x500), *range(0x1FF0, 0x2130), 0x3000, 0xAC00, 0xFEFF])
+    texts = pa.array([f"{c} Ab{c} {c}Éß ab{c}s it'{c} да.{c} {c}{c}!" for c in characters])
+    by_word, by_text = (TextEncoder(definition, fast, 0).encode(texts) for fast in (True, False))
+    assert by_word.to_binary() == by_text.to_binary()
+
+
 def test_an_empty_table_makes_a_finished_set(spark, tmp_path):
     form = TokenFormat(tokenizer_file(), end_id=1)
     write_token_files(documents(spark, []), str(tmp_path), form)
