@@ -77,3 +77,12 @@ BOILERPLATE_LINE_REMOVAL = rf"""
         string_agg(text, chr(10) ORDER BY number) FILTER (dropped IS NULL), '')) AS kept_sha256
     FROM keyed LEFT JOIN frequent USING (key) GROUP BY doc_id
 """
+
+# The main text only of simple pages: one `article` element with nothing but plain blocks in it.
+ARTICLE_ELEMENT_TEXT = r"""
+    SELECT page_id, url, replace(replace(trim(regexp_replace(regexp_replace(regexp_replace(
+        regexp_extract(html, '(?s)<article>(.*)</article>', 1), '\s+', ' ', 'g'),
+        '<b>', '', 'g'), '( ?<[^>]*> ?)+', chr(10), 'g'), chr(10)),
+        '&quot;', '"'), '&amp;', '&') AS text, length(text) AS n_chars
+    FROM pages
+"""

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from feedwarden.llm import duckdb_sql
 from feedwarden.llm.corpus import CORPUS_TABLES, read_table
 from feedwarden.llm.html_extraction import (
     ContentModel,
@@ -80,14 +81,8 @@ def test_labelled_pages_teach_a_layout_that_the_starting_weights_get_wrong(spark
 
 
 def test_the_query_finds_the_articles_of_the_sample_pages(spark, sample_dir):
-    statement = r"""
-        SELECT page_id, url, replace(replace(trim(regexp_replace(regexp_replace(regexp_replace(
-            regexp_extract(html, '(?s)<article>(.*)</article>', 1), '\s+', ' ', 'g'),
-            '<b>', '', 'g'), '( ?<[^>]*> ?)+', chr(10), 'g'), chr(10)),
-            '&quot;', '"'), '&amp;', '&') AS text, length(text) AS n_chars
-        FROM pages
-    """
-    assert assert_matches_sql(page_main_text(spark, sample_dir), sample_dir, statement)
+    extracted = page_main_text(spark, sample_dir)
+    assert assert_matches_sql(extracted, sample_dir, duckdb_sql.ARTICLE_ELEMENT_TEXT)
 
 
 def test_the_query_on_empty_and_null_pages(spark, tmp_path):
