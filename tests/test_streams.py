@@ -181,3 +181,16 @@ def test_peak_state_does_not_grow_with_the_length_of_history(spark, tmp_path, mo
     assert replay.replay(UnpairedStream(spark, str(tmp_path)), readings, 1).count() == 240
     # One delivery of two days, the nine instants within the watermark, and the closing heartbeat.
     assert max(state_rows) == 2 * 24 + 9 + 1
+
+
+def test_an_untuned_session_gets_a_state_store_per_core_and_stays_untuned(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stations = frame(session, STATIONS, [("A", "Alpha", "SOLAR", 10.0)])
+    rows = [reading("A", at("08:00"), 10.0), reading("A", at("08:00"), 5.0, METER)]
+    job = DiscrepancyStream(stations, str(tmp_path))
+    assert replay.replay(job, frame(session, READINGS, rows), 1).count() == 3
+
+    stores = list(tmp_path.glob("checkpoints/table/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
