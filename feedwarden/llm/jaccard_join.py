@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.llm.frames import in_chunks, pack, unpack
 from feedwarden.llm.parity_sketch import (
+    BAND_MASK,
     Threshold,
     hamming_distances,
     parity_sketches,
@@ -37,8 +38,6 @@ from feedwarden.operators.graph import connected_components
 from feedwarden.operators.joins import hot_key_salts, salted_join
 from feedwarden.storage.workspace import materialize, materialize_result, release_shuffle_files
 
-_BLOCKS = "signature BIGINT, id BIGINT, band BIGINT, slack BIGINT"
-
 # The screen looks at one spare block per so many of the slack, so that a shared line or two does
 # not let a document through.
 _SLACK_PER_SPARE_BLOCK = 12
@@ -58,28 +57,32 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
-def _lonely_sketches(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
-    """Each `id` and `band` in which that document has too many unique blocks for a partner."""
+def _band() -> Column:
+    return F.col("signature").bitwiseAND(BAND_MASK).alias("band")
+
+
+def _unique_blocks(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
+    """Per `id`, the `n_bands` in which it has unshared blocks, and the `fewest` in any of them."""
 
     def fullest_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            sets = shingle_sets(chunk["text"], width)
-            owner, band, slack, signatures = sketch_blocks(sets, threshold)
+            owner, slack, signatures = sketch_blocks(shingle_sets(chunk["text"], width), threshold)
             wanted = slack + 2 + slack // _SLACK_PER_SPARE_BLOCK
             first = signatures.where(signatures.places() < signatures.spread(wanted))
-            about = {"id": chunk["id"].to_numpy()[owner], "band": band, "slack": slack}
-            columns = {name: first.spread(values) for name, values in about.items()}
-            yield pa.record_batch({"signature": first.values, **columns})
+            ids = first.spread(chunk["id"].to_numpy()[owner])
+            yield pa.record_batch({"signature": first.values, "id": ids})
 
-    sketch = ["id", "band", "slack"]
-    unique_blocks = (
+    return (
         texts.where(F.col("id").isNotNull())
-        .mapInArrow(fullest_blocks, _BLOCKS)
+        .mapInArrow(fullest_blocks, "signature BIGINT, id BIGINT")
         .groupBy("signature")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in sketch))
+        .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
         .where(F.col("holders") == 1)
+        .groupBy("id", _band())
+        .count()
+        .groupBy("id")
+        .agg(F.count("*").alias("n_bands"), F.min("count").alias("fewest"))
     )
-    return unique_blocks.groupBy(*sketch).count().where(F.col("count") > F.col("slack"))
 
 
 def _shingled(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
@@ -88,41 +91,45 @@ def _shingled(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             sets = shingle_sets(chunk["text"], width)
-            n_lonely = chunk["count"].fill_null(0).to_numpy()
-            needed = sets.where(sets.spread(n_lonely < threshold.bands(sets.lengths).lengths))
+            n_bands, fewest = (column.fill_null(0).to_numpy() for column in chunk.columns[2:])
+            in_all_bands = n_bands == threshold.bands(sets.lengths).lengths
+            is_alone = in_all_bands & (fewest > threshold.slack(sets.lengths))
+            needed = sets.where(sets.spread(~is_alone & chunk["id"].is_valid().to_numpy(False)))
             digests = [xxhash.xxh3_128_hexdigest(row) if len(row) else None for row in needed]
             stored = {"fingerprint": pa.array(digests, pa.string()), "shingles": needed.to_binary()}
             yield pa.record_batch({"id": chunk["id"], "size": sets.lengths, **stored})
 
-    lonely = materialize(_lonely_sketches(texts, threshold, width).groupBy("id").count())
+    # The counts grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    counts = materialize(_unique_blocks(texts, threshold, width)).hint("shuffle_hash")
     release_shuffle_files(texts.sparkSession)
     schema = "id BIGINT, size BIGINT, fingerprint STRING, shingles BINARY"
-    shingled = materialize(texts.join(lonely, "id", "left").mapInArrow(shingle, schema))
+    shingled = materialize(texts.join(counts, "id", "left").mapInArrow(shingle, schema))
     release_shuffle_files(texts.sparkSession)
     return shingled
 
 
 def _bucket_members(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each sketch's shared blocks among its rarest `slack + 1`, with their `rank` by rarity."""
+    """Each sketch's shared blocks among its rarest `slack + 1`, with the `margin` left of those."""
 
     def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "shingles"):
             shingles = Ragged.from_binary(chunk["shingles"], np.uint64)
-            owner, band, slack, signatures = sketch_blocks(shingles, threshold)
-            ids = chunk["id"].to_numpy()[owner]
-            about = {"id": ids, "band": band, "slack": slack, "n_blocks": signatures.lengths}
+            owner, slack, signatures = sketch_blocks(shingles, threshold)
+            about = {"id": chunk["id"].to_numpy()[owner], "surplus": signatures.lengths - slack - 1}
             columns = {name: signatures.spread(values) for name, values in about.items()}
             yield pa.record_batch({"signature": signatures.values, **columns})
 
-    blocks = sets.select("id", "shingles").mapInArrow(all_blocks, f"{_BLOCKS}, n_blocks BIGINT")
+    schema = "signature BIGINT, id BIGINT, surplus BIGINT"
+    blocks = sets.select("id", "shingles").mapInArrow(all_blocks, schema)
     shared = materialize(blocks.groupBy("signature").count().where(F.col("count") > 1))
     salts = hot_key_salts(shared, "signature")
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("count"), "signature")
     return (
         salted_join(blocks, shared, ["signature"], "inner", "id", salts)
-        .withColumn("rank", F.col("n_blocks") - F.row_number().over(commonest_first))
-        .where(F.col("rank") <= F.col("slack"))
-        .select("signature", "id", "band", "rank")
+        .select("*", _band())
+        .withColumn("margin", F.row_number().over(commonest_first) - F.col("surplus"))
+        .where(F.col("margin") > 0)
+        .select("signature", "id", "margin")
     )
 
 
@@ -142,13 +149,14 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> D
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     salts = hot_key_salts(ends.groupBy("id").count(), "id")
     for end, other in ("ab", "ba"):
-        shingles = sets.select("id", F.col("shingles").alias(f"{end}_shingles"))
+        # A few pairs are large once they carry shingles, so neither side may be broadcast.
+        shingles = sets.select("id", F.col("shingles").alias(f"{end}_shingles")).hint("merge")
         keyed = pairs.withColumn("id", F.col(end))
         pairs = salted_join(keyed, shingles, ["id"], "inner", other, salts)
     return pairs.mapInArrow(verify, candidates.schema)
 
 
-def _tiles(members: DataFrame, sets: DataFrame, salts: Column) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame, salts: Column, threshold: Threshold) -> DataFrame:
     """Lists of `probes` and `others` that together cover a bucket's pairs across groups.
 
     Members of a bucket's largest group are no probes, so that group is not compared with itself.
@@ -158,17 +166,19 @@ def _tiles(members: DataFrame, sets: DataFrame, salts: Column) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "shingles"):
             shingles = Ragged.from_binary(chunk["shingles"], np.uint64)
-            sketches = parity_sketches(shingles, chunk["band"].to_numpy()).to_binary()
-            yield chunk.select(["id", "band", "size"]).append_column("sketch", sketches)
+            bands = threshold.bands(shingles.lengths)
+            sketches = parity_sketches(shingles.take(bands.owners()), bands.values).to_binary()
+            about = {name: chunk[name].take(bands.owners()) for name in ("id", "size")}
+            yield pa.record_batch({**about, "band": bands.values, "sketch": sketches})
 
     def n_tiles(rows: Column) -> Column:
-        fitting = _TILE_BYTES / F.pow(F.lit(2), F.col("band") - 1)
+        fitting = _TILE_BYTES / F.pow(F.lit(2), _band() - 1)
         return F.ceil(rows / F.greatest(F.least(fitting, F.lit(_TILE_ROWS)), F.lit(1)))
 
     mixed = (
-        members.groupBy("signature", "band", "group")
+        members.groupBy("signature", "group")
         .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-        .groupBy("signature", "band")
+        .groupBy("signature")
         .agg(
             F.max_by("group", F.struct("n", "group")).alias("largest"),
             n_tiles(F.sum("n") - F.max("n")).alias("down"),
@@ -176,16 +186,13 @@ def _tiles(members: DataFrame, sets: DataFrame, salts: Column) -> DataFrame:
             F.bit_xor("ids").alias("ids"),
         )
         .where(F.col("down") > 0)
-        .groupBy("band", "ids", "largest", "down", "across")
+        .groupBy("ids", "largest", "down", "across")
         .agg(F.min("signature").alias("signature"))
-        .drop("band", "ids")
+        .drop("ids")
     )
-    open_members = materialize(salted_join(members, mixed, ["signature"], "inner", "id", salts))
-    sketches = (
-        open_members.select("id", "band")
-        .distinct()
-        .join(sets.select("id", "size", "shingles"), "id")
-        .mapInArrow(sketch, "id BIGINT, band BIGINT, size BIGINT, sketch BINARY")
+    open_members = salted_join(members, mixed, ["signature"], "inner", "id", salts)
+    sketches = sets.select("id", "size", "shingles").mapInArrow(
+        sketch, "id BIGINT, size BIGINT, band BIGINT, sketch BINARY"
     )
 
     def own(n_tiles: str) -> Column:
@@ -200,7 +207,8 @@ def _tiles(members: DataFrame, sets: DataFrame, salts: Column) -> DataFrame:
     as_probe = F.transform(columns, lambda column: seat(own("down"), column, True))
     member = F.struct("id", "group", "size", is_outsider.alias("is_outsider"), "sketch")
     return (
-        open_members.join(sketches, ["id", "band"])
+        open_members.select("*", _band())
+        .join(sketches, ["id", "band"])
         .select(
             "signature",
             member.alias("member"),
@@ -252,7 +260,7 @@ def _groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The `fingerprint` of each of the distinct `sets`, with the least id in its `group`."""
     members = materialize(_bucket_members(sets, threshold))
     release_shuffle_files(sets.sparkSession)
-    central = F.min(F.struct("rank", "id"))["id"].alias("b")
+    central = F.max(F.struct("margin", "id"))["id"].alias("b")
     buckets = members.groupBy("signature").agg(central, F.count("*").alias("count"))
     buckets = materialize(buckets.where(F.col("count") > 1))
     salts = hot_key_salts(buckets, "signature")
@@ -264,7 +272,7 @@ def _groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     grouped = materialize(_relabelled(alone, stars, F.lit(1)))
     release_shuffle_files(sets.sparkSession)
 
-    tiles = _tiles(members.join(grouped.select("id", "group"), "id"), sets, salts)
+    tiles = _tiles(members.join(grouped.select("id", "group"), "id"), sets, salts, threshold)
     links = _verified(_close_pairs(tiles, threshold), sets, threshold)
     bridges = connected_components(links.select("a_group", "b_group").toDF("a", "b"))
     group_salts = hot_key_salts(grouped.groupBy("group").count(), "group")
@@ -320,4 +328,4 @@ def drop_near_duplicates(
     docs, threshold = _one_row_per_id(docs), Threshold.of(similarity)
     components = materialize_result(lambda: _components(docs, threshold, width))
     surplus = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return unpack(pack(docs, "doc_id").join(surplus, "doc_id", "left_anti"))
+    return unpack(pack(docs, "doc_id").join(surplus.hint("shuffle_hash"), "doc_id", "left_anti"))

@@ -19,7 +19,9 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from feedwarden.llm.ragged import Ragged
-from feedwarden.llm.words import scramble
+
+# The low bits of a signature hold its band.
+BAND_MASK = 63
 
 # Its sketches are one 64-bit word long.
 _LOWEST_BAND = 4
@@ -64,7 +66,6 @@ class SketchBlocks(NamedTuple):
     """One row for each set and band that it visits."""
 
     owner: np.ndarray
-    band: np.ndarray
     slack: np.ndarray
     signatures: Ragged
     """Those of the non-empty blocks, fullest first."""
@@ -92,8 +93,8 @@ def sketch_blocks(sets: Ragged, threshold: Threshold) -> SketchBlocks:
     needs_blank = n_filled <= slack
     values = np.insert(parities.values[fullest_first], parities.offsets[1:][needs_blank], 0)
     ordered = Ragged.of_lengths(values, n_filled + needs_blank)
-    signatures = (values ^ ordered.spread(scramble(band))).view(np.int64)
-    return SketchBlocks(owner, band, slack, ordered.with_values(signatures))
+    signatures = values.view(np.int64) & ~BAND_MASK | ordered.spread(band)
+    return SketchBlocks(owner, slack, ordered.with_values(signatures))
 
 
 def parity_sketches(sets: Ragged, bands: np.ndarray) -> Ragged:

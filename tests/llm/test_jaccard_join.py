@@ -45,7 +45,7 @@ def test_sketches_never_rule_out_a_true_link(shared, only_a, only_b):
     assert hamming_distances(sketches[0], sketches[1][None])[0] <= len(a ^ b)
 
     if 5 * len(a & b) >= 4 * len(a | b):
-        owner, _, slack, signatures = sketch_blocks(sets, Threshold.of(0.8))
+        owner, slack, signatures = sketch_blocks(sets, Threshold.of(0.8))
         prefixes = [set(), set()]
         for row, blocks in enumerate(signatures):
             prefixes[owner[row]].update(blocks[: slack[row] + 1])
