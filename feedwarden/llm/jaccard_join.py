@@ -11,41 +11,30 @@ most `slack` blocks of either are found nowhere else. The join uses this in four
 3. Stars. Each member of a bucket is verified against one central member. That is linear work, and
    unites a group of near copies however large it is.
 4. The rest. Where a bucket still spans several groups, members of different groups are compared by
-   Hamming distance, in tiles of bounded size, and those that pass are verified.
+   Hamming distance, in tiles (see `sketch_tiles`), and those that pass are verified.
 
-Links inside a group that is already connected are never listed, and no other link is missed.
+Links inside a group that is already connected are never listed, and no other link is missed. For
+the links themselves, `jaccard_join` leaves out step 3.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.llm.frames import in_chunks, pack, unpack
-from feedwarden.llm.parity_sketch import (
-    BAND_MASK,
-    Threshold,
-    hamming_distances,
-    parity_sketches,
-    sketch_blocks,
-)
+from feedwarden.llm.parity_sketch import Threshold, sketch_blocks
 from feedwarden.llm.ragged import Ragged
+from feedwarden.llm.sketch_tiles import close_pairs, signature_band
 from feedwarden.llm.words import SHINGLE_WIDTH, shingle_sets
 from feedwarden.operators.graph import connected_components
-from feedwarden.operators.joins import hot_key_salts, salted_join
+from feedwarden.operators.joins import Salts, hot_key_salts, salted_join
 from feedwarden.storage.workspace import materialize, materialize_result, release_shuffle_files
 
-# The screen looks at one spare block per so many of the slack, so that a shared line or two does
-# not let a document through.
-_SLACK_PER_SPARE_BLOCK = 12
-
-# A side of a tile holds about this many sketches, or fewer if they would exceed the bytes.
-_TILE_ROWS = 512
-_TILE_BYTES = 1 << 20
-
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     """`docs`, in which rows that share a `doc_id` are reduced to the one with the greatest text."""
@@ -57,19 +46,14 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
-def _band() -> Column:
-    return F.col("signature").bitwiseAND(BAND_MASK).alias("band")
-
-
 def _unique_blocks(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     """Per `id`, the `n_bands` in which it has unshared blocks, and the `fewest` in any of them."""
 
     def fullest_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            owner, slack, signatures = sketch_blocks(shingle_sets(chunk["text"], width), threshold)
-            wanted = slack + 2 + slack // _SLACK_PER_SPARE_BLOCK
-            first = signatures.where(signatures.places() < signatures.spread(wanted))
-            ids = first.spread(chunk["id"].to_numpy()[owner])
+            blocks = sketch_blocks(shingle_sets(chunk["text"], width), threshold)
+            first = blocks.fullest()
+            ids = first.spread(chunk["id"].to_numpy()[blocks.owner])
             yield pa.record_batch({"signature": first.values, "id": ids})
 
     return (
@@ -78,14 +62,14 @@ def _unique_blocks(texts: DataFrame, threshold: Threshold, width: int) -> DataFr
         .groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
         .where(F.col("holders") == 1)
-        .groupBy("id", _band())
+        .groupBy("id", signature_band())
         .count()
         .groupBy("id")
         .agg(F.count("*").alias("n_bands"), F.min("count").alias("fewest"))
     )
 
 
-def _shingled(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
+def _shingled(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     """Each document's `size`, with `fingerprint` and `shingles` unless it surely has no partner."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +83,7 @@ def _shingled(texts: DataFrame, threshold: Threshold, width: int) -> DataFrame:
             stored = {"fingerprint": pa.array(digests, pa.string()), "shingles": needed.to_binary()}
             yield pa.record_batch({"id": chunk["id"], "size": sets.lengths, **stored})
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     # The counts grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
     counts = materialize(_unique_blocks(texts, threshold, width)).hint("shuffle_hash")
     release_shuffle_files(texts.sparkSession)
@@ -126,7 +111,7 @@ def _bucket_members(sets: DataFrame, threshold: Threshold) -> DataFrame:
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("count"), "signature")
     return (
         salted_join(blocks, shared, ["signature"], "inner", "id", salts)
-        .select("*", _band())
+        .select("*", signature_band())
         .withColumn("margin", F.row_number().over(commonest_first) - F.col("surplus"))
         .where(F.col("margin") > 0)
         .select("signature", "id", "margin")
@@ -134,18 +119,21 @@ def _bucket_members(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The `candidates` whose sets `a` and `b` truly link."""
+    """The `candidates` whose sets `a` and `b` truly link, with their `similarity`."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             a, b = (Ragged.from_binary(batch[f"{end}_shingles"], np.uint64) for end in "ab")
-            differences = [len(np.setxor1d(x, y, assume_unique=True)) for x, y in zip(a, b)]
-            links = threshold.allows(np.array(differences), a.lengths + b.lengths)
-            yield batch.select(columns).filter(links)
+            apart = np.array([len(np.setxor1d(x, y, assume_unique=True)) for x, y in zip(a, b)])
+            total = a.lengths + b.lengths
+            similarity = pa.array((total - apart) / (total + apart))
+            measured = batch.select(columns).append_column("similarity", similarity)
+            yield measured.filter(threshold.allows(apart, total))
 
     pairs, columns = materialize(candidates.distinct()), candidates.columns
+    unmeasured = pairs.withColumn("similarity", F.lit(None).cast("double"))
     if pairs.isEmpty():
-        return pairs
+        return unmeasured
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     salts = hot_key_salts(ends.groupBy("id").count(), "id")
     for end, other in ("ab", "ba"):
@@ -153,104 +141,10 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> D
         shingles = sets.select("id", F.col("shingles").alias(f"{end}_shingles")).hint("merge")
         keyed = pairs.withColumn("id", F.col(end))
         pairs = salted_join(keyed, shingles, ["id"], "inner", other, salts)
-    return pairs.mapInArrow(verify, candidates.schema)
-
-
-def _tiles(members: DataFrame, sets: DataFrame, salts: Column, threshold: Threshold) -> DataFrame:
-    """Lists of `probes` and `others` that together cover a bucket's pairs across groups.
-
-    Members of a bucket's largest group are no probes, so that group is not compared with itself.
-    Of buckets with the same members, one is enough.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "shingles"):
-            shingles = Ragged.from_binary(chunk["shingles"], np.uint64)
-            bands = threshold.bands(shingles.lengths)
-            sketches = parity_sketches(shingles.take(bands.owners()), bands.values).to_binary()
-            about = {name: chunk[name].take(bands.owners()) for name in ("id", "size")}
-            yield pa.record_batch({**about, "band": bands.values, "sketch": sketches})
-
-    def n_tiles(rows: Column) -> Column:
-        fitting = _TILE_BYTES / F.pow(F.lit(2), _band() - 1)
-        return F.ceil(rows / F.greatest(F.least(fitting, F.lit(_TILE_ROWS)), F.lit(1)))
-
-    mixed = (
-        members.groupBy("signature", "group")
-        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
-        .groupBy("signature")
-        .agg(
-            F.max_by("group", F.struct("n", "group")).alias("largest"),
-            n_tiles(F.sum("n") - F.max("n")).alias("down"),
-            n_tiles(F.sum("n")).alias("across"),
-            F.bit_xor("ids").alias("ids"),
-        )
-        .where(F.col("down") > 0)
-        .groupBy("ids", "largest", "down", "across")
-        .agg(F.min("signature").alias("signature"))
-        .drop("ids")
-    )
-    open_members = salted_join(members, mixed, ["signature"], "inner", "id", salts)
-    sketches = sets.select("id", "size", "shingles").mapInArrow(
-        sketch, "id BIGINT, size BIGINT, band BIGINT, sketch BINARY"
-    )
-
-    def own(n_tiles: str) -> Column:
-        return F.pmod(F.xxhash64("id"), n_tiles)
+    return pairs.mapInArrow(verify, unmeasured.schema)
 
-    def seat(row: Column, column: Column, is_probe: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_probe).alias("is_probe"))
-
-    is_outsider = F.col("group") != F.col("largest")
-    rows, columns = (F.sequence(F.lit(0), F.col(name) - 1) for name in ("down", "across"))
-    as_other = F.transform(rows, lambda row: seat(row, own("across"), False))
-    as_probe = F.transform(columns, lambda column: seat(own("down"), column, True))
-    member = F.struct("id", "group", "size", is_outsider.alias("is_outsider"), "sketch")
-    return (
-        open_members.select("*", _band())
-        .join(sketches, ["id", "band"])
-        .select(
-            "signature",
-            member.alias("member"),
-            F.inline(F.when(is_outsider, F.concat(as_other, as_probe)).otherwise(as_other)),
-        )
-        .repartition("signature", "row", "column")
-        .groupBy("signature", "row", "column")
-        .agg(
-            F.collect_list(F.when(F.col("is_probe"), F.col("member"))).alias("probes"),
-            F.collect_list(F.when(~F.col("is_probe"), F.col("member"))).alias("others"),
-        )
-        .where((F.size("probes") > 0) & (F.size("others") > 0))
-        .select("probes", "others")
-    )
 
-
-def _close_pairs(tiles: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs across groups whose sketches are close enough for a link."""
-
-    def fields(members: pa.StructArray) -> list[np.ndarray]:
-        *plain, sketches = members.flatten()
-        matrix = Ragged.from_binary(sketches, np.uint64).values.reshape(len(members), -1)
-        return [*(column.to_numpy(zero_copy_only=False) for column in plain), matrix]
-
-    def pairs_of(probes: pa.StructArray, others: pa.StructArray) -> Iterator[tuple[int, ...]]:
-        ids, groups, sizes, are_probes, sketches = fields(others)
-        for own_id, group, size, _, sketch in zip(*fields(probes)):
-            due = np.flatnonzero((groups != group) & ~(are_probes & (ids < own_id)))
-            at_least = np.maximum(hamming_distances(sketch, sketches[due]), abs(sizes[due] - size))
-            for other in due[threshold.allows(at_least, sizes[due] + size)]:
-                yield own_id, ids[other], group, groups[other]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for probes, others in zip(batch["probes"], batch["others"]):
-                if pairs := list(pairs_of(probes.values, others.values)):
-                    yield pa.record_batch(list(np.array(pairs).T), ["a", "b", "a_group", "b_group"])
-
-    return tiles.mapInArrow(compare, "a BIGINT, b BIGINT, a_group BIGINT, b_group BIGINT")
-
-
-def _relabelled(rows: DataFrame, components: DataFrame, salts: Column) -> DataFrame:
+def _relabelled(rows: DataFrame, components: DataFrame, salts: Salts) -> DataFrame:
     """`rows`, with each `group` replaced by its component, if it has one."""
     joined = salted_join(rows, components.toDF("group", "merged"), ["group"], "left", "id", salts)
     return joined.withColumn("group", F.coalesce("merged", "group")).drop("merged")
@@ -269,22 +163,20 @@ def _groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     rays = rays.where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b")
     stars = connected_components(_verified(rays, sets, threshold))
     alone = sets.select("fingerprint", "id", F.col("id").alias("group"))
-    grouped = materialize(_relabelled(alone, stars, F.lit(1)))
+    grouped = materialize(_relabelled(alone, stars, salts=None))
     release_shuffle_files(sets.sparkSession)
 
-    tiles = _tiles(members.join(grouped.select("id", "group"), "id"), sets, salts, threshold)
-    links = _verified(_close_pairs(tiles, threshold), sets, threshold)
+    close = close_pairs(members.join(grouped.select("id", "group"), "id"), sets, salts, threshold)
+    links = _verified(close, sets, threshold)
     bridges = connected_components(links.select("a_group", "b_group").toDF("a", "b"))
     group_salts = hot_key_salts(grouped.groupBy("group").count(), "group")
     return _relabelled(grouped, bridges, group_salts).select("fingerprint", "group")
 
 
-def _components(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    shingled = _shingled(texts, threshold, width)
-    is_screened_out = F.col("fingerprint").isNull()
-    sets = materialize(
-        shingled.where(~is_screened_out)
+def _distinct_sets(shingled: DataFrame) -> DataFrame:
+    """Each set that may have a partner, with the least `id` and the `count` of its documents."""
+    return materialize(
+        shingled.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "size")
         .agg(
             F.min("id").alias("id"),
@@ -292,16 +184,56 @@ def _components(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
             F.count("*").alias("count"),
         )
     )
-    copies = shingled.where(~is_screened_out).select("id", "size", "fingerprint")
+
+
+def _labelled(shingled: DataFrame, sets: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """Every document with the `group` of its set, or else its own id, in the column `name`."""
+    is_alone = F.col("fingerprint").isNull()
+    copies = shingled.where(~is_alone).select("id", "size", "fingerprint")
     salts = hot_key_salts(sets, "fingerprint")
-    linked = salted_join(copies, _groups(sets, threshold), ["fingerprint"], "inner", "id", salts)
     return (
-        linked.select("id", "size", "group")
-        .union(shingled.where(is_screened_out).select("id", "size", "id"))
-        .toDF("doc_id", "n_shingles", "component_id")
+        salted_join(copies, groups, ["fingerprint"], "inner", "id", salts)
+        .select("id", "size", "group")
+        .union(shingled.where(is_alone).select("id", "size", "id"))
+        .toDF("doc_id", "n_shingles", name)
     )
 
 
+def _components(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
+    shingled = _shingled(docs, threshold, width)
+    sets = _distinct_sets(shingled)
+    return _labelled(shingled, sets, _groups(sets, threshold), "component_id")
+
+
+class JaccardJoin(NamedTuple):
+    """All links, stated between classes of equal shingle sets so that copies make no pairs."""
+
+    membership: DataFrame
+    """Each `doc_id`, its `n_shingles`, and its `class_id`, the least id with the same set."""
+    links: DataFrame
+    """Every two classes `a < b` that link, with their `similarity`."""
+
+
+def jaccard_join(
+    docs: DataFrame, similarity: float = 0.8, width: int = SHINGLE_WIDTH
+) -> JaccardJoin:
+    """The links behind `near_duplicate_components`, which also says what becomes of odd rows.
+
+    A family of near copies has links in proportion to the square of its size, so ask for
+    components where those are enough.
+    """
+    threshold = Threshold.of(similarity)
+    shingled = _shingled(_one_row_per_id(docs), threshold, width)
+    sets = _distinct_sets(shingled)
+    members = materialize(_bucket_members(sets, threshold)).withColumn("group", F.col("id"))
+    salts = hot_key_salts(members.groupBy("signature").count(), "signature")
+    close = close_pairs(members, sets, salts, threshold)
+    candidates = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    classes = sets.select("fingerprint", F.col("id").alias("group"))
+    membership = _labelled(shingled, sets, classes, "class_id")
+    return JaccardJoin(membership, _verified(candidates, sets, threshold))
+
+
 def near_duplicate_components(
     docs: DataFrame, similarity: float = 0.8, width: int = SHINGLE_WIDTH
 ) -> DataFrame:

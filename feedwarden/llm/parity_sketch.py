@@ -26,6 +26,8 @@ BAND_MASK = 63
 # Its sketches are one 64-bit word long.
 _LOWEST_BAND = 4
 
+_SHINGLES_PER_SPARE_BLOCK = 64
+
 
 def _band(sizes: np.ndarray) -> np.ndarray:
     bit_length = np.frexp(np.maximum(sizes - 1, 0))[1]
@@ -70,6 +72,16 @@ class SketchBlocks(NamedTuple):
     signatures: Ragged
     """Those of the non-empty blocks, fullest first."""
 
+    def fullest(self) -> Ragged:
+        """The first `slack` signatures and a few spare ones; a partner's hold all but `slack`.
+
+        With spares, a shared line or two no longer makes a set look as if it had a partner. Their
+        number depends on the band alone, or the smaller of two partners might show too few.
+        """
+        bands = self.signatures.values[self.signatures.offsets[:-1]] & BAND_MASK
+        wanted = self.slack + 2 + (1 << bands) // _SHINGLES_PER_SPARE_BLOCK
+        return self.signatures.where(self.signatures.places() < self.signatures.spread(wanted))
+
 
 def sketch_blocks(sets: Ragged, threshold: Threshold) -> SketchBlocks:
     """The block signatures of ascending shingle `sets`.

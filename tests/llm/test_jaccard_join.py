@@ -1,13 +1,18 @@
 import itertools
 import random
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
-import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from feedwarden.llm import duckdb_sql
-from feedwarden.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from feedwarden.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_components,
+)
 from feedwarden.llm.parity_sketch import (
     Threshold,
     hamming_distances,
@@ -21,15 +26,26 @@ from tests.llm.texts import documents, lower_a_to_z, split_words, with_clashing_
 
 HASHES = st.sets(st.integers(1, 2**64 - 1), max_size=12)
 
+# The worst case: 40 hashes whose ten fullest blocks are just those that a partner differs in.
+FULL_BLOCKS = {n << 59 | n + 1 << bit for n in range(10) for bit in (10, 20)}
+THIN_BLOCKS = {n << 59 for n in range(10, 30)}
+
+
+def shingles(text):
+    own = split_words(lower_a_to_z(text))
+    return frozenset(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own))))
+
+
+def similarity(a, b):
+    shared = len(a & b)
+    return Fraction(shared, len(a) + len(b) - shared or 1)
+
 
 def brute_force(rows):
-    sets = {}
-    for doc_id, text in rows:
-        own = split_words(lower_a_to_z(text))
-        sets[doc_id] = {tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own)))}
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in itertools.combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if similarity(sets[a], sets[b]) >= Fraction(4, 5):
             low, high = sorted([component[a], component[b]])
             component = {doc_id: low if old == high else old for doc_id, old in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
@@ -37,6 +53,7 @@ def brute_force(rows):
 
 @settings(deadline=None, database=None)
 @given(st.sets(st.integers(1, 2**64 - 1), min_size=1, max_size=70), HASHES, HASHES)
+@example(FULL_BLOCKS | THIN_BLOCKS, set(), {n << 59 | 9 for n in range(10)})
 def test_sketches_never_rule_out_a_true_link(shared, only_a, only_b):
     a, b = shared | only_a, shared | only_b
     values = np.array([*sorted(a), *sorted(b)], np.uint64)
@@ -45,11 +62,11 @@ def test_sketches_never_rule_out_a_true_link(shared, only_a, only_b):
     assert hamming_distances(sketches[0], sketches[1][None])[0] <= len(a ^ b)
 
     if 5 * len(a & b) >= 4 * len(a | b):
-        owner, slack, signatures = sketch_blocks(sets, Threshold.of(0.8))
-        prefixes = [set(), set()]
-        for row, blocks in enumerate(signatures):
-            prefixes[owner[row]].update(blocks[: slack[row] + 1])
-        assert prefixes[0] & prefixes[1]
+        blocks = sketch_blocks(sets, Threshold.of(0.8))
+        shown = blocks.fullest()
+        holders = Counter(shown.values)
+        n_unique = [sum(holders[signature] == 1 for signature in row) for row in shown]
+        assert set(blocks.owner[n_unique <= blocks.slack]) == {0, 1}
 
 
 def hard_texts(rng):
@@ -74,7 +91,7 @@ def hard_texts(rng):
 
 
 def test_components_equal_brute_force(strained, monkeypatch):
-    monkeypatch.setattr("feedwarden.llm.jaccard_join._TILE_ROWS", 8)
+    monkeypatch.setattr("feedwarden.llm.sketch_tiles._TILE_ROWS", 8)
     rng = random.Random(1)
     texts = hard_texts(rng) + [None, None, "", " \n", "Ka ti", "ka\tTI ", "É", "é", "ka " * 9]
     rng.shuffle(texts)
@@ -82,6 +99,18 @@ def test_components_equal_brute_force(strained, monkeypatch):
     assert_rows(near_duplicate_components(documents(strained, rows)), brute_force(rows))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    rows = list(enumerate(hard_texts(random.Random(2))))
+    classes = {shingles(text): doc_id for doc_id, text in reversed(rows)}
+    pairs = itertools.combinations(sorted(classes, key=classes.get), 2)
+    measured = ((classes[a], classes[b], similarity(a, b)) for a, b in pairs)
+
+    membership, links = jaccard_join(documents(spark, rows), similarity=0.7)
+    assert_rows(links, [(a, b, float(s)) for a, b, s in measured if s >= Fraction(7, 10)])
+    expected = [(doc_id, classes[shingles(text)]) for doc_id, text in rows]
+    assert_rows(membership.drop("n_shingles"), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b"), (3, "a b"), (4, "A B"), (5, "x"), (5, "y"), (None, "a b"), (6, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (7, None)]), "component_id")
