@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from feedwarden import schemas
+from feedwarden.operators.sizes import fits_broadcast
 
 # Rule and level tables are settings that people write by hand. Anything larger is a wrong input.
 MAX_SETTINGS_ROWS = 100_000
@@ -29,6 +30,9 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def collect_settings(table: DataFrame) -> list[Row]:
     """The distinct rows of a settings table, sorted; fails rather than load a large one."""
+    if fits_broadcast(table):
+        # One partition is made distinct without a shuffle.
+        table = table.coalesce(1)
     rows = table.distinct().limit(MAX_SETTINGS_ROWS + 1).collect()
     if len(rows) > MAX_SETTINGS_ROWS:
         raise ValueError(f"a settings table may have at most {MAX_SETTINGS_ROWS} distinct rows")

@@ -43,6 +43,17 @@ def test_repeated_rows_do_not_count_against_the_limit_on_settings(spark):
     assert collect_settings(spark.range(MAX_SETTINGS_ROWS + 1).selectExpr("id % 2")) == [(0,), (1,)]
 
 
+def test_a_small_settings_table_is_read_in_one_job(spark, sample_dir):
+    context, levels = spark.sparkContext, Tables(spark, sample_dir).escalation_levels()
+    context.setLocalProperty("spark.jobGroup.id", "settings")
+    try:
+        assert len(collect_settings(levels)) == 4
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("settings")) == 1
+
+
 def test_csv_gives_back_what_was_written(strained, tmp_path):
     # Awkward names, made up for the test.
     names = [
