@@ -122,8 +122,10 @@ class SilenceCheck:
             lambda: messages.write.mode("append").parquet(self._path("outbox")),
             lambda: log.start_from(self.tables.status_log()),
         )
-        log.save(self.outbox())
-        self.published().upsert(log.read())
+        sent, published = self.outbox().select(*LOG_COLUMNS), self.published()
+        # The imported history never changes, so only the first published table has to merge it.
+        news = sent if published.is_started() else log.read().unionByName(sent)
+        concurrently(spark, lambda: log.save(sent), lambda: published.upsert(news))
 
     def _path(self, name: str) -> str:
         return f"{self.output}/silence_check/{name}"

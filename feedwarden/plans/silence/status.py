@@ -90,6 +90,10 @@ class PublishedStatus:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = SnapshotTable(spark, folder, STATUS_LOG)
 
+    def is_started(self) -> bool:
+        """Whether a table has been published."""
+        return self._table.current() is not None
+
     def read(self) -> DataFrame:
         """The last completely published table."""
         return self._table.read()

@@ -12,7 +12,7 @@ from feedwarden.periods import HourlyRuns
 from feedwarden.plans.silence import duckdb_sql, queries, replay
 from feedwarden.plans.silence.job import SilenceCheck
 from feedwarden.plans.silence.ladder import Ladder
-from feedwarden.plans.silence.status import StatusLog
+from feedwarden.plans.silence.status import PublishedStatus, StatusLog
 from feedwarden.plans.silence.steps import filter_stations
 from feedwarden.schemas import CONTACTS
 from feedwarden.sources.tables import Tables
@@ -95,12 +95,13 @@ def test_capped_runs_work_off_the_backlog_and_notify_nobody_twice(silence):
     assert silence.log().read().count() == len(EARLIER_LOG) + len(MOST_URGENT_FIRST)
 
 
-def test_a_run_that_stopped_after_its_messages_is_completed_by_the_next(silence, monkeypatch):
+@pytest.mark.parametrize("step", [(StatusLog, "save"), (PublishedStatus, "upsert")])
+def test_a_run_that_stopped_after_its_messages_is_completed_by_the_next(silence, monkeypatch, step):
     def fail(*_):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(StatusLog, "save", fail)
+        patch.setattr(*step, fail)
         silence.run(NOON)
 
     assert silence.run(NOON).isEmpty()
@@ -112,6 +113,15 @@ def test_a_run_that_stopped_after_its_messages_is_completed_by_the_next(silence,
     )
 
 
+def test_later_runs_publish_the_newest_row_of_the_whole_log(silence):
+    silence.run(NOON, max_messages=1)
+    silence.run(at("13:00"), max_messages=2)
+    log = silence.log().read().orderBy("notified_at").collect()
+    newest = {row.substation_id: tuple(row) for row in log}
+    assert {row[-1] for row in newest.values()} == {at("11:00"), NOON, at("13:00")}
+    assert_rows(silence.published().read(), list(newest.values()))
+
+
 def test_a_level_that_starts_after_a_higher_one_never_applies(spark):
     ladder = Ladder([(1, 60), (2, 200), (3, 120), (4, 120)])
     assert ladder.rungs == [(1, 60), (4, 120)]
