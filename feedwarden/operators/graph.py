@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.joins import Salts, join_lookup, salted_join, sampled_salts
+from feedwarden.operators.joins import Salts, hot_key_salts, join_lookup, salted_join
 from feedwarden.storage.workspace import materialize
 
 
@@ -72,14 +72,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `(a, b)` with its `component`, the least node it is connected to.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) shorten even long chains in
-    a logarithmic number of passes, and never add edges.
+    a logarithmic number of passes, and never add edges. A hub's edges are spread over tasks in
+    proportion to its degree.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
     downward = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     stars = materialize(downward.where(a != b).distinct())
     while not _is_star_forest(stars):
         both_ways = _both_ways(stars, "a", "b")
-        hubs = sampled_salts(both_ways, ["a"], "b")
+        hubs = hot_key_salts(both_ways.groupBy("a").count(), "a")
         larger = _with_least_neighbour(both_ways, hubs).where(b > a)
         lifted = larger.select(b.alias("a"), least.alias("b")).distinct()
         moved = _with_least_neighbour(lifted, hubs).select(

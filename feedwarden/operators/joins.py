@@ -68,16 +68,12 @@ def join_lookup(
     return salted_join(facts, lookup, on, how, spread_by, F.lit(salts))
 
 
-def sampled_salts(facts: DataFrame, on: Sequence[str], spread_by: str) -> Salts:
-    """A salt per partition for the keys that a sample shows to be hot."""
-    blocks = Blocks.plan(facts, on, [spread_by])
-    if not blocks.is_split:
-        return None
-    return F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-
-
 def join_large(
     facts: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
     """Join `facts` to a table too large to repeat, salting only the keys found to be hot."""
-    return salted_join(facts, other, on, how, spread_by, sampled_salts(facts, on, spread_by))
+    blocks = Blocks.plan(facts, on, [spread_by])
+    if not blocks.is_split:
+        return salted_join(facts, other, on, how, spread_by, salts=None)
+    salts = F.when(blocks.is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    return salted_join(facts, other, on, how, spread_by, salts)

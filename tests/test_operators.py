@@ -198,6 +198,13 @@ def test_components_follow_long_chains(spark):
     assert_rows(connected_components(frame(spark, "a STRING, b STRING", edges)), components(edges))
 
 
+def test_components_unite_hubs_whose_edges_are_spread(strained):
+    edges = [*((leaf, 5000) for leaf in range(900)), *((1000, leaf) for leaf in range(1001, 1700))]
+    edges += [(899, 1699), (6000, 6001)]
+    found = connected_components(frame(strained, "a BIGINT, b BIGINT", [*edges, (7000, None)]))
+    assert_rows(found, components(edges))
+
+
 def test_links_connect_the_members_that_share_two_items(spark):
     rng = random.Random(5)
     items = defaultdict(set)
