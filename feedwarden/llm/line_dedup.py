@@ -95,7 +95,10 @@ class LineStore:
 
     def _merged(self, runs: Sequence[str]) -> DataFrame:
         tables = [self._read(run) for run in runs] or [empty_table(self._spark, _RUN)]
-        stacked = functools.reduce(DataFrame.union, tables)
+        # Spark 4.1 appends the buckets of bare columnar scans, yet plans as if it had aligned them.
+        # Behind a filter the union works on rows, and does bring equal buckets together.
+        filtered = (table.where(F.col("n_documents") > 0) for table in tables)
+        stacked = functools.reduce(DataFrame.union, filtered)
         return stacked.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _add_run(self, counts: DataFrame, level: int, batches: Sequence[str] = ()) -> None:

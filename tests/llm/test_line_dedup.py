@@ -40,6 +40,17 @@ def test_batches_and_compactions_equal_one_count_over_everything(strained, tmp_p
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), brute_force(rows, 3))
 
 
+@pytest.mark.parametrize(("fan_in", "counts_by_run"), [(2, [[1, 1, 2]]), (3, [[1, 1], [1, 1]])])
+def test_counts_add_up_across_runs_and_in_a_compaction(spark, tmp_path, fan_in, counts_by_run):
+    store = LineStore(spark, str(tmp_path), min_documents=2, fan_in=fan_in)
+    for doc_id in (1, 2):
+        store.add(documents(spark, [(doc_id, f"shared\nown {doc_id}")]))
+    runs = [spark.read.parquet(str(tmp_path / run)) for level in store.levels for run in level]
+    assert [sorted(row.n_documents for row in run.collect()) for run in runs] == counts_by_run
+    assert len(store.frequent().collect()) == 1
+    assert "Exchange" not in physical_plan(store.frequent())
+
+
 def test_a_stopped_or_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stopped")
