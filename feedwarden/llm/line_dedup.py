@@ -151,7 +151,8 @@ class LineStore:
     def _kept_lines(self, docs: DataFrame) -> DataFrame:
         hashed = materialize(_line_hashes(docs))
         lines = hashed.select("identity", F.posexplode("hashes").alias("number", "line_hash"))
-        frequent = self.frequent().hint("merge")
+        # Left in the runs' buckets, these would stop adaptive execution from splitting the join.
+        frequent = materialize(self.frequent()).hint("merge")
         kept = join_large(lines, frequent, ["line_hash"], "left_anti", spread_by="identity")
         return kept.groupBy("identity").agg(F.sort_array(F.collect_set("number")).alias("kept"))
 
