@@ -12,6 +12,7 @@ from feedwarden.storage import files
 from feedwarden.storage.workspace import scratch_folder
 
 _MIN_ROWS_PER_FILE = 60_000
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def in_batches(
@@ -44,6 +45,7 @@ def stage_batches(rows: DataFrame, batch: Column, rows_per_batch: int) -> dict[s
     spark = rows.sparkSession
     folder = scratch_folder(spark, "batches")
     rows_per_file = max(rows_per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    rows_per_file = min(rows_per_file, _MAX_ROWS_PER_FILE)
     writer = rows.withColumn("batch", batch).write.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy("batch").parquet(folder)
     values = files.partition_values(spark, folder, "batch")

@@ -1,45 +1,31 @@
 """Landing a stream of readings in a table exactly once."""
 
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.functions.clock import reading_date
+from feedwarden.functions.clock import instant, reading_date
 from feedwarden.functions.power import unsigned_zero
-from feedwarden.operators.readings import has_value, is_placed
+from feedwarden.operators.readings import has_value, is_placed, usable
 from feedwarden.schemas import READINGS, SERIES
 from feedwarden.storage.parquet import read_or_empty
 from feedwarden.streaming import inbox
-from feedwarden.streaming.jobs import StreamJob
+from feedwarden.streaming.jobs import TableStateJob
 
 
-def _first_deliveries(readings: DataFrame) -> DataFrame:
-    """Each distinct feed, instant and value, in the batch that first brings it (update mode).
-
-    On a stream, `dropDuplicates` would shuffle every copy to the same task. An aggregation
-    combines them on the map side, and `current_timestamp` names the batch, also in a retry.
-    """
-    value = unsigned_zero(F.col("attribute_1")).alias("attribute_1")
-    return (
-        inbox.with_event_time(readings)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SERIES, "event_time", value)
-        .agg(F.min("batch_time").alias("first_batch_time"))
-        .where(F.col("first_batch_time") == F.current_timestamp())
-        .select(*SERIES, inbox.wall_clock(F.col("event_time")).alias("ts"), "attribute_1")
-    )
-
-
-class LandingStream(StreamJob):
+class LandingStream(TableStateJob):
     """Stores each distinct value of a feed and instant once, laid out by reading date.
 
     A resend is dropped, while a correction has another value and is kept. Instants are
     remembered only as long as a timely reading could repeat them.
     """
 
-    result_schema = "substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, attribute_1 DOUBLE"
+    result_schema = state_schema = """
+        substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, attribute_1 DOUBLE
+    """
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         is_usable = is_placed() & has_value()
@@ -47,14 +33,27 @@ class LandingStream(StreamJob):
         reason = F.when(is_usable, "untimely").otherwise("unusable")
         rejected = readings.where(~is_landed & ~inbox.is_heartbeat()).withColumn("reason", reason)
 
-        landing = self._writer(_first_deliveries(readings.where(is_landed)), "table", trigger)
         setting_aside = self._writer(rejected, "set_aside", trigger)
         return [
-            landing.outputMode("update").foreachBatch(self._land).start(),
+            *super().start(readings, **trigger),
             setting_aside.start(f"{self.folder}/set_aside", format="parquet"),
         ]
 
-    def _land(self, rows: DataFrame, batch_id: int) -> None:
+    def advance(
+        self, state: DataFrame, arrivals: DataFrame, before: datetime | None, now: datetime
+    ) -> tuple[DataFrame, DataFrame]:
+        value = unsigned_zero(F.col("attribute_1")).alias("attribute_1")
+        delivered = usable(arrivals.where(inbox.is_timely())).select(*SERIES, "ts", value)
+        values = (
+            state.withColumn("is_new", F.lit(False))
+            .unionByName(delivered.withColumn("is_new", F.lit(True)))
+            .groupBy(*delivered.columns)
+            .agg(F.min("is_new").alias("is_new"))
+        )
+        may_come_again = F.col("ts") >= instant(now - inbox.MAX_DELAY)
+        return values.where("is_new").drop("is_new"), values.where(may_come_again).drop("is_new")
+
+    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a folder for this batch to each date. A repeated batch replaces its own folders."""
         (
             rows.select("*", reading_date(), F.lit(batch_id).alias("batch"))

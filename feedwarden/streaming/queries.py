@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.periods import DEFAULT_RUNS, HourlyRuns
 from feedwarden.plans.silence.ladder import Ladder
-from feedwarden.sources.tables import Tables, telemetry
+from feedwarden.sources.tables import Tables, history_session, telemetry
 from feedwarden.storage.workspace import scratch_folder
 from feedwarden.streaming.landing import LandingStream
 from feedwarden.streaming.replay import replay
@@ -42,6 +42,7 @@ def stream_gaps(spark: SparkSession, data_dir: str, runs: HourlyRuns = DEFAULT_R
 
 def stream_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed table: every timely value once, without resends but with corrections."""
+    spark = history_session(spark, data_dir)
     job = LandingStream(spark, scratch_folder(spark, "landing"))
     return replay(job, Tables(spark, data_dir).readings())
 

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedwarden.periods import HourlyRuns
 from feedwarden.plans.silence.ladder import Ladder
@@ -194,3 +195,24 @@ def test_an_untuned_session_gets_a_state_store_per_core_and_stays_untuned(spark,
     stores = list(tmp_path.glob("checkpoints/table/state/0/[0-9]*"))
     assert len(stores) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_more_readings_in_the_same_hours_make_no_more_batches(spark, tmp_path, monkeypatch):
+    batches = []
+    monkeypatch.setattr(replay, "drain", lambda job, stream: batches.append(stream))
+    copies = spark.range(300_000 * spark.sparkContext.defaultParallelism)
+    readings = copies.crossJoin(frame(spark, READINGS, [reading("A", at("08:00"), 1.0)]))
+    arrival = F.col("ts") + F.make_dt_interval(secs=F.col("id") % 60)
+    job = LandingStream(spark, str(tmp_path))
+    replay.replay(job, readings.withColumn("received_at", arrival).drop("id"), 1)
+    assert len(batches) == 1
+
+
+def test_landing_remembers_only_the_instants_that_can_come_again(strained, send, tmp_path):
+    job = LandingStream(strained, str(tmp_path / "job"))
+    edge = reading("A", at("08:00"), 2.0, received_at=at("12:00"))
+    send(job, [reading("A", at("07:59"), 1.0), edge])
+    assert_rows(job.state.read(), [("A", SCADA, at("08:00"), 2.0)])
+
+    send(job, [reading("A", at("08:00"), 2.0, received_at=at("12:00"))])
+    assert_rows(job.results(), [("A", SCADA, at("07:59"), 1.0), ("A", SCADA, at("08:00"), 2.0)])
