@@ -1,14 +1,23 @@
 """Comparing the two sources on a stream, with watermarked aggregations.
 
-State is keyed by station and instant, so a fast-sampling station spreads over all tasks.
+A row of state holds those instants of a station and hour that lie whole quarter-hours apart. So an
+ordinary station needs one row per hour, while a fast-sampling one spreads over all tasks.
 """
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwarden.functions.clock import (
+    SLOT,
+    SLOTS_PER_HOUR,
+    hour_at_or_before,
+    hour_start,
+    slot_of,
+    to_micros,
+)
 from feedwarden.operators import pairs as paired
 from feedwarden.operators.aggregates import threshold_counts
 from feedwarden.operators.blocks import Blocks
@@ -33,6 +42,34 @@ def _settled_instants(readings: DataFrame) -> DataFrame:
     )
 
 
+def _by_hour(readings: DataFrame) -> GroupedData:
+    """The compared readings by station, hour and `offset` into their `quarter` of that hour.
+
+    The hour is the `event_time`, so a group is emitted once none of its instants can change.
+    """
+    counts = is_placed() & has_value() & paired.is_compared_source() & inbox.is_timely()
+    ts = F.col("ts")
+    # Heartbeats have to reach the watermark. They come out with neither source, like no instant.
+    placed = readings.where(counts | inbox.is_heartbeat()).withColumns(
+        {
+            "quarter": F.pmod(slot_of(ts), F.lit(SLOTS_PER_HOUR)),
+            "offset": F.pmod(to_micros(ts), F.lit(SLOT)),
+            "ts": hour_start(hour_at_or_before(ts)),
+        }
+    )
+    return inbox.with_event_time(placed).groupBy(STATION, "event_time", "offset")
+
+
+def _settled_pairs(readings: DataFrame) -> DataFrame:
+    """`scada` and `meter` per station and instant, with its hour as the `event_time`."""
+    quarters = (
+        F.struct(*paired.source_means(F.when(F.col("quarter") == quarter, F.col("attribute_1"))))
+        for quarter in range(SLOTS_PER_HOUR)
+    )
+    hours = _by_hour(readings).agg(F.array(*quarters).alias("quarters"))
+    return hours.select(STATION, "event_time", F.inline("quarters"))
+
+
 class DiscrepancyStream(StreamJob):
     """The source check over windows of the rule's length that start at every full hour."""
 
@@ -51,7 +88,7 @@ class DiscrepancyStream(StreamJob):
             # Dropping other stations this early only saves state, and is not worth a shuffle.
             is_needed = F.col("energy_type").isNotNull() | inbox.is_heartbeat()
             readings = with_station(readings, self.checked).where(is_needed)
-        instants = _settled_instants(readings)
+        instants = _settled_pairs(readings)
         threshold, hours, name = self.rule
         keys = [STATION, F.window("event_time", f"{hours} hours", "1 hour")]
         # An open window keeps a few counts instead of a list of values. All rows of a window are

@@ -216,3 +216,14 @@ def test_landing_remembers_only_the_instants_that_can_come_again(strained, send,
 
     send(job, [reading("A", at("08:00"), 2.0, received_at=at("12:00"))])
     assert_rows(job.results(), [("A", SCADA, at("07:59"), 1.0), ("A", SCADA, at("08:00"), 2.0)])
+
+
+def test_the_source_check_keeps_an_hour_of_a_station_in_one_row_of_state(strained, send, tmp_path):
+    stations = frame(strained, STATIONS, [("A", "Alpha", "SOLAR", 10.0)])
+    job = DiscrepancyStream(stations, str(tmp_path / "job"))
+    rows = [*feed("A", at("08:00"), "10 8+12 10 10"), *feed("A", at("08:00"), "8 7 - 4", METER)]
+    (query,) = send(job, rows)
+    assert query.lastProgress.stateOperators[-1].numRowsTotal == 1
+
+    send(job, inbox.END_OF_INPUT)
+    assert_rows(job.results().select("diff_pct", "num_pairs"), [(30.0, 3)] * 3)
