@@ -6,13 +6,14 @@ ordinary station needs one row per hour, while a fast-sampling one spreads over
 
 from typing import Any
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.functions.clock import (
     SLOT,
     SLOTS_PER_HOUR,
+    from_micros,
     hour_at_or_before,
     hour_start,
     slot_of,
@@ -31,17 +32,6 @@ from feedwarden.streaming import inbox
 from feedwarden.streaming.jobs import StreamJob
 
 
-def _settled_instants(readings: DataFrame) -> DataFrame:
-    """`scada` and `meter` per station and instant, emitted once neither can change any more."""
-    counts = is_placed() & has_value() & paired.is_compared_source() & inbox.is_timely()
-    # Heartbeats have to reach the watermark. They come out with neither source, like no instant.
-    return (
-        inbox.with_event_time(readings.where(counts | inbox.is_heartbeat()))
-        .groupBy(STATION, "event_time")
-        .agg(*paired.source_means(F.col("attribute_1")))
-    )
-
-
 def _by_hour(readings: DataFrame) -> GroupedData:
     """The compared readings by station, hour and `offset` into their `quarter` of that hour.
 
@@ -116,14 +106,27 @@ class UnpairedStream(StreamJob):
     result_schema = "substation_id STRING, ts TIMESTAMP_NTZ, missing_source STRING"
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        no_scada, no_meter = F.col("scada").isNull(), F.col("meter").isNull()
+        def reported(quarter: int, source: str) -> Column:
+            return F.max((F.col("quarter") == quarter) & F.col("source_tag").eqNullSafe(source))
+
+        quarters = (
+            F.struct(
+                F.lit(quarter * SLOT).cast("long").alias("start"),
+                reported(quarter, SCADA).alias("has_scada"),
+                reported(quarter, METER).alias("has_meter"),
+            )
+            for quarter in range(SLOTS_PER_HOUR)
+        )
+        ts = from_micros(F.unix_micros("event_time") + F.col("start") + F.col("offset"))
         unpaired = (
-            _settled_instants(readings)
-            .where(no_scada != no_meter)
+            _by_hour(readings)
+            .agg(F.array(*quarters).alias("quarters"))
+            .select(STATION, "event_time", "offset", F.inline("quarters"))
+            .where(F.col("has_scada") != F.col("has_meter"))
             .select(
                 STATION,
-                inbox.wall_clock(F.col("event_time")).alias("ts"),
-                F.when(no_scada, SCADA).otherwise(METER).alias("missing_source"),
+                ts.alias("ts"),
+                F.when(F.col("has_meter"), SCADA).otherwise(METER).alias("missing_source"),
             )
         )
         return [self._writer(unpaired, "table", trigger).start(self.table, format="parquet")]

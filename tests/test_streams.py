@@ -227,3 +227,14 @@ def test_the_source_check_keeps_an_hour_of_a_station_in_one_row_of_state(straine
 
     send(job, inbox.END_OF_INPUT)
     assert_rows(job.results().select("diff_pct", "num_pairs"), [(30.0, 3)] * 3)
+
+
+def test_unpaired_instants_whole_quarters_apart_share_a_row_of_state(strained, send, tmp_path):
+    job = UnpairedStream(strained, str(tmp_path / "job"))
+    rows = [*feed("A", at("08:00"), "1 1 1 -"), *feed("A", at("08:00"), "1 - 1 1", METER)]
+    (query,) = send(job, [*rows, reading("A", at("08:15:00.000001"), 1.0, METER)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+    send(job, inbox.END_OF_INPUT)
+    missing = [(at("08:15"), METER), (at("08:15:00.000001"), SCADA), (at("08:45"), SCADA)]
+    assert_rows(job.results().select("ts", "missing_source"), missing)
