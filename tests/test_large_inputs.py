@@ -16,6 +16,7 @@ from tests.test_queries_match_sql import CASES
 
 HISTORY_QUERIES = [
     streams.stream_readings_dedup,
+    streams.stream_gaps,
 ]
 
 
