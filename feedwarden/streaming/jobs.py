@@ -13,6 +13,8 @@ from feedwarden.storage.parquet import read_or_empty
 from feedwarden.storage.snapshots import SnapshotTable
 from feedwarden.storage.workspace import temporary_stages
 
+OTHER_ATTRIBUTES = ("attribute_2", "attribute_3", "attribute_4", "attribute_5")
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoints, state and result table under one folder.
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """
 
     result_schema: str
+    unused_columns: tuple[str, ...] = ()
+    """The columns of the readings that a replay need not deliver."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -62,6 +66,7 @@ class TableStateJob(StreamJob):
     """
 
     state_schema: str
+    unused_columns = OTHER_ATTRIBUTES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

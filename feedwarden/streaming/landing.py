@@ -26,6 +26,8 @@ class LandingStream(TableStateJob):
     result_schema = state_schema = """
         substation_id STRING, source_tag STRING, ts TIMESTAMP_NTZ, attribute_1 DOUBLE
     """
+    # Rows are set aside whole.
+    unused_columns = ()
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         is_usable = is_placed() & has_value()

@@ -29,7 +29,7 @@ from feedwarden.plans.discrepancy.rules import HOURLY_RULE, DiscrepancyRule
 from feedwarden.schemas import METER, SCADA, STATION
 from feedwarden.storage.workspace import materialize
 from feedwarden.streaming import inbox
-from feedwarden.streaming.jobs import StreamJob
+from feedwarden.streaming.jobs import OTHER_ATTRIBUTES, StreamJob
 
 
 def _by_hour(readings: DataFrame) -> GroupedData:
@@ -67,6 +67,7 @@ class DiscrepancyStream(StreamJob):
         window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, substation_id STRING,
         diff_pct DOUBLE, num_pairs BIGINT
     """
+    unused_columns = OTHER_ATTRIBUTES
 
     def __init__(self, stations: DataFrame, folder: str, rule: DiscrepancyRule = HOURLY_RULE):
         super().__init__(stations.sparkSession, folder)
@@ -104,6 +105,7 @@ class UnpairedStream(StreamJob):
     """The instants at which one of the two sources never reported in time."""
 
     result_schema = "substation_id STRING, ts TIMESTAMP_NTZ, missing_source STRING"
+    unused_columns = OTHER_ATTRIBUTES
 
     def start(self, readings: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         def reported(quarter: int, source: str) -> Column:

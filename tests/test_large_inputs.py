@@ -19,6 +19,7 @@ HISTORY_QUERIES = [
     streams.stream_readings_dedup,
     streams.stream_gaps,
     discrepancy.late_data_alert_changes,
+    streams.stream_repeats,
 ]
 
 

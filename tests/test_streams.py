@@ -238,3 +238,16 @@ def test_unpaired_instants_whole_quarters_apart_share_a_row_of_state(strained, s
     send(job, inbox.END_OF_INPUT)
     missing = [(at("08:15"), METER), (at("08:15:00.000001"), SCADA), (at("08:45"), SCADA)]
     assert_rows(job.results().select("ts", "missing_source"), missing)
+
+
+def test_a_replay_copies_only_the_columns_that_its_job_uses(spark, stations, tmp_path, monkeypatch):
+    def look_at_delivery(_, source, target):
+        delivered.append(spark.read.parquet(source).columns)
+
+    delivered = []
+    monkeypatch.setattr(replay.files, "move", look_at_delivery)
+    monkeypatch.setattr(replay, "drain", lambda job, stream: None)
+    readings = frame(spark, READINGS, [reading("A", at("08:00"), 1.0)])
+    for job in (StuckRunStream(stations, str(tmp_path)), LandingStream(spark, str(tmp_path))):
+        replay.replay(job, readings, 1)
+    assert delivered == [[*readings.columns[:5], "received_at"], readings.columns]
