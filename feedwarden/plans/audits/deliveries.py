@@ -10,6 +10,7 @@ from feedwarden.operators.blocks import Blocks
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.ordered import running_max, with_ordered
 from feedwarden.operators.readings import is_placed, usable
+from feedwarden.operators.screens import screen_repeats
 from feedwarden.periods import SCAN_HOURS
 from feedwarden.schemas import SCADA, SERIES, SERIES_ORDER, STATION
 from feedwarden.storage.workspace import materialize
@@ -19,14 +20,12 @@ def repeated_deliveries(readings: DataFrame) -> DataFrame:
     """The instants that a feed delivered more than once, and whether their values conflict.
 
     Few instants are repeated, so a first pass shuffles nothing but a hash of each. Only readings
-    whose hash recurs are then grouped by their real key.
+    whose hash may recur are then grouped by their real key.
     """
-    hashed = readings.where(is_placed()).withColumn("hash", F.xxhash64(*SERIES, "ts"))
-    recurring = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
+    candidates, _ = screen_repeats(readings.where(is_placed()), [*SERIES, "ts"])
     value = unsigned_zero(finite_or_null(F.col("attribute_1")))
     return (
-        join_lookup(hashed, recurring, ["hash"], "left_semi", spread_by="auto_index")
-        .withColumn("value", value)
+        candidates.withColumn("value", value)
         .groupBy(*SERIES, "ts")
         .agg(
             F.count("*").alias("num_rows"),
