@@ -12,7 +12,7 @@ from feedwarden.plans.monitoring.backtest import score_repeat_rules, score_sourc
 from feedwarden.plans.monitoring.cycle import MonitoringCycle
 from feedwarden.plans.repeats import rules as repeat_rules
 from feedwarden.sources.readings import ParquetReadings
-from feedwarden.sources.tables import Tables
+from feedwarden.sources.tables import Tables, history_session
 from feedwarden.storage.workspace import scratch_folder
 
 LAST_THREE_HOURS = tuple(DEFAULT_AS_OF - timedelta(hours=hours) for hours in (2, 1, 0))
@@ -35,6 +35,7 @@ def hourly_monitoring_cycle(
 
 def rule_backtest(spark: SparkSession, data_dir: str, runs: HourlyRuns = DEFAULT_RUNS) -> DataFrame:
     """The faults that each candidate rule would have caught, and its false alarms."""
+    spark = history_session(spark, data_dir)
     tables = Tables(spark, data_dir)
     inputs = tables.readings(), tables.stations(), tables.feed_inspections()
     sources = score_source_rules(*inputs, source_rules.load_rules(tables.diff_rules()), runs)
