@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedwarden.concurrency import concurrently
 from feedwarden.operators.batches import stage_batches
 from feedwarden.operators.readings import usable
+from feedwarden.operators.screens import screen_matches, screen_repeats
 from feedwarden.schemas import SERIES
 from feedwarden.storage.dated_parts import DatedParts
 from feedwarden.storage.snapshots import begin_version, complete_version, current_version
@@ -36,8 +37,8 @@ def _combine(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_instants(arrivals: DataFrame) -> DataFrame:
-    singles = arrivals.distinct().select(
+def _as_singles(arrivals: DataFrame) -> DataFrame:
+    return arrivals.select(
         *_KEY,
         F.lit(1).cast("long").alias("num_readings"),
         F.col("attribute_1").alias("total_power"),
@@ -45,7 +46,12 @@ def _as_instants(arrivals: DataFrame) -> DataFrame:
         F.col("auto_index").alias("last_index"),
         F.col("attribute_1").alias("latest_power"),
     )
-    return _combine(singles)
+
+
+def _as_instants(arrivals: DataFrame) -> DataFrame:
+    """One row per feed and instant. Most are delivered once, and their rows are not shuffled."""
+    repeated, once = screen_repeats(arrivals, _KEY)
+    return _as_singles(once).unionByName(_combine(_as_singles(repeated.distinct())))
 
 
 class InstantTable:
@@ -68,8 +74,12 @@ class InstantTable:
         instants, _ = self._contents()
         in_pieces = instants.dates(more_parts_than=1)
         whole = instants.read(set(instants.dates()) - set(in_pieces))
+        if in_pieces:
+            largest, others = instants.read_largest_apart(in_pieces)
+            touched, untouched = screen_matches(largest, others, _KEY)
+            whole = whole.unionByName(untouched).unionByName(_combine(touched.unionByName(others)))
         mean_power = (F.col("total_power") / F.col("num_readings")).alias("mean_power")
-        return whole.unionByName(_combine(instants.read(in_pieces))).select(
+        return whole.select(
             *_KEY, "num_readings", mean_power, "latest_power", "last_received_at"
         )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,17 @@ class DatedParts:
 
     def read(self, dates: Iterable[str]) -> DataFrame:
         """The rows of `dates`. No other folder is listed or opened."""
-        if folders := self.folders(dates):
+        return self._read_folders(self.folders(dates))
+
+    def read_largest_apart(self, dates: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows in the largest part of each of `dates`, and those in all their other parts."""
+        size = partial(files.total_bytes, self.spark)
+        by_size = [sorted(self.folders([day]), key=size) for day in dates]
+        others = [folder for parts in by_size for folder in parts[:-1]]
+        return self._read_folders([parts[-1] for parts in by_size]), self._read_folders(others)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
         return empty_table(self.spark, self.schema)
 

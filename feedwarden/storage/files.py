@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, which means the same place on every machine."""
     file_system, location = _resolve(spark, path)

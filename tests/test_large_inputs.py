@@ -9,6 +9,7 @@ import pytest
 from feedwarden.operators.sizes import configured_bytes, shuffle_partitions
 from feedwarden.plans.audits import queries as audits
 from feedwarden.plans.discrepancy import queries as discrepancy
+from feedwarden.plans.ingest import queries as ingest
 from feedwarden.plans.monitoring import queries as monitoring
 from feedwarden.session import sized_for
 from feedwarden.streaming import queries as streams
@@ -24,6 +25,7 @@ HISTORY_QUERIES = [
     streams.stream_repeats,
     audits.duplicate_readings_audit,
     monitoring.rule_backtest,
+    ingest.readings_incremental_merge,
 ]
 
 

@@ -1,12 +1,16 @@
 """Rows that cannot have a match stay out of shuffles, and no row that has one is lost."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators import screens
 from feedwarden.plans.audits.deliveries import repeated_deliveries
+from feedwarden.plans.ingest.merge import InstantTable
 from feedwarden.schemas import SCADA
 
 NUM_READINGS = 20_000
+DAY = timedelta(days=1)
 
 
 def mostly_unique_readings(spark: SparkSession) -> DataFrame:
@@ -44,3 +48,13 @@ def test_the_duplicate_audit_shuffles_little_more_than_a_hash_per_reading(spark)
     (repeated,) = repeated_deliveries(mostly_unique_readings(spark)).collect()
     assert repeated.num_rows == 2 and repeated.is_conflict
     assert shuffled_bytes(spark) - before < 20 * NUM_READINGS
+
+
+def test_merging_and_reading_back_shuffle_little_more_than_a_hash_per_reading(spark, tmp_path):
+    readings, before = mostly_unique_readings(spark), shuffled_bytes(spark)
+    table = InstantTable(readings.sparkSession, str(tmp_path))
+    table.merge(readings.where("auto_index < 10"))
+    table.merge(readings.where("auto_index >= 10").withColumn("received_at", readings.ts + DAY))
+    counts = [row.num_readings for row in table.read().collect()]
+    assert sorted(counts) == [1] * (NUM_READINGS - 2) + [2]
+    assert shuffled_bytes(spark) - before < 20 * NUM_READINGS
