@@ -26,6 +26,7 @@ HISTORY_QUERIES = [
     audits.duplicate_readings_audit,
     monitoring.rule_backtest,
     ingest.readings_incremental_merge,
+    discrepancy.discrepancy_episodes,
 ]
 
 
