@@ -27,6 +27,7 @@ HISTORY_QUERIES = [
     monitoring.rule_backtest,
     ingest.readings_incremental_merge,
     discrepancy.discrepancy_episodes,
+    discrepancy.discrepancy_hourly_replay,
 ]
 
 
