@@ -28,6 +28,7 @@ HISTORY_QUERIES = [
     ingest.readings_incremental_merge,
     discrepancy.discrepancy_episodes,
     discrepancy.discrepancy_hourly_replay,
+    streams.stream_reporting_sessions,
 ]
 
 
