@@ -9,7 +9,7 @@ from feedwarden.functions.clock import reading_date
 from feedwarden.periods import DEFAULT_AS_OF, DEFAULT_START, HourlyRuns
 from feedwarden.plans.generation.peers import PeerSearch, load_curves, nearest_peers
 from feedwarden.plans.generation.series import power_series, vetted_readings
-from feedwarden.sources.tables import telemetry
+from feedwarden.sources.tables import history_session, telemetry
 from feedwarden.storage.workspace import materialize, scratch_folder, temporary_stages
 
 
@@ -24,6 +24,7 @@ def validated_generation_series(
 
     This replaces `<output>/generation`, laid out by date, and `<output>/rejected_readings`.
     """
+    spark = history_session(spark, data_dir)
     readings, stations = telemetry(spark, data_dir)
     output = output or scratch_folder(spark, "generation")
     with temporary_stages():

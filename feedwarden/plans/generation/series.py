@@ -9,9 +9,11 @@ from feedwarden.functions.clock import instant, slot_of, slot_start
 from feedwarden.functions.power import BASELINE_EPSILON, abs_diff, is_finite
 from feedwarden.operators.joins import join_lookup
 from feedwarden.operators.pairs import compared_readings, is_compared_source, source_means
+from feedwarden.operators.screens import screen_matches
 from feedwarden.plans.discrepancy.rules import HOURLY_RULE
 from feedwarden.plans.repeats.history import MIN_RUN, label_history
 from feedwarden.schemas import SERIES, STATION
+from feedwarden.storage.workspace import materialize
 
 # The shares of its capacity between which a station's power is possible.
 POSSIBLE_LOAD = (-0.05, 1.1)
@@ -30,16 +32,19 @@ def vetted_readings(
     rating = F.when(is_finite(capacity) & (capacity > 0), capacity).alias("capacity")
     in_period = slot_of(F.col("ts")).between(slot_of(instant(first)), slot_of(instant(last)))
     wanted = compared_readings(readings).where(in_period)
-    stuck = (
+    stuck = materialize(
         label_history(readings.where(is_compared_source()), stations, MIN_RUN)
         .where(F.col("power") != 0)
         .select("auto_index", F.lit("stuck").alias("reason"))
     )
     low, high = (share * capacity for share in POSSIBLE_LOAD)
     reason = F.coalesce("reason", F.when(~value.between(low, high), "impossible"))
+    rated = join_lookup(wanted, stations.select(STATION, rating), [STATION], "inner", "auto_index")
+    # Few readings are stuck, so the others stay out of the join.
+    suspect, sound = screen_matches(rated, stuck, ["auto_index"])
     return (
-        join_lookup(wanted, stations.select(STATION, rating), [STATION], "inner", "auto_index")
-        .join(stuck, "auto_index", "left")
+        suspect.join(stuck, "auto_index", "left")
+        .unionByName(sound, allowMissingColumns=True)
         .select("auto_index", *SERIES, "ts", "attribute_1", reason.alias("reason"))
     )
 

@@ -10,6 +10,7 @@ from feedwarden.operators.sizes import configured_bytes, shuffle_partitions
 from feedwarden.plans.audits import queries as audits
 from feedwarden.plans.calibration import queries as calibration
 from feedwarden.plans.discrepancy import queries as discrepancy
+from feedwarden.plans.generation import queries as generation
 from feedwarden.plans.ingest import queries as ingest
 from feedwarden.plans.monitoring import queries as monitoring
 from feedwarden.session import sized_for
@@ -31,6 +32,7 @@ HISTORY_QUERIES = [
     discrepancy.discrepancy_hourly_replay,
     streams.stream_reporting_sessions,
     calibration.clock_shift_detection,
+    generation.validated_generation_series,
 ]
 
 

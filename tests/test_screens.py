@@ -3,11 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.operators import screens
 from feedwarden.plans.audits.deliveries import repeated_deliveries
+from feedwarden.plans.generation import series
 from feedwarden.plans.ingest.merge import InstantTable
-from feedwarden.schemas import SCADA
+from feedwarden.schemas import SCADA, STATIONS
+from tests.builders import at, frame
 
 NUM_READINGS = 20_000
 DAY = timedelta(days=1)
@@ -58,3 +61,18 @@ def test_merging_and_reading_back_shuffle_little_more_than_a_hash_per_reading(sp
     counts = [row.num_readings for row in table.read().collect()]
     assert sorted(counts) == [1] * (NUM_READINGS - 2) + [2]
     assert shuffled_bytes(spark) - before < 20 * NUM_READINGS
+
+
+def test_readings_that_are_not_stuck_stay_out_of_the_join_with_those_that_are(spark, monkeypatch):
+    def broadcast_join(facts, lookup, on, how, spread_by):
+        return facts.join(lookup.hint("broadcast"), on, how)
+
+    monkeypatch.setattr(series, "join_lookup", broadcast_join)
+    readings = mostly_unique_readings(spark)
+    readings = readings.withColumn("attribute_1", F.expr("IF(auto_index < 4, 5, attribute_1)"))
+    stations = frame(readings.sparkSession, STATIONS, [("A", "Alpha", "WIND", 10.0)])
+    vetted = series.vetted_readings(readings, stations, at("00:00"), at("23:00"))
+    before = shuffled_bytes(spark)
+    reasons = [row.reason for row in vetted.collect()]
+    assert (reasons.count("stuck"), reasons.count(None)) == (4, NUM_READINGS - 4)
+    assert shuffled_bytes(spark) - before < NUM_READINGS
