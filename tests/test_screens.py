@@ -69,7 +69,8 @@ def test_readings_that_are_not_stuck_stay_out_of_the_join_with_those_that_are(sp
 
     monkeypatch.setattr(series, "join_lookup", broadcast_join)
     readings = mostly_unique_readings(spark)
-    readings = readings.withColumn("attribute_1", F.expr("IF(auto_index < 4, 5, attribute_1)"))
+    frozen = F.expr("IF(auto_index BETWEEN 10 AND 13, 5, attribute_1)")
+    readings = readings.withColumn("attribute_1", frozen)
     stations = frame(readings.sparkSession, STATIONS, [("A", "Alpha", "WIND", 10.0)])
     vetted = series.vetted_readings(readings, stations, at("00:00"), at("23:00"))
     before = shuffled_bytes(spark)
